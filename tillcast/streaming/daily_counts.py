@@ -1,0 +1,52 @@
+"""Daily payment and view counts that stay current as log files arrive."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillcast.operators.counts import countable
+from tillcast.plans import shared_sql as sql
+from tillcast.sources.batch_tables import TotalsTable
+from tillcast.sources.folders import scratch_folder
+from tillcast.streaming.files import replay_logs
+from tillcast.streaming.job import StreamJob
+
+
+class DailyCountsStream(StreamJob):
+    """Events per log, shop and day, with the day's first and last event. A batch reads no history."""
+
+    columns = ("log_name", "shop_id", "timestamp")
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.table = TotalsTable(
+            spark,
+            f"{folder}/counts",
+            "log_name string, shop_id bigint, event_date date,"
+            " nevents bigint, first_event timestamp_ntz, last_event timestamp_ntz",
+            {"nevents": "sum", "first_event": "min", "last_event": "max"},
+        )
+
+    def absorb(self, batch: str, rows: DataFrame) -> None:
+        counts = countable(rows).groupBy("log_name", "shop_id", "event_date").agg(
+            F.count("*").alias("nevents"),
+            F.min("timestamp").alias("first_event"),
+            F.max("timestamp").alias("last_event"),
+        )
+        self.table.apply(batch, counts)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
+def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily counts of both logs after they have been streamed in."""
+    job = DailyCountsStream(spark, scratch_folder(spark, "daily-counts-stream"))
+    return job.catch_up(replay_logs(spark, data_dir))
+
+
+STREAM_DAILY_COUNTS_SQL = f"""
+WITH {sql.LOGS}
+SELECT log_name, shop_id, d AS event_date, count(*) AS nevents,
+    min("timestamp") AS first_event, max("timestamp") AS last_event
+FROM dated GROUP BY ALL
+"""
