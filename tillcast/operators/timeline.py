@@ -50,15 +50,17 @@ class Timeline:
 SHOP_DAYS = Timeline(("shop_id",), "event_date")
 
 
-def fill_gaps(series: DataFrame, counts: Sequence[str], timeline: Timeline = SHOP_DAYS) -> DataFrame:
-    """Give each series a row for every step from its first row to its last.
+def fill_gaps(
+    series: DataFrame, counts: Sequence[str], timeline: Timeline = SHOP_DAYS, until: Column | None = None
+) -> DataFrame:
+    """Give each series a row for every step from its first row to its last, or on to ``until``.
 
     The ``counts`` are 0 on added rows and where they were null. Other columns repeat the row before.
     """
     time = F.col(timeline.time)
-    until = F.coalesce(F.lead(time).over(timeline.in_order) - 1, time)
-    steps = series.withColumn("_until", until).select(
-        "*", F.posexplode(F.sequence(time, "_until")).alias("_step", "_time")
+    last_step = F.coalesce(F.lead(time).over(timeline.in_order) - 1, time if until is None else until)
+    steps = series.withColumn("_last_step", last_step).select(
+        "*", F.posexplode(F.sequence(time, "_last_step")).alias("_added", "_time")
     )
-    filled = {name: F.coalesce(F.when(F.col("_step") == 0, F.col(name)), F.lit(0)) for name in counts}
+    filled = {name: F.expr(f"IF(_added = 0, coalesce(`{name}`, 0), 0)") for name in counts}
     return steps.withColumns({timeline.time: F.col("_time"), **filled}).select(series.columns)
