@@ -1,0 +1,31 @@
+"""Arithmetic on arrays of numbers."""
+
+import json
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def doubles(values: Iterable[Column]) -> Column:
+    """Many computed values as one array of doubles.
+
+    The lambda keeps them out of whole-stage code generation. There, some dozens of expressions make one
+    method that is too long for the JVM to compile, and that then runs ten times slower.
+    """
+    return F.transform(F.array(*values), lambda value: value.cast("double"))
+
+
+def constants(values: Sequence[float]) -> Column:
+    """A literal array of doubles, sent to the JVM in one call instead of one per value."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<double>")
+
+
+def array_total(values: Column | str) -> Column:
+    """The sum of an array of doubles."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def squared_distance(left: Column | str, right: Column | str) -> Column:
+    """The squared Euclidean distance between two arrays of doubles."""
+    return array_total(F.zip_with(left, right, lambda a, b: (a - b) * (a - b)))

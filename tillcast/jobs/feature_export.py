@@ -1,17 +1,15 @@
 """The main batch job: payment, view and shop files in, a feature table out."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.plans import feature_tables
 from tillcast.sources.folders import scratch_folder, total_bytes
-from tillcast.sources.readers import table_path
+from tillcast.sources.readers import read_as, table_path
 from tillcast.sources.writers import check_format, write_table
 
-VARIANTS = {
-    "original": feature_tables.feature_projection,
-    "strict": feature_tables.feature_table_strict,
-    "zero_filled": feature_tables.feature_table_zero_filled,
-}
+VARIANTS = ("original", "strict", "zero_filled")
 # Beyond this size of the logs, one task would spend more than a few minutes writing a single file.
 SINGLE_FILE_LOG_BYTES = 2**30
 
@@ -24,17 +22,31 @@ def export_features(
     *,
     variant: str = "original",
     num_files: int | None = 1,
+    file_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Build one of the ``VARIANTS`` of the feature table, write it, print ten rows and return the rows.
 
     An unknown format or an existing ``output_dir`` is an error, and nothing is written then. The output
     is one part file unless ``num_files`` says otherwise; None lets every task write its own. The printed
-    rows come from the written files, so the table is computed only once.
+    rows come from the written files, so the table is computed only once. ``file_names`` gives the names
+    of tables that do not lie in ``input_dir`` as ``<table>.parquet``.
     """
     check_format(file_format)
     if variant not in VARIANTS:
         raise ValueError(f"variant must be one of {', '.join(VARIANTS)}, not {variant!r}")
-    written = write_table(VARIANTS[variant](spark, input_dir), output_dir, file_format, num_files=num_files)
+
+    def read(table: str) -> DataFrame:
+        renamed = (file_names or {}).get(table)
+        path = f"{input_dir}/{renamed}" if renamed else table_path(input_dir, table)
+        return read_as(spark, path, table, without=["user_id"])
+
+    logs = read("user_pay"), read("user_view")
+    if variant == "zero_filled":
+        features = feature_tables.zero_filled_features(*logs)
+    else:
+        lag_days = feature_tables.ORIGINAL_LAG_DAYS if variant == "original" else feature_tables.LAG_DAYS
+        features = feature_tables.strict_features(*logs, read("shop_info"), lag_days=lag_days)
+    written = write_table(features, output_dir, file_format, num_files=num_files)
     written.show(feature_tables.PREVIEW_ROWS)
     return written
 

@@ -5,19 +5,13 @@ from pyspark.sql import functions as F
 
 from tillcast.operators.counts import SERIES
 from tillcast.operators.day_filters import days_of, near_days
-from tillcast.operators.eligibility import STRICT
+from tillcast.operators.eligibility import STRICT, pay_day
 from tillcast.operators.lags import with_lags
 from tillcast.operators.timeline import SHOP_DAYS
 from tillcast.plans.feature_tables import COUNT_COLUMNS, LAG_DAYS, LAG_DEPTH, anchors
 from tillcast.sources.batch_tables import TotalsTable
 
 
-def activity_table(spark: SparkSession, path: str) -> TotalsTable:
-    """A stored ``activity_by_day`` to which batches of counts are added."""
-    schema = "shop_id bigint, event_date date, pay_events bigint, view_events bigint"
-    return TotalsTable(spark, path, schema, dict.fromkeys(SERIES, "sum"), sort_by=["event_date"])
-
-
 class LagHistory:
     """Stored daily counts and first payment days, which turn a batch of counts into changed lag rows.
 
@@ -27,7 +21,13 @@ class LagHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._activity = activity_table(spark, f"{folder}/activity")
+        self._activity = TotalsTable(
+            spark,
+            f"{folder}/activity",
+            "shop_id bigint, event_date date, pay_events bigint, view_events bigint",
+            dict.fromkeys(SERIES, "sum"),
+            sort_by=["event_date"],
+        )
         self._first_days = TotalsTable(
             spark, f"{folder}/first_days", "shop_id bigint, first_date date", {"first_date": "min"}
         )
@@ -39,8 +39,7 @@ class LagHistory:
         the same rows.
         """
         added = self._activity.apply(batch, activity)
-        first_pay_day = F.min(F.when(F.col("pay_events").isNotNull(), F.col("event_date")))
-        shops = self._first_days.apply(batch, added.groupBy("shop_id").agg(first_pay_day.alias("first_date")))
+        shops = self._first_days.apply(batch, added.groupBy("shop_id").agg(F.min(pay_day()).alias("first_date")))
         if batch == self._activity.batches[0]:
             changes = anchors(added).withColumn("change_type", F.lit("insert"))
         else:

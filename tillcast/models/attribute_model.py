@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.functions.arrays import array_total, constants, doubles
 from tillcast.functions.dates import calendar_parts
 from tillcast.models.fitting import fit_with_levels
 from tillcast.models.lag_regression import LOG_PAYMENTS, TEST_FROM, save_and_forecast, split_anchors
@@ -73,25 +74,23 @@ def explain(model: LinearModel, training: DataFrame, rows: DataFrame) -> DataFra
     model is additive, so this is exact: ``predicted = baseline * exp(sum of contributions)``. A term on
     two features is shared equally between them.
     """
-    shares = {f"share_{feature}": _share(model, feature) for feature in FEATURE_KINDS}
-    usual = training.withColumns(shares).selectExpr(*(f"coalesce(avg({name}), 0)" for name in shares)).first()
-    cells = ", ".join(
-        f"'{feature}', '{kind}', share_{feature} - double('{mean}')"
-        for (feature, kind), mean in zip(FEATURE_KINDS.items(), usual)
+    shares = doubles(_share(model, feature) for feature in FEATURE_KINDS)
+    means = dict(training.select(F.posexplode(shares)).groupBy("pos").avg("col").collect())
+    usual = [means.get(position, 0.0) for position in range(len(FEATURE_KINDS))]
+    forecasts = (
+        rows.withColumn("contributions", F.zip_with(shares, constants(usual), lambda share, mean: share - mean))
+        .withColumn("baseline", F.exp(F.lit(model.intercept + sum(usual))))
+        .withColumn("predicted", F.col("baseline") * F.exp(array_total("contributions")))
     )
-    forecasts = rows.withColumns(shares).withColumns(
-        {
-            "predicted": F.exp(F.expr(" + ".join(shares)) + model.intercept),
-            "baseline": F.exp(F.lit(model.intercept + sum(usual))),
-        }
-    )
-    return forecasts.selectExpr(
+    return forecasts.select("*", F.posexplode("contributions").alias("position", "contribution")).select(
         "shop_id",
-        "event_date AS anchor_date",
+        F.col("event_date").alias("anchor_date"),
         "pay_events",
         "predicted",
         "baseline",
-        f"stack({len(FEATURE_KINDS)}, {cells}) AS (feature, feature_kind, contribution)",
+        F.lit(list(FEATURE_KINDS))[F.col("position")].alias("feature"),
+        F.lit(list(FEATURE_KINDS.values()))[F.col("position")].alias("feature_kind"),
+        "contribution",
     )
 
 

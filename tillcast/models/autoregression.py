@@ -1,7 +1,6 @@
 """A separate autoregressive model of log payments for every shop with enough history."""
 
-import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,20 +25,19 @@ def shop_autoregressions(
     examples fit one task whatever its size, and they already lie together after the lag window.
     """
     lag_days = range(1, depth + 1)
-    lags = lag_names(["y"], lag_days)
+    columns = ["1D", *lag_names(["y"], lag_days), "y"]
     estimates = ["intercept", *(f"weight_{k}" for k in lag_days), "rmse"]
 
-    def fit_shop(rows: pa.Table) -> pa.Table:
-        matrix = np.column_stack([np.ones(len(rows)), *(rows[name].to_numpy() for name in (*lags, "y"))])
-        solution = least_squares.solve_ridge(matrix.T @ matrix, penalty)
-        rmse = np.sqrt(np.mean((matrix[:, :-1] @ solution - matrix[:, -1]) ** 2))
-        fitted = dict(zip(estimates, np.append(solution, rmse)[:, None]))
-        return pa.table({"shop_id": rows["shop_id"][:1], "n_examples": [len(rows)], **fitted})
+    @F.pandas_udf("array<double>")
+    def fit_shops(examples: pd.Series) -> pd.Series:
+        return examples.map(lambda flat: least_squares.fit_and_rate(flat.reshape(-1, len(columns)), penalty))
 
     lagged = with_lags(daily_pay.withColumn("y", F.log("pay_events")), ["y"], lag_days, "drop")
-    examples = lagged.withColumn("n", F.count("*").over(SHOP_DAYS.whole)).where(F.col("n") >= min_examples)
-    schema = f"shop_id bigint, n_examples bigint, {', '.join(f'{name} double' for name in estimates)}"
-    return examples.select("shop_id", *lags, "y").groupBy("shop_id").applyInArrow(fit_shop, schema)
+    shops = lagged.groupBy("shop_id").agg(
+        F.count("*").alias("n_examples"), F.expr(f"flatten(collect_list(array({', '.join(columns)}))) AS examples")
+    )
+    fitted = shops.where(F.col("n_examples") >= min_examples).withColumn("fit", fit_shops("examples"))
+    return fitted.selectExpr("shop_id", "n_examples", *(f"fit[{i}] AS {name}" for i, name in enumerate(estimates)))
 
 
 def per_shop_autoregression(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def backtest_baselines(payments: DataFrame, weeks_ahead: int = 2) -> DataFrame:
     origins = weekly_origins(events, ["pay"], _ANY_SUNDAY, 2, weeks_ahead)
     forecasts = (
         origins.where(F.datediff("last_date", "origin") >= 7 * weeks_ahead)
-        .withColumn("mean_14", F.expr(past_total("pay", range(14))) / 14)
+        .withColumn("mean_14", F.expr(past_total("pay", 14)) / 14)
         .selectExpr("*", "posexplode(pay_next) AS (ahead, actual)")
         .selectExpr(
             "ahead + 1 AS horizon",

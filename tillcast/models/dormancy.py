@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.models.fitting import fit_log_odds
 from tillcast.models.linear_model import LinearModel
 from tillcast.operators.counts import LOG_NAMES, countable, stack_logs
-from tillcast.operators.origins import past_total, weekly_origins
+from tillcast.operators.origins import past_mean, past_total, weekly_origins
 from tillcast.sources.readers import read_logs
 from tillcast.sources.writers import materialize
 
@@ -20,9 +20,9 @@ _WENT_DORMANT = "array_max(slice(pay_next, 8, 14)) = 0"
 # Log weekly rates over stretches before the origin; their differences show a shop fading.
 _INPUTS = {
     **{
-        f"{log}_{first}_{last}": f"log1p(7 * {past_total(log, range(first, last))} / least({last - first}, age))"
+        f"{log}_{days}d_{skip}": f"log1p(7 * {past_mean(log, days, skip)})"
         for log in LOG_NAMES
-        for first, last in [(0, 3), (0, 7), (7, 14), (0, 28), (0, 56)]
+        for days, skip in [(3, 0), (7, 0), (7, 7), (28, 0), (56, 0)]
     },
     "idle_days": f"CASE {' '.join(f'WHEN pay_past[{days}] > 0 THEN {days}' for days in range(7))} END",
 }
@@ -35,8 +35,8 @@ def dormancy_risk(payments: DataFrame, views: DataFrame, origin: date) -> DataFr
     With no such origin every risk is one half.
     """
     origins = weekly_origins(countable(stack_logs(payments, views)), LOG_NAMES, origin, 8, OUTCOME_WEEKS)
-    active = origins.where(F.col("origin") <= origin).where(f"{past_total('pay', range(7))} > 0")
-    described = active.withColumn("age", F.datediff("origin", "first_date") + 1).selectExpr(
+    active = origins.where(F.col("origin") <= origin).where(f"{past_total('pay', 7)} > 0")
+    described = active.selectExpr(
         "shop_id",
         "origin",
         f"{_WENT_DORMANT} AS went_dormant",

@@ -12,6 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.arrays import doubles
 from tillcast.models.least_squares import solve_ridge
 from tillcast.models.linear_model import LinearModel, level_of
 
@@ -123,5 +124,5 @@ def fit_log_odds(rows: DataFrame, label: str, inputs: Sequence[str]) -> LinearMo
 
 
 def _examples(rows: DataFrame, label: str, inputs: Sequence[str], *others: Column) -> DataFrame:
-    numbers = array_to_vector(F.expr(f"array({', '.join(f'double({term})' for term in inputs)})"))
+    numbers = array_to_vector(doubles(map(F.expr, inputs)))
     return rows.select(F.expr(label).cast("double").alias("label"), numbers.alias("numbers"), *others)

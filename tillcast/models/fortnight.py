@@ -6,32 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.models.fitting import moments_by
+from tillcast.models.linear_model import predict_with_one_of
 from tillcast.operators.counts import LOG_NAMES, countable, stack_logs
-from tillcast.operators.origins import past_total, weekly_origins
+from tillcast.operators.origins import past_mean, past_total, weekly_origins
 from tillcast.sources.readers import read_logs
 from tillcast.sources.writers import materialize
 
 ORIGIN = date(2024, 4, 16)
 HORIZON = 14
 
-# Log daily means over stretches before the origin; a young shop's mean covers only its own days.
 _LEVELS = {
-    f"{log}_{first}_{last}": f"log1p({past_total(log, range(first, last))} / least({last - first}, age))"
-    for log, stretches in {
-        "pay": [(0, 1), (0, 3), (0, 7), (7, 14), (0, 28)],
-        "view": [(0, 1), (0, 7), (0, 28)],
-    }.items()
-    for first, last in stretches
+    **{f"pay_{days}d": f"log1p({past_mean('pay', days)})" for days in (1, 3, 7, 14, 28)},
+    **{f"view_{days}d": f"log1p({past_mean('view', days)})" for days in (1, 7, 28)},
 }
-_SAME_WEEKDAY = [f"pay_past[back + {7 * week}]" for week in range(4)]
-_INPUTS = (
-    *_LEVELS,
-    f"log1p({_SAME_WEEKDAY[0]})",
-    f"({' + '.join(f'log1p({count})' for count in _SAME_WEEKDAY)}) / ceil((least(age, 28) - back) / 7)",
+# The target's weekday last came ``back`` days before the origin.
+_SAME_WEEKDAY = [f"log1p(pay_past[back + {7 * week}])" for week in range(4)]
+_WEEKDAY_LEVELS = {
+    "weekday_last": _SAME_WEEKDAY[0],
+    "weekday_mean": f"({' + '.join(_SAME_WEEKDAY)}) / least(4, (age - back) DIV 7 + 1)",
     # A weekday without payments for four weeks is a rest day, which takes away the whole level.
-    f"IF({' + '.join(_SAME_WEEKDAY)} = 0, pay_0_28, 0)",
-)
-_CORRECTION = "log1p(pay_events) - pay_0_28"
+    "rest_day": "IF(weekday_mean = 0, pay_28d, 0)",
+}
+_INPUTS = (*_LEVELS, *_WEEKDAY_LEVELS)
+_CORRECTION = "log1p(pay_events) - pay_28d"
 
 
 def fortnight_forecast(payments: DataFrame, views: DataFrame, origin: date) -> DataFrame:
@@ -42,21 +39,19 @@ def fortnight_forecast(payments: DataFrame, views: DataFrame, origin: date) -> D
     the mean stands uncorrected.
     """
     origins = weekly_origins(countable(stack_logs(payments, views)), LOG_NAMES, origin, 4, HORIZON // 7)
-    active = origins.where(F.col("origin") <= origin).where(f"{past_total('pay', range(14))} > 0")
-    levels = active.withColumn("age", F.datediff("origin", "first_date") + 1).selectExpr(
-        "shop_id", "origin", "age", "pay_past", "pay_next", *(f"{sql} AS {name}" for name, sql in _LEVELS.items())
+    active = origins.where(F.col("origin") <= origin).where(f"{past_total('pay', 14)} > 0")
+    levels = active.selectExpr(
+        "shop_id", "origin", "datediff(origin, first_date) AS age", "pay_past", "pay_next", *_named(_LEVELS)
     )
     targets = (
         materialize(levels, "origins")
         .selectExpr("*", "posexplode(pay_next) AS (ahead, pay_events)")
-        .withColumns({"horizon": F.col("ahead") + 1, "back": 6 - F.col("ahead") % 7})
+        .selectExpr("*", "ahead + 1 AS horizon", "6 - ahead % 7 AS back", *_named(_WEEKDAY_LEVELS))
     )
     training = targets.where(F.col("origin") <= origin - timedelta(HORIZON))
-    corrections = [
-        F.when(F.col("horizon") == horizon, moments.fit(_CORRECTION, _INPUTS).predict())
-        for horizon, moments in moments_by(training, F.col("horizon"), [*_INPUTS, _CORRECTION]).items()
-    ]
-    log_forecast = F.col("pay_0_28") + F.coalesce(*corrections, F.lit(0.0))
+    moments = moments_by(training, F.col("ahead"), [*_INPUTS, _CORRECTION])
+    models = [moments[ahead].fit(_CORRECTION, _INPUTS) for ahead in sorted(moments)]
+    log_forecast = F.col("pay_28d") + (predict_with_one_of(models, "ahead") if models else 0)
     return targets.where(F.col("origin") == origin).select(
         "shop_id",
         "horizon",
@@ -66,6 +61,10 @@ def fortnight_forecast(payments: DataFrame, views: DataFrame, origin: date) -> D
     )
 
 
+def _named(expressions: dict[str, str]) -> list[str]:
+    return [f"{sql} AS {name}" for name, sql in expressions.items()]
+
+
 def fortnight_pay_forecast(spark: SparkSession, data_dir: str, origin: date = ORIGIN) -> DataFrame:
     """Each active shop's predicted and true payments on the 14 days after the origin."""
     return fortnight_forecast(*read_logs(spark, data_dir), origin)

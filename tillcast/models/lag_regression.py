@@ -39,9 +39,10 @@ def log_lags(depth: int = LAG_DEPTH, with_views: bool = True) -> list[str]:
 
 def split_anchors(anchors: DataFrame, test_from: date, *attributes: str) -> tuple[DataFrame, DataFrame]:
     """The anchors before and from ``test_from``. They are stored, so that the logs are read only once."""
-    stored = materialize(anchors.select("shop_id", "event_date", *attributes, *COUNT_COLUMNS), "anchors")
-    is_test = F.col("event_date") >= test_from
-    return stored.where(~is_test), stored.where(is_test)
+    is_test = (F.col("event_date") >= test_from).alias("is_test")
+    rows = anchors.select("shop_id", "event_date", *attributes, *COUNT_COLUMNS, is_test)
+    stored = materialize(rows, "anchors", partition_by=["is_test"])
+    return stored.where("NOT is_test"), stored.where("is_test")
 
 
 def save_and_forecast(model: LinearModel | None, anchors: DataFrame, model_dir: str) -> DataFrame:

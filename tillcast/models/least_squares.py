@@ -11,3 +11,10 @@ def solve_ridge(products: np.ndarray, penalty: float) -> np.ndarray:
     """
     penalties = np.diag([0.0] + [penalty] * (len(products) - 2))
     return np.linalg.solve(products[:-1, :-1] + penalties, products[:-1, -1])
+
+
+def fit_and_rate(matrix: np.ndarray, penalty: float) -> np.ndarray:
+    """The result of ``solve_ridge`` for a matrix A, followed by the fit's root mean squared error."""
+    solution = solve_ridge(matrix.T @ matrix, penalty)
+    errors = matrix[:, :-1] @ solution - matrix[:, -1]
+    return np.append(solution, np.sqrt(np.mean(errors**2)))

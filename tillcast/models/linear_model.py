@@ -2,13 +2,14 @@
 
 import json
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.functions.arrays import array_total, constants, doubles
 from tillcast.sources.writers import write_table
 
 MODEL_SCHEMA = "term string, level string, weight double"
@@ -33,13 +34,12 @@ class LinearModel:
 
     def predict(self) -> Column:
         """The model's value for each row."""
-        weighted = " + ".join(f"double('{weight}') * ({term})" for term, weight in self.weights.items())
-        return sum(map(self.contribution, self.effects), F.expr(weighted or "0") + self.intercept)
+        return array_total(doubles(map(self.contribution, (*self.weights, *self.effects)))) + self.intercept
 
     def contribution(self, term: str) -> Column:
         """What one term adds to the model's value."""
         if term in self.weights:
-            return F.expr(term) * self.weights[term]
+            return F.expr(f"({term}) * double('{self.weights[term]}')")
         effects = F.from_json(F.lit(json.dumps(self.effects.get(term, {}))), "map<string, double>")
         return F.coalesce(F.try_element_at(effects, level_of(term)), F.lit(0.0))
 
@@ -69,3 +69,10 @@ class LinearModel:
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":
         """Read a saved model. Its terms are run as SQL, so load only models that you trust."""
         return cls.from_table(spark.read.schema(MODEL_SCHEMA).parquet(path))
+
+
+def predict_with_one_of(models: Sequence[LinearModel], position: str) -> Column:
+    """Apply to each row the model that its ``position`` column picks. All have the same numeric terms."""
+    coefficients = {"1": [model.intercept for model in models]}
+    coefficients.update({term: [model.weights[term] for model in models] for term in models[0].weights})
+    return sum(constants(choices)[F.col(position)] * F.expr(term) for term, choices in coefficients.items())

@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.functions.arrays import constants, squared_distance
 from tillcast.operators.counts import countable
 from tillcast.sources.readers import read_payments
 from tillcast.sources.writers import materialize
@@ -80,13 +81,7 @@ def _summarise(assigned: DataFrame) -> DataFrame:
 
 
 def _distances(centres: list[list[float]]) -> Column:
-    points = F.from_json(F.lit(str(centres)), "array<array<double>>")
-    return F.transform(
-        points,
-        lambda centre: F.aggregate(
-            F.zip_with("profile", centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda total, x: total + x
-        ),
-    )
+    return F.transform(F.array(*map(constants, centres)), lambda centre: squared_distance("profile", centre))
 
 
 def shop_rhythm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,11 @@ STRICT = HistoryRule(min_span=15, warmup=15)
 ZERO_FILLED = HistoryRule(min_span=120, warmup=90)
 
 
+def pay_day(payments: str = "pay_events") -> Column:
+    """The ``event_date`` of a row whose ``payments`` is not null; views never set a shop's span."""
+    return F.when(F.col(payments).isNotNull(), F.col("event_date"))
+
+
 def payment_spans(daily_pay: DataFrame) -> DataFrame:
     """One row per shop with its ``first_date``, ``last_date`` and number of ``pay_days``."""
     return daily_pay.groupBy("shop_id").agg(
@@ -50,7 +55,5 @@ def with_span(daily: DataFrame, payments: str = "pay_events") -> DataFrame:
 
     A window does this without a join, and in the same pass as any lags that follow.
     """
-    pay_day = F.when(F.col(payments).isNotNull(), F.col("event_date"))
-    return daily.withColumns(
-        {"first_date": F.min(pay_day).over(SHOP_DAYS.whole), "last_date": F.max(pay_day).over(SHOP_DAYS.whole)}
-    )
+    first, last = (extreme(pay_day(payments)).over(SHOP_DAYS.whole) for extreme in (F.min, F.max))
+    return daily.withColumns({"first_date": first, "last_date": last})

@@ -46,9 +46,14 @@ def weekly_origins(
     return origins.where(F.datediff("origin", "first_date") > STRICT.warmup)
 
 
-def past_total(log: str, days_back: Sequence[int]) -> str:
-    """SQL for the events of a log on the given numbers of days before the origin."""
-    return f"({' + '.join(f'{log}_past[{days}]' for days in days_back)})"
+def past_total(log: str, days: int, skip: int = 0) -> str:
+    """SQL for the events of a log on the ``days`` days that end ``skip`` days before the origin."""
+    return f"aggregate(slice({log}_past, {skip + 1}, {days}), 0L, (total, n) -> total + n)"
+
+
+def past_mean(log: str, days: int, skip: int = 0) -> str:
+    """SQL for the daily mean of ``past_total``. A young shop's mean covers only the days since it opened."""
+    return f"{past_total(log, days, skip)} / least({days}, datediff(origin, first_date) + 1 - {skip})"
 
 
 def _joined_weeks(log: str, steps: Sequence[int]) -> Column:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.counts import SERIES, stack_logs, tally
-from tillcast.operators.eligibility import STRICT
+from tillcast.operators.eligibility import STRICT, pay_day
 from tillcast.plans import shared_sql as sql
-from tillcast.plans.feature_tables import LAG_COLUMNS, LAG_DAYS, feature_layout
+from tillcast.plans.feature_tables import LAG_COLUMNS, LAG_DAYS, LAG_DEPTH, feature_layout
 from tillcast.sources.readers import read_inputs
 
 TARGET_DAY = date(2024, 5, 1)
@@ -18,12 +18,16 @@ def lags_before(counts: DataFrame, target: date) -> DataFrame:
     """The 28 lags of ``target`` for each shop that would make it an anchor if it were paid that day.
 
     ``counts`` holds ``pay_events`` and ``view_events`` by ``shop_id`` and ``event_date``, in any number
-    of rows per day. With one target no window is needed: a single aggregation shuffles one row per shop.
+    of rows per day. Of the days before the lags only the first payment matters, so they are merged into
+    one row before the shuffle, however long the history is.
     """
-    aged = counts.withColumn("age", F.datediff(F.lit(target), "event_date")).where("age > 0")
-    lags = aged.groupBy("shop_id").agg(
-        F.min(F.when(F.col("pay_events").isNotNull(), F.col("event_date"))).alias("first_date"),
-        *(F.expr(f"sum({name}) FILTER (WHERE age = {k}) AS {name}_{k}") for name in SERIES for k in LAG_DAYS),
+    age = F.least(F.datediff(F.lit(target), "event_date"), F.lit(LAG_DEPTH + 1)).alias("age")
+    by_age = counts.where(F.col("event_date") < target).groupBy("shop_id", age).agg(
+        F.min(pay_day()).alias("first_date"), *(F.sum(series).alias(series) for series in SERIES)
+    )
+    lags = by_age.groupBy("shop_id").agg(
+        F.min("first_date").alias("first_date"),
+        *(F.expr(f"max(IF(age = {k}, {name}, NULL)) AS {name}_{k}") for name in SERIES for k in LAG_DAYS),
     )
     return lags.withColumn("event_date", F.lit(target)).where(STRICT.warmed_up()).dropna(subset=LAG_COLUMNS)
 

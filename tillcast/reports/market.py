@@ -49,8 +49,9 @@ def top_shops(payments: DataFrame, shops: DataFrame, top: int = 10) -> DataFrame
     city_month = ["city_name", "month_start"]
     rank = F.row_number().over(Window.partitionBy(city_month).orderBy(F.desc("count"), "shop_id"))
     leaders = located.withColumn("city_rank", rank).where(F.col("city_rank") <= top)
-    totals = located.groupBy(city_month).agg(F.sum("count").alias("city_total"))
-    return leaders.join(totals, city_month).selectExpr(
+    totals = located.groupBy(city_month).sum("count").toDF("city", "month", "city_total")
+    # A plain "=" would push a null check into one branch, and the two could no longer share their scan.
+    return leaders.join(totals, F.expr("city_name = city AND month_start <=> month")).selectExpr(
         *city_month,
         "city_rank",
         "shop_id",

@@ -4,16 +4,24 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording a Python call site for every column slows the planning of wide tables.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One lag table generates more classes than the default cache holds. With these two settings,
+    # later months, nights and stream batches reuse the code that the first one compiled.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A megabyte of these narrow tables is 100,000 rows, so even small inputs are worth spreading.
+    # Neither setting has any effect on large ones.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "1m",
+}
+
 
 def create_session(
     app_name: str = "tillcast", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Cluster size and addresses are left to ``spark-submit``."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        # Recording a Python call site for every column slows the planning of wide tables.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

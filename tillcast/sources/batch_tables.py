@@ -5,8 +5,8 @@ Spark has marked that folder as finished. So a batch costs only its own size, a
 leaves the table as it was, and a batch that comes again is recognised by its name. The three classes
 differ in how the rows of several batches combine when they are read.
 
-A table has one writer at a time. Nothing is ever deleted: ``unused_folders`` says what a retention
-policy may clear.
+A table has one writer at a time, and a reader sees it as it was when opened. Nothing is ever deleted:
+``unused_files`` says what a retention policy may clear.
 """
 
 import re
@@ -75,7 +75,8 @@ class AppendTable:
     def read(self, where: Column | None = None, *, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the batch named ``before``.
 
-        ``where`` is applied to the stored rows before batches combine, so that it reaches the scan.
+        ``where`` is applied before batches combine, so that it reaches the scan. It must not accept
+        an older row of a key and reject a newer one; conditions on key columns never do.
         """
         return self._read(self._live(before), where)
 
@@ -85,11 +86,14 @@ class AppendTable:
         if len(folders) > 1:
             self._write(f"{_COMPACTED}{folders[0].version}", self._read(folders).hint("rebalance"))
 
-    def unused_folders(self) -> list[str]:
-        """Folders that were compacted or never finished, as of the latest batch."""
-        last = self.batches[-1] if self.batches else None
-        needed = {*self._live(), *self._live(before=last)}
-        return [self._location(folder) for folder in self._started if folder not in needed]
+    def unused_files(self) -> list[str]:
+        """The data files that neither the table nor a repeat of its latest batch needs any more.
+
+        The folders and their markers must stay; they are the record of the applied batches.
+        """
+        latest = self.batches[-1] if self.batches else None
+        needed = {*self._live(), *self._live(before=latest), *(f for f in self._finished if f.batch == latest)}
+        return self._scan([folder for folder in self._started if folder not in needed]).inputFiles()
 
     def _combine(self, rows: DataFrame, oldest_version: int) -> DataFrame:
         return rows

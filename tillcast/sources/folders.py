@@ -2,7 +2,9 @@
 
 import re
 import tempfile
+import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +46,14 @@ def find(spark: SparkSession, root: str, pattern: str) -> list[list[str]]:
     return [found.getPath().toString().split("/")[-depth:] for found in file_system.globStatus(location) or ()]
 
 
+def stamp_in_order(spark: SparkSession, folder: str, names: Sequence[str]) -> None:
+    """Give files of a folder rising modification times, which is the order in which a stream takes them."""
+    now = int(time.time() * 1000)
+    for age, name in enumerate(reversed(names)):
+        file_system, location = _locate(spark, f"{folder}/{name}")
+        file_system.setTimes(location, now - 1000 * age, -1)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -1,5 +1,6 @@
 """Reading the input tables. A data folder holds each as ``<table>.parquet``, a file or a folder of files."""
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +27,12 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
-def read_as(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_as(spark: SparkSession, path: str, table: str, without: Collection[str] = ()) -> DataFrame:
     """Read Parquet of any compression with the declared schema of ``table``.
 
     The stored schema is checked first, because Spark would fill a missing column with nulls.
     """
-    return conform(spark.read.parquet(path), table)
+    return conform(spark.read.parquet(path), table, without)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

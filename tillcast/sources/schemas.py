@@ -1,5 +1,7 @@
 """The declared schemas of the input tables, and the check of stored data against them."""
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,30 +57,29 @@ class SchemaError(ValueError):
     """A table lacks a needed column or stores it in an unusable type."""
 
 
-def schema_problems(stored: T.StructType, table: str) -> list[str]:
-    """One message for each declared column of ``table`` that ``stored`` cannot supply."""
-    found = {field.name.lower(): field.dataType for field in stored}
-    problems = []
-    for field in SCHEMAS[table]:
-        wanted, actual = field.dataType, found.get(field.name)
-        if actual is None:
-            problems.append(f"{table}.{field.name} is missing")
-        elif actual != wanted and not isinstance(actual, _CONVERTIBLE.get(type(wanted), ())):
-            problems.append(f"{table}.{field.name} is {actual.simpleString()}, not {wanted.simpleString()}")
-    return problems
-
-
-def conform(frame: DataFrame, table: str) -> DataFrame:
-    """Give ``frame`` exactly the declared columns and types of ``table``, or raise ``SchemaError``.
+def conform(frame: DataFrame, table: str, without: Collection[str] = ()) -> DataFrame:
+    """Give ``frame`` the declared columns and types of ``table``, leaving out those in ``without``.
 
     Zoned times become wall-clock times in the session time zone, and malformed time text becomes null.
+    Raises a ``SchemaError`` that names every missing or unusable column.
     """
-    if problems := schema_problems(frame.schema, table):
-        raise SchemaError("; ".join(problems))
-    if frame.schema == SCHEMAS[table]:
+    wanted = [field for field in SCHEMAS[table] if field.name not in without]
+    if frame.schema.fields == wanted:
         return frame
-    found = {field.name.lower(): field.dataType for field in frame.schema}
-    return frame.select([_convert(field, found[field.name]).alias(field.name) for field in SCHEMAS[table]])
+    stored = {field.name.lower(): field.dataType for field in frame.schema}
+    problems = [f"{table}.{field.name} {problem}" for field in wanted if (problem := _problem(field, stored))]
+    if problems:
+        raise SchemaError("; ".join(problems))
+    return frame.select([_convert(field, stored[field.name]).alias(field.name) for field in wanted])
+
+
+def _problem(field: T.StructField, stored: Mapping[str, T.DataType]) -> str | None:
+    if field.name not in stored:
+        return "is missing"
+    wanted = type(field.dataType)
+    if isinstance(stored[field.name], (wanted, T.NullType, *_CONVERTIBLE.get(wanted, ()))):
+        return None
+    return f"is {stored[field.name].simpleString()}, not {field.dataType.simpleString()}"
 
 
 def _convert(field: T.StructField, stored: T.DataType) -> Column:

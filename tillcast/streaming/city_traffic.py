@@ -8,9 +8,7 @@ from tillcast.operators.counts import countable
 from tillcast.operators.day_filters import days_of, near_days
 from tillcast.operators.dimension import memberships
 from tillcast.sources.batch_tables import TotalsTable
-from tillcast.sources.folders import scratch_folder
 from tillcast.sources.readers import read_shops
-from tillcast.streaming.files import replay_table
 from tillcast.streaming.job import StreamJob
 
 PERIOD_HOURS = 3
@@ -23,6 +21,7 @@ class CityTrafficStream(StreamJob):
     distinct count a running total, and no set of a large city's shops is ever held in one place.
     """
 
+    sources = ("user_pay",)
     columns = ("shop_id", "timestamp")
 
     def __init__(self, spark: SparkSession, folder: str, shops: DataFrame):
@@ -42,6 +41,10 @@ class CityTrafficStream(StreamJob):
         )
         self._cities = memberships(shops.where("city_name IS NOT NULL"), "city_name")
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, data_dir: str) -> StreamJob:
+        return cls(spark, folder, read_shops(spark, data_dir))
+
     def absorb(self, batch: str, rows: DataFrame) -> None:
         hourly = countable(rows).groupBy("shop_id", "event_date", hour_number().alias("hour")).count()
         added = self._shop_hours.apply(batch, hourly)
@@ -68,8 +71,7 @@ class CityTrafficStream(StreamJob):
 
 def stream_city_payment_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's payments and active shops per three-hour period, from the streamed payment log."""
-    job = CityTrafficStream(spark, scratch_folder(spark, "city-traffic"), read_shops(spark, data_dir))
-    return job.catch_up(replay_table(spark, data_dir, "user_pay"))
+    return CityTrafficStream.replay(spark, data_dir)
 
 
 STREAM_CITY_PAYMENT_TRAFFIC_SQL = """

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import interval
 from tillcast.operators.feed import is_usable, with_received_date, without_known
 from tillcast.sources.batch_tables import AppendTable
-from tillcast.sources.folders import scratch_folder
 from tillcast.sources.schemas import SCHEMAS
-from tillcast.streaming.files import replay_table
 from tillcast.streaming.job import StreamJob
 
 OUTPUTS = ("pay", "view", "backfill", "quarantine")
@@ -24,6 +22,7 @@ class FeedRouter(StreamJob):
     reaches all of them or none. They are also the memory against which redeliveries are recognised.
     """
 
+    sources = ("event_feed",)
     columns = tuple(SCHEMAS["event_feed"].names)
 
     def __init__(self, spark: SparkSession, folder: str, max_delay: timedelta = timedelta(hours=24)):
@@ -53,8 +52,7 @@ class FeedRouter(StreamJob):
 
 def stream_feed_late_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event of the streamed feed once, with its route: on time, late or invalid."""
-    job = FeedRouter(spark, scratch_folder(spark, "feed-routing"))
-    return job.catch_up(replay_table(spark, data_dir, "event_feed"))
+    return FeedRouter.replay(spark, data_dir)
 
 
 STREAM_FEED_LATE_ROUTING_SQL = """

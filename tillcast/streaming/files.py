@@ -4,8 +4,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.operators.counts import stack_logs
-from tillcast.sources.folders import scratch_folder
+from tillcast.sources.folders import find, scratch_folder, stamp_in_order
 from tillcast.sources.readers import table_path
 from tillcast.sources.schemas import SCHEMAS, conform
 from tillcast.sources.writers import write_table
@@ -24,7 +23,7 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int =
     """All rows of a stored table as a stream of about ``batches`` batches, to start a job from history.
 
     A table of many files is streamed where it lies. One with too few files, or with other types than the
-    declared ones, is first rewritten to the shared scratch folder, in parallel and without a shuffle.
+    declared ones, is first rewritten to the shared scratch folder, in parallel and in its own order.
     """
     folder = table_path(data_dir, table)
     stored = spark.read.parquet(folder)
@@ -32,9 +31,5 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int =
         folder = scratch_folder(spark, f"replay-{table}")
         rows_per_file = ceil(stored.count() / (2 * batches))
         stored = write_table(conform(stored, table), folder, maxRecordsPerFile=rows_per_file)
+        stamp_in_order(spark, folder, sorted(name for (name,) in find(spark, folder, "part-*")))
     return stream_table(spark, folder, table, ceil(len(stored.inputFiles()) / batches))
-
-
-def replay_logs(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Both stored logs as one stream with a ``log_name``."""
-    return stack_logs(*(replay_table(spark, data_dir, log, batches) for log in ("user_pay", "user_view")))

@@ -9,6 +9,12 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillcast.operators.counts import stack_logs
+from tillcast.sources.folders import scratch_folder
+from tillcast.streaming.files import REPLAY_BATCHES, replay_table
+
+BOTH_LOGS = ("user_pay", "user_view")
+
 
 class StreamJob(ABC):
     """A stream that maintains tables in ``folder``, where its checkpoint lies too.
@@ -17,13 +23,26 @@ class StreamJob(ABC):
     Tables skip a batch that they hold already, so each event counts once wherever the stop fell.
     """
 
-    #: The columns of the stream that the job needs; no others are read from the files.
+    #: The tables that the job reads as streams. ``BOTH_LOGS`` reach it stacked, with a ``log_name``.
+    sources: tuple[str, ...]
+    #: The columns that the job needs; no others are read from the files.
     columns: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, data_dir: str) -> "StreamJob":
+        """Open the job in ``folder``, with any fixed tables that it needs taken from ``data_dir``."""
+        return cls(spark, folder)
+
+    @classmethod
+    def replay(cls, spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+        """Stream the stored tables of ``data_dir`` through a new job in the shared scratch folder."""
+        job = cls.open(spark, scratch_folder(spark, cls.__name__), data_dir)
+        return job.catch_up(*(replay_table(spark, data_dir, table, batches) for table in cls.sources))
+
     @abstractmethod
     def absorb(self, batch: str, rows: DataFrame) -> None:
         """Bring the stored tables up to date with one batch of the stream."""
@@ -32,18 +51,23 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Look for new files ``every`` interval, such as "5 minutes", or stop after those there now."""
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start on one stream per source, from the checkpoint if there is one.
+
+        The query looks for new rows ``every`` interval, such as "5 minutes", or else stops after those
+        that are there now.
+        """
+        (rows,) = [stack_logs(*streams)] if self.sources == BOTH_LOGS else streams
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            stream.select(*self.columns)
-            .writeStream.foreachBatch(lambda rows, number: self.absorb(str(number), rows))
+            rows.select(*self.columns)
+            .writeStream.foreachBatch(lambda batch, number: self.absorb(str(number), batch))
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
         )
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Take in all files that have arrived since the last run, stop, and return the result."""
-        self.start(stream).awaitTermination()
+    def catch_up(self, *streams: DataFrame) -> DataFrame:
+        """Take in all that has arrived since the last run, stop, and return the result."""
+        self.start(*streams).awaitTermination()
         return self.read()

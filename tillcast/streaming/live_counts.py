@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from tillcast.operators.counts import countable
 from tillcast.plans import shared_sql as sql
 from tillcast.sources.batch_tables import TotalsTable
-from tillcast.sources.folders import scratch_folder
-from tillcast.streaming.files import replay_logs
-from tillcast.streaming.job import StreamJob
+from tillcast.streaming.job import BOTH_LOGS, StreamJob
 
 
 class DailyCountsStream(StreamJob):
     """Events per log, shop and day, with the day's first and last event. A batch reads no history."""
 
+    sources = BOTH_LOGS
     columns = ("log_name", "shop_id", "timestamp")
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -40,8 +39,7 @@ class DailyCountsStream(StreamJob):
 
 def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily counts of both logs after they have been streamed in."""
-    job = DailyCountsStream(spark, scratch_folder(spark, "daily-counts-stream"))
-    return job.catch_up(replay_logs(spark, data_dir))
+    return DailyCountsStream.replay(spark, data_dir)
 
 
 STREAM_DAILY_COUNTS_SQL = f"""

@@ -6,15 +6,14 @@ from tillcast.jobs.lag_history import LagHistory
 from tillcast.operators.counts import activity_by
 from tillcast.plans.feature_tables import FEATURE_SCHEMA, FEATURE_TABLE_STRICT_SQL, feature_layout
 from tillcast.sources.batch_tables import UpsertTable
-from tillcast.sources.folders import scratch_folder
 from tillcast.sources.readers import read_shops
-from tillcast.streaming.files import replay_logs
-from tillcast.streaming.job import StreamJob
+from tillcast.streaming.job import BOTH_LOGS, StreamJob
 
 
 class FeatureTableStream(StreamJob):
     """The 44-column feature table. Each batch upserts just the rows that it creates or corrects."""
 
+    sources = BOTH_LOGS
     columns = ("log_name", "shop_id", "timestamp")
 
     def __init__(self, spark: SparkSession, folder: str, shops: DataFrame):
@@ -23,6 +22,10 @@ class FeatureTableStream(StreamJob):
         self._history = LagHistory(spark, folder)
         self._shops = shops
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, data_dir: str) -> StreamJob:
+        return cls(spark, folder, read_shops(spark, data_dir))
+
     def absorb(self, batch: str, rows: DataFrame) -> None:
         changes = self._history.add(batch, activity_by(rows, "event_date"))
         self.table.apply(batch, feature_layout(changes, self._shops))
@@ -33,8 +36,7 @@ class FeatureTableStream(StreamJob):
 
 def stream_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict feature table after both logs have been streamed in, late events included."""
-    job = FeatureTableStream(spark, scratch_folder(spark, "feature-stream"), read_shops(spark, data_dir))
-    return job.catch_up(replay_logs(spark, data_dir))
+    return FeatureTableStream.replay(spark, data_dir)
 
 
 STREAM_FEATURE_TABLE_SQL = FEATURE_TABLE_STRICT_SQL

@@ -11,8 +11,6 @@ from tillcast.operators.day_filters import days_of
 from tillcast.operators.timeline import SHOP_DAYS
 from tillcast.plans import shared_sql as sql
 from tillcast.sources.batch_tables import TotalsTable, UpsertTable
-from tillcast.sources.folders import scratch_folder
-from tillcast.streaming.files import replay_table
 from tillcast.streaming.job import StreamJob
 
 STREAK_DAYS = 7
@@ -28,6 +26,7 @@ class SilentShopStream(StreamJob):
     a withdrawn alert is overwritten with a null count, and not shown.
     """
 
+    sources = ("user_pay",)
     columns = ("shop_id", "timestamp")
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -116,8 +115,7 @@ def _as_date(day: int) -> Column:
 
 def stream_silent_shop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for shops that fell silent after a week of daily payments, from the payment stream."""
-    job = SilentShopStream(spark, scratch_folder(spark, "silent-shops"))
-    return job.catch_up(replay_table(spark, data_dir, "user_pay"))
+    return SilentShopStream.replay(spark, data_dir)
 
 
 STREAM_SILENT_SHOP_ALERTS_SQL = f"""

@@ -9,16 +9,17 @@ from tillcast.functions.dates import hour_number, interval
 from tillcast.operators.counts import account_instants
 from tillcast.operators.day_filters import days_of, near_days
 from tillcast.sources.batch_tables import AppendTable, TotalsTable
-from tillcast.sources.folders import scratch_folder
-from tillcast.streaming.files import replay_logs
-from tillcast.streaming.job import StreamJob
+from tillcast.streaming.job import BOTH_LOGS, StreamJob
 
-_ACCOUNT_HOUR = ["shop_id", "user_id", "hour"]
+MAX_WAIT = timedelta(hours=1)
+
+_ACCOUNT_DAY = ["shop_id", "user_id", "view_date"]
 
 
 class ViewConversionStream(StreamJob):
     """Views and converted views per shop and day. A view and its payment may arrive in either order."""
 
+    sources = BOTH_LOGS
     columns = ("log_name", "shop_id", "user_id", "timestamp")
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -47,15 +48,15 @@ class ViewConversionStream(StreamJob):
 
 def _increments(added: DataFrame, earlier: DataFrame) -> DataFrame:
     """What the added events contribute: their views, and the views that convert only now."""
-    new, old = _by_hour(added).withColumn("is_old", F.lit(False)), _by_hour(earlier)
-    entries = new.unionByName(old.join(new, _ACCOUNT_HOUR, "left_semi").withColumn("is_old", F.lit(True)))
+    new, old = _by_view_date(added).withColumn("is_old", F.lit(False)), _by_view_date(earlier)
+    entries = new.unionByName(old.join(new, _ACCOUNT_DAY, "left_semi").withColumn("is_old", F.lit(True)))
     is_old, is_payment = F.col("is_old"), F.col("pays") > 0
     judged = entries.withColumns(
         {"converts": _followed_by(is_payment), "was_counted": is_old & _followed_by(is_payment & is_old)}
     )
     return (
         judged.where("views > 0 AND NOT was_counted AND (converts OR NOT is_old)")
-        .groupBy("shop_id", F.col("event_date").alias("view_date"))
+        .groupBy("shop_id", "view_date")
         .agg(
             F.expr("sum(IF(is_old, 0, views)) AS view_events"),
             F.expr("sum(IF(converts, views, 0)) AS converted_views"),
@@ -63,27 +64,26 @@ def _increments(added: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
-def _by_hour(instants: DataFrame) -> DataFrame:
-    """Enter views under their own hour, and payments also under the hour before, which they reach into.
+def _by_view_date(instants: DataFrame) -> DataFrame:
+    """Enter events under their own day, and payments just after midnight also under the day before.
 
-    All that decides on a view then lies in one account's one hour, however busy the account is.
+    All that decides on a view then lies in one day of one account, so a busy account is spread out.
     """
-    hours_back = F.explode(F.expr("IF(pays > 0, array(0, 1), array(0))"))
-    return instants.withColumn("hours_back", hours_back).withColumns(
-        {"hour": hour_number() - F.col("hours_back"), "views": F.expr("IF(hours_back = 0, views, 0)")}
-    )
+    reaches_back_to = (F.col("timestamp") - interval(MAX_WAIT)).cast("date")
+    first_day = F.when(F.col("pays") > 0, reaches_back_to).otherwise(F.col("event_date"))
+    entries = instants.withColumn("view_date", F.explode(F.sequence(first_day, "event_date")))
+    return entries.withColumn("views", F.expr("IF(view_date = event_date, views, 0)")).drop("event_date")
 
 
 def _followed_by(is_payment: Column) -> Column:
-    backwards = Window.partitionBy(_ACCOUNT_HOUR).orderBy(F.desc("timestamp"))
+    backwards = Window.partitionBy(_ACCOUNT_DAY).orderBy(F.desc("timestamp"))
     wait = F.min(F.when(is_payment, F.col("timestamp"))).over(backwards) - F.col("timestamp")
-    return F.coalesce(wait <= interval(timedelta(hours=1)), F.lit(False))
+    return F.coalesce(wait <= interval(MAX_WAIT), F.lit(False))
 
 
 def stream_view_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's daily views and how many led to a payment within an hour, from both log streams."""
-    job = ViewConversionStream(spark, scratch_folder(spark, "view-conversion"))
-    return job.catch_up(replay_logs(spark, data_dir))
+    return ViewConversionStream.replay(spark, data_dir)
 
 
 STREAM_VIEW_CONVERSION_SQL = """

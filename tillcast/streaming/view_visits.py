@@ -10,8 +10,6 @@ from tillcast.operators.counts import countable
 from tillcast.operators.day_filters import days_of, near_days
 from tillcast.operators.sequences import with_spell_start
 from tillcast.sources.batch_tables import UpsertTable
-from tillcast.sources.folders import scratch_folder
-from tillcast.streaming.files import replay_table
 from tillcast.streaming.job import StreamJob
 
 MAX_GAP = timedelta(minutes=30)
@@ -26,6 +24,7 @@ class ViewVisitsStream(StreamJob):
     overwritten with a count of 0, and not shown.
     """
 
+    sources = ("user_view",)
     columns = ("shop_id", "user_id", "timestamp")
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -81,8 +80,7 @@ def _changed_visits(bursts: DataFrame, visits: DataFrame) -> DataFrame:
 
 def stream_view_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """All visits in the streamed view log, with their first and last view and number of views."""
-    job = ViewVisitsStream(spark, scratch_folder(spark, "view-visits"))
-    return job.catch_up(replay_table(spark, data_dir, "user_view"))
+    return ViewVisitsStream.replay(spark, data_dir)
 
 
 STREAM_VIEW_VISITS_SQL = """
