@@ -41,8 +41,10 @@ class LagTable:
                 self._upsert(stopped, activity_by(self._events.read_batch(stopped), "event_date"))
         batch = f"refresh-{len(self._events.batches) + 1}"
         deliveries = with_received_date(feed.where(is_usable())).to(self._events.schema)
-        events = self._events.apply(batch, without_known(deliveries, self._events, batch))
-        return self._upsert(batch, activity_by(events, "event_date"))
+        events = without_known(deliveries, self._events, batch)
+        if self._events.batches and events.isEmpty():
+            return self.table.read().limit(0)
+        return self._upsert(batch, activity_by(self._events.apply(batch, events), "event_date"))
 
     def read(self) -> DataFrame:
         """One row per shop and anchor."""
