@@ -103,7 +103,8 @@ def _revisions() -> list[tuple]:
     rows = []
     for revision_id in range(40):
         shop, is_deleted = _random.choice((-5, 0, 1, 2, 5, 88, None)), _random.random() < 0.25
-        rows.append((revision_id, shop, _random.choice(times), is_deleted, *([None] * 9 if is_deleted else _attributes())))
+        change = (revision_id, shop, _random.choice(times), is_deleted)
+        rows.append(change + ((None,) * 9 if is_deleted else _attributes()))
     return rows + rows[::7]
 
 

@@ -70,7 +70,8 @@ def forecasts_of_night(night: date) -> list[tuple]:
     training = ready_days(pays, views, pays)
     solution = ridge(list(training.values()), [pays[key] for key in training])
     tomorrow = ready_days(pays, views, {(shop, night + timedelta(1)) for shop, _ in pays})
-    return [(night, shop, approx(np.exp(log_prediction(solution, row)), rel=1e-9)) for (shop, _), row in tomorrow.items()]
+    forecasts = {shop: np.exp(log_prediction(solution, row)) for (shop, _), row in tomorrow.items()}
+    return [(night, shop, approx(forecast, rel=1e-9)) for shop, forecast in forecasts.items()]
 
 
 def test_nightly_cycle_resumes_and_repeats_single_nights(spark, awkward_dir, tmp_path):

@@ -125,7 +125,7 @@ def test_count_merge_resumes_and_ignores_repeated_batches(spark, awkward_dir, tm
     assert_same(DailyCounts(spark, str(tmp_path)).read(), run_sql(awkward_dir, DAILY_COUNTS_MERGE_SQL))
 
 
-def test_refreshed_table_equals_a_rebuild_despite_a_stop_and_overlapping_feeds(spark, awkward_dir, tmp_path, monkeypatch):
+def test_refresh_equals_a_rebuild_despite_a_stop_and_overlapping_feeds(spark, awkward_dir, tmp_path, monkeypatch):
     logs, feed = read_logs(spark, awkward_dir), read_table(spark, awkward_dir, "event_feed")
     table = LagTable(spark, str(tmp_path))
     table.load_logs(*logs)

@@ -33,7 +33,8 @@ def with_truth(spark, name: str, data_dir: str, truth_sql: str) -> pd.DataFrame:
 
 
 def test_attribute_forecast_beats_the_fortnight_mean(spark, data_dir):
-    rows = with_truth(spark, "attribute_pay_forecast", data_dir, f"{LATER_ANCHORS} AND shop_id IN (SELECT shop_id FROM shop_info)")
+    listed = f"{LATER_ANCHORS} AND shop_id IN (SELECT shop_id FROM shop_info)"
+    rows = with_truth(spark, "attribute_pay_forecast", data_dir, listed)
     assert (rows.predicted > 0).all()
     if len(rows) >= 1000:
         baseline = rows[list(PAY_LAGS)].mean(axis=1)

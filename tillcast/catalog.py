@@ -22,6 +22,7 @@ from tillcast.models import (
     baselines,
     dormancy,
     fortnight,
+    intermittent,
     intervals,
     lag_regression,
     new_shops,
@@ -35,6 +36,7 @@ from tillcast.plans import (
     feature_tables,
     history,
     inputs,
+    organic,
     other_lags,
     panel,
     payers,
@@ -43,7 +45,16 @@ from tillcast.plans import (
     scoring,
     segments,
 )
-from tillcast.reports import day_effects, feature_health, market, series_shape, sketches, streaks, trade_areas
+from tillcast.reports import (
+    day_effects,
+    feature_health,
+    feed_delays,
+    market,
+    series_shape,
+    sketches,
+    streaks,
+    trade_areas,
+)
 from tillcast.streaming import (
     city_traffic,
     feed_routing,
@@ -76,6 +87,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         history.history_lookup,
         inputs.scan_parquet,
         inputs.load_inputs,
+        organic.organic_daily_activity,
         other_lags.same_weekday_lag_features,
         other_lags.multi_horizon_targets,
         other_lags.hourly_lag_features,
@@ -106,6 +118,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         feature_health.feature_row_attrition,
         feature_health.feature_drift_report,
         feature_health.lag_correlations,
+        feed_delays.feed_delay_report,
         market.category_demand_rollup,
         market.top_shops_by_city,
         series_shape.seasonal_decomposition,
@@ -123,6 +136,8 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         baselines.baseline_forecast_backtest,
         dormancy.shop_dormancy_risk,
         fortnight.fortnight_pay_forecast,
+        intermittent.demand_pattern_classes,
+        intermittent.intermittent_pay_forecast,
         intervals.pay_forecast_intervals,
         lag_regression.linear_pay_forecast,
         lag_regression.lag_depth_selection,

@@ -48,8 +48,13 @@ class LagHistory:
 
     def _affected_days(self, batch: str, added: DataFrame, shops: DataFrame) -> DataFrame:
         """The counts around the batch's days, both as they are now and as they were."""
-        known = self._first_days.read(before=batch).withColumnRenamed("first_date", "old_first_date")
-        shops = shops.join(known, "shop_id", "left").withColumn("first_date", F.least("first_date", "old_first_date"))
+        known = self._first_days.increments(before=batch).join(shops, "shop_id", "left_semi")
+        shops = (
+            known.withColumn("old_first_date", F.col("first_date"))
+            .unionByName(shops, allowMissingColumns=True)
+            .groupBy("shop_id")
+            .agg(*(F.min(name).alias(name) for name in ("first_date", "old_first_date")))
+        )
         # An earlier first payment also ends the warm-up sooner, which frees days after the old first day.
         freed = shops.where("first_date < old_first_date").select(
             F.date_add("old_first_date", STRICT.warmup - LAG_DEPTH).alias("event_date")

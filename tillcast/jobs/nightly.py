@@ -16,6 +16,7 @@ from tillcast.sources.batch_tables import AppendTable
 from tillcast.sources.folders import scratch_folder
 from tillcast.sources.part_tables import PartTable
 from tillcast.sources.readers import empty_table, read_logs, read_table
+from tillcast.sources.writers import materialize
 
 _COUNTS_SCHEMA = "shop_id bigint, event_date date, pay_events bigint, view_events bigint, received_date date"
 _FORECAST_SCHEMA = "run_date date, shop_id bigint, predicted double"
@@ -42,14 +43,35 @@ class NightlyCycle:
         forecasts = self._forecasts()
         nights = with_received_date(feed).select("received_date").distinct().collect()
         pending = sorted(night for (night,) in nights if not forecasts.is_finished(night))[:max_nights]
+        self._take_in(feed, pending)
         for night in pending:
-            self.run_night(feed, night)
+            self._refit_and_publish(night)
         return pending
 
     def run_night(self, feed: DataFrame, night: date) -> None:
         """Run one night, replacing that night's earlier model and forecasts and nothing else."""
-        delivery = activity_by(usable_events(feed).where(F.col("received_date") == night), "event_date")
-        self._counts.apply(night.isoformat(), delivery.withColumn("received_date", F.lit(night)))
+        self._take_in(feed, [night])
+        self._refit_and_publish(night)
+
+    def read(self) -> DataFrame:
+        """Every night's forecast of the following day's payments, per shop."""
+        return self._forecasts().read().drop("run_no")
+
+    def model_of(self, night: date) -> LinearModel:
+        """The model that a night saved."""
+        return LinearModel.from_table(self._models().read().where(F.col("run_date") == night))
+
+    def _take_in(self, feed: DataFrame, nights: list[date]) -> None:
+        """Store the counts of those nights' deliveries that are not stored yet, reading the feed once."""
+        missing = [night for night in nights if night.isoformat() not in self._counts.batches]
+        if not missing:
+            return
+        events = usable_events(feed).where(F.col("received_date").isin(missing))
+        counts = materialize(activity_by(events, "event_date", "received_date"), "feed-counts", ["received_date"])
+        for night in missing:
+            self._counts.apply(night.isoformat(), counts.where(F.col("received_date") == night))
+
+    def _refit_and_publish(self, night: date) -> None:
         received = F.col("received_date").isNull() | (F.col("received_date") <= night)
         known = self._counts.read(received & (F.col("event_date") <= night))
 
@@ -64,14 +86,6 @@ class NightlyCycle:
         tomorrow = lags_before(known, night + timedelta(days=1))
         forecasts.write(tomorrow.select("shop_id", F.exp(model.predict()).alias("predicted")), night)
 
-    def read(self) -> DataFrame:
-        """Every night's forecast of the following day's payments, per shop."""
-        return self._forecasts().read().drop("run_no")
-
-    def model_of(self, night: date) -> LinearModel:
-        """The model that a night saved."""
-        return LinearModel.from_table(self._models().read().where(F.col("run_date") == night))
-
     def _forecasts(self) -> PartTable:
         return PartTable(self.spark, f"{self.folder}/forecasts", _FORECAST_SCHEMA, ["run_date"])
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators.caching import cached
 from tillcast.operators.dimension import winning_revisions
 from tillcast.plans import shared_sql as sql
 from tillcast.sources.batch_tables import UpsertTable
@@ -34,10 +33,9 @@ class ShopDimension:
         stored = self.table.read(F.col("revision_id").isNotNull()).select("shop_id", stamp.alias("stored"))
         compared = winning_revisions(revisions).join(stored, "shop_id", "left")
         newer = compared.where(F.col("stored").isNull() | (stamp > F.col("stored"))).to(self.table.schema)
-        with cached(newer) as changes:
-            if changes.isEmpty():
-                return changes.limit(0)
-            return self.table.apply(f"revisions-{len(self.table.batches)}", changes)
+        if newer.isEmpty():
+            return newer.limit(0)
+        return self.table.apply(f"revisions-{len(self.table.batches)}", newer)
 
     def read(self) -> DataFrame:
         """The listed shops in the form of ``shop_info``, with the ``revision_id`` behind each row."""

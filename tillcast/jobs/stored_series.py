@@ -8,10 +8,14 @@ from tillcast.operators.counts import LOG_NAMES, SERIES, daily_series, stack_log
 from tillcast.plans import shared_sql as sql
 from tillcast.plans.daily_counts import DAILY_PAY_COUNTS_SQL, DAILY_VIEW_COUNTS_SQL, daily_pay_counts
 from tillcast.plans.feature_tables import first_rows
-from tillcast.sources.folders import scratch_folder
-from tillcast.sources.readers import read_logs
+from tillcast.sources.folders import scratch_folder, total_bytes
+from tillcast.sources.readers import read_logs, table_path
 from tillcast.sources.writers import write_table
 
+# A cached series is compacted to 16 partitions, or to one per 128 MiB of its log if that is more.
+_MIN_CACHE_PARTITIONS = 16
+_LOG_BYTES_EACH = 2**27
+
 
 def store_calendar_logs(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Store every event with its calendar columns, in one folder per log, year and month.
@@ -61,7 +65,8 @@ def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cache_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily payment series, previewed and then stored from a cache that one scan of the log fills."""
-    with cached(daily_pay_counts(spark, data_dir)) as series:
+    partitions = max(_MIN_CACHE_PARTITIONS, total_bytes(spark, table_path(data_dir, "user_pay")) // _LOG_BYTES_EACH)
+    with cached(daily_pay_counts(spark, data_dir), max_partitions=partitions) as series:
         first_rows(series).show()
         return write_table(series, scratch_folder(spark, "daily-pay"))
 

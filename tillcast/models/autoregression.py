@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillcast.models import least_squares
 from tillcast.operators.counts import counts_by_day
 from tillcast.operators.lags import lag_names, with_lags
-from tillcast.operators.timeline import SHOP_DAYS
 from tillcast.plans.feature_tables import LAG_DEPTH
 from tillcast.sources.readers import read_payments
 

@@ -103,7 +103,9 @@ def fit_with_levels(
     if not encoder.vocabulary:
         return fit_ridge(rows, label, numeric, penalty)
     assembler = VectorAssembler(inputCols=["numbers", "levels"], outputCol="features")
-    regression = LinearRegression(solver="normal", standardization=False, regParam=penalty / n_rows)
+    regression = LinearRegression(
+        solver="normal", standardization=False, regParam=penalty / n_rows, maxIter=2000, tol=1e-14
+    )
     fitted = regression.fit(assembler.transform(encoder.transform(examples)))
 
     coefficients = fitted.coefficients.toArray().tolist()

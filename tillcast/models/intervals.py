@@ -11,12 +11,10 @@ from tillcast.plans.feature_tables import LAG_DEPTH, PAY_LAGS, strict_anchors
 from tillcast.sources.readers import read_logs
 
 _LEVEL_TERMS = (*log_lags(), *(f"int(weekday(event_date) = {day})" for day in range(7)))
-# Counts scatter less, in proportion, the greater they are; some shops scatter more than others.
-_SCATTER_TERMS = (
-    "exp(-level / 2)",
-    "exp(-level)",
-    f"sqrt(abs(ln(({' + '.join(PAY_LAGS)}) / {LAG_DEPTH}) - ({' + '.join(log_lags(with_views=False))}) / {LAG_DEPTH}))",
-)
+_LOG_OF_MEAN = f"ln(({' + '.join(PAY_LAGS)}) / {LAG_DEPTH})"
+_MEAN_OF_LOGS = f"({' + '.join(log_lags(with_views=False))}) / {LAG_DEPTH}"
+# Counts scatter less, in proportion, the greater they are. The last term is the shop's own recent scatter.
+_SCATTER_TERMS = ("exp(-level / 2)", "exp(-level)", f"sqrt(abs({_LOG_OF_MEAN} - {_MEAN_OF_LOGS}))")
 _MIN_SCATTER = 0.02
 
 
@@ -35,8 +33,10 @@ def payment_ranges(anchors: DataFrame, test_from: date, coverage: float = 0.8) -
     training, test = (rows.withColumn("level", level.predict()) for rows in (training, test))
     error = f"{LOG_PAYMENTS} - level"
     scatter = F.greatest(fit_ridge(training, f"abs({error})", _SCATTER_TERMS).predict(), F.lit(_MIN_SCATTER))
+    # On a grid of 40,001 steps the quantiles take bounded memory and do not depend on the order of rows.
+    gridded = F.rint(1000 * F.greatest(F.least(F.expr(error) / scatter, F.lit(20.0)), F.lit(-20.0))) / 1000
     tail = (1 - coverage) / 2
-    (quantiles,) = training.select(F.percentile_approx(F.expr(error) / scatter, [tail, 1 - tail])).first()
+    (quantiles,) = training.select(F.percentile(gridded, [tail, 1 - tail])).first()
     # An anchor has at least one payment. Rounding keeps a perfectly steady count inside its own range.
     low, high = (F.round(F.exp(F.greatest(F.col("level") + scatter * q, F.lit(0.0))), 6) for q in quantiles)
     return test.select(*identity, low.alias("low"), high.alias("high"))

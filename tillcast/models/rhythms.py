@@ -20,7 +20,7 @@ _SETTLED_SHIFT = 1e-3
 
 def rhythm_profiles(payments: DataFrame, min_payments: int = 100) -> DataFrame:
     """Each busy enough shop's ``profile``: its shares of payments on the 7 weekdays and in the 24 hours."""
-    timed = countable(payments).select("shop_id", F.weekday("event_date").alias("weekday"), F.hour("timestamp").alias("hour"))
+    timed = countable(payments).withColumns({"weekday": F.weekday("event_date"), "hour": F.hour("timestamp")})
     shares = F.expr(f"array({', '.join(f'count_if({slot}) / count(*)' for slot in _SLOTS)})")
     profiles = timed.groupBy("shop_id").agg(F.count("*").alias("pay_events"), shares.alias("profile"))
     return profiles.where(F.col("pay_events") >= min_payments)

@@ -40,9 +40,9 @@ def tally(events: DataFrame) -> DataFrame:
     return countable(events).withColumns(marks)
 
 
-def activity_by(events: DataFrame, period: str | Column) -> DataFrame:
+def activity_by(events: DataFrame, *periods: str | Column) -> DataFrame:
     """Count stacked events per shop and period, side by side. A log without events gives null."""
-    return tally(events).groupBy("shop_id", period).agg(*(F.sum(series).alias(series) for series in SERIES))
+    return tally(events).groupBy("shop_id", *periods).agg(*(F.sum(series).alias(series) for series in SERIES))
 
 
 def activity_by_day(payments: DataFrame, views: DataFrame) -> DataFrame:

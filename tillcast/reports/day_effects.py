@@ -1,37 +1,59 @@
 """A market-wide demand index that the opening and closing of shops does not distort."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators.caching import cached
+from tillcast.functions.arrays import array_total, constants
 from tillcast.operators.counts import counts_by_day
 from tillcast.plans import shared_sql as sql
 from tillcast.sources.readers import read_payments
+from tillcast.sources.writers import materialize
+
+_PAGE_DAYS = 256
 
 
 def day_effects(daily_pay: DataFrame, sweeps: int = 10) -> DataFrame:
     """Fit ``log(payments) = shop effect + day effect`` by alternating means, and return the day factors.
 
-    The daily counts are partitioned and sorted by shop once. A sweep then moves only the day effects,
-    which have one row per calendar day whatever the number of shops, and so are safe to broadcast.
+    Each shop's counts, at most one per calendar day, are stored in one row. A sweep is then a scan that
+    finds the shop's effect within its row and adds up by day. Only the day effects travel between sweeps,
+    and their number does not grow with the number of shops.
     """
     if sweeps < 1:
         raise ValueError("sweeps must be at least 1")
-    spark = daily_pay.sparkSession
-    by_shop = daily_pay.withColumn("y", F.log("pay_events")).repartition("shop_id")
-    shop_effect = F.avg(F.col("y") - F.col("day_effect")).over(Window.partitionBy("shop_id"))
-    day_summary = [
+    cell = F.struct(F.unix_date("event_date").alias("day"), "pay_events", F.log("pay_events").alias("y"))
+    by_shop = daily_pay.repartition("shop_id").groupBy("shop_id")
+    shops = materialize(by_shop.agg(F.collect_list(cell).alias("cells")), "shop-series")
+
+    days = _sweep(shops, {})
+    for _ in range(sweeps - 1):
+        days = _sweep(shops, dict(days.select("day", "effect").collect()))
+    return days.selectExpr(
+        "date_from_unix_date(day) AS event_date", "active_shops", "pay_events", "exp(effect) AS day_factor"
+    )
+
+
+def _sweep(shops: DataFrame, effects: dict[int, float]) -> DataFrame:
+    """Refit the shop effects to the given day effects, and the day effects to those."""
+    day_total = array_total(F.transform("cells.day", lambda day: _effect_of(day, effects))) if effects else 0
+    shop_effect = (array_total("cells.y") - day_total) / F.size("cells")
+    cells = shops.withColumn("shop_effect", shop_effect).select("shop_effect", F.inline("cells"))
+    return cells.groupBy("day").agg(
         F.count("*").alias("active_shops"),
         F.sum("pay_events").alias("pay_events"),
-        F.avg(F.col("y") - F.col("shop_effect")).alias("day_effect"),
-    ]
-    with cached(by_shop.sortWithinPartitions("shop_id")) as cells:
-        adjusted = cells.withColumn("day_effect", F.lit(0.0))
-        for _ in range(sweeps):
-            fitted = adjusted.withColumn("shop_effect", shop_effect).groupBy("event_date").agg(*day_summary)
-            days = spark.createDataFrame(fitted.toArrow())
-            adjusted = cells.join(F.broadcast(days.select("event_date", "day_effect")), "event_date")
-    return days.select("event_date", "active_shops", "pay_events", F.exp("day_effect").alias("day_factor"))
+        F.avg(F.col("y") - F.col("shop_effect")).alias("effect"),
+    )
+
+
+def _effect_of(day: Column, effects: dict[int, float]) -> Column:
+    """Look a day up in a literal calendar of pages.
+
+    Spark would search a plain map from its start, and one stray date would make a plain array huge.
+    """
+    pages = sorted({known // _PAGE_DAYS for known in effects}, reverse=True)
+    contents = (constants([effects.get(page * _PAGE_DAYS + n, 0) for n in range(_PAGE_DAYS)]) for page in pages)
+    calendar = F.map_from_arrays(F.lit(pages), F.array(*contents))
+    return calendar[F.floor(day / _PAGE_DAYS)][F.pmod(day, F.lit(_PAGE_DAYS))]
 
 
 def market_day_effects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,10 +82,10 @@ def feature_drift(anchors: DataFrame, recent_from: date) -> DataFrame:
 def correlations_by_lag(anchors: DataFrame) -> DataFrame:
     """Per shop and lag column, its Pearson correlation with ``pay_events``; null if either is constant."""
     cells = anchors.select("shop_id", "pay_events", F.posexplode(F.array(*LAG_COLUMNS)).alias("lag", "value"))
-    spreads = F.sqrt(F.var_pop("pay_events") * F.var_pop("value"))
+    both_vary = F.expr("min(pay_events) < max(pay_events) AND min(value) < max(value)")
+    spreads = F.when(both_vary, F.sqrt(F.var_pop("pay_events") * F.var_pop("value")))
     per_lag = cells.groupBy("shop_id", "lag").agg(
-        F.count("*").alias("n_anchors"),
-        F.try_divide(F.covar_pop("pay_events", "value"), spreads).alias("correlation"),
+        F.count("*").alias("n_anchors"), (F.covar_pop("pay_events", "value") / spreads).alias("correlation")
     )
     return per_lag.select(
         "shop_id",

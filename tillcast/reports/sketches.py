@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import month_start, weekday_name
 from tillcast.operators.counts import countable, counts_by_day, stack_logs, tally
 from tillcast.operators.dimension import memberships
+from tillcast.operators.heavy_accounts import estimate_heavy_accounts
 from tillcast.operators.timeline import SHOP_DAYS
 from tillcast.sources.folders import scratch_folder
 from tillcast.sources.readers import read_logs, read_payments, read_shops
@@ -13,13 +14,9 @@ from tillcast.sources.writers import write_table
 
 # A HyperLogLog sketch with 2^13 registers takes at most 8 KiB and has a standard error of 1.1%.
 SKETCH_PRECISION = 13
-# A frequent-items sketch that tracks this many accounts is off by at most 0.03% of the log.
-TRACKED_ACCOUNTS = 10_000
-# The tasks' frequent-items sketches are merged in this many groups before the final merge.
-_MERGE_GROUPS = 256
-
+# With the sketch's error, this reports every account above 0.2% of its log and none below 0.1%.
+HEAVY_SHARE = 0.0015
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-_GRAINS = ("shop_month", "shop", "month", "total")
 
 
 def payer_sketches(payments: DataFrame) -> DataFrame:
@@ -32,12 +29,13 @@ def payer_sketches(payments: DataFrame) -> DataFrame:
 
 def payers_by_grain(sketches: DataFrame) -> DataFrame:
     """Distinct payers per shop and month, per shop, per month and in total, from ``payer_sketches``."""
-    merged = sketches.cube("shop_id", "month_start").agg(
-        F.lit(list(_GRAINS))[F.grouping_id().cast("int")].alias("grain"),
-        F.sum("pay_events").alias("pay_events"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("payers"),
+    grain = F.when(F.isnotnull("shop_id"), "shop").when(F.isnotnull("month_start"), "month").otherwise("total")
+    coarser = sketches.groupingSets([["shop_id"], ["month_start"], []], "shop_id", "month_start").agg(
+        F.sum("pay_events").alias("pay_events"), F.hll_union_agg("sketch").alias("sketch")
     )
-    return merged.select("grain", "shop_id", "month_start", "pay_events", "payers")
+    grains = sketches.withColumn("grain", F.lit("shop_month")).unionByName(coarser.withColumn("grain", grain))
+    payers = F.hll_sketch_estimate("sketch").alias("payers")
+    return grains.select("grain", "shop_id", "month_start", "pay_events", payers)
 
 
 def trailing_reach(payments: DataFrame, views: DataFrame, days: int = 14) -> DataFrame:
@@ -70,22 +68,6 @@ def daily_count_quantiles(daily_pay: DataFrame, shops: DataFrame, rank_error: fl
     )
 
 
-def heavy_accounts(events: DataFrame, min_share: float = 0.0015) -> DataFrame:
-    """The accounts estimated to hold at least ``min_share`` of their log's rows, found in one pass."""
-    if min_share * TRACKED_ACCOUNTS < 10:
-        raise ValueError(f"shares below {10 / TRACKED_ACCOUNTS} are within the error of the sketch")
-    merge_group = (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
-    partial = events.where("user_id IS NOT NULL").groupBy("log_name", merge_group).agg(
-        F.count("*").alias("events"), F.expr(f"approx_top_k_accumulate(user_id, {TRACKED_ACCOUNTS}) AS sketch")
-    )
-    per_log = partial.groupBy("log_name").agg(
-        F.sum("events").alias("log_events"), F.expr(f"approx_top_k_combine(sketch, {TRACKED_ACCOUNTS}) AS sketch")
-    )
-    accounts = f"inline(approx_top_k_estimate(sketch, {TRACKED_ACCOUNTS})) AS (user_id, nevents)"
-    estimates = per_log.selectExpr("log_name", accounts, "log_events")
-    return estimates.where(F.col("nevents") >= F.col("log_events") * min_share)
-
-
 def approx_distinct_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one payer sketch per shop and month, and answer all four grains from the stored sketches."""
     sketches = payer_sketches(read_payments(spark, data_dir))
@@ -104,4 +86,4 @@ def approx_daily_count_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts, such as crawlers and shared guest logins, that inflate the payment and view counts."""
-    return heavy_accounts(stack_logs(*read_logs(spark, data_dir)))
+    return estimate_heavy_accounts(stack_logs(*read_logs(spark, data_dir)), HEAVY_SHARE)

@@ -48,9 +48,10 @@ class CityTrafficStream(StreamJob):
     def absorb(self, batch: str, rows: DataFrame) -> None:
         hourly = countable(rows).groupBy("shop_id", "event_date", hour_number().alias("hour")).count()
         added = self._shop_hours.apply(batch, hourly)
-        earlier = self._shop_hours.increments(before=batch).where(near_days(days_of(added), margin=1))
+        nearby = self._shop_hours.increments(before=batch).where(near_days(days_of(added), margin=1))
+        earlier = nearby.join(added, "shop_id", "left_semi").withColumnRenamed("count", "old_count")
         shop_periods = (
-            added.unionByName(earlier.withColumnRenamed("count", "old_count"), allowMissingColumns=True)
+            added.unionByName(earlier, allowMissingColumns=True)
             # One shuffle by shop, before each hour is tripled, serves the aggregate and the join.
             .repartition("shop_id")
             .withColumn("period", F.explode(F.sequence(F.col("hour") - (PERIOD_HOURS - 1), "hour")))
