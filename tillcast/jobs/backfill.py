@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.concurrency import side_by_side
 from tillcast.functions.dates import month_start
 from tillcast.operators.counts import SERIES, activity_by_day
 from tillcast.operators.eligibility import STRICT, with_span
@@ -38,10 +39,12 @@ def backfill_features(
     shops = read_shops(spark, input_dir)
     table = PartTable(spark, f"{output_dir}/features", FEATURE_SCHEMA, ["year", "month"])
 
+    def write_month(month: date) -> None:
+        table.write(feature_layout(_month_anchors(days, month), shops), month.year, month.month)
+
     months = days.where("is_anchor").join(shops, "shop_id", "left_semi").select("month").distinct().collect()
     unfinished = sorted(month for (month,) in months if not table.is_finished(month.year, month.month))
-    for month in unfinished[:max_months]:
-        table.write(feature_layout(_month_anchors(days, month), shops), month.year, month.month)
+    side_by_side(spark, write_month, unfinished[:max_months])
     return table.read()
 
 

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.concurrency import side_by_side
 from tillcast.models.fitting import fit_ridge
 from tillcast.models.lag_regression import LOG_PAYMENTS, log_lags
 from tillcast.models.linear_model import MODEL_SCHEMA, LinearModel
@@ -44,8 +45,7 @@ class NightlyCycle:
         nights = with_received_date(feed).select("received_date").distinct().collect()
         pending = sorted(night for (night,) in nights if not forecasts.is_finished(night))[:max_nights]
         self._take_in(feed, pending)
-        for night in pending:
-            self._refit_and_publish(night)
+        side_by_side(self.spark, self._refit_and_publish, pending)
         return pending
 
     def run_night(self, feed: DataFrame, night: date) -> None:

@@ -3,11 +3,11 @@
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.arrays import array_total, constants, doubles
 from tillcast.functions.dates import calendar_parts
+from tillcast.functions.wide import doubles_of, number
 from tillcast.models.fitting import fit_with_levels
 from tillcast.models.lag_regression import LOG_PAYMENTS, TEST_FROM, save_and_forecast, split_anchors
 from tillcast.models.linear_model import LinearModel
@@ -67,36 +67,35 @@ def attribute_forecast(inputs: Inputs, test_from: date, model_dir: str) -> DataF
     return save_and_forecast(fit_terms(training, LOG_PAYMENTS, FULL_TERMS), test, model_dir)
 
 
-def explain(model: LinearModel, training: DataFrame, rows: DataFrame) -> DataFrame:
+def explain(model: LinearModel, rows: DataFrame) -> DataFrame:
     """One row per forecast and feature, with what the feature adds to the logarithm of the forecast.
 
     A ``contribution`` is measured against the average training row, whose forecast is ``baseline``. The
     model is additive, so this is exact: ``predicted = baseline * exp(sum of contributions)``. A term on
     two features is shared equally between them.
     """
-    shares = doubles(_share(model, feature) for feature in FEATURE_KINDS)
-    means = dict(training.select(F.posexplode(shares)).groupBy("pos").avg("col").collect())
-    usual = [means.get(position, 0.0) for position in range(len(FEATURE_KINDS))]
-    forecasts = (
-        rows.withColumn("contributions", F.zip_with(shares, constants(usual), lambda share, mean: share - mean))
-        .withColumn("baseline", F.exp(F.lit(model.intercept + sum(usual))))
-        .withColumn("predicted", F.col("baseline") * F.exp(array_total("contributions")))
-    )
-    return forecasts.select("*", F.posexplode("contributions").alias("position", "contribution")).select(
+    log_baseline = F.lit(model.intercept + sum(map(model.mean_contribution, model.terms)))
+    shares = F.expr(doubles_of(_share(model, feature) for feature in FEATURE_KINDS))
+    log_forecast = F.aggregate("shares", log_baseline, lambda total, share: total + share)
+    forecasts = rows.withColumn("shares", shares).withColumn("predicted", F.exp(log_forecast))
+    return forecasts.select("*", F.posexplode_outer("shares").alias("position", "contribution")).select(
         "shop_id",
         F.col("event_date").alias("anchor_date"),
         "pay_events",
         "predicted",
-        "baseline",
-        F.lit(list(FEATURE_KINDS))[F.col("position")].alias("feature"),
-        F.lit(list(FEATURE_KINDS.values()))[F.col("position")].alias("feature_kind"),
+        F.exp(log_baseline).alias("baseline"),
+        F.get(F.lit(list(FEATURE_KINDS)), "position").alias("feature"),
+        F.get(F.lit(list(FEATURE_KINDS.values())), "position").alias("feature_kind"),
         "contribution",
     )
 
 
-def _share(model: LinearModel, feature: str) -> Column:
-    parts = [model.contribution(term.sql) / len(term.features) for term in FULL_TERMS if feature in term.features]
-    return sum(parts[1:], parts[0])
+def _share(model: LinearModel, feature: str) -> str:
+    return " + ".join(
+        f"({model.contribution(sql)} - {number(model.mean_contribution(sql))}) * {number(1 / len(features))}"
+        for sql, features, _ in FULL_TERMS
+        if feature in features
+    )
 
 
 def attribute_pay_forecast(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
@@ -108,4 +107,4 @@ def forecast_explanations(spark: SparkSession, data_dir: str, test_from: date =
     """How much each lag, calendar column and shop attribute contributes to each of those forecasts."""
     training, test = split_features(read_inputs(spark, data_dir), test_from)
     model = fit_terms(training, LOG_PAYMENTS, FULL_TERMS)
-    return explain(model, training, test) if model else explain(LinearModel(), training, test.limit(0))
+    return explain(model, test) if model else explain(LinearModel(), test.limit(0))

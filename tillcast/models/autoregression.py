@@ -1,19 +1,15 @@
 """A separate autoregressive model of log payments for every shop with enough history."""
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.models import least_squares
+from tillcast.models.least_squares import fit_and_rate
 from tillcast.operators.counts import counts_by_day
 from tillcast.operators.lags import lag_names, with_lags
 from tillcast.plans.feature_tables import LAG_DEPTH
 from tillcast.sources.readers import read_payments
 
-# The solver travels with the tasks, so that executors do not need this package installed.
-cloudpickle.register_pickle_by_value(least_squares)
-
 
 def shop_autoregressions(
     daily_pay: DataFrame, depth: int = LAG_DEPTH, min_examples: int = 30, penalty: float = 1.0
@@ -29,7 +25,7 @@ def shop_autoregressions(
 
     @F.pandas_udf("array<double>")
     def fit_shops(examples: pd.Series) -> pd.Series:
-        return examples.map(lambda flat: least_squares.fit_and_rate(flat.reshape(-1, len(columns)), penalty))
+        return examples.map(lambda flat: fit_and_rate(flat.reshape(-1, len(columns)), penalty))
 
     lagged = with_lags(daily_pay.withColumn("y", F.log("pay_events")), ["y"], lag_days, "drop")
     shops = lagged.groupBy("shop_id").agg(

@@ -1,31 +1,30 @@
 """Ways to fit a ``LinearModel`` to any number of rows. Labels and terms are SQL expressions."""
 
 from collections import defaultdict
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.arrays import doubles
-from tillcast.models.least_squares import solve_ridge
-from tillcast.models.linear_model import LinearModel, level_of
+from tillcast.functions.wide import doubles_of
+from tillcast.models.least_squares import products_with_levels, solve_ridge
+from tillcast.models.linear_model import Input, Level, LinearModel, level_of, look_up_level
 
 
 @dataclass(frozen=True)
 class Moments:
-    """The sums of products of a constant and some ``terms`` over a set of rows.
+    """The sums of products of a constant and some ``columns`` over a set of rows.
 
     They are all that ridge regression needs, and they add up across sets. One pass over the data thus
-    serves every choice of terms and every split into training and test rows.
+    serves every choice of inputs and every split into training and test rows.
     """
 
-    terms: tuple[str, ...]
+    columns: tuple[Input, ...]
     products: np.ndarray
 
     @property
@@ -34,12 +33,14 @@ class Moments:
         return int(self.products[0, 0])
 
     def __add__(self, other: "Moments") -> "Moments":
-        return Moments(self.terms, self.products + other.products)
+        return Moments(self.columns, self.products + other.products)
 
-    def fit(self, label: str, inputs: Sequence[str], penalty: float = 1.0) -> LinearModel:
-        """The ridge regression of one term on some others."""
-        intercept, *weights = solve_ridge(self._select(*inputs, label), penalty).tolist()
-        return LinearModel(intercept, dict(zip(inputs, weights)))
+    def fit(self, label: str, inputs: Sequence[Input], penalty: float = 1.0) -> LinearModel:
+        """The ridge regression of one column on some others."""
+        products = self._select(*inputs, label)
+        intercept, *weights = solve_ridge(products, penalty).tolist()
+        means = (products[0, 1:] / self.rows).tolist()
+        return LinearModel(intercept, dict(zip(inputs, weights)), dict(zip(inputs, means)))
 
     def rmse(self, model: LinearModel, label: str) -> float:
         """The root mean squared error of a model on these rows."""
@@ -47,13 +48,13 @@ class Moments:
         squared_errors = error @ self._select(*model.weights, label) @ error
         return float(np.sqrt(max(squared_errors, 0.0) / self.rows))
 
-    def _select(self, *terms: str) -> np.ndarray:
-        positions = [0, *(1 + self.terms.index(term) for term in terms)]
+    def _select(self, *columns: Input) -> np.ndarray:
+        positions = [0, *(1 + self.columns.index(column) for column in columns)]
         return self.products[np.ix_(positions, positions)]
 
 
 def moments_by(rows: DataFrame, group: Column, terms: Sequence[str]) -> dict[Hashable, Moments]:
-    """The ``Moments`` for each value of ``group``, which must have few values, as a month has.
+    """The ``Moments`` of numeric terms for each value of ``group``, which must have few, as a month has.
 
     Each matrix row is one aggregation group, which keeps the generated code small.
     """
@@ -73,7 +74,7 @@ def moments_by(rows: DataFrame, group: Column, terms: Sequence[str]) -> dict[Has
 
 
 def fit_ridge(rows: DataFrame, label: str, inputs: Sequence[str], penalty: float = 1.0) -> LinearModel | None:
-    """The exact ridge regression of ``label`` on ``inputs`` in one pass, or None without rows."""
+    """The exact ridge regression of ``label`` on numeric ``inputs`` in one pass, or None without rows."""
     moments = moments_by(rows, F.lit("all"), [*inputs, label])
     return moments["all"].fit(label, inputs, penalty) if moments else None
 
@@ -87,44 +88,46 @@ def fit_with_levels(
     max_levels: int = 400,
     min_level_rows: int = 15,
 ) -> LinearModel | None:
-    """A ridge regression that also gives an effect to each common level of the ``categorical`` terms.
+    """A ridge regression that also gives a weight to each common level of the ``categorical`` terms.
 
     All rows take part. Only the ``max_levels`` most frequent levels are told apart, which keeps the model
     the same size however many streets and categories there are. Returns None without rows.
     """
-    n_rows = rows.count()
-    if not n_rows:
-        return None
-    tokens = [F.concat(F.lit(f"{position} "), level_of(term)) for position, term in enumerate(categorical)]
-    examples = _examples(rows, label, numeric, F.array(*tokens).alias("tokens"))
-    encoder = CountVectorizer(
-        inputCol="tokens", outputCol="levels", vocabSize=max_levels, minDF=min_level_rows
-    ).fit(examples)
-    if not encoder.vocabulary:
-        return fit_ridge(rows, label, numeric, penalty)
-    assembler = VectorAssembler(inputCols=["numbers", "levels"], outputCol="features")
-    regression = LinearRegression(
-        solver="normal", standardization=False, regParam=penalty / n_rows, maxIter=2000, tol=1e-14
-    )
-    fitted = regression.fit(assembler.transform(encoder.transform(examples)))
-
-    coefficients = fitted.coefficients.toArray().tolist()
-    effects = defaultdict(dict)
-    for token, effect in zip(encoder.vocabulary, coefficients[len(numeric) :]):
-        position, level = token.split(" ", 1)
-        effects[categorical[int(position)]][level] = effect
-    return LinearModel(fitted.intercept, dict(zip(numeric, coefficients)), dict(effects))
+    found = rows.selectExpr(f"posexplode(array({', '.join(map(level_of, categorical))})) AS (term, level)")
+    frequent = found.groupBy("term", "level").count().where(F.col("count") >= min_level_rows)
+    commonest = frequent.orderBy(F.desc("count"), "term", "level").limit(max_levels)
+    levels = [Level(categorical[row.term], row.level) for row in commonest.collect()]
+    moments = _moments_with_levels(rows, [*numeric, label], categorical, levels)
+    return moments.fit(label, [*numeric, *levels], penalty) if moments.rows else None
 
 
 def fit_log_odds(rows: DataFrame, label: str, inputs: Sequence[str]) -> LinearModel | None:
     """A lightly regularised logistic regression of a boolean ``label``, or None without rows."""
     if rows.isEmpty():
         return None
-    regression = LogisticRegression(featuresCol="numbers", family="binomial", regParam=0.001, tol=1e-4)
-    fitted = regression.fit(_examples(rows, label, inputs))
+    features = array_to_vector(F.expr(doubles_of(inputs)))
+    examples = rows.select(F.expr(f"double({label}) AS label"), features.alias("features"))
+    fitted = LogisticRegression(family="binomial", regParam=0.001, tol=1e-4).fit(examples)
     return LinearModel(fitted.intercept, dict(zip(inputs, fitted.coefficients.toArray().tolist())))
 
 
-def _examples(rows: DataFrame, label: str, inputs: Sequence[str], *others: Column) -> DataFrame:
-    numbers = array_to_vector(doubles(map(F.expr, inputs)))
-    return rows.select(F.expr(label).cast("double").alias("label"), numbers.alias("numbers"), *others)
+def _moments_with_levels(
+    rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], levels: Sequence[Level]
+) -> Moments:
+    """Each task adds up its own matrix, too large for ``moments_by``, and Spark adds those cell by cell."""
+    n_levels, size = len(levels), 1 + len(numeric) + len(levels)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size * size)
+        for batch in batches:
+            values, codes = (column.flatten().to_numpy().reshape(len(batch), -1) for column in batch.columns)
+            total += products_with_levels(values, codes.astype(int), n_levels).ravel()
+        cells = np.flatnonzero(total)
+        yield pa.record_batch({"cell": cells, "total": total[cells]})
+
+    code_of = {level: code for code, level in enumerate(levels)}
+    level_codes = doubles_of(look_up_level(term, code_of, default=n_levels) for term in categorical)
+    encoded = rows.selectExpr(f"{doubles_of(['1', *numeric])} AS numeric", f"{level_codes} AS codes")
+    cells, totals = encoded.mapInArrow(add_up, "cell bigint, total double").groupBy("cell").sum("total").toArrow()
+    products = np.bincount(cells.to_numpy(), totals.to_numpy(), size * size)
+    return Moments((*numeric, *levels), products.reshape(size, size))

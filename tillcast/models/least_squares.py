@@ -1,20 +1,37 @@
-"""The small dense step of ridge regression, on sums of products that Spark has added up."""
+"""The numpy steps of ridge regression. A is a matrix of a constant 1, the inputs and then the label."""
+
+import sys
 
 import numpy as np
+from pyspark import cloudpickle
+
+# These functions travel with the tasks that use them, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def solve_ridge(products: np.ndarray, penalty: float) -> np.ndarray:
     """The intercept and weights that minimise squared errors plus ``penalty`` times the squared weights.
 
-    ``products`` is AᵀA for a matrix A whose columns are a constant 1, the inputs and the label. The
-    intercept is not penalised and the inputs are not scaled.
+    ``products`` is AᵀA. The intercept is not penalised and the inputs are not scaled.
     """
     penalties = np.diag([0.0] + [penalty] * (len(products) - 2))
     return np.linalg.solve(products[:-1, :-1] + penalties, products[:-1, -1])
 
 
 def fit_and_rate(matrix: np.ndarray, penalty: float) -> np.ndarray:
-    """The result of ``solve_ridge`` for a matrix A, followed by the fit's root mean squared error."""
+    """The result of ``solve_ridge`` for a small A, followed by the fit's root mean squared error."""
     solution = solve_ridge(matrix.T @ matrix, penalty)
     errors = matrix[:, :-1] @ solution - matrix[:, -1]
     return np.append(solution, np.sqrt(np.mean(errors**2)))
+
+
+def products_with_levels(numeric: np.ndarray, codes: np.ndarray, n_levels: int) -> np.ndarray:
+    """The sums of products of the ``numeric`` columns followed by ``n_levels`` indicator columns.
+
+    A row's ``codes`` say which of its indicators are 1; the code ``n_levels`` stands for none.
+    """
+    size = n_levels + 1
+    pairs = (codes[:, :, None] * size + codes[:, None, :]).ravel()
+    together = np.bincount(pairs, minlength=size * size).reshape(size, size)[:-1, :-1]
+    by_level = np.array([np.bincount(codes.ravel(), x.repeat(codes.shape[1]), size)[:-1] for x in numeric.T])
+    return np.block([[numeric.T @ numeric, by_level], [by_level.T, together]])

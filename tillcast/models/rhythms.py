@@ -8,7 +8,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.arrays import constants, squared_distance
+from tillcast.concurrency import side_by_side
+from tillcast.functions.wide import number, sum_of
 from tillcast.operators.counts import countable
 from tillcast.sources.readers import read_payments
 from tillcast.sources.writers import materialize
@@ -35,7 +36,8 @@ def cluster_profiles(profiles: DataFrame, k: int = 6, restarts: int = 3) -> Data
     if profiles.isEmpty():
         return profiles.selectExpr("shop_id", "pay_events", "shop_id AS cluster_id", "0D AS squared_distance")
     points = profiles.select(array_to_vector("profile").alias("features"))
-    fits = [KMeans(k=k, seed=seed, tol=_SETTLED_SHIFT).fit(points) for seed in range(restarts)]
+    attempts = [KMeans(k=k, seed=seed, tol=_SETTLED_SHIFT) for seed in range(restarts)]
+    fits = side_by_side(profiles.sparkSession, lambda attempt: attempt.fit(points), attempts)
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     centres, clusters = _settle(profiles, [centre.tolist() for centre in best.clusterCenters()], k)
     own = F.col("cluster")
@@ -81,7 +83,8 @@ def _summarise(assigned: DataFrame) -> DataFrame:
 
 
 def _distances(centres: list[list[float]]) -> Column:
-    return F.transform(F.array(*map(constants, centres)), lambda centre: squared_distance("profile", centre))
+    gaps = ([f"(profile[{slot}] - {number(share)})" for slot, share in enumerate(centre)] for centre in centres)
+    return F.array(*(F.expr(sum_of(f"{gap} * {gap}" for gap in to_centre)) for to_centre in gaps))
 
 
 def shop_rhythm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

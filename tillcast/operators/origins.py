@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.wide import sum_of
 from tillcast.operators.eligibility import STRICT
 from tillcast.operators.timeline import Timeline, fill_gaps
 
@@ -48,7 +49,7 @@ def weekly_origins(
 
 def past_total(log: str, days: int, skip: int = 0) -> str:
     """SQL for the events of a log on the ``days`` days that end ``skip`` days before the origin."""
-    return f"aggregate(slice({log}_past, {skip + 1}, {days}), 0L, (total, n) -> total + n)"
+    return sum_of(f"{log}_past[{back}]" for back in range(skip, skip + days))
 
 
 def past_mean(log: str, days: int, skip: int = 0) -> str:

@@ -1,9 +1,9 @@
 """A market-wide demand index that the opening and closing of shops does not distort."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.arrays import array_total, constants
+from tillcast.functions.wide import json_literal
 from tillcast.operators.counts import counts_by_day
 from tillcast.plans import shared_sql as sql
 from tillcast.sources.readers import read_payments
@@ -35,9 +35,9 @@ def day_effects(daily_pay: DataFrame, sweeps: int = 10) -> DataFrame:
 
 def _sweep(shops: DataFrame, effects: dict[int, float]) -> DataFrame:
     """Refit the shop effects to the given day effects, and the day effects to those."""
-    day_total = array_total(F.transform("cells.day", lambda day: _effect_of(day, effects))) if effects else 0
-    shop_effect = (array_total("cells.y") - day_total) / F.size("cells")
-    cells = shops.withColumn("shop_effect", shop_effect).select("shop_effect", F.inline("cells"))
+    day_effect = _effect_of("c.day", effects) if effects else "0"
+    shop_effect = f"aggregate(cells, 0D, (total, c) -> total + c.y - {day_effect}) / size(cells) AS shop_effect"
+    cells = shops.selectExpr("cells", shop_effect).selectExpr("shop_effect", "inline(cells)")
     return cells.groupBy("day").agg(
         F.count("*").alias("active_shops"),
         F.sum("pay_events").alias("pay_events"),
@@ -45,15 +45,17 @@ def _sweep(shops: DataFrame, effects: dict[int, float]) -> DataFrame:
     )
 
 
-def _effect_of(day: Column, effects: dict[int, float]) -> Column:
-    """Look a day up in a literal calendar of pages.
+def _effect_of(day: str, effects: dict[int, float]) -> str:
+    """SQL that looks a day up in a literal map of pages, each an array of consecutive days.
 
     Spark would search a plain map from its start, and one stray date would make a plain array huge.
     """
-    pages = sorted({known // _PAGE_DAYS for known in effects}, reverse=True)
-    contents = (constants([effects.get(page * _PAGE_DAYS + n, 0) for n in range(_PAGE_DAYS)]) for page in pages)
-    calendar = F.map_from_arrays(F.lit(pages), F.array(*contents))
-    return calendar[F.floor(day / _PAGE_DAYS)][F.pmod(day, F.lit(_PAGE_DAYS))]
+    pages = [
+        {"page": page, "effects": [effects.get(page * _PAGE_DAYS + n, 0) for n in range(_PAGE_DAYS)]}
+        for page in {day // _PAGE_DAYS for day in effects}
+    ]
+    calendar = f"map_from_entries({json_literal(pages, 'array<struct<page: int, effects: array<double>>>')})"
+    return f"{calendar}[int(floor({day} / {_PAGE_DAYS}))][pmod({day}, {_PAGE_DAYS})]"
 
 
 def market_day_effects(spark: SparkSession, data_dir: str) -> DataFrame:

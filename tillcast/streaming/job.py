@@ -9,6 +9,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillcast.concurrency import side_by_side
 from tillcast.operators.counts import stack_logs
 from tillcast.sources.folders import scratch_folder
 from tillcast.streaming.files import REPLAY_BATCHES, replay_table
@@ -41,7 +42,8 @@ class StreamJob(ABC):
     def replay(cls, spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
         """Stream the stored tables of ``data_dir`` through a new job in the shared scratch folder."""
         job = cls.open(spark, scratch_folder(spark, cls.__name__), data_dir)
-        return job.catch_up(*(replay_table(spark, data_dir, table, batches) for table in cls.sources))
+        streams = side_by_side(spark, lambda table: replay_table(spark, data_dir, table, batches), cls.sources)
+        return job.catch_up(*streams)
 
     @abstractmethod
     def absorb(self, batch: str, rows: DataFrame) -> None:
