@@ -61,13 +61,13 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls last."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
+    table = _as_table(result)
     return [tuple(row.values()) for row in _sorted(table.select(columns or table.column_names)).to_pylist()]
 
 
-def assert_same(result: DataFrame, expected: pa.Table) -> None:
+def assert_same(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order; doubles may differ by rounding."""
-    actual = result.toArrow()
+    actual = _as_table(result)
     assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     actual, expected = _sorted(actual), _sorted(expected)
@@ -106,6 +106,10 @@ def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])

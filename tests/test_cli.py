@@ -5,7 +5,7 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, at, events, listing, write_tables
+from tests.support import arrow_table, at, day, events, listing, write_tables
 from tillcast import cli
 from tillcast.catalog import QUERIES
 
@@ -67,6 +67,13 @@ def test_commands_that_keep_state(run, data_dir, tmp_path, command, rows):
     assert pq.read_table(tmp_path / "out").num_rows == rows
 
 
+def test_an_incomplete_day_of_the_feed_is_left_for_later(run, data_dir, tmp_path):
+    for through, rows in ((day(19), 40), (day(20), 42)):
+        out = tmp_path / str(through)
+        assert run("merge-counts", data_dir, tmp_path / "state", "--through", through, "--export", out) == 0
+        assert pq.read_table(out).num_rows == rows
+
+
 def test_stream_takes_in_each_file_once(run, data_dir, tmp_path):
     landing = tmp_path / "landing" / "user_view.parquet"
     landing.mkdir(parents=True)

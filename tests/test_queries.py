@@ -1,4 +1,6 @@
-"""Every named query against the SQL that defines it."""
+"""Every named query against the SQL that defines it, and on empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,19 +10,30 @@ from tillcast.catalog import QUERIES, defining_sql
 DEFINED = [name for name in QUERIES if defining_sql(name)]
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected cases' results. Such small queries mostly wait for planning, so they run side by side."""
+
+    def run(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(case["name"], request.getfixturevalue(case["data"])) for case in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_equals_its_definition(spark, request, name, data):
+def test_query_equals_its_definition(results, request, name, data):
     data_dir = request.getfixturevalue(data)
     expected = run_sql(data_dir, defining_sql(name))
-    assert expected.num_rows > 0
-    assert_same(QUERIES[name](spark, data_dir), expected)
+    assert expected.num_rows > 0 or data == "empty_dir"
+    assert_same(results[name, data_dir].result(), expected)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_takes_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in DEFINED:
-        assert_same(result, run_sql(empty_dir, defining_sql(name)))
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("data", ["empty_dir"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])
+def test_estimates_from_no_data_have_no_rows(results, request, name, data):
+    assert results[name, request.getfixturevalue(data)].result().num_rows == 0

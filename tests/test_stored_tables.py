@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import files_in, rows_of
-from tillcast.operators.day_filters import day_ranges
+from tillcast.operators.day_filters import day_ranges, near_days
 from tillcast.sources import batch_tables
 from tillcast.sources.batch_tables import AppendTable, TotalsTable, UpsertTable
 from tillcast.sources.part_tables import PartTable
@@ -95,6 +95,16 @@ def test_a_part_is_replaced_whole_and_alone(spark, tmp_path):
     assert rows_of(reopen().read()) == [(1, 12, 2), (2, 20, 1), (3, 30, 2)]
 
 
+def test_reading_a_few_days_skips_the_rest_of_the_history(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id bigint, event_date date", sort_by=["event_date"])
+    days = spark.range(1_000_000, numPartitions=1).selectExpr("id", "date_from_unix_date(int(id % 100)) AS event_date")
+    table.apply("history", days)
+    nearby = table.read(near_days({3, 90}, margin=1))
+    assert nearby.toArrow().num_rows == 60_000
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 150_000
+
+
 def test_day_ranges_join_where_they_touch():
     assert day_ranges([]) == []
     assert day_ranges([20, 0, 3, 7], margin=1) == [(-1, 4), (6, 8), (19, 21)]

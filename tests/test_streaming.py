@@ -75,6 +75,14 @@ def test_stream_survives_late_rows_stops_and_compaction(spark, awkward_dir, tmp_
     assert_same(run(range(3, DELIVERIES)), run_sql(awkward_dir, defining_sql(name)))
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, tmp_path):
+    job = ViewVisitsStream(spark, str(tmp_path / "job"))
+    job.absorb("0", frame(spark, "user_view", [(1, 7, at(0))]))
+    deliver(tmp_path, "user_view", range(1))
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        job.start(stream_table(spark, str(tmp_path / "user_view"), "user_view"))
+
+
 def test_replay_takes_several_batches_in_the_order_of_the_log(spark, sample_dir, tmp_path):
     job = DailyCountsStream(spark, str(tmp_path))
     job.catch_up(*(replay_table(spark, sample_dir, table) for table in job.sources))

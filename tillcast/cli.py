@@ -4,7 +4,7 @@ import inspect
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,7 +85,7 @@ def _merge_counts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge the feed's new delivery days into the stored daily counts."""
     counts = DailyCounts(spark, args.state)
     counts.load_logs(*read_logs(spark, args.input))
-    counts.merge_feed(read_table(spark, args.input, "event_feed"))
+    counts.merge_feed(_complete_days(spark, args))
     return counts.read()
 
 
@@ -107,7 +107,7 @@ def _upsert_shops(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _nightly(spark: SparkSession, args: Namespace) -> DataFrame:
     """Refit and publish forecasts for each unfinished night of the feed."""
-    cycle, feed = NightlyCycle(spark, args.state), read_table(spark, args.input, "event_feed")
+    cycle, feed = NightlyCycle(spark, args.state), _complete_days(spark, args)
     cycle.load_logs(*read_logs(spark, args.input))
     if args.repeat:
         cycle.run_night(feed, args.repeat)
@@ -132,6 +132,11 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return result
 
 
+def _complete_days(spark: SparkSession, args: Namespace) -> DataFrame:
+    feed = read_table(spark, args.input, "event_feed")
+    return feed.where(feed["received_at"].cast("date") <= args.through)
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -178,9 +183,17 @@ def build_parser() -> ArgumentParser:
     for run in (_validate, _daily_series, _calendar_logs, _ingest_export):
         command(run, "target")
     command(_backfill, "state").add_argument("--max-months", type=_positive, help="stop after this many months")
-    for run in (_merge_counts, _refresh_lags, _upsert_shops):
+    for run in (_refresh_lags, _upsert_shops):
         command(run, "state")
-    command(_nightly, "state").add_argument("--repeat", type=date.fromisoformat, help="run this night again")
+    merge_counts, nightly = command(_merge_counts, "state"), command(_nightly, "state")
+    nightly.add_argument("--repeat", type=date.fromisoformat, help="run this night again")
+    for by_day in (merge_counts, nightly):
+        by_day.add_argument(
+            "--through",
+            type=date.fromisoformat,
+            default=date.today() - timedelta(days=1),
+            help="the last day whose feed is complete (default: yesterday)",
+        )
     stream = command(_stream, "state", list(STREAMS))
     stream.add_argument("--every", help='keep running and look for files at this interval, such as "5 minutes"')
     stream.add_argument("--files-per-batch", type=_positive)
@@ -199,6 +212,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     if args.command == "query" and args.date and not _takes_date(QUERIES[args.name]):
         parser.error(f"{args.name} takes no date")
+    if args.command == "nightly" and args.repeat and args.repeat > args.through:
+        parser.error(f"the feed of {args.repeat} is not complete")
 
     spark = create_session(f"tillcast {args.command}", args.master, dict(args.conf))
     try:
@@ -207,7 +222,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         result = args.run(spark, args)
         if args.export:
             write_table(result, args.export, args.format)
-    except (FileExistsError, SchemaError) as error:
+    except (FileExistsError, FileNotFoundError, SchemaError) as error:
         print(f"tillcast: {error}", file=sys.stderr)
         return 1
     return 0

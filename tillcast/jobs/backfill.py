@@ -33,7 +33,8 @@ def backfill_features(
 
     The first run reduces the logs to daily counts in ``output_dir/days``. Every month is built from
     those, so all months see the same state of the logs and no later run reads the logs again. Months go
-    to ``output_dir/features/year=.../month=...``; each row tells the ``run_no`` that wrote it.
+    to ``output_dir/features/year=.../month=...`` and are recorded as finished one by one. A later run
+    leaves those untouched and writes a half-written month afresh. Each row tells the ``run_no`` that wrote it.
     """
     days = _stored_days(spark, input_dir, f"{output_dir}/days")
     shops = read_shops(spark, input_dir)

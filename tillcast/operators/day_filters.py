@@ -1,7 +1,7 @@
 """Filters that confine the reading of a long history to the days that a batch bears on.
 
 Days are given as numbers since 1970-01-01. A set of them is bounded by the calendar, not by the data,
-and as literals they reach the Parquet scan, which then skips the row groups of all other days.
+and as literals they reach the Parquet scan, which skips the row groups and pages of all other days.
 """
 
 from collections.abc import Iterable

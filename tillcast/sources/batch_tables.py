@@ -84,7 +84,8 @@ class AppendTable:
         """Combine the ``newest`` folders, or all of them, into one. The table's rows stay the same."""
         folders = self._live()[-newest:] if newest else self._live()
         if len(folders) > 1:
-            self._write(f"{_COMPACTED}{folders[0].version}", self._read(folders).hint("rebalance"))
+            evenly_sized = self._read(folders).hint("rebalance", *self._partition_by, *self._sort_by)
+            self._write(f"{_COMPACTED}{folders[0].version}", evenly_sized)
 
     def unused_files(self) -> list[str]:
         """The data files that neither the table nor a repeat of its latest batch needs any more.

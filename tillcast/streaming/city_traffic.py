@@ -66,9 +66,6 @@ class CityTrafficStream(StreamJob):
         )
         self.table.apply(batch, increments.withColumn("period_start", hour_start("period")))
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
 
 def stream_city_payment_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's payments and active shops per three-hour period, from the streamed payment log."""

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.concurrency import side_by_side
 from tillcast.operators.counts import stack_logs
-from tillcast.sources.folders import scratch_folder
+from tillcast.sources.batch_tables import AppendTable
+from tillcast.sources.folders import exists, scratch_folder
 from tillcast.streaming.files import REPLAY_BATCHES, replay_table
 
 BOTH_LOGS = ("user_pay", "user_view")
@@ -28,6 +29,8 @@ class StreamJob(ABC):
     sources: tuple[str, ...]
     #: The columns that the job needs; no others are read from the files.
     columns: tuple[str, ...]
+    #: The stored result, which each batch updates last.
+    table: AppendTable
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -49,9 +52,9 @@ class StreamJob(ABC):
     def absorb(self, batch: str, rows: DataFrame) -> None:
         """Bring the stored tables up to date with one batch of the stream."""
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
+        return self.table.read()
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on one stream per source, from the checkpoint if there is one.
@@ -59,12 +62,17 @@ class StreamJob(ABC):
         The query looks for new rows ``every`` interval, such as "5 minutes", or else stops after those
         that are there now.
         """
-        (rows,) = [stack_logs(*streams)] if self.sources == BOTH_LOGS else streams
+        checkpoint = f"{self.folder}/checkpoint"
+        if self.table.batches and not exists(self.spark, checkpoint):
+            raise FileNotFoundError(f"{checkpoint} is missing, so new batches would be taken for stored ones")
+        if len(streams) != len(self.sources):
+            raise ValueError(f"expected one stream for each of {', '.join(self.sources)}")
+        rows = stack_logs(*streams) if self.sources == BOTH_LOGS else streams[0]
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             rows.select(*self.columns)
             .writeStream.foreachBatch(lambda batch, number: self.absorb(str(number), batch))
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .start()
         )

@@ -33,9 +33,6 @@ class DailyCountsStream(StreamJob):
         )
         self.table.apply(batch, counts)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
 
 def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily counts of both logs after they have been streamed in."""

@@ -30,9 +30,6 @@ class FeatureTableStream(StreamJob):
         changes = self._history.add(batch, activity_by(rows, "event_date"))
         self.table.apply(batch, feature_layout(changes, self._shops))
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
 
 def stream_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict feature table after both logs have been streamed in, late events included."""

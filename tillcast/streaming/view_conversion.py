@@ -42,9 +42,6 @@ class ViewConversionStream(StreamJob):
         earlier = self._instants.read(near_days(days_of(added), margin=1), before=batch)
         self.table.apply(batch, _increments(added, earlier))
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
 
 def _increments(added: DataFrame, earlier: DataFrame) -> DataFrame:
     """What the added events contribute: their views, and the views that convert only now."""
