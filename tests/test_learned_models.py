@@ -4,6 +4,7 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pytest import approx
 
@@ -23,6 +24,16 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def giant_shop_dir(sample_dir, tmp_path):
+    """The sample logs with one more shop, which has as many events as all the others together."""
+    folder = write_tables(tmp_path)
+    for log in ("user_pay", "user_view"):
+        doubled = run_sql(sample_dir, f"FROM {log} UNION ALL SELECT * REPLACE (-1 AS shop_id) FROM {log}")
+        pq.write_table(doubled, tmp_path / f"{log}.parquet")
+    return folder
+
+
 def with_truth(spark, name: str, data_dir: str, truth_sql: str) -> pd.DataFrame:
     """A query's rows beside the true ones, with which they must agree in all columns that both have."""
     result, truth = QUERIES[name](spark, data_dir).toArrow().to_pandas(), run_sql(data_dir, truth_sql).to_pandas()
@@ -51,8 +62,9 @@ def test_explanations_add_up_to_the_forecasts(spark, sample_dir):
     assert explained.contribution.abs().groupby(explained.feature_kind).sum().idxmax() == "lag"
 
 
-def test_intervals_cover_and_beat_order_statistics(spark, data_dir):
-    rows = with_truth(spark, "pay_forecast_intervals", data_dir, LATER_ANCHORS)
+@pytest.mark.parametrize("data", ["large_dir", "awkward_dir", "giant_shop_dir"])
+def test_intervals_cover_and_beat_order_statistics(spark, request, data):
+    rows = with_truth(spark, "pay_forecast_intervals", request.getfixturevalue(data), LATER_ANCHORS)
     assert ((rows.low >= 0) & (rows.low <= rows.high)).all()
 
     def loss(low, high):

@@ -57,7 +57,7 @@ def fit_terms(rows: DataFrame, label: str, terms: tuple[Term, ...]) -> LinearMod
 def split_features(inputs: Inputs, test_from: date) -> tuple[DataFrame, DataFrame]:
     """The feature rows before and from ``test_from``, with each listed shop once."""
     rows = enrich(strict_anchors(inputs.payments, inputs.views), one_row_per_shop(inputs.shops))
-    training, test = split_anchors(rows, test_from, *SHOP_ATTRIBUTES)
+    training, test = split_anchors(rows, test_from, SHOP_ATTRIBUTES + LAG_COLUMNS)
     return training.select("*", *calendar_parts()), test.select("*", *calendar_parts())
 
 

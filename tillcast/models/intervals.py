@@ -1,45 +1,89 @@
 """A range for each day's payments, for planning staff and stock."""
 
 from datetime import date
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.models.fitting import fit_ridge
-from tillcast.models.lag_regression import LOG_PAYMENTS, TEST_FROM, log_lags, split_anchors
-from tillcast.plans.feature_tables import LAG_DEPTH, PAY_LAGS, strict_anchors
+from tillcast.functions.wide import numbers
+from tillcast.models.fitting import Moments, moments_by
+from tillcast.models.lag_regression import TEST_FROM, split_anchors
+from tillcast.models.linear_model import predict_with_one_of
+from tillcast.plans.feature_tables import PAY_LAGS, VIEW_LAGS, strict_anchors
 from tillcast.sources.readers import read_logs
 
-_LEVEL_TERMS = (*log_lags(), *(f"int(weekday(event_date) = {day})" for day in range(7)))
-_LOG_OF_MEAN = f"ln(({' + '.join(PAY_LAGS)}) / {LAG_DEPTH})"
-_MEAN_OF_LOGS = f"({' + '.join(log_lags(with_views=False))}) / {LAG_DEPTH}"
-# Counts scatter less, in proportion, the greater they are. The last term is the shop's own recent scatter.
-_SCATTER_TERMS = ("exp(-level / 2)", "exp(-level)", f"sqrt(abs({_LOG_OF_MEAN} - {_MEAN_OF_LOGS}))")
-_MIN_SCATTER = 0.02
+
+def _mean(terms: tuple[str, ...] | list[str]) -> str:
+    return f"(({' + '.join(terms)}) / {len(terms)})"
+
+
+# All inputs are relative to ``usual``, the mean of the 14 preceding days, or vanish for large shops.
+_INPUTS = {
+    **{f"pay_{k}": f"ln(pay_events_{k} / usual)" for k in (1, 2, 7, 14)},
+    **{f"view_{k}": f"ln(view_events_{k} / usual_views)" for k in (1, 2)},
+    **{f"weekday_{day}": f"int(weekday(event_date) = {day})" for day in range(7)},
+    "last_week": f"ln({_mean(PAY_LAGS[:7])} / usual)",
+    "unevenness": f"sqrt(abs(ln(usual) - {_mean([f'ln({lag})' for lag in PAY_LAGS])}))",
+    "count_noise": "1 / sqrt(usual)",
+    "count_variance": "1 / usual",
+}
+_LOG_RATIO = "ln(pay_events / usual)"
+# Size bands rise by factors of 4, so 32 of them cover every count.
+_BANDS = range(32)
+_MIN_BAND_ROWS = 50
 
 
 def payment_ranges(anchors: DataFrame, test_from: date, coverage: float = 0.8) -> DataFrame:
     """For each anchor from ``test_from``, a ``low`` and ``high`` that hold its payments with ``coverage``.
 
-    One ridge model predicts the level of log payments and a second how far they scatter around it. The
-    bounds are then quantiles of the training errors in units of that scatter, so no distribution is assumed.
+    A kiosk's count is mostly noise and a large shop's mostly pattern, so each size band has its own ridge
+    model of log payments. The bounds are quantiles of that band's training errors, widened for shops that
+    were uneven lately. No distribution is assumed.
     """
-    training, test = split_anchors(anchors, test_from)
-    identity = ["shop_id", F.col("event_date").alias("anchor_date"), "pay_events"]
-    level = fit_ridge(training, LOG_PAYMENTS, _LEVEL_TERMS)
-    if level is None:
-        return test.limit(0).select(*identity, F.lit(0.0).alias("low"), F.lit(0.0).alias("high"))
-
-    training, test = (rows.withColumn("level", level.predict()) for rows in (training, test))
-    error = f"{LOG_PAYMENTS} - level"
-    scatter = F.greatest(fit_ridge(training, f"abs({error})", _SCATTER_TERMS).predict(), F.lit(_MIN_SCATTER))
-    # On a grid of 40,001 steps the quantiles take bounded memory and do not depend on the order of rows.
-    gridded = F.rint(1000 * F.greatest(F.least(F.expr(error) / scatter, F.lit(20.0)), F.lit(-20.0))) / 1000
-    tail = (1 - coverage) / 2
-    (quantiles,) = training.select(F.percentile(gridded, [tail, 1 - tail])).first()
+    usual = {"usual": F.expr(_mean(PAY_LAGS)), "usual_views": F.expr(_mean(VIEW_LAGS))}
+    described = anchors.withColumns(usual).withColumns({name: F.expr(sql) for name, sql in _INPUTS.items()})
+    banded = described.withColumn("band", F.expr("int(log2(usual) / 2)"))
+    training, test = split_anchors(banded, test_from, ["usual", "band", *_INPUTS])
+    identity = ["shop_id", "event_date AS anchor_date", "pay_events"]
+    by_band = moments_by(training, F.col("band"), [*_INPUTS, _LOG_RATIO])
+    if not by_band:
+        return test.limit(0).selectExpr(*identity, "0D AS low", "0D AS high")
+
+    pool_of_band, pools = _pool_thin_bands(by_band)
+    models = [moments.fit(_LOG_RATIO, list(_INPUTS)) for moments in pools]
+    least_scatter = numbers([model.means["unevenness"] + 0.001 for model in models])
+    training, test = (
+        rows.withColumn("pool", F.expr(f"int({numbers(pool_of_band)}[band])"))
+        .withColumn("centre", predict_with_one_of(models, "pool"))
+        .withColumn("scatter", F.expr(f"unevenness + {least_scatter}[pool]"))
+        for rows in (training, test)
+    )
     # An anchor has at least one payment. Rounding keeps a perfectly steady count inside its own range.
-    low, high = (F.round(F.exp(F.greatest(F.col("level") + scatter * q, F.lit(0.0))), 6) for q in quantiles)
-    return test.select(*identity, low.alias("low"), high.alias("high"))
+    low, high = (
+        f"round(greatest(usual * exp(centre + scatter * {numbers(by_pool)}[pool]), 1), 6)"
+        for by_pool in zip(*_error_quantiles(training, tail=(1 - coverage) / 2))
+    )
+    return test.selectExpr(*identity, f"{low} AS low", f"{high} AS high")
+
+
+def _pool_thin_bands(by_band: dict[int, Moments]) -> tuple[list[int], list[Moments]]:
+    """Join each band to the nearest one with enough rows. Returns each band's pool and the pools' moments."""
+    hosts = sorted(band for band, moments in by_band.items() if moments.rows >= _MIN_BAND_ROWS) or [0]
+    pool_of_band = [hosts.index(min(hosts, key=lambda host: abs(host - band))) for band in _BANDS]
+    members = [[by_band[band] for band in sorted(by_band) if pool_of_band[band] == pool] for pool in range(len(hosts))]
+    return pool_of_band, [reduce(add, moments) for moments in members]
+
+
+def _error_quantiles(training: DataFrame, tail: float) -> list[list[float]]:
+    """Each pool's lower and upper quantile of the errors, in units of the scatter.
+
+    On a grid of 40,001 steps they take bounded memory and do not depend on the order of the rows.
+    """
+    gridded = F.expr(f"rint(1000 * greatest(-20, least(20, ({_LOG_RATIO} - centre) / scatter))) / 1000")
+    by_pool = training.groupBy("pool").agg(F.percentile(gridded, [tail, 1 - tail]))
+    return [quantiles for _, quantiles in sorted(by_pool.collect())]
 
 
 def pay_forecast_intervals(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:

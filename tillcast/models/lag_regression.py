@@ -1,5 +1,6 @@
 """One linear model of log payments on the log lags of all shops, and how many lags it needs."""
 
+from collections.abc import Sequence
 from datetime import date
 from itertools import accumulate, product
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import month_start
 from tillcast.models.fitting import fit_ridge, moments_by
 from tillcast.models.linear_model import LinearModel
-from tillcast.plans.feature_tables import COUNT_COLUMNS, LAG_DEPTH, PAY_LAGS, VIEW_LAGS, strict_anchors
+from tillcast.plans.feature_tables import LAG_COLUMNS, LAG_DEPTH, PAY_LAGS, VIEW_LAGS, strict_anchors
 from tillcast.sources.folders import scratch_folder
 from tillcast.sources.readers import read_logs
 from tillcast.sources.writers import materialize
@@ -37,10 +38,10 @@ def log_lags(depth: int = LAG_DEPTH, with_views: bool = True) -> list[str]:
     return [f"ln({lag})" for lag in PAY_LAGS[:depth] + (VIEW_LAGS[:depth] if with_views else ())]
 
 
-def split_anchors(anchors: DataFrame, test_from: date, *attributes: str) -> tuple[DataFrame, DataFrame]:
-    """The anchors before and from ``test_from``. They are stored, so that the logs are read only once."""
+def split_anchors(anchors: DataFrame, test_from: date, inputs: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The anchors before and from ``test_from`` with their ``inputs``, stored so that the logs are read once."""
     is_test = (F.col("event_date") >= test_from).alias("is_test")
-    rows = anchors.select("shop_id", "event_date", *attributes, *COUNT_COLUMNS, is_test)
+    rows = anchors.select("shop_id", "event_date", "pay_events", *inputs, is_test)
     stored = materialize(rows, "anchors", partition_by=["is_test"])
     return stored.where("NOT is_test"), stored.where("is_test")
 
@@ -62,7 +63,7 @@ def forecast_payments(model: LinearModel, anchors: DataFrame) -> DataFrame:
 
 def linear_forecast(anchors: DataFrame, test_from: date, model_dir: str) -> DataFrame:
     """Fit the 28-lag ridge model on the anchors before ``test_from``, save it and forecast the others."""
-    training, test = split_anchors(anchors, test_from)
+    training, test = split_anchors(anchors, test_from, LAG_COLUMNS)
     return save_and_forecast(fit_ridge(training, LOG_PAYMENTS, log_lags()), test, model_dir)
 
 
