@@ -62,9 +62,15 @@ def test_commands_that_fill_a_new_folder(run, data_dir, tmp_path, command, writt
     "command, rows",
     [("backfill", 4), ("merge-counts", 42), ("refresh-lags", 5), ("upsert-shops", 2), ("nightly", 1)],
 )
-def test_commands_that_keep_state(run, data_dir, tmp_path, command, rows):
+def test_commands_that_keep_state(run, data_dir, tmp_path, capsys, command, rows):
     assert run(command, data_dir, tmp_path / "state", "--export", tmp_path / "out") == 0
     assert pq.read_table(tmp_path / "out").num_rows == rows
+    assert run("unused-files", tmp_path / "state") == 0 and ".parquet" not in capsys.readouterr().out
+
+
+def test_a_missing_input_is_named(run, tmp_path, capsys):
+    assert run("features", tmp_path, tmp_path / "out") == 1
+    assert "user_pay.parquet" in capsys.readouterr().err and not (tmp_path / "out").exists()
 
 
 def test_an_incomplete_day_of_the_feed_is_left_for_later(run, data_dir, tmp_path):

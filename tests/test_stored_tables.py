@@ -1,7 +1,6 @@
 """Batches and parts are stored exactly once, whole or not at all."""
 
 from pathlib import Path
-from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from tillcast.operators.day_filters import day_ranges, near_days
 from tillcast.sources import batch_tables
 from tillcast.sources.batch_tables import AppendTable, TotalsTable, UpsertTable
 from tillcast.sources.part_tables import PartTable
+from tillcast.sources.retention import unused_files
 
 SCHEMA = "k int, n bigint"
 
@@ -72,7 +72,7 @@ def test_compaction_keeps_the_totals_and_frees_the_old_files(spark, tmp_path, mo
     unused = reopen().unused_files()
     assert len(unused) >= 9
     for file in unused:
-        Path(unquote(urlparse(file).path)).unlink()
+        Path(file.removeprefix("file://")).unlink()
     table = reopen()
     assert table.batches == [str(n) for n in range(1, 13)]
     assert rows_of(table.read()) == [(0, 78), *((n, 1) for n in range(1, 13))]
@@ -95,6 +95,23 @@ def test_a_part_is_replaced_whole_and_alone(spark, tmp_path):
     assert rows_of(reopen().read()) == [(1, 12, 2), (2, 20, 1), (3, 30, 2)]
 
 
+def test_unused_files_of_a_state_folder_are_those_that_no_table_reads(spark, tmp_path):
+    state = tmp_path / "my state"
+    counts = AppendTable(spark, f"{state}/counts", SCHEMA, partition_by=["k"])
+    for batch in "abc":
+        counts.compact()
+        counts.apply(batch, values(spark, (1, 1)))
+    for part in (1, 2, 1):
+        parts = PartTable(spark, f"{state}/parts", SCHEMA, ["k"])
+        parts.write(values(spark, (part, 1)), part)
+    folders = [Path(file.removeprefix("file://")).parent for file in unused_files(spark, str(state))]
+    assert sorted(str(folder.relative_to(state)) for folder in folders) == [
+        "counts/version=1/batch=a/k=1",
+        "counts/version=2/batch=b/k=1",
+        "parts/k=1/run_no=1",
+    ]
+
+
 def test_reading_a_few_days_skips_the_rest_of_the_history(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint, event_date date", sort_by=["event_date"])
     days = spark.range(1_000_000, numPartitions=1).selectExpr("id", "date_from_unix_date(int(id % 100)) AS event_date")

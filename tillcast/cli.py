@@ -20,6 +20,7 @@ from tillcast.jobs.text_ingest import ingest_export
 from tillcast.jobs.validation import validate_inputs
 from tillcast.session import create_session
 from tillcast.sources.readers import read_logs, read_shops, read_table, table_path
+from tillcast.sources.retention import unused_files
 from tillcast.sources.schemas import SchemaError
 from tillcast.sources.writers import FORMATS, check_unused, write_table
 from tillcast.streaming.city_traffic import CityTrafficStream
@@ -132,6 +133,12 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return result
 
 
+def _unused_files(spark: SparkSession, args: Namespace) -> None:
+    """List the files of a state folder that a retention policy may clear."""
+    for path in unused_files(spark, args.state):
+        print(path)
+
+
 def _complete_days(spark: SparkSession, args: Namespace) -> DataFrame:
     feed = read_table(spark, args.input, "event_feed")
     return feed.where(feed["received_at"].cast("date") <= args.through)
@@ -154,54 +161,63 @@ def build_parser() -> ArgumentParser:
     """The parser of all commands."""
     parser = ArgumentParser(prog="tillcast", description=__doc__)
     parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
-    parser.add_argument("--conf", type=_pair, action="append", default=[], metavar="KEY=VALUE")
+    parser.add_argument("--conf", type=_pair, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    parser.set_defaults(export=None)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    commands.add_parser("list", help="List the named queries.")
 
-    def command(run: Callable, folder: str | None, names: Sequence[str] = ()) -> ArgumentParser:
-        name = run.__name__.strip("_").replace("_", "-")
-        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        sub.set_defaults(run=run, export=None)
-        if names:
-            sub.add_argument("name", choices=names, metavar="NAME", help="one of %(choices)s")
-        sub.add_argument("input", metavar="INPUT", help="the data folder")
-        if folder == "target":
-            sub.add_argument("target", metavar="TARGET", help="a folder that does not exist yet")
-            return sub
-        if folder == "state":
-            sub.add_argument("state", metavar="STATE", help="the job's own folder, the same in every run")
-        sub.add_argument("--export", metavar="FOLDER", help="write the result to this new folder")
-        sub.add_argument("--format", choices=FORMATS, default="parquet")
+    def command(name: str, run: Callable, *shared: ArgumentParser) -> ArgumentParser:
+        sub = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
+        sub.set_defaults(run=run)
         return sub
 
-    features = command(_features, "target")
-    features.add_argument("--format", choices=FORMATS, default="parquet")
+    data = _argument("input", metavar="INPUT", help="the data folder")
+    target = _argument("target", metavar="TARGET", help="a folder that does not exist yet")
+    state = _argument("state", metavar="STATE", help="the job's own folder, the same in every run")
+    file_format = _argument("--format", choices=FORMATS, default="parquet")
+    export = _argument("--export", metavar="FOLDER", help="write the result to this new folder")
+    through = _argument(
+        "--through",
+        type=date.fromisoformat,
+        default=date.today() - timedelta(days=1),
+        help="the last day whose feed is complete (default: yesterday)",
+    )
+    stateful = (data, state, export, file_format)
+
+    features = command("features", _features, data, target, file_format)
     features.add_argument("--variant", choices=VARIANTS, default="original")
     features.add_argument("--files", type=_positive, default=1, help="number of part files (default: 1)")
     features.add_argument("--parallel", action="store_true", help="let every task write its own file")
     features.add_argument("--table", type=_pair, action="append", default=[], metavar="TABLE=FILE")
-    for run in (_validate, _daily_series, _calendar_logs, _ingest_export):
-        command(run, "target")
-    command(_backfill, "state").add_argument("--max-months", type=_positive, help="stop after this many months")
-    for run in (_refresh_lags, _upsert_shops):
-        command(run, "state")
-    merge_counts, nightly = command(_merge_counts, "state"), command(_nightly, "state")
+    command("validate", _validate, data, target)
+    command("daily-series", _daily_series, data, target)
+    command("calendar-logs", _calendar_logs, data, target)
+    command("ingest-export", _ingest_export, data, target)
+
+    backfill = command("backfill", _backfill, *stateful)
+    backfill.add_argument("--max-months", type=_positive, help="stop after this many months")
+    command("merge-counts", _merge_counts, *stateful, through)
+    command("refresh-lags", _refresh_lags, *stateful)
+    command("upsert-shops", _upsert_shops, *stateful)
+    nightly = command("nightly", _nightly, *stateful, through)
     nightly.add_argument("--repeat", type=date.fromisoformat, help="run this night again")
-    for by_day in (merge_counts, nightly):
-        by_day.add_argument(
-            "--through",
-            type=date.fromisoformat,
-            default=date.today() - timedelta(days=1),
-            help="the last day whose feed is complete (default: yesterday)",
-        )
-    stream = command(_stream, "state", list(STREAMS))
+    stream = command("stream", _stream, _argument("name", choices=STREAMS), *stateful)
     stream.add_argument("--every", help='keep running and look for files at this interval, such as "5 minutes"')
     stream.add_argument("--files-per-batch", type=_positive)
-    query = command(_query, None, list(QUERIES))
+    command("unused-files", _unused_files, state)
+
+    query = command("query", _query, _argument("name", choices=QUERIES, metavar="NAME"), data, export, file_format)
     query.add_argument("--date", type=date.fromisoformat, help="the origin, target or split day, if there is one")
+    commands.add_parser("list", help="List the named queries.")
     return parser
 
 
+def _argument(name: str, **options) -> ArgumentParser:
+    """One argument that several commands can share."""
+    holder = ArgumentParser(add_help=False)
+    holder.add_argument(name, **options)
+    return holder
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     parser = build_parser()

@@ -10,8 +10,8 @@ from tillcast.sources.readers import read_as, table_path
 from tillcast.sources.writers import check_format, write_table
 
 VARIANTS = ("original", "strict", "zero_filled")
-# Beyond this size of the logs, one task would spend more than a few minutes writing a single file.
-SINGLE_FILE_LOG_BYTES = 2**30
+# Beyond this size of the logs, one task would spend longer writing a single file than the rest of the job takes.
+SINGLE_FILE_LOG_BYTES = 256 * 2**20
 
 
 def export_features(

@@ -21,7 +21,7 @@ def weekly_origins(
     A shop's origins run from the end of its warm-up to the week after its last event. For each of the
     stacked ``logs``, ``<log>_past[k]`` is the count ``k`` days before the origin, and ``pay_next[k]`` is
     the payment count ``k + 1`` days after it. ``first_date`` and ``last_date`` span the shop's payments.
-    Events are counted straight into weeks, so only a seventh of the daily rows is shuffled.
+    Events are counted straight into weeks, so the window sees one row per week instead of seven.
     """
     placed = events.withColumn("offset", F.datediff("event_date", F.lit(origin)) - 1).withColumns(
         {"week": F.expr("int(floor(offset / 7)) + 1"), "slot": F.pmod("offset", F.lit(7))}

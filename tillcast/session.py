@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     # later months, nights and stream batches reuse the code that the first one compiled.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM does not compile longer methods, which very deep lag tables would otherwise get.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A megabyte of these narrow tables is 100,000 rows, so even small inputs are worth spreading.
     # Neither setting has any effect on large ones.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",

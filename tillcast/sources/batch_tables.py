@@ -12,6 +12,7 @@ A table has one writer at a time, and a reader sees it as it was when opened. No
 import re
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,7 +95,8 @@ class AppendTable:
         """
         latest = self.batches[-1] if self.batches else None
         needed = {*self._live(), *self._live(before=latest), *(f for f in self._finished if f.batch == latest)}
-        return self._scan([folder for folder in self._started if folder not in needed]).inputFiles()
+        unused = self._scan([folder for folder in self._started if folder not in needed])
+        return [unquote(uri) for uri in unused.inputFiles()]
 
     def _combine(self, rows: DataFrame, oldest_version: int) -> DataFrame:
         return rows

@@ -3,6 +3,7 @@
 from collections.abc import Collection
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -32,7 +33,13 @@ def read_as(spark: SparkSession, path: str, table: str, without: Collection[str]
 
     The stored schema is checked first, because Spark would fill a missing column with nulls.
     """
-    return conform(spark.read.parquet(path), table, without)
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"{table} was not found at {path}") from None
+        raise
+    return conform(stored, table, without)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -41,14 +41,16 @@ class ViewVisitsStream(StreamJob):
     def absorb(self, batch: str, rows: DataFrame) -> None:
         views = countable(rows.where("user_id IS NOT NULL"))
         # Views within one half of a clock hour are one visit, so a crawler leaves at most 48 rows a day.
-        bursts = views.groupBy(*_VISITOR, hour_number().alias("hour"), (F.minute("timestamp") < 30).alias("half")).agg(
+        half_hour = hour_number().alias("hour"), (F.minute("timestamp") < 30).alias("half")
+        bursts = views.groupBy(*_VISITOR, *half_hour).agg(
             F.min("timestamp").alias("visit_start"),
             F.max("timestamp").alias("visit_end"),
             F.count("*").alias("view_events"),
         )
         # A row's end never moves back, so this filter cannot let an overwritten row through alone.
         nearby = self.table.read(near_days(days_of(views), 1, "start_date", "end_date"), before=batch)
-        changes = _changed_visits(bursts.drop("hour", "half"), _visits(nearby))
+        touched = _visits(nearby).join(views.select(_VISITOR).distinct(), _VISITOR, "left_semi")
+        changes = _changed_visits(bursts.drop("hour", "half"), touched)
         dates = {f"{edge}_date": F.col(f"visit_{edge}").cast("date") for edge in ("start", "end")}
         self.table.apply(batch, changes.withColumns(dates))
 
@@ -62,8 +64,7 @@ def _visits(stored: DataFrame) -> DataFrame:
 
 def _changed_visits(bursts: DataFrame, visits: DataFrame) -> DataFrame:
     """The visits that the new bursts start or extend, and an empty row for each visit that they absorb."""
-    touched = visits.join(bursts, _VISITOR, "left_semi")
-    spans = bursts.withColumn("is_new", F.lit(True)).unionByName(touched.withColumn("is_new", F.lit(False)))
+    spans = bursts.withColumn("is_new", F.lit(True)).unionByName(visits.withColumn("is_new", F.lit(False)))
     chained = with_spell_start(spans, _VISITOR, "visit_start", "visit_end", MAX_GAP)
     starts = F.expr("IF(is_new OR visit_start = spell_start, array(spell_start), array(spell_start, visit_start))")
     return (
