@@ -66,7 +66,9 @@ def test_stored_series_can_stand_in_for_the_logs(spark, awkward_dir, tmp_path):
     assert rows_of(activity_from_series(series)) == rows_of(activity_by_day(*read_logs(spark, awkward_dir)))
 
 
-def test_validation_sets_aside_the_rows_that_it_reports(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("hot_keys", [3, 1000])
+def test_validation_sets_aside_the_rows_that_it_reports(spark, awkward_dir, tmp_path, monkeypatch, hot_keys):
+    monkeypatch.setattr("tillcast.operators.skew.HOT_KEYS", hot_keys)
     report = validate_inputs(spark, awkward_dir, str(tmp_path / "rejects")).where("finding <> 'ok'")
     set_aside = [
         (table, found["values"], found["counts"])

@@ -1,12 +1,13 @@
 """Properties of the physical plans on which behaviour at scale depends."""
 
 import re
+from collections import Counter
 
 import pytest
 
-from tests.support import executed_plan, settings
+from tests.support import executed_plan, rows_of, settings
 from tillcast.catalog import QUERIES
-from tillcast.operators.skew import splittable
+from tillcast.operators import skew
 from tillcast.plans.history import look_up_counts
 from tillcast.sources.readers import read_logs
 
@@ -66,9 +67,12 @@ def test_a_question_that_is_asked_very_often_is_split(spark, sample_dir):
         assert "skew=true" in executed_plan(look_up_counts(probes, *read_logs(spark, sample_dir)))
 
 
-def test_only_a_splittable_aggregate_lets_a_hot_key_be_split(spark):
-    facts = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id % 100) AS key", "id")
-    lookup = spark.range(1000).selectExpr("id % 100 AS key").groupBy("key").count()
-    with settings(spark, EVERYTHING_IS_LARGE):
-        assert "skew=true" not in executed_plan(facts.join(lookup, "key", "left"))
-        assert "skew=true" in executed_plan(facts.join(splittable(lookup), "key", "left"))
+def test_rows_of_hot_keys_are_joined_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEYS", 5)
+    rows = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id % 100) AS key")
+    lookup = rows.groupBy("key").count()
+    with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
+        joined = skew.join_around_hot_keys(rows, lookup, "key", "count")
+        assert rows_of(joined) == rows_of(rows.join(lookup, "key"))
+        task_sizes = Counter(rows_of(joined.selectExpr("spark_partition_id()")))
+    assert max(task_sizes.values()) < 10_000

@@ -2,15 +2,16 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.concurrency import side_by_side
 from tillcast.operators.dimension import memberships
-from tillcast.operators.skew import splittable
+from tillcast.operators.skew import join_around_hot_keys
 from tillcast.plans import shared_sql as sql
 from tillcast.sources.folders import scratch_folder
-from tillcast.sources.readers import read_inputs
-from tillcast.sources.writers import check_unused, write_table
+from tillcast.sources.readers import INPUT_TABLES, read_inputs
+from tillcast.sources.writers import check_unused, materialize, write_table
 
 
 def validate_inputs(spark: SparkSession, input_dir: str, rejects_dir: str) -> DataFrame:
@@ -19,59 +20,54 @@ def validate_inputs(spark: SparkSession, input_dir: str, rejects_dir: str) -> Da
     A missing column or an unusable type raises ``SchemaError`` before anything is written. The report
     has one row per table and finding, with its rows, distinct rows and shops.
     """
-    payments, views, shops = read_inputs(spark, input_dir)
+    tables = dict(zip(INPUT_TABLES, read_inputs(spark, input_dir)))
     check_unused(spark, rejects_dir)
-    listed = splittable(memberships(shops).withColumn("is_listed", F.lit(True)))
-    checked = {
-        "user_pay": _check_log(payments, listed),
-        "user_view": _check_log(views, listed),
-        "shop_info": _check_shops(shops),
-    }
-    summaries = []
-    for table, (rows, per_shop) in checked.items():
-        write_table(rows.where("finding <> 'ok'"), f"{rejects_dir}/{table}")
-        summaries.append(
-            per_shop.groupBy(F.lit(table).alias("table_name"), "finding").agg(
-                F.sum("n_rows").alias("n_rows"),
-                F.sum("n_distinct_rows").alias("n_distinct_rows"),
-                F.count("shop_id").alias("n_shops"),
-            )
-        )
-    return reduce(DataFrame.unionByName, summaries)
-
-
-def _check_log(log: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The log's rows with their finding, and its row counts per shop and finding."""
+
+    def check(table: str) -> DataFrame:
+        shops = tables["shop_info"]
+        rows, groups = _check_shops(shops) if table == "shop_info" else _check_log(tables[table], shops)
+        findings = materialize(groups.select("group", "finding", "n_rows", "n_distinct_rows"), "findings")
+        rejects = join_around_hot_keys(rows, findings, "group", "n_rows").where("finding <> 'ok'")
+        write_table(rejects.select(*tables[table].columns, "finding"), f"{rejects_dir}/{table}")
+        return findings.withColumn("table_name", F.lit(table))
+
+    all_findings = reduce(DataFrame.unionByName, side_by_side(spark, check, tables))
+    return all_findings.groupBy("table_name", "finding").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_distinct_rows").alias("n_distinct_rows"),
+        F.count("group.shop_id").alias("n_shops"),
+    )
+
+
+def _check_log(log: DataFrame, shops: DataFrame) -> tuple[DataFrame, DataFrame]:
+    rows, groups = _grouped(log, is_undated=F.col("timestamp").isNull())
+    listed = memberships(shops).toDF("listed_id")
     finding = (
-        F.when(F.col("shop_id").isNull(), "null_shop")
-        .when(F.col("is_undated"), "null_timestamp")
-        .when(F.col("is_listed").isNull(), "unlisted_shop")
+        F.when(F.col("group.shop_id").isNull(), "null_shop")
+        .when(F.col("group.is_undated"), "null_timestamp")
+        .when(F.col("listed_id").isNull(), "unlisted_shop")
         .otherwise("ok")
     )
-    marked = log.withColumn("is_undated", F.col("timestamp").isNull())
-    rows, per_shop = (
-        frame.join(listed, "shop_id", "left").withColumn("finding", finding)
-        for frame in (marked, _count_rows(marked, "shop_id", "is_undated"))
-    )
-    return rows.select(*log.columns, "finding"), per_shop
+    return rows, groups.join(listed, F.expr("group.shop_id = listed_id"), "left").withColumn("finding", finding)
 
 
 def _check_shops(shops: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The dimension's rows with their finding, and its row counts per shop."""
+    rows, groups = _grouped(shops, is_undated=F.lit(False))
     finding = (
-        F.when(F.col("shop_id").isNull(), "null_shop")
+        F.when(F.col("group.shop_id").isNull(), "null_shop")
         .when(F.col("n_distinct_rows") > 1, "conflicting_shop")
         .when(F.col("n_rows") > 1, "repeated_shop")
         .otherwise("ok")
     )
-    per_shop = _count_rows(shops, "shop_id")
-    rows = shops.join(splittable(per_shop), "shop_id", "left").select(*shops.columns, finding.alias("finding"))
-    return rows, per_shop.withColumn("finding", finding)
+    return rows, groups.withColumn("finding", finding)
 
 
-def _count_rows(rows: DataFrame, *keys: str) -> DataFrame:
-    copies = rows.groupBy(rows.columns).count()
-    return copies.groupBy(*keys).agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_distinct_rows"))
+def _grouped(table: DataFrame, is_undated: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows with the ``group`` whose finding they share, and each group's numbers of rows."""
+    group = F.struct("shop_id", is_undated.alias("is_undated")).alias("group")
+    copies = table.groupBy(table.columns).count()
+    sizes = copies.groupBy(group).agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_distinct_rows"))
+    return table.select("*", group), sizes
 
 
 def input_validation(spark: SparkSession, data_dir: str) -> DataFrame:

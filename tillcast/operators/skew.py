@@ -1,13 +1,18 @@
-"""Help for joins in which one key may hold a large share of the rows."""
+"""A join for rows that cannot be aggregated first, and of which one key may hold a large share."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+HOT_KEYS = 10_000
 
-def splittable(lookup: DataFrame) -> DataFrame:
-    """Prepare a freshly aggregated join side so that a hot key of the other side can be split.
 
-    Adaptive execution splits an oversized join partition only if both sides come straight from a
-    shuffle. An aggregate on the join key would hand its own partitioning on instead, and the hot key
-    would land in one task.
+def join_around_hot_keys(rows: DataFrame, lookup: DataFrame, key: str, size: str) -> DataFrame:
+    """An inner join with a ``lookup`` that has one row per key, and the key's number of rows as ``size``.
+
+    The ``HOT_KEYS`` largest keys are broadcast, so their rows stay where they are. Only the other keys
+    are shuffled, and none of those can hold more than ``1 / HOT_KEYS`` of the rows. Adaptive execution
+    is no substitute where rows repeat: it goes by compressed bytes, and copies take almost none.
     """
-    return lookup.hint("rebalance")
+    hottest = F.broadcast(lookup.orderBy(F.desc(size), key).limit(HOT_KEYS))
+    others = rows.join(hottest, key, "left_anti")
+    return rows.join(hottest, key).unionByName(others.join(lookup, key))

@@ -4,9 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.sources.readers import read_inputs, read_table
-
-INPUT_TABLES = ("user_pay", "user_view", "shop_info")
+from tillcast.sources.readers import INPUT_TABLES, read_inputs, read_table
 
 
 def scan_parquet(spark: SparkSession, data_dir: str, table: str = "user_pay") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import hour_number
 from tillcast.operators.components import both_directions, connected_components
 from tillcast.operators.sequences import with_previous
-from tillcast.operators.skew import splittable
+from tillcast.operators.skew import join_around_hot_keys
 from tillcast.sources.readers import read_payments
 from tillcast.sources.writers import materialize
 
@@ -31,7 +31,7 @@ def trade_areas(payments: DataFrame, min_movers: int = 3, max_payers_per_mover:
     members = materialize(connected_components(links), "area-members")
     areas = members.groupBy("component").agg(F.min("node").alias("area_id"), F.count("*").alias("area_shops"))
     degrees = both_directions(links).groupBy("node").agg(F.count("*").alias("links"))
-    linked = members.join(splittable(areas), "component").join(degrees, "node")
+    linked = join_around_hot_keys(members, areas, "component", "area_shops").join(degrees, "node")
     return payers.join(linked.withColumnRenamed("node", "shop_id"), "shop_id", "left").selectExpr(
         "shop_id",
         "coalesce(area_id, shop_id) AS area_id",
