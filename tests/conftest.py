@@ -13,6 +13,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         # A zone with daylight saving exposes any step that takes a wall-clock time for an instant.
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -50,7 +50,7 @@ def anomalies(daily_pay: DataFrame, history_days: int = 28, tolerance: float = 3
         .withColumn("usual", median_of(F.col("ordered"), history_days))
     )
     distance = F.abs(F.col("pay_events") - F.col("usual"))
-    deviations = F.expr(f"array({sql.each('abs(ordered[{k}] - usual)', range(history_days))})")
+    deviations = F.array(*(F.expr(f"abs(ordered[{day}] - usual)") for day in range(history_days)))
     return (
         judged.where(distance > tolerance)
         .withColumn("deviations", F.explode(F.array(F.sort_array(deviations, asc=False))))
@@ -82,7 +82,7 @@ def level_shifts(daily_pay: DataFrame, min_days: int = 14) -> DataFrame:
         "total_before / days_before AS mean_before",
         "(total - total_before) / (days - days_before) AS mean_after",
         "double(days * total_before - days_before * total) AS contrast",
-        "contrast * contrast / (days * days_before * (days - days_before)) AS saving",
+        "contrast * contrast / (double(days) * days_before * (days - days_before)) AS saving",
         "coalesce(try_divide(saving, days * variance), 0) AS explained_share",
     )
     rank = F.expr("row_number() OVER (PARTITION BY shop_id ORDER BY saving DESC, shift_date)")
