@@ -1,6 +1,7 @@
 """The commands, run in the test session."""
 
 import shutil
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -36,6 +37,11 @@ def test_list_describes_every_query(run, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
 
+def test_readme_describes_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in QUERIES if f"- `{name}`: " not in readme] == []
+
+
 def test_features_with_a_renamed_input_and_two_files(run, data_dir, tmp_path, capsys):
     pq.write_table(arrow_table("shop_info", [listing(1)] * 2), f"{data_dir}/shops.gz.parquet")
     command = ("features", data_dir, tmp_path / "out", "--files", 2, "--table", "shop_info=shops.gz.parquet")

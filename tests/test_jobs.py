@@ -20,7 +20,7 @@ from tillcast.jobs.validation import validate_inputs
 from tillcast.operators.counts import activity_by_day
 from tillcast.plans.feature_tables import COUNT_COLUMNS, FEATURE_SCHEMA, FEATURE_TABLE_STRICT_SQL, strict_anchors
 from tillcast.sources.readers import read_logs, read_shops, read_table
-from tillcast.sources.schemas import SCHEMAS, SchemaError
+from tillcast.sources.schemas import SCHEMAS, SHOP_ATTRIBUTES, SchemaError
 
 
 def subfolders(root: Path, depth: int) -> list[str]:
@@ -45,6 +45,15 @@ def test_export_refuses_an_unknown_format_and_a_taken_folder(spark, sample_dir,
     assert list(tmp_path.iterdir()) == []
 
 
+def test_export_takes_text_times_and_attributes_of_any_type(spark, tmp_path):
+    log = pa.table({"shop_id": pa.array([1] * 17, "int32"), "timestamp": [str(at(n)) for n in range(17)]})
+    shops = pa.table({"shop_id": [1], **dict.fromkeys(SHOP_ATTRIBUTES, [4.5])})
+    for table, rows in {"user_pay": log, "user_view": log, "shop_info": shops}.items():
+        pq.write_table(rows, tmp_path / f"{table}.parquet")
+    written = export_features(spark, str(tmp_path), str(tmp_path / "out"))
+    assert rows_of(written, "date", "score", "view_events_14") == [("2024-03-02", 4.5, 1)]
+
+
 def test_large_logs_are_not_written_by_one_task(spark, sample_dir, monkeypatch):
     assert files_for_logs(spark, sample_dir) == 1
     monkeypatch.setattr("tillcast.jobs.feature_export.SINGLE_FILE_LOG_BYTES", 1000)

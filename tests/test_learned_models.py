@@ -4,6 +4,7 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pytest import approx
@@ -150,6 +151,16 @@ def test_rare_profiles_still_fill_the_clusters(spark, distinct):
     assert cluster_profiles(profiles, restarts=1).select("cluster_id").distinct().count() == min(distinct, 6)
 
 
+def test_clusters_settle_even_when_all_profiles_are_nearly_equal(spark):
+    points = 0.1 + np.random.default_rng(5).normal(scale=1e-5, size=(400, 31))
+    table = pa.table({"shop_id": range(400), "pay_events": [100] * 400, "profile": list(points)})
+    clustered = cluster_profiles(spark.createDataFrame(table), restarts=1)
+    _, labels = np.array(rows_of(clustered, "shop_id", "cluster_id")).T
+    ids = np.unique(labels)
+    means = np.stack([points[labels == cluster].mean(axis=0) for cluster in ids])
+    assert np.mean(ids[np.square(points[:, None] - means).sum(axis=2).argmin(axis=1)] == labels) >= 0.99
+
+
 @pytest.mark.parametrize(
     "name, last_known, where, estimates",
     [

@@ -75,6 +75,21 @@ def test_stream_survives_late_rows_stops_and_compaction(spark, awkward_dir, tmp_
     assert_same(run(range(3, DELIVERIES)), run_sql(awkward_dir, defining_sql(name)))
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    job = ViewVisitsStream(spark, str(tmp_path / "job"))
+    query = job.start(stream_table(spark, str(landing), "user_view"), every="100 milliseconds")
+    try:
+        for n in (1, 2):
+            pq.write_table(arrow_table("user_view", [(1, 7, at(n))]), tmp_path / "upload")
+            (tmp_path / "upload").rename(landing / f"{n}.parquet")
+            query.processAllAvailable()
+            assert ViewVisitsStream(spark, job.folder).read().count() == n
+    finally:
+        query.stop()
+
+
 def test_tables_without_their_checkpoint_are_refused(spark, tmp_path):
     job = ViewVisitsStream(spark, str(tmp_path / "job"))
     job.absorb("0", frame(spark, "user_view", [(1, 7, at(0))]))

@@ -19,7 +19,7 @@ from tillcast.jobs.stored_series import store_calendar_logs, store_daily_series
 from tillcast.jobs.text_ingest import ingest_export
 from tillcast.jobs.validation import validate_inputs
 from tillcast.session import create_session
-from tillcast.sources.readers import read_logs, read_shops, read_table, table_path
+from tillcast.sources.readers import INPUT_TABLES, read_logs, read_shops, read_table, table_path
 from tillcast.sources.retention import unused_files
 from tillcast.sources.schemas import SchemaError
 from tillcast.sources.writers import FORMATS, check_unused, write_table
@@ -226,6 +226,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in QUERIES.items():
             print(f"{name:30} {query.__doc__.splitlines()[0]}")
         return 0
+    if args.command == "features" and not set(dict(args.table)) <= set(INPUT_TABLES):
+        parser.error(f"--table must name one of {', '.join(INPUT_TABLES)}")
     if args.command == "query" and args.date and not _takes_date(QUERIES[args.name]):
         parser.error(f"{args.name} takes no date")
     if args.command == "nightly" and args.repeat and args.repeat > args.through:

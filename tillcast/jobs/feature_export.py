@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.plans import feature_tables
 from tillcast.sources.folders import scratch_folder, total_bytes
 from tillcast.sources.readers import read_as, table_path
+from tillcast.sources.schemas import SHOP_ATTRIBUTES
 from tillcast.sources.writers import check_format, write_table
 
 VARIANTS = ("original", "strict", "zero_filled")
-# Beyond this size of the logs, one task would spend longer writing a single file than the rest of the job takes.
+# Beyond this size of the logs, one task would spend more than about half a minute on the single file.
 SINGLE_FILE_LOG_BYTES = 256 * 2**20
 
 
@@ -29,7 +30,8 @@ def export_features(
     An unknown format or an existing ``output_dir`` is an error, and nothing is written then. The output
     is one part file unless ``num_files`` says otherwise; None lets every task write its own. The printed
     rows come from the written files, so the table is computed only once. ``file_names`` gives the names
-    of tables that do not lie in ``input_dir`` as ``<table>.parquet``.
+    of tables that do not lie in ``input_dir`` as ``<table>.parquet``. Shop attributes keep whatever type
+    they are stored in.
     """
     check_format(file_format)
     if variant not in VARIANTS:
@@ -38,7 +40,7 @@ def export_features(
     def read(table: str) -> DataFrame:
         renamed = (file_names or {}).get(table)
         path = f"{input_dir}/{renamed}" if renamed else table_path(input_dir, table)
-        return read_as(spark, path, table, without=["user_id"])
+        return read_as(spark, path, table, without=["user_id"], as_stored=SHOP_ATTRIBUTES)
 
     logs = read("user_pay"), read("user_view")
     if variant == "zero_filled":
@@ -63,7 +65,7 @@ def feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_job_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the same table as CSV and read it back; empty text returns as null."""
+    """Export the 44-column table in its original layout as CSV, and read it back; empty text returns as null."""
     return _export_to_scratch(spark, data_dir, "csv", "original")
 
 

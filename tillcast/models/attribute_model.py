@@ -104,7 +104,7 @@ def attribute_pay_forecast(spark: SparkSession, data_dir: str, test_from: date =
 
 
 def forecast_explanations(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
-    """How much each lag, calendar column and shop attribute contributes to each of those forecasts."""
+    """How much each lag, calendar column and shop attribute contributes to each forecast of the full model."""
     training, test = split_features(read_inputs(spark, data_dir), test_from)
     model = fit_terms(training, LOG_PAYMENTS, FULL_TERMS)
     return explain(model, test) if model else explain(LinearModel(), test.limit(0))

@@ -2,7 +2,6 @@
 
 from itertools import count
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -16,7 +15,8 @@ from tillcast.sources.writers import materialize
 
 _SLOTS = [*(f"weekday = {day}" for day in range(7)), *(f"hour = {hour}" for hour in range(24))]
 _MAX_REFINEMENTS = 20
-_SETTLED_SHIFT = 1e-3
+# Clusters count as settled once no more than this share of shops lies nearer to another cluster's mean.
+_MAX_MISPLACED = 0.01
 
 
 def rhythm_profiles(payments: DataFrame, min_payments: int = 100) -> DataFrame:
@@ -36,12 +36,12 @@ def cluster_profiles(profiles: DataFrame, k: int = 6, restarts: int = 3) -> Data
     if profiles.isEmpty():
         return profiles.selectExpr("shop_id", "pay_events", "shop_id AS cluster_id", "0D AS squared_distance")
     points = profiles.select(array_to_vector("profile").alias("features"))
-    attempts = [KMeans(k=k, seed=seed, tol=_SETTLED_SHIFT) for seed in range(restarts)]
+    attempts = [KMeans(k=k, seed=seed, tol=1e-3) for seed in range(restarts)]
     fits = side_by_side(profiles.sparkSession, lambda attempt: attempt.fit(points), attempts)
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    centres, clusters = _settle(profiles, [centre.tolist() for centre in best.clusterCenters()], k)
+    assigned, clusters = _settle(profiles, [centre.tolist() for centre in best.clusterCenters()], k)
     own = F.col("cluster")
-    return _assign(profiles, centres).select(
+    return assigned.select(
         "shop_id",
         "pay_events",
         F.lit([cluster.first_shop for cluster in clusters])[own].cast("long").alias("cluster_id"),
@@ -49,20 +49,21 @@ def cluster_profiles(profiles: DataFrame, k: int = 6, restarts: int = 3) -> Data
     )
 
 
-def _settle(profiles: DataFrame, centres: list[list[float]], k: int) -> tuple[list[list[float]], list[Row]]:
-    """Refine centres until they are their clusters' means and, if the profiles allow it, ``k`` are in use.
+def _settle(profiles: DataFrame, centres: list[list[float]], k: int) -> tuple[DataFrame, list[Row]]:
+    """The assigned shops and the clusters, once those have settled and as many of ``k`` as possible are in use.
 
     MLlib may leave a cluster empty. The profile farthest from its centre then starts a new one.
     """
     for refinement in count():
         clusters = sorted(_summarise(_assign(profiles, centres)).collect())
         centres = [centres[cluster.cluster] for cluster in clusters]
+        assigned = _assign(profiles, centres)
         means = [cluster.mean for cluster in clusters]
         divisible = [cluster.farthest for cluster in clusters if cluster.is_mixed]
         if len(clusters) < k and divisible:
             centres.append(max(divisible).profile)
-        elif refinement >= _MAX_REFINEMENTS or np.allclose(centres, means, rtol=0, atol=_SETTLED_SHIFT):
-            return centres, clusters
+        elif refinement >= _MAX_REFINEMENTS or _misplaced_share(assigned, means) <= _MAX_MISPLACED:
+            return assigned, clusters
         else:
             centres = means
 
@@ -73,6 +74,11 @@ def _assign(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:
     )
 
 
+def _misplaced_share(assigned: DataFrame, means: list[list[float]]) -> float:
+    reassigned = _assign(assigned.selectExpr("profile", "cluster AS own"), means)
+    return reassigned.selectExpr("avg(int(cluster <> own))").first()[0]
+
+
 def _summarise(assigned: DataFrame) -> DataFrame:
     return assigned.groupBy("cluster").agg(
         F.min("shop_id").alias("first_shop"),

@@ -30,8 +30,10 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
-def read_as(spark: SparkSession, path: str, table: str, without: Collection[str] = ()) -> DataFrame:
-    """Read Parquet of any compression with the declared schema of ``table``.
+def read_as(
+    spark: SparkSession, path: str, table: str, without: Collection[str] = (), as_stored: Collection[str] = ()
+) -> DataFrame:
+    """Read Parquet of any compression and ``conform`` it to the declared schema of ``table``.
 
     The stored schema is checked first, because Spark would fill a missing column with nulls.
     """
@@ -41,7 +43,7 @@ def read_as(spark: SparkSession, path: str, table: str, without: Collection[str]
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"{table} was not found at {path}") from None
         raise
-    return conform(stored, table, without)
+    return conform(stored, table, without, as_stored)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

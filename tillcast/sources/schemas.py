@@ -57,16 +57,20 @@ class SchemaError(ValueError):
     """A table lacks a needed column or stores it in an unusable type."""
 
 
-def conform(frame: DataFrame, table: str, without: Collection[str] = ()) -> DataFrame:
-    """Give ``frame`` the declared columns and types of ``table``, leaving out those in ``without``.
+def conform(frame: DataFrame, table: str, without: Collection[str] = (), as_stored: Collection[str] = ()) -> DataFrame:
+    """Give ``frame`` the declared columns and types of ``table``, or raise a ``SchemaError`` naming each obstacle.
 
     Zoned times become wall-clock times in the session time zone, and malformed time text becomes null.
-    Raises a ``SchemaError`` that names every missing or unusable column.
+    Columns in ``without`` are not needed, and those in ``as_stored`` keep their type.
     """
-    wanted = [field for field in SCHEMAS[table] if field.name not in without]
+    stored = {field.name.lower(): field.dataType for field in frame.schema}
+    wanted = [
+        T.StructField(field.name, stored.get(field.name, field.dataType)) if field.name in as_stored else field
+        for field in SCHEMAS[table]
+        if field.name not in without
+    ]
     if frame.schema.fields == wanted:
         return frame
-    stored = {field.name.lower(): field.dataType for field in frame.schema}
     problems = [f"{table}.{field.name} {problem}" for field in wanted if (problem := _problem(field, stored))]
     if problems:
         raise SchemaError("; ".join(problems))
