@@ -90,7 +90,7 @@ WITH marked AS (
         + INTERVAL 30 MINUTES AS after_gap
     FROM user_view WHERE shop_id IS NOT NULL AND user_id IS NOT NULL AND "timestamp" IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY shop_id, user_id ORDER BY "timestamp") AS visit
+    SELECT *, sum((after_gap IS TRUE)::INTEGER) OVER (PARTITION BY shop_id, user_id ORDER BY "timestamp") AS visit
     FROM marked
 )
 SELECT shop_id, user_id, min("timestamp") AS visit_start, max("timestamp") AS visit_end, count(*) AS view_events
