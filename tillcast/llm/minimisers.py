@@ -3,9 +3,9 @@
 A window's minimiser is the short run of tokens (a gram) inside it that comes first in a fixed order. Equal
 windows have the same minimiser at the same offset, wherever they stand, so it can say where they meet.
 
-Grams that are common in the corpus come last in the order. A line or passage that millions of documents
-share therefore attracts only the windows that lie wholly inside it, and these are equal and can be combined
-before the shuffle. The order decides how evenly the work is spread, never what is found.
+The more common a gram is in the corpus, the later it comes in the order. A line or passage that millions of
+documents share therefore attracts only the windows that lie wholly inside it, and these are equal and can be
+combined before the shuffle. The order decides how evenly the work is spread, never what is found.
 """
 
 from collections.abc import Iterator
@@ -25,7 +25,7 @@ MAX_COMMON_GRAMS = 1 << 20
 _MIN_SAMPLE_COUNT = 3
 _STEP = 1 << 15
 _POSITION = np.uint64(2**20 - 1)
-_LAST_IN_ORDER = np.uint64(2**63)
+_TIER_BITS = 4
 
 
 @dataclass(frozen=True)
@@ -73,8 +73,24 @@ class Runs(NamedTuple):
     minimiser: np.ndarray
 
 
-def common_grams(sample: DataFrame, windows: Windows) -> HashSet:
-    """The grams that recur in a sample of ``text`` rows, up to the ``MAX_COMMON_GRAMS`` most frequent ones."""
+class GramOrder:
+    """Grams by tiers of how often a sample has them, each tier four times as often as the last, and then by hash."""
+
+    def __init__(self, common: np.ndarray, counts: np.ndarray):
+        self._common = HashSet(common)
+        tiers = np.clip(np.ceil(np.log2(counts[np.argsort(common)]) / 2), 1, 2**_TIER_BITS - 1)
+        self._tiers = tiers.astype(np.uint64) << np.uint64(64 - _TIER_BITS)
+
+    def keys(self, hashes: np.ndarray) -> np.ndarray:
+        """Numbers that sort in this order. Their low bits hold the position, so the leftmost of equal grams wins."""
+        keys = ((hashes >> np.uint64(_TIER_BITS)) & ~_POSITION) | np.arange(len(hashes), dtype=np.uint64)
+        positions, members = self._common.find(hashes)
+        keys[positions] |= self._tiers[members]
+        return keys
+
+
+def gram_order(sample: DataFrame, windows: Windows) -> GramOrder:
+    """The order by the ``MAX_COMMON_GRAMS`` most frequent grams of a sample of ``text`` rows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -86,18 +102,16 @@ def common_grams(sample: DataFrame, windows: Windows) -> HashSet:
 
     counts = map_batches(sample.select("text"), count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     common = counts.where(F.col("n") >= _MIN_SAMPLE_COUNT).orderBy(F.desc("n"), "gram").limit(MAX_COMMON_GRAMS)
-    return HashSet(common.toArrow()["gram"].to_numpy().view(np.uint64))
+    grams, frequencies = (column.to_numpy() for column in common.toArrow().columns)
+    return GramOrder(grams.view(np.uint64), frequencies)
 
 
-def minimiser_runs(tokens: Tokens, windows: Windows, common: HashSet) -> Iterator[Runs]:
+def minimiser_runs(tokens: Tokens, windows: Windows, order: GramOrder) -> Iterator[Runs]:
     """Divide all windows of the texts into runs that share a minimiser, a cache-sized stretch at a time."""
     width, bounds = windows.width, tokens.bounds
     for start in range(0, len(tokens.values) - width + 1, _STEP):
         hashes = window_hashes(tokens.values[start : start + _STEP + width - 1], windows.gram)
-        # The low bits hold the gram's position, which also lets the leftmost of equal grams win.
-        order = ((hashes >> np.uint64(1)) & ~_POSITION) | np.arange(len(hashes), dtype=np.uint64)
-        order[common.find(hashes)[0]] |= _LAST_IN_ORDER
-        best = window_minima(order, width - windows.gram + 1)
+        best = window_minima(order.keys(hashes), width - windows.gram + 1)
 
         end = start + len(best)
         new_texts = bounds[np.searchsorted(bounds, start) : np.searchsorted(bounds, end)]

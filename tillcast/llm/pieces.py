@@ -22,10 +22,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import HashSet, covered, offsets_of, owners, run_starts
+from tillcast.llm.arrays import covered, offsets_of, owners, run_starts
 from tillcast.llm.batches import binary_array, flat_bytes, flat_lists, map_batches, sliced
 from tillcast.llm.frames import ROW_KEY, shuffle_partitions
-from tillcast.llm.minimisers import Windows, common_grams, minimiser_runs
+from tillcast.llm.minimisers import GramOrder, Windows, gram_order, minimiser_runs
 from tillcast.sources.writers import materialize
 
 SPAN_COLUMNS = "id_hash long, content_hash long, first int, windows int"
@@ -106,7 +106,7 @@ class PieceShuffle:
     texts: DataFrame
     sample: DataFrame
     windows: Windows
-    common: Broadcast
+    order: Broadcast
     buckets: int
 
     @staticmethod
@@ -117,8 +117,8 @@ class PieceShuffle:
         share = min(1.0, max(_SAMPLE_SHARE, _MIN_SAMPLE_BYTES / total))
         sample = materialize(texts.sample(share, seed=0), "text-sample")
         buckets = min(MAX_BUCKETS, max(shuffle_partitions(spark), math.ceil(total / bucket_bytes)))
-        common = spark.sparkContext.broadcast(common_grams(sample, windows))
-        return PieceShuffle(texts, sample, windows, common, buckets)
+        order = spark.sparkContext.broadcast(gram_order(sample, windows))
+        return PieceShuffle(texts, sample, windows, order, buckets)
 
     def run(
         self,
@@ -131,10 +131,10 @@ class PieceShuffle:
 
         The result has the rows of ``judge``, and those that ``report`` makes of spans settled on the way.
         """
-        windows, common, buckets = self.windows, self.common, self.buckets
+        windows, order, buckets = self.windows, self.order, self.buckets
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _blocks(cut_pieces(batches, windows, common.value)):
+            for block in _blocks(cut_pieces(batches, windows, order.value)):
                 pieces, spans = block.combined()
                 targets = np.concatenate([route(pieces), (spans["id_hash"] ^ spans["content_hash"]) % buckets])
                 yield _pack(Pieces.concat([pieces, spans]), targets)
@@ -154,12 +154,12 @@ class PieceShuffle:
         return map_batches(parcels.repartitionById(tasks, "bucket").sortWithinPartitions("bucket"), gather, schema)
 
 
-def cut_pieces(batches: Iterable[pa.RecordBatch], windows: Windows, common: HashSet) -> Iterator[Pieces]:
+def cut_pieces(batches: Iterable[pa.RecordBatch], windows: Windows, order: GramOrder) -> Iterator[Pieces]:
     """The pieces of rows of ``ROW_KEY`` and ``text``. Every window is in exactly one of them."""
     for batch in sliced(batches):
         tokens = windows.tokens(batch["text"])
         data = tokens.data.tobytes()
-        for runs in minimiser_runs(tokens, windows, common):
+        for runs in minimiser_runs(tokens, windows, order):
             starts, ends = tokens.byte_at(runs.first), tokens.byte_at(runs.first + runs.windows + windows.width - 1)
             records = np.empty(len(starts), _RECORD)
             for column in ROW_KEY:

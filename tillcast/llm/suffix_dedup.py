@@ -111,10 +111,10 @@ def _leads(pieces: Pieces, windows: Windows) -> np.ndarray:
 
 def _sample_splitters(shuffle: PieceShuffle) -> np.ndarray:
     """Evenly spaced leading bytes from the sorted suffixes of the sample, about one row per bucket."""
-    windows, common = shuffle.windows, shuffle.common
+    windows, order = shuffle.windows, shuffle.order
 
     def leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pieces in cut_pieces(batches, windows, common.value):
+        for pieces in cut_pieces(batches, windows, order.value):
             yield pa.record_batch({"lead": _as_binary(_leads(pieces, windows))})
 
     # Equal suffixes are combined before the shuffle, so they weigh on a bucket only once.
