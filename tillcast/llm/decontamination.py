@@ -24,6 +24,9 @@ from tillcast.llm.wand import BlockMaxIndex
 from tillcast.llm.words import ASCII_NON_ALPHANUMERIC, Words, split_words
 from tillcast.sources.writers import materialize
 
+# Leaks are usually rare enough to be sent to the documents. Beyond this many, the documents are shuffled.
+MAX_BROADCAST_LEAKS = 500_000
+
 # The usual BM25 constants: how fast repeats of a term saturate, and how much an item's length counts.
 _K1, _B = 1.2, 0.75
 _TERM_WORDS = 2
@@ -161,7 +164,9 @@ def mark_contamination(
     part_of_item = F.pmod(F.xxhash64(*items.columns), F.lit(parts))
     leaks = reduce(DataFrame.union, (_search(texts, items.where(part_of_item == part), rule) for part in range(parts)))
     found = F.sort_array(F.collect_set(F.struct("item_id", *_EVIDENCE))).alias("found")
-    return with_findings(docs, key, materialize(leaks.groupBy(*ROW_KEY).agg(found), "benchmark-leaks"), _with_leaks)
+    findings = materialize(leaks.groupBy(*ROW_KEY).agg(found), "benchmark-leaks")
+    leak_count = findings.agg(F.sum(F.size("found"))).first()[0] or 0
+    return with_findings(docs, key, findings, _with_leaks, are_few=leak_count <= MAX_BROADCAST_LEAKS)
 
 
 def _with_leaks(rows: DataFrame, found: Column) -> DataFrame:

@@ -40,15 +40,29 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
+def looked_up(table: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join that grows with the corpus, and so must never be broadcast.
+
+    It is hashed partition by partition, which also spares Spark the sorting of the texts on the other side.
+    """
+    return table.hint("shuffle_hash")
+
+
 def with_findings(
-    rows: DataFrame, key: list[Column], findings: DataFrame, use: Callable[[DataFrame, Column], DataFrame]
+    rows: DataFrame,
+    key: list[Column],
+    findings: DataFrame,
+    use: Callable[[DataFrame, Column], DataFrame],
+    are_few: bool = False,
 ) -> DataFrame:
     """Join ``findings`` (``ROW_KEY`` and ``found``, once per key) to the rows and let ``use`` apply them.
 
     ``use`` gets the joined rows and their ``found`` column, which is null where nothing was found.
+    A caller that has checked their size can say that the findings ``are_few`` enough to broadcast.
     """
     id_hash, content_hash, found = map(spare_name, (*ROW_KEY, "found"))
     findings = findings.select(*ROW_KEY, "found").toDF(id_hash, content_hash, found)
+    findings = F.broadcast(findings) if are_few else looked_up(findings)
     joined = rows.withColumns({id_hash: key[0], content_hash: key[1]}).join(findings, [id_hash, content_hash], "left")
     return use(joined, F.col(found)).drop(id_hash, content_hash, found)
 
