@@ -57,7 +57,15 @@ def test_the_threshold_itself_links():
     assert Similarity(3, 0.85).links(texts)[0, 1:].tolist() == [True, False]
 
 
-@pytest.mark.parametrize("cell_nodes", [512, 4])
+def test_bitmaps_rule_out_most_unlinked_pairs_and_no_link():
+    similarity, base = Similarity(3, 0.85), prose(0, 400)
+    texts = pa.array([edited(base, n, n % 20) for n in range(100)])
+    sizes, parities = similarity.parities(texts).flatten()
+    links, maybe = similarity.links(texts), similarity.may_link(sizes.to_numpy(), parities)
+    assert links.mean() > 0.1 and maybe[links].all() and maybe[~links].mean() < 0.05
+
+
+@pytest.mark.parametrize("cell_nodes", [512, 4, 1])
 def test_groups_match_brute_force(spark, cell_nodes):
     base, long, chain = prose("base", 200), prose("long", 30_000), [prose("chain", 200)]
     for step in range(12):

@@ -14,12 +14,13 @@ import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tillcast.llm.arrays import distinct, mix, offsets_of, owners, ranges, window_hashes
-from tillcast.llm.batches import list_array, struct_array
+from tillcast.llm.batches import flat_bytes, list_array, struct_array
 from tillcast.llm.words import Words, split_words
 
 SKETCH_TYPE = "n_shingles long, digest binary, bands array<long>"
 
 _UNIVERSE_BITS = 20
+_PARITY_BITS = 12
 _SHINGLES_AT_ONCE = 512
 _MATRIX_CELLS = 1 << 21
 
@@ -72,9 +73,8 @@ class Similarity:
     def sketch(self, texts: pa.Array) -> pa.Array:
         """Each text's number of distinct shingles, a digest of its words, and one key per band if it has words."""
         words = split_words(texts, lower=True)
-        values, starts, counts = self._shingles(words, words.hashes())
-        hashes = window_hashes(values, self.shingle_words)[starts]
-        sets = [distinct(hashes[start:end]) for start, end in pairwise(offsets_of(counts).tolist())]
+        sets = self._hashed_sets(words)
+        sizes = np.array([len(each) for each in sets])
 
         coordinates = self.bands * self.band_rows
         signatures = np.array([signature(each, coordinates, self.seed) for each in sets if len(each)], np.int64)
@@ -82,9 +82,9 @@ class Similarity:
         keys = numbered.reshape(-1, self.band_rows).sum(axis=1).view(np.int64)
         digests = [xxhash.xxh3_128_digest(words.data[start:end]) for start, end in pairwise(words.starts[words.bounds])]
         return struct_array(
-            n_shingles=np.array([len(each) for each in sets]),
+            n_shingles=sizes,
             digest=pa.array(digests, pa.binary()),
-            bands=list_array(keys, offsets_of(self.bands * (counts > 0))),
+            bands=list_array(keys, offsets_of(self.bands * (sizes > 0))),
         )
 
     def links(self, texts: pa.Array) -> np.ndarray:
@@ -97,6 +97,29 @@ class Similarity:
         least = Fraction(self.threshold).limit_denominator()
         return (shared > 0) & (shared * least.denominator >= (sizes[:, None] + sizes - shared) * least.numerator)
 
+    def parities(self, texts: pa.Array) -> pa.Array:
+        """Each text's number of shingles, and a bitmap in which each of them has flipped one bit."""
+        sets = self._hashed_sets(split_words(texts, lower=True))
+        bits = ((each >> np.uint64(64 - _PARITY_BITS)).astype(np.int64) for each in sets)
+        bitmaps = [np.packbits(np.bincount(each, minlength=1 << _PARITY_BITS) % 2).tobytes() for each in bits]
+        return struct_array(n_shingles=np.array([len(each) for each in sets]), parity=pa.array(bitmaps, pa.binary()))
+
+    def may_link(self, sizes: np.ndarray, parities: pa.Array) -> np.ndarray:
+        """A matrix that is true wherever ``links`` is, and for few other pairs of all but very long texts.
+
+        Two bitmaps differ in no more bits than their sets differ in shingles (Sandes, Teodoro and Melo,
+        "Bitmap filter", 2020), so this test never rules out a link.
+        """
+        signs = 1 - 2 * np.unpackbits(flat_bytes(parities)[0]).reshape(len(sizes), -1).astype(np.float32)
+        differing = (signs.shape[1] - signs @ signs.T) / 2
+        allowance = np.ceil(sizes * (1 - self.threshold) / (1 + self.threshold)).astype(np.float32)
+        return differing <= allowance[:, None] + allowance
+
+    def _hashed_sets(self, words: Words) -> list[np.ndarray]:
+        values, starts, counts = self._shingles(words, words.hashes())
+        hashes = window_hashes(values, self.shingle_words)[starts]
+        return [distinct(hashes[start:end]) for start, end in pairwise(offsets_of(counts).tolist())]
+
     def _shingles(self, words: Words, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The word values with zeros after each text, where the shingles start in them, and how many per text."""
         padding, lengths = self.shingle_words - 1, words.per_text

@@ -6,7 +6,8 @@
 3. A neighbourhood is verified on full shingle sets in cells of bounded size. A cell reports one link per
    node: enough to connect what it found.
 4. If a neighbourhood filled several cells and has not become one component, the nodes outside its largest
-   component are compared with all the others, block by block.
+   component are screened against all the others, block by block, by small bitmaps that never rule out a
+   link. Only the texts that pass are verified once more.
 
 No candidate pair is skipped unless it is already connected. A large group of near copies costs time in
 proportion to its size. Only a large group of texts that share bands without being linked costs more.
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.llm.arrays import run_starts
 from tillcast.llm.batches import grouped, map_batches, text_function
 from tillcast.llm.frames import ROW_KEY, row_key, spare_name, text_of
 from tillcast.llm.minhash import SKETCH_TYPE, Similarity, first_reachable
@@ -26,6 +28,7 @@ from tillcast.operators.components import both_directions, connected_components
 from tillcast.sources.writers import materialize
 
 _NODE_BYTES = 4096
+_CELLS_PER_BLOCK, _MAX_BLOCK_NODES = 8, 1024
 _LINKS_PER_BATCH = 10_000
 
 
@@ -119,30 +122,61 @@ def _linked_components(members: DataFrame, rows: DataFrame, similarity: Similari
     # The leader joins every cell, which nearly always ties the cells of a group of copies together.
     own_cells = F.when(F.col("node") == F.col("leader"), _below(cells)).otherwise(F.array(_block(cells)))
     dealt = members.join(split, "leader", "left").select("leader", "node", F.explode(own_cells).alias("cell"))
-    components = _components(_verify(dealt.withColumn("label", F.col("node")), texts, similarity))
+    dealt = dealt.select(F.xxhash64("leader", "cell").alias("cell"), "node", F.col("node").alias("label"))
+    components = _components(_verify(dealt, texts, similarity))
     if split.isEmpty():
         return components
 
     labelled = members.join(split, "leader").join(components, "node", "left")
     labelled = labelled.select("leader", "node", "load", F.coalesce("component", "node").alias("label"))
-    further = _verify(_remaining_cells(labelled, cell_nodes), texts, similarity)
-    return components if further.isEmpty() else _components(further.union(components))
+    plans = _block_plans(labelled, min(_CELLS_PER_BLOCK * cell_nodes, _MAX_BLOCK_NODES))
+    if plans.isEmpty():
+        return components
+    suspects = _screen(_block_pairs(labelled.join(plans, "leader")), texts, similarity, cell_nodes)
+    return components if suspects.isEmpty() else _components(_verify(suspects, texts, similarity).union(components))
 
 
-def _remaining_cells(members: DataFrame, cell_nodes: int) -> DataFrame:
-    """Cells that pair each block of nodes outside a neighbourhood's largest component with every other block."""
-    loads = members.groupBy("leader", "label").agg(F.sum("load").alias("load"))
-    plans = loads.groupBy("leader").agg(
-        F.max_by("label", "load").alias("largest"),
-        F.ceil(F.max("load") / cell_nodes).alias("inner_blocks"),
-        F.ceil((F.sum("load") - F.max("load")) / cell_nodes).alias("outer_blocks"),
+def _block_plans(members: DataFrame, block_nodes: int) -> DataFrame:
+    """For each neighbourhood with several components, the ``largest`` and the numbers of blocks in and outside it."""
+    sizes = members.groupBy("leader", "label").count()
+    plans = sizes.groupBy("leader").agg(
+        F.max_by("label", "count").alias("largest"),
+        F.ceil(F.max("count") / block_nodes).alias("inner_blocks"),
+        F.ceil((F.sum("count") - F.max("count")) / block_nodes).alias("outer_blocks"),
     )
-    planned = members.join(materialize(plans.where("outer_blocks > 0"), "minhash-blocks"), "leader")
+    return materialize(plans.where("outer_blocks > 0"), "minhash-blocks")
+
+
+def _block_pairs(planned: DataFrame) -> DataFrame:
+    """Cells that pair each block of nodes outside a neighbourhood's largest component with every other block."""
     inside, outer, inner = F.col("label") == F.col("largest"), F.col("outer_blocks"), F.col("inner_blocks")
     own = F.when(inside, outer + _block(inner)).otherwise(_block(outer))
     partners = F.explode(_below(F.when(inside, outer).otherwise(outer + inner)))
-    paired = planned.select("leader", "node", "label", own.alias("own"), partners.alias("other"))
-    return paired.where("own <> other").withColumn("cell", F.sort_array(F.array("own", "other")))
+    paired = planned.select("leader", "node", "label", "load", own.alias("own"), partners.alias("other"))
+    cell = F.xxhash64("leader", F.sort_array(F.array("own", "other"))).alias("cell")
+    return paired.where("own <> other").select(cell, "node", "label", "load")
+
+
+def _screen(dealt: DataFrame, texts: DataFrame, similarity: Similarity, cell_nodes: int) -> DataFrame:
+    """Divide each large cell into small ones for ``_verify``, keeping only nodes that may link to another label."""
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in grouped(batches, "cell"):
+            labels = cell["label"].to_numpy()
+            maybe = similarity.may_link(cell["n_shingles"].to_numpy(), cell["parity"]) & (labels[:, None] != labels)
+            suspects = np.flatnonzero(maybe.any(axis=1))
+            parts = run_starts(np.cumsum(cell["load"].to_numpy()[suspects]) // cell_nodes)
+            row, other = np.nonzero(np.logical_or.reduceat(maybe[np.ix_(suspects, suspects)], parts, axis=1))
+            own = np.searchsorted(parts, row, "right") - 1
+            rows = cell.select(["cell", "node", "label"]).take(suspects[row])
+            yield rows.append_column("pair", pa.array(np.minimum(own, other) * len(parts) + np.maximum(own, other)))
+
+    parities = text_function(dealt.sparkSession, similarity.parities, "n_shingles long, parity binary")
+    bitmaps = texts.join(dealt, "node", "left_semi").select("node", parities("text").alias("bitmap"))
+    cells = dealt.join(materialize(bitmaps.select("node", "bitmap.*"), "minhash-bitmaps"), "node")
+    in_order = cells.repartition("cell").sortWithinPartitions("cell", "node")
+    suspects = map_batches(in_order, screen, "cell long, node long, label long, pair long")
+    return materialize(suspects.select(F.xxhash64("cell", "pair").alias("cell"), "node", "label"), "minhash-suspects")
 
 
 def _block(blocks: Column) -> Column:
@@ -154,7 +188,7 @@ def _below(count: Column) -> Column:
 
 
 def _verify(dealt: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links ``(a, b)`` that connect the labels of all similar nodes within each ``leader`` and ``cell``."""
+    """Links ``(a, b)`` that connect the labels of all similar nodes within each ``cell``."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = set()
@@ -167,7 +201,7 @@ def _verify(dealt: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
                 links = set()
         yield _link_batch(links)
 
-    cells = dealt.join(texts, "node").select(F.xxhash64("leader", "cell").alias("cell"), "label", "text")
+    cells = dealt.join(texts, "node").select("cell", "label", "text")
     in_order = cells.repartition("cell").sortWithinPartitions("cell", "label")
     return materialize(map_batches(in_order, link, "a long, b long"), "minhash-links")
 
