@@ -91,6 +91,32 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
 
 
+def shuffled_rows(result: DataFrame) -> list[int]:
+    """How many rows each shuffle moves when ``result`` is computed."""
+    return _metric(result, "Exchange", "shuffleRecordsWritten")
+
+
+def scanned_rows(result: DataFrame) -> list[int]:
+    """How many rows each Parquet scan decodes when ``result`` is computed."""
+    return _metric(result, "Scan parquet", "numOutputRows")
+
+
+def _metric(result: DataFrame, operator: str, metric: str) -> list[int]:
+    result.toArrow()
+    values, waiting = [], [result._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        name, children = node.nodeName(), node.children()
+        if name.startswith(operator):
+            values.append(node.metrics().apply(metric).value())
+        if name == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            waiting.append(node.plan())
+        waiting += map(children.apply, range(children.size()))
+    return values
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in changed}

@@ -50,6 +50,11 @@ def hour_number(time: str = "timestamp") -> Column:
     return F.unix_date(F.col(time).cast("date")) * 24 + F.hour(time)
 
 
+def day_of_hour(number: Column) -> Column:
+    """The date on which an ``hour_number`` lies."""
+    return F.date_from_unix_date(F.floor(number / 24).cast("int"))
+
+
 def hour_start(number: str) -> Column:
     """The wall-clock time at which an ``hour_number`` begins."""
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(hours=F.col(number))

@@ -24,6 +24,8 @@ from tillcast.sources.writers import write_table
 
 COMPACT_EVERY = 10
 _COMPACTED = "compacted-from-"
+# A scan can skip no less than a page.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1000}
 _FOLDER_COLUMNS = [StructField("version", IntegerType()), StructField("batch", StringType())]
 
 
@@ -73,13 +75,16 @@ class AppendTable:
         """The rows that one batch brought."""
         return self._scan([folder for folder in self._finished if folder.batch == batch]).drop("version")
 
-    def read(self, where: Column | None = None, *, before: str | None = None) -> DataFrame:
+    def read(
+        self, where: Column | None = None, *, among: DataFrame | None = None, before: str | None = None
+    ) -> DataFrame:
         """The current rows, or the rows as they were before the batch named ``before``.
 
         ``where`` is applied before batches combine, so that it reaches the scan. It must not accept
-        an older row of a key and reject a newer one; conditions on key columns never do.
+        an older row of a key and reject a newer one; conditions on key columns never do. ``among`` holds
+        some of the key columns, and confines the rows to its values just as early.
         """
-        return self._read(self._live(before), where)
+        return self._read(self._live(before), where, among)
 
     def compact(self, newest: int | None = None) -> None:
         """Combine the ``newest`` folders, or all of them, into one. The table's rows stay the same."""
@@ -120,10 +125,12 @@ class AppendTable:
             live.append(folder)
         return live
 
-    def _read(self, folders: list[_Folder], where: Column | None = None) -> DataFrame:
+    def _read(self, folders: list[_Folder], where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
         rows = self._scan(folders)
         if where is not None:
             rows = rows.where(where)
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi")
         if len(folders) > 1:
             rows = self._combine(rows, folders[0].version)
         return rows.to(self.schema)
@@ -140,7 +147,8 @@ class AppendTable:
         self._started.append(folder)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
-        write_table(rows, self._location(folder), partition_by=self._partition_by)
+        options = _SMALL_PAGES if self._sort_by else {}
+        write_table(rows, self._location(folder), partition_by=self._partition_by, **options)
         self._finished.append(folder)
 
     def _list(self, pattern: str) -> list[_Folder]:

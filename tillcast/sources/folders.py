@@ -38,10 +38,10 @@ def full_address(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file and not a folder."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    return file_system.isFile(location)
 
 
 def find(spark: SparkSession, root: str, pattern: str) -> list[list[str]]:

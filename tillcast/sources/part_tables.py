@@ -28,6 +28,11 @@ class PartTable:
         self.run_no = 1 + max((run_no for _, run_no in self._list(any_run)), default=0)
         self._finished = dict(self._list(f"{any_run}/{FINISHED_MARKER}"))
 
+    @property
+    def parts(self) -> list[tuple[str, ...]]:
+        """The finished parts, as text and in the order of that text."""
+        return sorted(self._finished)
+
     def is_finished(self, *part: object) -> bool:
         """Whether some run has written the part to its end."""
         return _as_text(part) in self._finished

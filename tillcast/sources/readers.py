@@ -1,13 +1,13 @@
 """Reading the input tables. A data folder holds each as ``<table>.parquet``, a file or a folder of files."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillcast.sources.schemas import conform
+from tillcast.sources.schemas import conform, with_matching_ids
 
 INPUT_TABLES = ("user_pay", "user_view", "shop_info")
 
@@ -69,3 +69,19 @@ def read_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 def read_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     """Both logs and the shop dimension."""
     return Inputs(*read_logs(spark, data_dir), read_shops(spark, data_dir))
+
+
+def read_own_files(
+    spark: SparkSession,
+    data_dir: str,
+    file_names: Mapping[str, str] | None = None,
+    tables: Sequence[str] = INPUT_TABLES,
+    without: Collection[str] = (),
+    as_stored: Collection[str] = (),
+) -> list[DataFrame]:
+    """Read tables whose shop ids may be text, under the ``file_names`` of those that are not ``<table>.parquet``."""
+    paths = {table: f"{data_dir}/{name}" for table, name in (file_names or {}).items()}
+    kept = ["shop_id", *as_stored]
+    return with_matching_ids(
+        {table: read_as(spark, paths.get(table, table_path(data_dir, table)), table, without, kept) for table in tables}
+    )

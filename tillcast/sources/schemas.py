@@ -63,18 +63,51 @@ def conform(frame: DataFrame, table: str, without: Collection[str] = (), as_stor
     Zoned times become wall-clock times in the session time zone, and malformed time text becomes null.
     Columns in ``without`` are not needed, and those in ``as_stored`` keep their type.
     """
-    stored = {field.name.lower(): field.dataType for field in frame.schema}
-    wanted = [
-        T.StructField(field.name, stored.get(field.name, field.dataType)) if field.name in as_stored else field
-        for field in SCHEMAS[table]
-        if field.name not in without
-    ]
-    if frame.schema.fields == wanted:
+    if frame.schema.fields == _wanted(frame.schema, table, without, as_stored):
         return frame
+    return frame.select(conforming_columns(frame.schema, table, without, as_stored))
+
+
+def conforming_columns(
+    schema: T.StructType, table: str, without: Collection[str] = (), as_stored: Collection[str] = ()
+) -> list[Column]:
+    """The columns that ``conform`` selects from rows of the given schema."""
+    stored, wanted = _types(schema), _wanted(schema, table, without, as_stored)
     problems = [f"{table}.{field.name} {problem}" for field in wanted if (problem := _problem(field, stored))]
     if problems:
         raise SchemaError("; ".join(problems))
-    return frame.select([_convert(field, stored[field.name]).alias(field.name) for field in wanted])
+    return [_convert(field, stored[field.name]).alias(field.name) for field in wanted]
+
+
+def with_matching_ids(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """The tables with integer shop ids widened to ``bigint``. Ids of another type, such as text, stay as they are.
+
+    If the tables then differ in the type, that is a ``SchemaError``: a join would take "07" for 7.
+    """
+    types = {name: table.schema["shop_id"].dataType for name, table in tables.items()}
+    used = {_LONG if isinstance(kind, T.IntegralType) else kind for kind in types.values()} - {T.NullType()}
+    if len(used) > 1:
+        raise SchemaError("; ".join(f"{name}.shop_id is {kind.simpleString()}" for name, kind in types.items()))
+    common = used.pop() if used else _LONG
+    return [
+        table if types[name] == common else table.withColumn("shop_id", F.col("shop_id").cast(common))
+        for name, table in tables.items()
+    ]
+
+
+def _types(schema: T.StructType) -> dict[str, T.DataType]:
+    return {field.name.lower(): field.dataType for field in schema}
+
+
+def _wanted(
+    schema: T.StructType, table: str, without: Collection[str], as_stored: Collection[str]
+) -> list[T.StructField]:
+    stored = _types(schema)
+    return [
+        T.StructField(field.name, stored.get(field.name, field.dataType)) if field.name in as_stored else field
+        for field in SCHEMAS[table]
+        if field.name not in without
+    ]
 
 
 def _problem(field: T.StructField, stored: Mapping[str, T.DataType]) -> str | None:

@@ -63,6 +63,12 @@ def write_table(
     return stored.select(frame.columns) if partition_by else stored
 
 
+def read_written(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Read what ``write_table`` wrote in an earlier run. All columns of a CSV table come back as text."""
+    check_format(file_format)
+    return spark.read.load(path, file_format, **(_CSV_DIALECT if file_format == "csv" else {}))
+
+
 def materialize(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store an intermediate result in the shared scratch folder and continue from there.
 
