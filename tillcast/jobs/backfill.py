@@ -1,9 +1,11 @@
 """Building the strict feature table month by month, in runs that can stop and resume."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tillcast.concurrency import side_by_side
 from tillcast.functions.dates import month_start
@@ -21,13 +23,17 @@ from tillcast.plans.feature_tables import (
 from tillcast.sources.batch_tables import AppendTable
 from tillcast.sources.folders import scratch_folder
 from tillcast.sources.part_tables import PartTable
-from tillcast.sources.readers import read_logs, read_shops
+from tillcast.sources.readers import read_own_files
 
-_DAYS_SCHEMA = "shop_id bigint, event_date date, pay_events bigint, view_events bigint, is_anchor boolean, month date"
+_DAY_COLUMNS = "event_date date, pay_events bigint, view_events bigint, is_anchor boolean, month date"
 
 
 def backfill_features(
-    spark: SparkSession, input_dir: str, output_dir: str, max_months: int | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    max_months: int | None = None,
+    file_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Write the unfinished months, oldest first and at most ``max_months``, and return the stored table.
 
@@ -35,10 +41,17 @@ def backfill_features(
     those, so all months see the same state of the logs and no later run reads the logs again. Months go
     to ``output_dir/features/year=.../month=...`` and are recorded as finished one by one. A later run
     leaves those untouched and writes a half-written month afresh. Each row tells the ``run_no`` that wrote it.
+
+    ``file_names`` names the inputs that are not called ``<table>.parquet``. Shop ids may be integers or text.
     """
-    days = _stored_days(spark, input_dir, f"{output_dir}/days")
-    shops = read_shops(spark, input_dir)
-    table = PartTable(spark, f"{output_dir}/features", FEATURE_SCHEMA, ["year", "month"])
+    (shops,) = read_own_files(spark, input_dir, file_names, ["shop_info"])
+    shop_id = shops.schema["shop_id"]
+    stored = AppendTable(spark, f"{output_dir}/days", _days_schema(shop_id), partition_by=["month"])
+    if not stored.batches:
+        payments, views, _ = read_own_files(spark, input_dir, file_names, without=["user_id"])
+        stored.apply("logs", _marked_days(payments, views))
+    days, schema = stored.read(), StructType([shop_id, *FEATURE_SCHEMA[1:]])
+    table = PartTable(spark, f"{output_dir}/features", schema, ["year", "month"])
 
     def write_month(month: date) -> None:
         table.write(feature_layout(_month_anchors(days, month), shops), month.year, month.month)
@@ -49,15 +62,15 @@ def backfill_features(
     return table.read()
 
 
-def _stored_days(spark: SparkSession, input_dir: str, path: str) -> DataFrame:
+def _days_schema(shop_id: StructField) -> StructType:
+    return StructType([shop_id, *StructType.fromDDL(_DAY_COLUMNS)])
+
+
+def _marked_days(payments: DataFrame, views: DataFrame) -> DataFrame:
     """The daily counts, marked with what only a shop's whole history can tell: which days are anchors."""
-    days = AppendTable(spark, path, _DAYS_SCHEMA, partition_by=["month"])
-    if not days.batches:
-        full_days_before = SHOP_DAYS.between("count(pay_events, view_events)", -LAG_DEPTH, -1)
-        is_anchor = F.col("pay_events").isNotNull() & STRICT.admits() & (full_days_before == LAG_DEPTH)
-        activity = with_span(activity_by_day(*read_logs(spark, input_dir)))
-        days.apply("logs", activity.withColumns({"is_anchor": is_anchor, "month": month_start()}))
-    return days.read()
+    full_days_before = SHOP_DAYS.between("count(pay_events, view_events)", -LAG_DEPTH, -1)
+    is_anchor = F.col("pay_events").isNotNull() & STRICT.admits() & (full_days_before == LAG_DEPTH)
+    return with_span(activity_by_day(payments, views)).withColumns({"is_anchor": is_anchor, "month": month_start()})
 
 
 def _month_anchors(days: DataFrame, month: date) -> DataFrame:

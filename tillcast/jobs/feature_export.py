@@ -4,15 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.jobs.stored_series import activity_from_series, read_daily_series, store_daily_series
+from tillcast.operators.counts import activity_by_day
 from tillcast.plans import feature_tables
-from tillcast.sources.folders import scratch_folder, total_bytes
-from tillcast.sources.readers import read_as, table_path
-from tillcast.sources.schemas import SHOP_ATTRIBUTES
+from tillcast.sources.folders import scratch_folder
+from tillcast.sources.readers import INPUT_TABLES, read_as, read_own_files, table_path
+from tillcast.sources.schemas import SHOP_ATTRIBUTES, with_matching_ids
 from tillcast.sources.writers import check_format, write_table
 
 VARIANTS = ("original", "strict", "zero_filled")
-# Beyond this size of the logs, one task would spend more than about half a minute on the single file.
-SINGLE_FILE_LOG_BYTES = 256 * 2**20
 
 
 def export_features(
@@ -22,62 +22,88 @@ def export_features(
     file_format: str = "parquet",
     *,
     variant: str = "original",
-    num_files: int | None = 1,
     file_names: Mapping[str, str] | None = None,
+    **layout: int | bool | None,
 ) -> DataFrame:
-    """Build one of the ``VARIANTS`` of the feature table, write it, print ten rows and return the rows.
+    """Read the inputs and ``write_features``, which also takes the ``layout`` options.
 
-    An unknown format or an existing ``output_dir`` is an error, and nothing is written then. The output
-    is one part file unless ``num_files`` says otherwise; None lets every task write its own. The printed
-    rows come from the written files, so the table is computed only once. ``file_names`` gives the names
-    of tables that do not lie in ``input_dir`` as ``<table>.parquet``. Shop attributes keep whatever type
-    they are stored in.
+    ``file_names`` gives the names of tables that do not lie in ``input_dir`` as ``<table>.parquet``. Shop ids
+    may be integers or text, and shop attributes keep whatever type they are stored in.
+    """
+    tables = INPUT_TABLES[:2] if variant == "zero_filled" else INPUT_TABLES
+    payments, views, *shops = read_own_files(spark, input_dir, file_names, tables, ["user_id"], SHOP_ATTRIBUTES)
+    return write_features(output_dir, file_format, variant, activity_by_day(payments, views), *shops, **layout)
+
+
+def export_from_series(
+    spark: SparkSession,
+    series_dir: str,
+    shops_path: str,
+    output_dir: str,
+    file_format: str = "parquet",
+    *,
+    variant: str = "strict",
+    **layout: int | bool | None,
+) -> DataFrame:
+    """As ``export_features``, but from the output of ``store_daily_series``. The logs are not opened."""
+    shops = read_as(spark, shops_path, "shop_info", as_stored=["shop_id", *SHOP_ATTRIBUTES])
+    series, shops = with_matching_ids({"series": read_daily_series(spark, series_dir), "shop_info": shops})
+    return write_features(output_dir, file_format, variant, activity_from_series(series), shops, **layout)
+
+
+def write_features(
+    output_dir: str,
+    file_format: str,
+    variant: str,
+    activity: DataFrame,
+    shops: DataFrame | None = None,
+    *,
+    num_files: int | None = None,
+    parallel: bool = False,
+) -> DataFrame:
+    """Build one of the ``VARIANTS`` from ``activity_by_day``, write it, print ten rows and return the rows.
+
+    An unknown format or an existing ``output_dir`` is an error, and nothing is written then. Unless
+    ``num_files`` is given, the 44-column variants go to one part file at any size. With ``parallel``, and for
+    the zero-filled variant, every task writes its own. The printed rows come from the written files, so the
+    table is computed only once.
     """
     check_format(file_format)
     if variant not in VARIANTS:
         raise ValueError(f"variant must be one of {', '.join(VARIANTS)}, not {variant!r}")
-
-    def read(table: str) -> DataFrame:
-        renamed = (file_names or {}).get(table)
-        path = f"{input_dir}/{renamed}" if renamed else table_path(input_dir, table)
-        return read_as(spark, path, table, without=["user_id"], as_stored=SHOP_ATTRIBUTES)
-
-    logs = read("user_pay"), read("user_view")
     if variant == "zero_filled":
-        features = feature_tables.zero_filled_features(*logs)
+        features, parallel = feature_tables.zero_filled_from_activity(activity), True
     else:
         lag_days = feature_tables.ORIGINAL_LAG_DAYS if variant == "original" else feature_tables.LAG_DAYS
-        features = feature_tables.strict_features(*logs, read("shop_info"), lag_days=lag_days)
-    written = write_table(features, output_dir, file_format, num_files=num_files)
+        features = feature_tables.strict_from_activity(activity, shops, lag_days=lag_days)
+    written = write_table(features, output_dir, file_format, num_files=num_files or (None if parallel else 1))
     written.show(feature_tables.PREVIEW_ROWS)
     return written
 
 
-def files_for_logs(spark: SparkSession, input_dir: str) -> int | None:
-    """A ``num_files`` that suits the input: one file while the logs are small, parallel writing beyond."""
-    size = sum(total_bytes(spark, table_path(input_dir, log)) for log in ("user_pay", "user_view"))
-    return 1 if size <= SINGLE_FILE_LOG_BYTES else None
-
-
 def feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the 44-column feature table in its original layout as Parquet, and read it back."""
-    return _export_to_scratch(spark, data_dir, "parquet", "original")
+    return export_features(spark, data_dir, scratch_folder(spark, "features"))
 
 
 def feature_job_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the 44-column table in its original layout as CSV, and read it back; empty text returns as null."""
-    return _export_to_scratch(spark, data_dir, "csv", "original")
+    return export_features(spark, data_dir, scratch_folder(spark, "features"), "csv")
 
 
 def feature_job_zero_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the 35-column zero-filled feature table as Parquet, and read it back."""
-    return _export_to_scratch(spark, data_dir, "parquet", "zero_filled")
+    return export_features(spark, data_dir, scratch_folder(spark, "features"), variant="zero_filled")
+
 
+def feature_job_from_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the daily series, export the strict feature table from them alone, and read it back."""
+    series_dir = scratch_folder(spark, "daily-series")
+    store_daily_series(spark, data_dir, series_dir)
+    return export_from_series(spark, series_dir, table_path(data_dir, "shop_info"), scratch_folder(spark, "features"))
 
-def _export_to_scratch(spark: SparkSession, data_dir: str, file_format: str, variant: str) -> DataFrame:
-    output_dir, num_files = scratch_folder(spark, "features"), files_for_logs(spark, data_dir)
-    return export_features(spark, data_dir, output_dir, file_format, variant=variant, num_files=num_files)
 
+FEATURE_JOB_FROM_SERIES_SQL = feature_tables.FEATURE_TABLE_STRICT_SQL
 
 FEATURE_JOB_SQL = feature_tables.FEATURE_PROJECTION_SQL
 

@@ -1,21 +1,20 @@
 """Jobs that store the logs in handier forms: by calendar month, and reduced to daily series."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillcast.operators.caching import cached
 from tillcast.operators.counts import LOG_NAMES, SERIES, daily_series, stack_logs, with_calendar
 from tillcast.plans import shared_sql as sql
 from tillcast.plans.daily_counts import DAILY_PAY_COUNTS_SQL, DAILY_VIEW_COUNTS_SQL, daily_pay_counts
 from tillcast.plans.feature_tables import first_rows
-from tillcast.sources.folders import scratch_folder, total_bytes
-from tillcast.sources.readers import read_logs, table_path
+from tillcast.sources.folders import FINISHED_MARKER, exists, find, scratch_folder
+from tillcast.sources.readers import INPUT_TABLES, empty_table, read_logs, read_own_files
 from tillcast.sources.writers import write_table
 
-# A cached series is compacted to 16 partitions, or to one per 128 MiB of its log if that is more.
-_MIN_CACHE_PARTITIONS = 16
-_LOG_BYTES_EACH = 2**27
-
 
 def store_calendar_logs(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Store every event with its calendar columns, in one folder per log, year and month.
@@ -28,10 +27,21 @@ def store_calendar_logs(spark: SparkSession, input_dir: str, output_dir: str) ->
     return write_table(rows, output_dir, partition_by=["log_name", "year", "month"])
 
 
-def store_daily_series(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def store_daily_series(
+    spark: SparkSession, input_dir: str, output_dir: str, file_names: Mapping[str, str] | None = None
+) -> DataFrame:
     """Store the daily payment series and the daily view series, in one folder each."""
-    series = stack_logs(*map(daily_series, read_logs(spark, input_dir)))
-    return write_table(series, output_dir, partition_by=["log_name"])
+    logs = read_own_files(spark, input_dir, file_names, INPUT_TABLES[:2], without=["user_id"])
+    return write_table(stack_logs(*map(daily_series, logs)), output_dir, partition_by=["log_name"])
+
+
+def read_daily_series(spark: SparkSession, series_dir: str) -> DataFrame:
+    """What ``store_daily_series`` wrote. Empty logs leave a finished folder without any files."""
+    if find(spark, series_dir, "log_name=*"):
+        return spark.read.parquet(series_dir)
+    if not exists(spark, f"{series_dir}/{FINISHED_MARKER}") or find(spark, series_dir, "[^_.]*"):
+        raise FileNotFoundError(f"no daily series were found at {series_dir}")
+    return empty_table(spark, StructType.fromDDL("log_name string, shop_id void, date string, nevents bigint"))
 
 
 def activity_from_series(series: DataFrame) -> DataFrame:
@@ -63,9 +73,11 @@ def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(daily_pay_counts(spark, data_dir), scratch_folder(spark, "daily-pay"), "csv")
 
 
-def cache_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily payment series, previewed and then stored from a cache that one scan of the log fills."""
-    partitions = max(_MIN_CACHE_PARTITIONS, total_bytes(spark, table_path(data_dir, "user_pay")) // _LOG_BYTES_EACH)
+def cache_daily_counts(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
+    """The daily payment series, previewed and then stored from a cache that one scan of the log fills.
+
+    The cache keeps the partitions of the shuffle, unless it is to be compacted to at most ``partitions``.
+    """
     with cached(daily_pay_counts(spark, data_dir), max_partitions=partitions) as series:
         first_rows(series).show()
         return write_table(series, scratch_folder(spark, "daily-pay"))

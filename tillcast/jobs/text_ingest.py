@@ -7,7 +7,7 @@ from tillcast.functions.time_text import parse_time_text
 from tillcast.sources.folders import scratch_folder
 from tillcast.sources.readers import read_table, table_path
 from tillcast.sources.schemas import SCHEMAS
-from tillcast.sources.writers import check_unused, write_table
+from tillcast.sources.writers import check_unused, materialize, write_table
 
 
 def parse_export(export: DataFrame) -> DataFrame:
@@ -24,10 +24,10 @@ def parse_export(export: DataFrame) -> DataFrame:
 def ingest_export(export: DataFrame, log_path: str, rejects_dir: str) -> DataFrame:
     """Write all rows as a gzip payment log, set the malformed ones aside, and return ``parse_export``.
 
-    A row whose time cannot be read stays in the log with a null time.
+    A row whose time cannot be read stays in the log with a null time. The export is read and parsed once.
     """
     check_unused(export.sparkSession, log_path, rejects_dir)
-    parsed = parse_export(export)
+    parsed = materialize(parse_export(export), "parsed-export")
     write_table(parsed.to(SCHEMAS["user_pay"]), log_path, compression="gzip")
     write_table(parsed.where("status = 'malformed'").select("shop_id", "user_id", "bad_text"), rejects_dir)
     return parsed

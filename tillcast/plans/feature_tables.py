@@ -72,7 +72,14 @@ def strict_features(
 
     Lag columns are numbered by their position in ``lag_days``.
     """
-    rows = anchors(activity_by_day(payments, views), rule, "drop", lag_days)
+    return strict_from_activity(activity_by_day(payments, views), shops, rule, lag_days)
+
+
+def strict_from_activity(
+    activity: DataFrame, shops: DataFrame, rule: HistoryRule = STRICT, lag_days: Sequence[int] = LAG_DAYS
+) -> DataFrame:
+    """``strict_features`` from events that are already counted as ``activity_by_day``."""
+    rows = anchors(activity, rule, "drop", lag_days)
     table = feature_layout(rows, shops, ["pay_events", *lag_names(SERIES, lag_days)])
     return _number_by_position(table, lag_days)
 
@@ -84,7 +91,14 @@ def zero_filled_features(
 
     Lag columns are numbered by their position in ``lag_days``.
     """
-    rows = anchors(activity_by_day(payments, views), rule, "zero", lag_days)
+    return zero_filled_from_activity(activity_by_day(payments, views), rule, lag_days)
+
+
+def zero_filled_from_activity(
+    activity: DataFrame, rule: HistoryRule = ZERO_FILLED, lag_days: Sequence[int] = LAG_DAYS
+) -> DataFrame:
+    """``zero_filled_features`` from events that are already counted as ``activity_by_day``."""
+    rows = anchors(activity, rule, "zero", lag_days)
     nevents = F.col("pay_events").alias("nevents")
     table = rows.select("shop_id", *calendar_parts(), nevents, *lag_names(SERIES, lag_days))
     return _number_by_position(table, lag_days)
