@@ -5,16 +5,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillcast.functions.dates import calendar_parts
-from tillcast.functions.wide import doubles_of, number
-from tillcast.models.fitting import fit_with_levels
-from tillcast.models.lag_regression import LOG_PAYMENTS, TEST_FROM, save_and_forecast, split_anchors
-from tillcast.models.linear_model import LinearModel
+from tillcast.functions.dates import WEEKDAYS, calendar_parts
+from tillcast.functions.wide import doubles_of
+from tillcast.models.lag_regression import LOG_PAYMENTS, TEST_FROM, split_anchors
+from tillcast.models.level_effects import LevelModel, fit_with_levels
 from tillcast.operators.dimension import enrich, one_row_per_shop
 from tillcast.plans.feature_tables import LAG_COLUMNS, strict_anchors
 from tillcast.sources.folders import scratch_folder
-from tillcast.sources.readers import Inputs, read_inputs
+from tillcast.sources.readers import Inputs, empty_table, read_inputs
 from tillcast.sources.schemas import SHOP_ATTRIBUTES
 
 
@@ -27,16 +27,26 @@ class Term(NamedTuple):
 
 
 _AMOUNTS = ("per_pay", "comment_cnt")
+# Levels are fitted in this order, from broad to narrow.
+_CATEGORIES = ("shop_level", "score", "category1", "city_name", "category2", "category3", "location_id")
+
+
+def _is_usable(amount: str) -> str:
+    """SQL for whether an amount is neither null, negative, infinite nor NaN, which Spark ranks above infinity."""
+    return f"({amount} >= 0 AND {amount} < double('inf')) IS TRUE"
+
+
 ATTRIBUTE_TERMS = (
-    # Clamping keeps the logarithm finite for null, negative and infinite amounts and for NaN.
-    *(Term(f"log1p(least(greatest({name}, 0), 1e9))", (name,), False) for name in _AMOUNTS),
-    *(Term(f"int({name} IS NULL)", (name,), False) for name in _AMOUNTS),
-    *(Term(name, (name,), True) for name in SHOP_ATTRIBUTES if name not in _AMOUNTS),
+    *(Term(f"IF({_is_usable(name)}, log1p({name}), 0)", (name,), False) for name in _AMOUNTS),
+    *(Term(f"int({_is_usable(name)})", (name,), False) for name in _AMOUNTS),
+    *(Term(name, (name,), True) for name in _CATEGORIES),
 )
 FULL_TERMS = (
     *(Term(f"ln({lag})", (lag,), False) for lag in LAG_COLUMNS),
-    *(Term(name, (name,), True) for name in ("year", "month", "DoW")),
+    # A forecast month is never among the training months, so time enters as a trend in years.
+    Term("year - 2000 + month / 12", ("year", "month"), False),
     Term("day / 31", ("day",), False),
+    *(Term(f"int(DoW = '{weekday}')", ("DoW",), False) for weekday in WEEKDAYS),
     *ATTRIBUTE_TERMS,
     # Each kind of shop has a weekly rhythm of its own.
     Term("concat_ws(' ', DoW, category1)", ("DoW", "category1"), True),
@@ -46,9 +56,12 @@ FEATURE_KINDS = {
     **dict.fromkeys(("year", "month", "day", "DoW"), "calendar"),
     **dict.fromkeys(SHOP_ATTRIBUTES, "attribute"),
 }
+_IDENTITY = ("shop_id", "event_date AS anchor_date", "pay_events")
+_FORECASTS = "shop_id bigint, anchor_date date, pay_events bigint, predicted double"
+_EXPLANATIONS = f"{_FORECASTS}, baseline double, feature string, feature_kind string, contribution double"
 
 
-def fit_terms(rows: DataFrame, label: str, terms: tuple[Term, ...]) -> LinearModel | None:
+def fit_terms(rows: DataFrame, label: str, terms: tuple[Term, ...]) -> LevelModel | None:
     """A regularised additive model of ``label``, or None without rows."""
     numeric = [term.sql for term in terms if not term.is_categorical]
     return fit_with_levels(rows, label, numeric, [term.sql for term in terms if term.is_categorical])
@@ -61,50 +74,62 @@ def split_features(inputs: Inputs, test_from: date) -> tuple[DataFrame, DataFram
     return training.select("*", *calendar_parts()), test.select("*", *calendar_parts())
 
 
-def attribute_forecast(inputs: Inputs, test_from: date, model_dir: str) -> DataFrame:
-    """Train the full model before ``test_from``, save it with its encodings and forecast the other days."""
+def train_full_model(inputs: Inputs, test_from: date, model_dir: str) -> DataFrame | None:
+    """Save the model of the days before ``test_from`` and return the other rows, or None if it has no rows to learn."""
     training, test = split_features(inputs, test_from)
-    return save_and_forecast(fit_terms(training, LOG_PAYMENTS, FULL_TERMS), test, model_dir)
+    model = fit_terms(training, LOG_PAYMENTS, FULL_TERMS)
+    if model is None:
+        return None
+    model.save(model_dir)
+    return test
+
 
+def forecast(model_dir: str, rows: DataFrame) -> DataFrame:
+    """Each feature row's true payments and those ``predicted`` by the saved model."""
+    valued = LevelModel.load(rows.sparkSession, model_dir).apply(rows)
+    return valued.selectExpr(*_IDENTITY, "exp(value) AS predicted")
 
-def explain(model: LinearModel, rows: DataFrame) -> DataFrame:
-    """One row per forecast and feature, with what the feature adds to the logarithm of the forecast.
+
+def explain(model_dir: str, rows: DataFrame) -> DataFrame:
+    """One row per forecast of the saved model and feature, with what it adds to the forecast's logarithm.
 
     A ``contribution`` is measured against the average training row, whose forecast is ``baseline``. The
     model is additive, so this is exact: ``predicted = baseline * exp(sum of contributions)``. A term on
     two features is shared equally between them.
     """
-    log_baseline = F.lit(model.intercept + sum(map(model.mean_contribution, model.terms)))
-    shares = F.expr(doubles_of(_share(model, feature) for feature in FEATURE_KINDS))
-    log_forecast = F.aggregate("shares", log_baseline, lambda total, share: total + share)
-    forecasts = rows.withColumn("shares", shares).withColumn("predicted", F.exp(log_forecast))
+    model = LevelModel.load(rows.sparkSession, model_dir)
+    shares = doubles_of(_share(model, feature) for feature in FEATURE_KINDS)
+    forecasts = model.apply(rows).selectExpr(*_IDENTITY, "exp(value) AS predicted", f"{shares} AS shares")
     return forecasts.select("*", F.posexplode_outer("shares").alias("position", "contribution")).select(
-        "shop_id",
-        F.col("event_date").alias("anchor_date"),
-        "pay_events",
-        "predicted",
-        F.exp(log_baseline).alias("baseline"),
+        *forecasts.columns[:-1],
+        F.exp(F.lit(model.mean_value)).alias("baseline"),
         F.get(F.lit(list(FEATURE_KINDS)), "position").alias("feature"),
         F.get(F.lit(list(FEATURE_KINDS.values())), "position").alias("feature_kind"),
         "contribution",
     )
 
 
-def _share(model: LinearModel, feature: str) -> str:
-    return " + ".join(
-        f"({model.contribution(sql)} - {number(model.mean_contribution(sql))}) * {number(1 / len(features))}"
-        for sql, features, _ in FULL_TERMS
-        if feature in features
-    )
+def _share(model: LevelModel, feature: str) -> str:
+    return " + ".join(f"{model.deviation(sql)} / {len(names)}" for sql, names, _ in FULL_TERMS if feature in names)
 
 
 def attribute_pay_forecast(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
     """Later days' payments as predicted by a saved model on lags, calendar and shop attributes."""
-    return attribute_forecast(read_inputs(spark, data_dir), test_from, scratch_folder(spark, "attribute-model"))
+    model_dir = scratch_folder(spark, "attribute-model")
+    test = train_full_model(read_inputs(spark, data_dir), test_from, model_dir)
+    return empty_table(spark, StructType.fromDDL(_FORECASTS)) if test is None else forecast(model_dir, test)
 
 
-def forecast_explanations(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
-    """How much each lag, calendar column and shop attribute contributes to each forecast of the full model."""
-    training, test = split_features(read_inputs(spark, data_dir), test_from)
-    model = fit_terms(training, LOG_PAYMENTS, FULL_TERMS)
-    return explain(model, test) if model else explain(LinearModel(), test.limit(0))
+def forecast_explanations(
+    spark: SparkSession, data_dir: str, test_from: date = TEST_FROM, model_dir: str | None = None
+) -> DataFrame:
+    """How much each lag, calendar column and shop attribute contributes to each forecast of the full model.
+
+    The model is the one saved in ``model_dir``. Without that, one is trained and saved first.
+    """
+    inputs = read_inputs(spark, data_dir)
+    if model_dir:
+        return explain(model_dir, split_features(inputs, test_from)[1])
+    model_dir = scratch_folder(spark, "attribute-model")
+    test = train_full_model(inputs, test_from, model_dir)
+    return empty_table(spark, StructType.fromDDL(_EXPLANATIONS)) if test is None else explain(model_dir, test)

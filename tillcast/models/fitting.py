@@ -1,19 +1,21 @@
 """Ways to fit a ``LinearModel`` to any number of rows. Labels and terms are SQL expressions."""
 
 from collections import defaultdict
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.wide import doubles_of
-from tillcast.models.least_squares import products_with_levels, solve_ridge
-from tillcast.models.linear_model import Input, Level, LinearModel, level_of, look_up_level
+from tillcast.models.least_squares import solve_ridge
+from tillcast.models.linear_model import LinearModel
+
+MOMENTS_SCHEMA = "position int, sums array<double>"
 
 
 @dataclass(frozen=True)
@@ -24,9 +26,24 @@ class Moments:
     serves every choice of inputs and every split into training and test rows.
     """
 
-    columns: tuple[Input, ...]
+    columns: tuple[str, ...]
     products: np.ndarray
 
+    @classmethod
+    def empty(cls, columns: Sequence[str]) -> "Moments":
+        """The sums over no rows."""
+        return cls(tuple(columns), np.zeros((len(columns) + 1, len(columns) + 1)))
+
+    @classmethod
+    def from_table(cls, columns: Sequence[str], table: DataFrame) -> "Moments":
+        """The sums that ``to_table`` lists."""
+        return cls(tuple(columns), np.array([sums for _, sums in sorted(table.select("position", "sums").collect())]))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row of ``MOMENTS_SCHEMA`` per row of the matrix."""
+        table = pa.table({"position": range(len(self.products)), "sums": self.products.tolist()})
+        return spark.createDataFrame(table, MOMENTS_SCHEMA).coalesce(1)
+
     @property
     def rows(self) -> int:
         """The number of rows."""
@@ -35,7 +52,10 @@ class Moments:
     def __add__(self, other: "Moments") -> "Moments":
         return Moments(self.columns, self.products + other.products)
 
-    def fit(self, label: str, inputs: Sequence[Input], penalty: float = 1.0) -> LinearModel:
+    def __sub__(self, other: "Moments") -> "Moments":
+        return Moments(self.columns, self.products - other.products)
+
+    def fit(self, label: str, inputs: Sequence[str], penalty: float = 1.0) -> LinearModel:
         """The ridge regression of one column on some others."""
         products = self._select(*inputs, label)
         intercept, *weights = solve_ridge(products, penalty).tolist()
@@ -48,7 +68,7 @@ class Moments:
         squared_errors = error @ self._select(*model.weights, label) @ error
         return float(np.sqrt(max(squared_errors, 0.0) / self.rows))
 
-    def _select(self, *columns: Input) -> np.ndarray:
+    def _select(self, *columns: str) -> np.ndarray:
         positions = [0, *(1 + self.columns.index(column) for column in columns)]
         return self.products[np.ix_(positions, positions)]
 
@@ -79,28 +99,6 @@ def fit_ridge(rows: DataFrame, label: str, inputs: Sequence[str], penalty: float
     return moments["all"].fit(label, inputs, penalty) if moments else None
 
 
-def fit_with_levels(
-    rows: DataFrame,
-    label: str,
-    numeric: Sequence[str],
-    categorical: Sequence[str],
-    penalty: float = 5.0,
-    max_levels: int = 400,
-    min_level_rows: int = 15,
-) -> LinearModel | None:
-    """A ridge regression that also gives a weight to each common level of the ``categorical`` terms.
-
-    All rows take part. Only the ``max_levels`` most frequent levels are told apart, which keeps the model
-    the same size however many streets and categories there are. Returns None without rows.
-    """
-    found = rows.selectExpr(f"posexplode(array({', '.join(map(level_of, categorical))})) AS (term, level)")
-    frequent = found.groupBy("term", "level").count().where(F.col("count") >= min_level_rows)
-    commonest = frequent.orderBy(F.desc("count"), "term", "level").limit(max_levels)
-    levels = [Level(categorical[row.term], row.level) for row in commonest.collect()]
-    moments = _moments_with_levels(rows, [*numeric, label], categorical, levels)
-    return moments.fit(label, [*numeric, *levels], penalty) if moments.rows else None
-
-
 def fit_log_odds(rows: DataFrame, label: str, inputs: Sequence[str]) -> LinearModel | None:
     """A lightly regularised logistic regression of a boolean ``label``, or None without rows."""
     if rows.isEmpty():
@@ -109,25 +107,3 @@ def fit_log_odds(rows: DataFrame, label: str, inputs: Sequence[str]) -> LinearMo
     examples = rows.select(F.expr(f"double({label}) AS label"), features.alias("features"))
     fitted = LogisticRegression(family="binomial", regParam=0.001, tol=1e-4).fit(examples)
     return LinearModel(fitted.intercept, dict(zip(inputs, fitted.coefficients.toArray().tolist())))
-
-
-def _moments_with_levels(
-    rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], levels: Sequence[Level]
-) -> Moments:
-    """Each task adds up its own matrix, too large for ``moments_by``, and Spark adds those cell by cell."""
-    n_levels, size = len(levels), 1 + len(numeric) + len(levels)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size * size)
-        for batch in batches:
-            values, codes = (column.flatten().to_numpy().reshape(len(batch), -1) for column in batch.columns)
-            total += products_with_levels(values, codes.astype(int), n_levels).ravel()
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "total": total[cells]})
-
-    code_of = {level: code for code, level in enumerate(levels)}
-    level_codes = doubles_of(look_up_level(term, code_of, default=n_levels) for term in categorical)
-    encoded = rows.selectExpr(f"{doubles_of(['1', *numeric])} AS numeric", f"{level_codes} AS codes")
-    cells, totals = encoded.mapInArrow(add_up, "cell bigint, total double").groupBy("cell").sum("total").toArrow()
-    products = np.bincount(cells.to_numpy(), totals.to_numpy(), size * size)
-    return Moments((*numeric, *levels), products.reshape(size, size))

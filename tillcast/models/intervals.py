@@ -4,6 +4,7 @@ from datetime import date
 from functools import reduce
 from operator import add
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +33,8 @@ _INPUTS = {
 _LOG_RATIO = "ln(pay_events / usual)"
 # Size bands rise by factors of 4, so 32 of them cover every count.
 _BANDS = range(32)
-_MIN_BAND_ROWS = 50
+# Each band is drawn towards the fit of all bands, which weighs as much as this many of its own rows.
+_PRIOR_ROWS = 20
 
 
 def payment_ranges(anchors: DataFrame, test_from: date, coverage: float = 0.8) -> DataFrame:
@@ -51,39 +53,33 @@ def payment_ranges(anchors: DataFrame, test_from: date, coverage: float = 0.8) -
     if not by_band:
         return test.limit(0).selectExpr(*identity, "0D AS low", "0D AS high")
 
-    pool_of_band, pools = _pool_thin_bands(by_band)
-    models = [moments.fit(_LOG_RATIO, list(_INPUTS)) for moments in pools]
+    pooled = reduce(add, by_band.values())
+    prior = Moments(pooled.columns, pooled.products * _PRIOR_ROWS / pooled.rows)
+    own = [by_band.get(band, Moments.empty(pooled.columns)) for band in _BANDS]
+    models = [(moments + prior).fit(_LOG_RATIO, list(_INPUTS)) for moments in own]
     least_scatter = numbers([model.means["unevenness"] + 0.001 for model in models])
-    training, test = (
-        rows.withColumn("pool", F.expr(f"int({numbers(pool_of_band)}[band])"))
-        .withColumn("centre", predict_with_one_of(models, "pool"))
-        .withColumn("scatter", F.expr(f"unevenness + {least_scatter}[pool]"))
-        for rows in (training, test)
-    )
+    fitted = {"centre": predict_with_one_of(models, "band"), "scatter": F.expr(f"unevenness + {least_scatter}[band]")}
+    quantiles = _error_quantiles(training.withColumns(fitted), tail=(1 - coverage) / 2)
     # An anchor has at least one payment. Rounding keeps a perfectly steady count inside its own range.
     low, high = (
-        f"round(greatest(usual * exp(centre + scatter * {numbers(by_pool)}[pool]), 1), 6)"
-        for by_pool in zip(*_error_quantiles(training, tail=(1 - coverage) / 2))
+        f"round(greatest(usual * exp(centre + scatter * {numbers(errors)}[band]), 1), 6)" for errors in quantiles.T
     )
-    return test.selectExpr(*identity, f"{low} AS low", f"{high} AS high")
-
-
-def _pool_thin_bands(by_band: dict[int, Moments]) -> tuple[list[int], list[Moments]]:
-    """Join each band to the nearest one with enough rows. Returns each band's pool and the pools' moments."""
-    hosts = sorted(band for band, moments in by_band.items() if moments.rows >= _MIN_BAND_ROWS) or [0]
-    pool_of_band = [hosts.index(min(hosts, key=lambda host: abs(host - band))) for band in _BANDS]
-    members = [[by_band[band] for band in sorted(by_band) if pool_of_band[band] == pool] for pool in range(len(hosts))]
-    return pool_of_band, [reduce(add, moments) for moments in members]
+    return test.withColumns(fitted).selectExpr(*identity, f"{low} AS low", f"{high} AS high")
 
 
-def _error_quantiles(training: DataFrame, tail: float) -> list[list[float]]:
-    """Each pool's lower and upper quantile of the errors, in units of the scatter.
+def _error_quantiles(training: DataFrame, tail: float) -> np.ndarray:
+    """Each band's lower and upper quantile of the errors in units of the scatter, drawn towards those of all bands.
 
-    On a grid of 40,001 steps they take bounded memory and do not depend on the order of the rows.
+    Errors are rounded to about three digits, however large they are. The quantiles then take bounded memory
+    and do not depend on the order of the rows.
     """
-    gridded = F.expr(f"rint(1000 * greatest(-20, least(20, ({_LOG_RATIO} - centre) / scatter))) / 1000")
-    by_pool = training.groupBy("pool").agg(F.percentile(gridded, [tail, 1 - tail]))
-    return [quantiles for _, quantiles in sorted(by_pool.collect())]
+    gridded = F.expr(f"sinh(rint(1000 * asinh(({_LOG_RATIO} - centre) / scatter)) / 1000)").alias("error")
+    errors = training.select("band", gridded).rollup("band")
+    measured = errors.agg(F.count("*"), F.percentile("error", [tail, 1 - tail])).collect()
+    found = {band: (rows, np.array(quantiles)) for band, rows, quantiles in measured}
+    pooled = found[None][1]
+    own = (found.get(band, (0, pooled)) for band in _BANDS)
+    return np.array([(rows * quantiles + _PRIOR_ROWS * pooled) / (rows + _PRIOR_ROWS) for rows, quantiles in own])
 
 
 def pay_forecast_intervals(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:

@@ -23,15 +23,3 @@ def fit_and_rate(matrix: np.ndarray, penalty: float) -> np.ndarray:
     solution = solve_ridge(matrix.T @ matrix, penalty)
     errors = matrix[:, :-1] @ solution - matrix[:, -1]
     return np.append(solution, np.sqrt(np.mean(errors**2)))
-
-
-def products_with_levels(numeric: np.ndarray, codes: np.ndarray, n_levels: int) -> np.ndarray:
-    """The sums of products of the ``numeric`` columns followed by ``n_levels`` indicator columns.
-
-    A row's ``codes`` say which of its indicators are 1; the code ``n_levels`` stands for none.
-    """
-    size = n_levels + 1
-    pairs = (codes[:, :, None] * size + codes[:, None, :]).ravel()
-    together = np.bincount(pairs, minlength=size * size).reshape(size, size)[:-1, :-1]
-    by_level = np.array([np.bincount(codes.ravel(), x.repeat(codes.shape[1]), size)[:-1] for x in numeric.T])
-    return np.block([[numeric.T @ numeric, by_level], [by_level.T, together]])

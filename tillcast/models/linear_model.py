@@ -2,82 +2,45 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.wide import json_literal, number, numbers, sum_of
+from tillcast.functions.wide import number, numbers, sum_of
 from tillcast.sources.writers import write_table
 
-MODEL_SCHEMA = "term string, level string, weight double, mean double"
-
-
-class Level(NamedTuple):
-    """An input that is 1 where a categorical ``term`` has the given ``level_of`` it, and 0 elsewhere."""
-
-    term: str
-    level: str
-
-
-#: A numeric term, or one level of a categorical term.
-Input = str | Level
-
-
-def level_of(term: str) -> str:
-    """SQL for a categorical term as text, with null as a level of its own."""
-    return f"coalesce('=' || string({term}), 'null')"
-
-
-def look_up_level(term: str, values: Mapping[Input, float], default: float) -> str:
-    """SQL for the value that belongs to a row's level of ``term``."""
-    known = {key.level: value for key, value in values.items() if isinstance(key, Level) and key.term == term}
-    return f"coalesce(try_element_at({json_literal(known, 'map<string, double>')}, {level_of(term)}), {default})"
+MODEL_SCHEMA = "term string, weight double, mean double"
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept, and the weight of each input with its mean over the training rows, where known.
+    """An intercept, and the weight of each term with its mean over the training rows, where known.
 
     Terms are SQL expressions over the input rows, such as ``ln(pay_events_1)``, so a saved model carries
-    its own encodings. A level that it has not seen has no effect.
+    its own encodings.
     """
 
     intercept: float = 0.0
-    weights: Mapping[Input, float] = field(default_factory=dict)
-    means: Mapping[Input, float] = field(default_factory=dict)
-
-    @property
-    def terms(self) -> list[str]:
-        """The numeric and categorical terms, each once."""
-        return list(dict.fromkeys(_split(key)[0] for key in self.weights))
+    weights: Mapping[str, float] = field(default_factory=dict)
+    means: Mapping[str, float] = field(default_factory=dict)
 
     def predict(self) -> Column:
         """The model's value for each row."""
-        return F.expr(sum_of([*map(self.contribution, self.terms), number(self.intercept)]))
-
-    def contribution(self, term: str) -> str:
-        """SQL for what one term adds to the model's value."""
-        if term in self.weights:
-            return f"({term}) * {number(self.weights[term])}"
-        return look_up_level(term, self.weights, default=0)
-
-    def mean_contribution(self, term: str) -> float:
-        """What one term added to the average training row."""
-        return sum(weight * self.means[key] for key, weight in self.weights.items() if _split(key)[0] == term)
+        products = (f"({term}) * {number(weight)}" for term, weight in self.weights.items())
+        return F.expr(sum_of([*products, number(self.intercept)]))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per coefficient. The intercept has no term, and numeric terms have no level."""
-        rows = [(*_split(key), weight, self.means.get(key)) for key, weight in self.weights.items()]
-        columns = map(list, zip((None, None, self.intercept, 1.0), *rows))
-        table = pa.table(list(columns), names=["term", "level", "weight", "mean"])
+        """One row per coefficient. The intercept has no term."""
+        rows = [(term, weight, self.means.get(term)) for term, weight in self.weights.items()]
+        columns = map(list, zip((None, self.intercept, 1.0), *rows))
+        table = pa.table(list(columns), names=["term", "weight", "mean"])
         return spark.createDataFrame(table, MODEL_SCHEMA).coalesce(1)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "LinearModel":
         """The model that ``to_table`` describes."""
-        rows = {row.term if row.level is None else Level(row.term, row.level): row for row in table.collect()}
+        rows = {row.term: row for row in table.collect()}
         intercept = rows.pop(None).weight
         return cls(intercept, {key: r.weight for key, r in rows.items()}, {key: r.mean for key, r in rows.items()})
 
@@ -92,11 +55,7 @@ class LinearModel:
 
 
 def predict_with_one_of(models: Sequence[LinearModel], position: str) -> Column:
-    """Apply to each row the model that its ``position`` column picks. All have the same numeric terms."""
-    coefficients = {term: [model.weights[term] for model in models] for term in models[0].terms}
+    """Apply to each row the model that its ``position`` column picks. All have the same terms."""
+    coefficients = {term: [model.weights[term] for model in models] for term in models[0].weights}
     coefficients["1"] = [model.intercept for model in models]
     return F.expr(sum_of(f"{numbers(choices)}[{position}] * ({term})" for term, choices in coefficients.items()))
-
-
-def _split(key: Input) -> tuple[str, str | None]:
-    return key if isinstance(key, Level) else (key, None)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.models.attribute_model import ATTRIBUTE_TERMS, fit_terms
-from tillcast.models.linear_model import LinearModel
 from tillcast.operators.counts import counts_by_day
 from tillcast.operators.dimension import enrich, one_row_per_shop
 from tillcast.sources.readers import read_payments, read_shops
@@ -23,8 +22,8 @@ def demand_from_attributes(daily_pay: DataFrame, shops: DataFrame, new_from: dat
     described = materialize(enrich(demand, one_row_per_shop(shops)), "shop-demand")
     is_new = F.col("first_pay_date") >= new_from
     model = fit_terms(described.where(~is_new), "ln(mean_daily_pay)", ATTRIBUTE_TERMS)
-    new_shops = described.where(is_new) if model else described.limit(0)
-    return new_shops.select(*demand.columns, F.exp((model or LinearModel()).predict()).alias("predicted"))
+    new_shops = model.apply(described.where(is_new)) if model else described.limit(0).withColumn("value", F.lit(0.0))
+    return new_shops.select(*demand.columns, F.exp("value").alias("predicted"))
 
 
 def new_shop_demand(spark: SparkSession, data_dir: str, new_from: date = NEW_FROM) -> DataFrame:

@@ -1,7 +1,5 @@
 """Clusters of shops that are paid at similar times of the week and day, and so can share a model."""
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -14,7 +12,6 @@ from tillcast.sources.readers import read_payments
 from tillcast.sources.writers import materialize
 
 _SLOTS = [*(f"weekday = {day}" for day in range(7)), *(f"hour = {hour}" for hour in range(24))]
-_MAX_REFINEMENTS = 20
 # Clusters count as settled once no more than this share of shops lies nearer to another cluster's mean.
 _MAX_MISPLACED = 0.01
 
@@ -53,8 +50,11 @@ def _settle(profiles: DataFrame, centres: list[list[float]], k: int) -> tuple[Da
     """The assigned shops and the clusters, once those have settled and as many of ``k`` as possible are in use.
 
     MLlib may leave a cluster empty. The profile farthest from its centre then starts a new one.
+    Every step lowers the sum of squared distances, so only rounding could ever lead back to earlier centres.
     """
-    for refinement in count():
+    tried = []
+    while centres not in tried:
+        tried.append(centres)
         clusters = sorted(_summarise(_assign(profiles, centres)).collect())
         centres = [centres[cluster.cluster] for cluster in clusters]
         assigned = _assign(profiles, centres)
@@ -62,10 +62,11 @@ def _settle(profiles: DataFrame, centres: list[list[float]], k: int) -> tuple[Da
         divisible = [cluster.farthest for cluster in clusters if cluster.is_mixed]
         if len(clusters) < k and divisible:
             centres.append(max(divisible).profile)
-        elif refinement >= _MAX_REFINEMENTS or _misplaced_share(assigned, means) <= _MAX_MISPLACED:
+        elif _misplaced_share(assigned, means) <= _MAX_MISPLACED:
             return assigned, clusters
         else:
             centres = means
+    raise ArithmeticError("the clusters do not settle, because the profiles differ by no more than rounding errors")
 
 
 def _assign(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:
