@@ -5,11 +5,13 @@ from collections import Counter
 
 import pytest
 
-from tests.support import executed_plan, rows_of, settings
+from tests.support import assert_same, executed_plan, rows_of, run_sql, settings, shuffled_rows
 from tillcast.catalog import QUERIES
+from tillcast.jobs.validation import check_log
 from tillcast.operators import skew
 from tillcast.plans.history import look_up_counts
-from tillcast.sources.readers import read_logs
+from tillcast.reports import trade_areas
+from tillcast.sources.readers import read_logs, read_payments, read_shops
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # With these sizes, a few thousand rows look to adaptive execution like an oversized partition.
@@ -76,3 +78,28 @@ def test_rows_of_hot_keys_are_joined_without_a_shuffle(spark, monkeypatch):
         assert rows_of(joined) == rows_of(rows.join(lookup, "key"))
         task_sizes = Counter(rows_of(joined.selectExpr("spark_partition_id()")))
     assert max(task_sizes.values()) < 10_000
+
+
+def test_rejected_rows_are_found_by_a_pushed_filter_and_a_semi_join(spark, sample_dir):
+    _, rejects = check_log(read_payments(spark, sample_dir), read_shops(spark, sample_dir))
+    plan = executed_plan(rejects)
+    assert "PushedFilters: [Or(IsNull(shop_id),IsNull(timestamp))]" in plan
+    assert count(r"FileScan parquet \[[^\]]*timestamp", plan) == 2 and count("Exchange", plan) == 0
+    assert re.search(r"Join \[shop_id#\w+\], \[shop_id#\w+\], LeftSemi", plan)
+
+
+def test_moves_between_shops_take_one_shuffle_of_the_whole_log(spark, large_dir):
+    payments = read_payments(spark, large_dir).dropna()
+    sizes, events = shuffled_rows(trade_areas._movers(payments)), payments.count()
+    assert sum(size > 0.75 * events for size in sizes) == 1 and sum(sizes) < 2.5 * events
+
+
+def test_trade_areas_are_the_same_when_most_accounts_count_as_busy(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(skew, "_SAMPLE_SHARE", 1.0)
+    assert_same(trade_areas.shop_trade_areas(spark, sample_dir), run_sql(sample_dir, trade_areas.SHOP_TRADE_AREAS_SQL))
+
+
+def test_the_events_of_an_account_are_only_ever_sorted_within_an_hour(spark, sample_dir):
+    plan = executed_plan(QUERIES["view_to_pay_features"](spark, sample_dir))
+    by_time = [line for line in plan.splitlines() if re.search(r"- Window .*\[timestamp#\d+ ASC", line)]
+    assert len(by_time) == 1 and "hour#" in by_time[0]

@@ -1,5 +1,6 @@
 """A check of the inputs for rows that the feature job would silently lose or multiply."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,27 +8,28 @@ from pyspark.sql import functions as F
 
 from tillcast.concurrency import side_by_side
 from tillcast.operators.dimension import memberships
-from tillcast.operators.skew import join_around_hot_keys
+from tillcast.operators.skew import hottest, join_around_hot_keys
 from tillcast.plans import shared_sql as sql
 from tillcast.sources.folders import scratch_folder
-from tillcast.sources.readers import INPUT_TABLES, read_inputs
+from tillcast.sources.readers import INPUT_TABLES, read_own_files
 from tillcast.sources.writers import check_unused, materialize, write_table
 
 
-def validate_inputs(spark: SparkSession, input_dir: str, rejects_dir: str) -> DataFrame:
+def validate_inputs(
+    spark: SparkSession, input_dir: str, rejects_dir: str, file_names: Mapping[str, str] | None = None
+) -> DataFrame:
     """Write each input's faulty rows with their ``finding`` to ``rejects_dir/<table>``, and report on all.
 
     A missing column or an unusable type raises ``SchemaError`` before anything is written. The report
-    has one row per table and finding, with its rows, distinct rows and shops.
+    has one row per table and finding, with its rows, distinct rows and shops. ``file_names`` names the
+    inputs that are not called ``<table>.parquet``. Shop ids may be integers or text.
     """
-    tables = dict(zip(INPUT_TABLES, read_inputs(spark, input_dir)))
+    tables = dict(zip(INPUT_TABLES, read_own_files(spark, input_dir, file_names)))
     check_unused(spark, rejects_dir)
 
     def check(table: str) -> DataFrame:
         shops = tables["shop_info"]
-        rows, groups = _check_shops(shops) if table == "shop_info" else _check_log(tables[table], shops)
-        findings = materialize(groups.select("group", "finding", "n_rows", "n_distinct_rows"), "findings")
-        rejects = join_around_hot_keys(rows, findings, "group", "n_rows").where("finding <> 'ok'")
+        findings, rejects = _check_shops(shops) if table == "shop_info" else check_log(tables[table], shops)
         write_table(rejects.select(*tables[table].columns, "finding"), f"{rejects_dir}/{table}")
         return findings.withColumn("table_name", F.lit(table))
 
@@ -35,39 +37,51 @@ def validate_inputs(spark: SparkSession, input_dir: str, rejects_dir: str) -> Da
     return all_findings.groupBy("table_name", "finding").agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("n_distinct_rows").alias("n_distinct_rows"),
-        F.count("group.shop_id").alias("n_shops"),
+        F.count("shop_id").alias("n_shops"),
     )
 
 
-def _check_log(log: DataFrame, shops: DataFrame) -> tuple[DataFrame, DataFrame]:
-    rows, groups = _grouped(log, is_undated=F.col("timestamp").isNull())
-    listed = memberships(shops).toDF("listed_id")
-    finding = (
-        F.when(F.col("group.shop_id").isNull(), "null_shop")
-        .when(F.col("group.is_undated"), "null_timestamp")
-        .when(F.col("listed_id").isNull(), "unlisted_shop")
-        .otherwise("ok")
-    )
-    return rows, groups.join(listed, F.expr("group.shop_id = listed_id"), "left").withColumn("finding", finding)
+def check_log(log: DataFrame, shops: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A log's numbers of rows per shop and ``finding``, and its faulty rows.
+
+    Rows with a null are picked out by the scan. The others meet only the ids of the unlisted shops, which
+    Spark broadcasts while they are few. In case they are not, the busiest listed shops are dropped first.
+    """
+    listed = memberships(shops).withColumn("is_listed", F.lit(True))
+    has_null = F.col("shop_id").isNull() | F.col("timestamp").isNull()
+    which_null = F.nvl2("shop_id", F.lit("null_timestamp"), F.lit("null_shop"))
+    finding = F.when(F.col("has_null"), which_null).when(F.col("is_listed"), "ok").otherwise("unlisted_shop")
+    findings = _store_findings(_sizes(log, has_null.alias("has_null")).join(listed, "shop_id", "left"), finding)
+
+    busiest_listed = hottest(findings.where("finding = 'ok'"), "shop_id", "n_rows")
+    suspects = log.where(~has_null).join(busiest_listed, "shop_id", "left_anti")
+    unlisted = suspects.join(findings.where("finding = 'unlisted_shop'"), "shop_id", "left_semi")
+    with_null = log.where(has_null).withColumn("finding", which_null)
+    return findings, with_null.unionByName(unlisted.withColumn("finding", F.lit("unlisted_shop")))
 
 
 def _check_shops(shops: DataFrame) -> tuple[DataFrame, DataFrame]:
-    rows, groups = _grouped(shops, is_undated=F.lit(False))
     finding = (
-        F.when(F.col("group.shop_id").isNull(), "null_shop")
+        F.when(F.col("shop_id").isNull(), "null_shop")
         .when(F.col("n_distinct_rows") > 1, "conflicting_shop")
         .when(F.col("n_rows") > 1, "repeated_shop")
         .otherwise("ok")
     )
-    return rows, groups.withColumn("finding", finding)
+    findings = _store_findings(_sizes(shops), finding)
+    repeated = join_around_hot_keys(shops, findings.where("finding <> 'ok'"), "shop_id", "n_rows")
+    nameless = shops.where("shop_id IS NULL").withColumn("finding", F.lit("null_shop"))
+    return findings, nameless.unionByName(repeated.select(nameless.columns))
 
 
-def _grouped(table: DataFrame, is_undated: Column) -> tuple[DataFrame, DataFrame]:
-    """The rows with the ``group`` whose finding they share, and each group's numbers of rows."""
-    group = F.struct("shop_id", is_undated.alias("is_undated")).alias("group")
+def _sizes(table: DataFrame, *groups: Column) -> DataFrame:
+    """The numbers of rows and of distinct rows per shop and further ``groups``."""
     copies = table.groupBy(table.columns).count()
-    sizes = copies.groupBy(group).agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_distinct_rows"))
-    return table.select("*", group), sizes
+    return copies.groupBy("shop_id", *groups).agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_distinct_rows"))
+
+
+def _store_findings(sizes: DataFrame, finding: Column) -> DataFrame:
+    findings = sizes.select("shop_id", "n_rows", "n_distinct_rows", finding.alias("finding"))
+    return materialize(findings, "findings", partition_by=["finding"])
 
 
 def input_validation(spark: SparkSession, data_dir: str) -> DataFrame:

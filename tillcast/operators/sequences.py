@@ -14,13 +14,15 @@ def with_previous(rows: DataFrame, key: str, period: str, order: Sequence[str],
 
     This is ``lag`` without putting all of a key into one task. ``order`` must be unique within a key,
     and ``period`` must cut that order into stretches, as the hour cuts up time. Rows first look back
-    within their period; then only the first and last row of each period meet the rest of their key.
+    within their period; then only the first and last row of each period are shuffled to meet the rest of
+    their key. A key that need not be split can have null as its only period, and is then shuffled just once.
     """
     in_period = Window.partitionBy(key, period).orderBy(*order)
-    local = rows.withColumns({"previous": F.lag(value).over(in_period), "_next": F.lead(value).over(in_period)})
-    is_inner = F.col("previous").isNotNull() & F.col("_next").isNotNull()
-    period_ends = Window.partitionBy(key, F.when(is_inner, F.col(period))).orderBy(*order)
-    return local.withColumn("previous", F.coalesce("previous", F.lag(value).over(period_ends))).drop("_next")
+    local = rows.withColumn("previous", F.lag(value).over(in_period))
+    is_split, is_first = F.col(period).isNotNull(), F.col("previous").isNull()
+    ends = local.withColumn("_next", F.lead(value).over(in_period)).where(is_split & (is_first | F.isnull("_next")))
+    carried = ends.withColumn("_carried", F.lag(value).over(Window.partitionBy(key).orderBy(*order))).where(is_first)
+    return local.where(~(is_split & is_first)).union(carried.select(*rows.columns, "_carried"))
 
 
 def with_spell_start(spans: DataFrame, keys: Sequence[str], start: str, end: str, max_gap: timedelta) -> DataFrame:

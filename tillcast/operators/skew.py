@@ -1,9 +1,24 @@
-"""A join for rows that cannot be aggregated first, and of which one key may hold a large share."""
+"""Help for rows that cannot be aggregated first, and of which one key may hold a large share."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.sources.writers import materialize
+
 HOT_KEYS = 10_000
+_SAMPLE_SHARE, _MIN_SAMPLED_ROWS = 0.002, 4
+
+
+def hottest(sizes: DataFrame, key: str, size: str) -> DataFrame:
+    """The rows of the ``HOT_KEYS`` largest keys, marked for a broadcast."""
+    return F.broadcast(sizes.orderBy(F.desc(size), key).limit(HOT_KEYS))
+
+
+def busy_keys(rows: DataFrame, key: str) -> DataFrame:
+    """At most ``HOT_KEYS`` keys that recur in a small sample, marked for a broadcast. Use them only to route rows."""
+    sizes = rows.select(key).sample(_SAMPLE_SHARE, seed=0).groupBy(key).count()
+    largest = sizes.where(F.col("count") >= _MIN_SAMPLED_ROWS).orderBy(F.desc("count"), key).limit(HOT_KEYS)
+    return F.broadcast(materialize(largest.select(key), "busy-keys"))
 
 
 def join_around_hot_keys(rows: DataFrame, lookup: DataFrame, key: str, size: str) -> DataFrame:
@@ -13,6 +28,6 @@ def join_around_hot_keys(rows: DataFrame, lookup: DataFrame, key: str, size: str
     are shuffled, and none of those can hold more than ``1 / HOT_KEYS`` of the rows. Adaptive execution
     is no substitute where rows repeat: it goes by compressed bytes, and copies take almost none.
     """
-    hottest = F.broadcast(lookup.orderBy(F.desc(size), key).limit(HOT_KEYS))
-    others = rows.join(hottest, key, "left_anti")
-    return rows.join(hottest, key).unionByName(others.join(lookup, key))
+    hot = hottest(lookup, key, size)
+    others = rows.join(hot, key, "left_anti")
+    return rows.join(hot, key).unionByName(others.join(lookup, key))

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import interval, seconds
+from tillcast.functions.dates import hour_number, interval, seconds
 from tillcast.operators.counts import account_instants, countable, stack_logs
 from tillcast.operators.timeline import Timeline
 from tillcast.plans import shared_sql as sql
@@ -41,20 +41,33 @@ def viewed_payments(payments: DataFrame, views: DataFrame) -> DataFrame:
     """Per shop and day, the payments made within 24 hours of the payer's own view, and their mean wait.
 
     This is an as-of match, done by ordering both logs together instead of pairing them. Events at one
-    instant are merged first, and a busy account is split by day: each view is entered under its own day
-    and the next, which are the only days whose payments it can reach.
+    instant are merged first, and an account is split by hour. Only one summary of each hour meets the rest of
+    the account, to carry the last view over the border.
     """
     instants = account_instants(stack_logs(payments, views.where("user_id IS NOT NULL")))
-    days_reached = F.expr("IF(views > 0, array(event_date, event_date + 1), array(event_date))")
-    entries = instants.withColumn("anchor_date", F.explode(days_reached))
-
-    account_day = Window.partitionBy("shop_id", "user_id", "anchor_date").orderBy("timestamp")
-    last_view = F.max(F.when(F.col("views") > 0, F.col("timestamp"))).over(account_day)
-    matched = entries.withColumn("wait", F.col("timestamp") - last_view)
+    # Keys that cannot be null keep both sides of the join alike, so that they share one scan and shuffle.
+    keys = {
+        "shop_id": F.col("shop_id"),
+        "user_id": F.coalesce("user_id", F.lit(0)),
+        "is_anonymous": F.isnull("user_id"),
+        "hour": F.coalesce(hour_number(), F.lit(0)),
+    }
+    *account, hour = keys
+    instants = instants.select("timestamp", "pays", "views", *(key.alias(name) for name, key in keys.items()))
+    instants, view_time = instants.repartition(*keys), F.when(F.col("views") > 0, F.col("timestamp"))
+
+    hours = instants.groupBy(*keys).agg(F.max(view_time).alias("last_view"), F.max("pays").alias("most_pays"))
+    earlier_hours = Window.partitionBy(*account).orderBy(hour).rowsBetween(Window.unboundedPreceding, -1)
+    carried = hours.withColumn("carried", F.max("last_view").over(earlier_hours))
+    carried = carried.where("most_pays > 0 AND carried IS NOT NULL").select(*keys, "carried")
+
+    last_view = F.coalesce(F.max(view_time).over(Window.partitionBy(*keys).orderBy("timestamp")), "carried")
+    joined = instants.join(carried, list(keys), "left")
     viewed = F.col("wait") <= interval(timedelta(days=1))
     return (
-        matched.where("pays > 0 AND anchor_date = event_date")
-        .groupBy("shop_id", "anchor_date")
+        joined.withColumn("wait", F.col("timestamp") - last_view)
+        .where("pays > 0")
+        .groupBy("shop_id", F.col("timestamp").cast("date").alias("anchor_date"))
         .agg(
             F.sum("pays").alias("pay_events"),
             F.sum(F.when(viewed, F.col("pays")).otherwise(0)).alias("viewed_payments"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import hour_number
 from tillcast.operators.components import both_directions, connected_components
 from tillcast.operators.sequences import with_previous
-from tillcast.operators.skew import join_around_hot_keys
+from tillcast.operators.skew import busy_keys, join_around_hot_keys
 from tillcast.sources.readers import read_payments
 from tillcast.sources.writers import materialize
 
@@ -41,8 +41,13 @@ def trade_areas(payments: DataFrame, min_movers: int = 3, max_payers_per_mover:
 
 
 def _movers(payments: DataFrame) -> DataFrame:
-    """For each pair of shops ``a < b``, the number of accounts that moved between them."""
-    stops = payments.select("user_id", "timestamp", "shop_id").distinct().withColumn("hour", hour_number())
+    """For each pair of shops ``a < b``, the number of accounts that moved between them.
+
+    Ordinary accounts are put in order by a single shuffle. Only busy ones are rid of copies and split by hour.
+    """
+    stops, busy = payments.select("user_id", "timestamp", "shop_id"), busy_keys(payments, "user_id")
+    split = stops.join(busy, "user_id", "left_semi").distinct().withColumn("hour", hour_number())
+    stops = stops.join(busy, "user_id", "left_anti").unionByName(split, allowMissingColumns=True)
     moves = with_previous(stops, "user_id", "hour", ["timestamp", "shop_id"], "shop_id")
     return (
         moves.where("previous <> shop_id")
