@@ -13,6 +13,7 @@ from tests.support import arrow_table, assert_same, at, day, events, frame, rows
 from tillcast.catalog import defining_sql
 from tillcast.operators.counts import stack_logs
 from tillcast.sources import batch_tables
+from tillcast.sources.schemas import SchemaError
 from tillcast.streaming.city_traffic import CityTrafficStream
 from tillcast.streaming.feed_routing import OUTPUTS, FeedRouter
 from tillcast.streaming.files import REPLAY_BATCHES, replay_table, stream_table
@@ -112,10 +113,35 @@ def test_a_table_of_many_files_is_replayed_without_a_copy(spark, tmp_path, monke
     job = SilentShopStream(spark, str(tmp_path / "job"))
     sizes = []
     monkeypatch.setattr(job, "absorb", lambda batch, rows: sizes.append(rows.count()))
-    job.catch_up(replay_table(spark, str(tmp_path), "user_pay"))
+    job.catch_up(replay_table(spark, str(tmp_path), "user_pay", files_per_batch=3))
     assert len(sizes) == REPLAY_BATCHES and sum(sizes) == log.count()
 
 
+@pytest.mark.parametrize("partition_by", [[], ["day"], ["shop_id"]])
+def test_any_folder_is_streamed_in_place(spark, tmp_path, monkeypatch, partition_by):
+    log = frame(spark, "user_view", [(1, 7, at(0)), (1, 7, at(1)), (2, 7, at(1))]).coalesce(1)
+    stored = log.selectExpr("int(shop_id)", "user_id", "string(timestamp)", "day(timestamp) AS day")
+    stored.write.parquet(str(tmp_path / "user_view.parquet"), partitionBy=partition_by)
+    monkeypatch.delattr("tillcast.streaming.files.write_table")
+    assert rows_of(ViewVisitsStream.replay(spark, str(tmp_path)), "shop_id", "user_id", "visit_start") == rows_of(log)
+
+
+def test_a_file_without_a_needed_column_stops_the_stream_until_it_is_corrected(spark, tmp_path):
+    landing = tmp_path / "new files"
+    landing.mkdir()
+    job, stream = ViewVisitsStream(spark, str(tmp_path / "job")), stream_table(spark, str(landing), "user_view")
+    pq.write_table(arrow_table("user_view", [(1, None, None)]), landing / "all null.parquet")
+    assert job.catch_up(stream).isEmpty()
+
+    views = arrow_table("user_view", [(1, 7, at(0))])
+    pq.write_table(views.rename_columns({"timestamp": "ts"}), landing / "views.parquet")
+    with pytest.raises(SchemaError, match="views.parquet lacks timestamp"):
+        job.catch_up(stream)
+    assert job.table.batches == ["0"]
+    pq.write_table(views, landing / "views.parquet")
+    assert job.catch_up(stream).count() == 1
+
+
 def test_a_late_view_unites_visits_and_moves_their_start(spark, tmp_path):
     job = ViewVisitsStream(spark, str(tmp_path))
     job.absorb("0", frame(spark, "user_view", [(1, 7, at(0, "23:30")), (1, 7, at(1, "00:30"))]))

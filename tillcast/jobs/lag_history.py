@@ -4,19 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.counts import SERIES
-from tillcast.operators.day_filters import days_of, near_days
 from tillcast.operators.eligibility import STRICT, pay_day
 from tillcast.operators.lags import with_lags
 from tillcast.operators.timeline import SHOP_DAYS
+from tillcast.operators.zones import Zoning
 from tillcast.plans.feature_tables import COUNT_COLUMNS, LAG_DAYS, LAG_DEPTH, anchors
 from tillcast.sources.batch_tables import TotalsTable
+from tillcast.sources.writers import materialize
+
+_ZONING = Zoning(("shop_id",), LAG_DEPTH)
 
 
 class LagHistory:
     """Stored daily counts and first payment days, which turn a batch of counts into changed lag rows.
 
-    A batch bears only on its own shops, and on their days within a fortnight of its own. Only that part
-    of the history is read. Counts never fall, so what changed follows from the batch alone, without
+    A batch bears only on its own shops, and on their days within a fortnight of its own. Only those zones
+    of the history are shuffled. Counts never fall, so what changed follows from the batch alone, without
     a look at the wide table.
     """
 
@@ -24,9 +27,9 @@ class LagHistory:
         self._activity = TotalsTable(
             spark,
             f"{folder}/activity",
-            "shop_id bigint, event_date date, pay_events bigint, view_events bigint",
+            "shop_id bigint, event_date date, pay_events bigint, view_events bigint, zone bigint",
             dict.fromkeys(SERIES, "sum"),
-            sort_by=["event_date"],
+            sort_by=["zone"],
         )
         self._first_days = TotalsTable(
             spark, f"{folder}/first_days", "shop_id bigint, first_date date", {"first_date": "min"}
@@ -38,7 +41,7 @@ class LagHistory:
         Their ``change_type`` is ``insert`` or ``update``. Adding a batch again stores nothing and returns
         the same rows.
         """
-        added = self._activity.apply(batch, activity)
+        added = self._activity.apply(batch, _ZONING.placed(activity))
         shops = self._first_days.apply(batch, added.groupBy("shop_id").agg(F.min(pay_day()).alias("first_date")))
         if batch == self._activity.batches[0]:
             changes = anchors(added).withColumn("change_type", F.lit("insert"))
@@ -57,10 +60,11 @@ class LagHistory:
         )
         # An earlier first payment also ends the warm-up sooner, which frees days after the old first day.
         freed = shops.where("first_date < old_first_date").select(
-            F.date_add("old_first_date", STRICT.warmup - LAG_DEPTH).alias("event_date")
+            "shop_id", F.date_add("old_first_date", STRICT.warmup - LAG_DEPTH).alias("event_date")
         )
-        days = days_of(added.select("event_date").union(freed))
-        history = self._activity.increments(before=batch).where(near_days(days, LAG_DEPTH))
+        days, day = added.select("shop_id", "event_date").union(freed), F.col("event_date")
+        reach = materialize(_ZONING.reach(days, day - LAG_DEPTH, day + LAG_DEPTH).distinct(), "batch-reach")
+        history = _ZONING.within(self._activity.increments(before=batch), reach)
         old_counts = {f"old_{series}": F.col(series) for series in SERIES}
         return (
             history.withColumns(old_counts)

@@ -26,10 +26,10 @@ def day_ranges(days: Iterable[int], margin: int = 0) -> list[tuple[int, int]]:
     return ranges
 
 
-def near_days(days: Iterable[int], margin: int = 0, first: str = "event_date", last: str | None = None) -> Column:
-    """Whether the date ``first``, or the span from ``first`` to ``last``, is within ``margin`` of a day."""
+def near_days(days: Iterable[int], margin: int = 0, day: str = "event_date") -> Column:
+    """Whether the date ``day`` is within ``margin`` of one of the days."""
     overlaps = [
-        f"({last or first} >= date_from_unix_date({start}) AND {first} <= date_from_unix_date({end}))"
+        f"({day} >= date_from_unix_date({start}) AND {day} <= date_from_unix_date({end}))"
         for start, end in day_ranges(days, margin)
     ]
     return F.expr(" OR ".join(overlaps) or "false")

@@ -3,6 +3,9 @@
 Deliveries with the same ``feed_id`` are equal in all columns, ``received_at`` included.
 """
 
+from collections.abc import Mapping, Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,10 @@ from tillcast.operators.day_filters import days_of, near_days
 from tillcast.sources.batch_tables import AppendTable
 
 
+class LateDeliveryError(ValueError):
+    """The feed has new events for a day that a job has already treated as complete."""
+
+
 def is_usable() -> Column:
     """Whether an event has a shop and a time and names one of the two logs."""
     return F.col("shop_id").isNotNull() & F.col("timestamp").isNotNull() & F.col("log_name").isin(*LOG_NAMES)
@@ -32,5 +39,24 @@ def without_known(deliveries: DataFrame, known: AppendTable, batch: str) -> Data
 
     A copy shares its ``received_date`` with the first delivery, so only those days are searched.
     """
-    same_days = near_days(days_of(deliveries, "received_date"), first="received_date")
+    same_days = near_days(days_of(deliveries, "received_date"), day="received_date")
     return deliveries.distinct().join(known.read(same_days, before=batch), "feed_id", "left_anti")
+
+
+def delivery_sizes(feed: DataFrame) -> dict[date, int]:
+    """The number of different events that were received on each day."""
+    return dict(with_received_date(feed).groupBy("received_date").agg(F.count_distinct("feed_id")).collect())
+
+
+def new_deliveries(sizes: Mapping[date, int], batches: Sequence[str]) -> dict[date, str]:
+    """The days that a table with these ``batches`` still lacks, oldest first, each with the name for its batch.
+
+    The name records the day's number of events. If a stored day has more by now, they would otherwise be
+    lost without a word, so ``LateDeliveryError`` is raised.
+    """
+    parts = (batch.split("_") for batch in batches if batch.endswith("_events"))
+    stored = {date.fromisoformat(day): int(size) for day, size, _ in parts}
+    for day, size in stored.items():
+        if sizes.get(day, 0) > size:
+            raise LateDeliveryError(f"the delivery of {day} was taken in with {size} events and now has {sizes[day]}")
+    return {day: f"{day}_{sizes[day]}_events" for day in sorted(sizes.keys() - stored.keys())}

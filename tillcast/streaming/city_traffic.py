@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import hour_number, hour_start
+from tillcast.functions.dates import day_of_hour, hour_number, hour_start
 from tillcast.operators.counts import countable
-from tillcast.operators.day_filters import days_of, near_days
 from tillcast.operators.dimension import memberships
+from tillcast.operators.zones import Zoning
 from tillcast.sources.batch_tables import TotalsTable
 from tillcast.sources.readers import read_shops
 from tillcast.streaming.job import StreamJob
 
 PERIOD_HOURS = 3
 
+_ZONING = Zoning(("shop_id",), block_days=1)
+
 
 class CityTrafficStream(StreamJob):
     """Payments and distinct paid shops per city and period; shops without a city count under null.
@@ -35,9 +37,9 @@ class CityTrafficStream(StreamJob):
         self._shop_hours = TotalsTable(
             spark,
             f"{folder}/shop_hours",
-            "shop_id bigint, event_date date, hour int, count bigint",
+            "shop_id bigint, zone bigint, hour int, count bigint",
             {"count": "sum"},
-            sort_by=["event_date"],
+            sort_by=["zone"],
         )
         self._cities = memberships(shops.where("city_name IS NOT NULL"), "city_name")
 
@@ -47,9 +49,10 @@ class CityTrafficStream(StreamJob):
 
     def absorb(self, batch: str, rows: DataFrame) -> None:
         hourly = countable(rows).groupBy("shop_id", "event_date", hour_number().alias("hour")).count()
-        added = self._shop_hours.apply(batch, hourly)
-        nearby = self._shop_hours.increments(before=batch).where(near_days(days_of(added), margin=1))
-        earlier = nearby.join(added, "shop_id", "left_semi").withColumnRenamed("count", "old_count")
+        added = self._shop_hours.apply(batch, _ZONING.placed(hourly))
+        first_day, last_day = (day_of_hour(F.col("hour") + shift) for shift in (1 - PERIOD_HOURS, PERIOD_HOURS - 1))
+        nearby = _ZONING.within(self._shop_hours.increments(before=batch), _ZONING.reach(added, first_day, last_day))
+        earlier = nearby.withColumnRenamed("count", "old_count")
         shop_periods = (
             added.unionByName(earlier, allowMissingColumns=True)
             # One shuffle by shop, before each hour is tripled, serves the aggregate and the join.

@@ -1,35 +1,81 @@
 """Streams of arriving Parquet files, live or replayed from a stored table."""
 
+from collections.abc import Sequence
 from math import ceil
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillcast.sources.folders import find, scratch_folder, stamp_in_order
-from tillcast.sources.readers import table_path
-from tillcast.sources.schemas import SCHEMAS, conform
+from tillcast.sources.folders import find, is_file, scratch_folder, stamp_in_order
+from tillcast.sources.readers import read_as, table_path
+from tillcast.sources.schemas import SCHEMAS, SchemaError, conforming_columns
 from tillcast.sources.writers import write_table
 
+FILES_PER_BATCH = 100
 REPLAY_BATCHES = 3
+SOURCE_FILE = "source_file"
 
 
-def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that arrive in ``folder``, read with the declared schema of ``table``."""
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The files in and below ``folder``, present and future, as ``table`` with each row's ``SOURCE_FILE``.
+
+    They are read where they lie, in the types of the files already there, or else in the declared ones.
+    """
+    schema, by_folder_names = _stored_schema(spark, folder, table)
     # By default Spark ignores a file whose modification time is a week behind the newest one's.
-    return spark.readStream.schema(SCHEMAS[table]).options(maxFileAge="36500d", **options).parquet(folder)
+    options = {"maxFileAge": "36500d", "maxFilesPerTrigger": files_per_batch}
+    files = spark.readStream.schema(schema).options(recursiveFileLookup=not by_folder_names, **options).parquet(folder)
+    return files.select(*conforming_columns(schema, table), F.col("_metadata.file_path").alias(SOURCE_FILE))
+
+
+def check_files(rows: DataFrame, columns: Sequence[str]) -> None:
+    """Raise ``SchemaError`` if a file behind a batch lacks one of the ``columns``.
+
+    Spark reads a missing column as null, so only the files in which a column is all null are opened.
+    """
+    counts = rows.groupBy(SOURCE_FILE).agg(F.array(*map(F.count, columns)).alias("filled"))
+    for address, filled in counts.where(F.array_contains("filled", 0)).collect():
+        path = unquote(address)
+        stored = {name.lower() for name in rows.sparkSession.read.parquet(path).columns}
+        stored |= {folder.partition("=")[0].lower() for folder in path.split("/") if "=" in folder}
+        if missing := [name for name, count in zip(columns, filled) if not count and name not in stored]:
+            raise SchemaError(f"{path} lacks {', '.join(missing)}; correct the file and start the stream again")
+
+
+def split_file(spark: SparkSession, path: str, table: str, pieces: int) -> str:
+    """Copy one file into a new scratch folder as at least ``pieces`` files, which a stream takes in its order."""
+    folder, rows = scratch_folder(spark, f"replay-{table}"), read_as(spark, path, table)
+    write_table(rows, folder, maxRecordsPerFile=ceil(rows.count() / pieces))
+    stamp_in_order(spark, folder, sorted(name for (name,) in find(spark, folder, "part-*")))
+    return folder
 
 
-def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """All rows of a stored table as a stream of about ``batches`` batches, to start a job from history.
+def replay_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """All rows of a stored table as a stream, to start a job from history.
 
-    A table of many files is streamed where it lies. One with too few files, or with other types than the
-    declared ones, is first rewritten to the shared scratch folder, in parallel and in its own order.
+    A folder is always streamed in place. Spark cannot stream a table that is a bare file, so that goes
+    through ``split_file`` and arrives in ``REPLAY_BATCHES`` batches, or more if ``files_per_batch`` demands it.
     """
-    folder = table_path(data_dir, table)
-    stored = spark.read.parquet(folder)
-    if len(stored.inputFiles()) <= batches or stored.schema != SCHEMAS[table]:
-        folder = scratch_folder(spark, f"replay-{table}")
-        rows_per_file = ceil(stored.count() / (2 * batches))
-        stored = write_table(conform(stored, table), folder, maxRecordsPerFile=rows_per_file)
-        stamp_in_order(spark, folder, sorted(name for (name,) in find(spark, folder, "part-*")))
-    return stream_table(spark, folder, table, ceil(len(stored.inputFiles()) / batches))
+    path = table_path(data_dir, table)
+    if is_file(spark, path):
+        path = split_file(spark, path, table, 2 * REPLAY_BATCHES)
+        files_per_batch = min(files_per_batch, ceil(len(find(spark, path, "part-*")) / REPLAY_BATCHES))
+    return stream_table(spark, path, table, files_per_batch)
+
+
+def _stored_schema(spark: SparkSession, folder: str, table: str) -> tuple[StructType, bool]:
+    """The schema to read with, and whether some declared column must come from the names of partition folders."""
+    try:
+        in_files = spark.read.parquet(folder, recursiveFileLookup=True).schema
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"{table} was not found at {folder}") from None
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return SCHEMAS[table], False
+        raise
+    if {name.lower() for name in in_files.names} >= set(SCHEMAS[table].names):
+        return in_files, False
+    return spark.read.parquet(folder).schema, True

@@ -1,11 +1,12 @@
 """What all streaming jobs share: the query, its checkpoint and exactly-once batches.
 
 No event is ever too late for these jobs, so no watermark could ever clear a state store. They keep their
-state in Parquet tables instead, sorted by day, and a batch reads only the days that it bears on.
+state in Parquet tables instead, sorted by zone, and a batch shuffles only the rows that it bears on.
 """
 
 from abc import ABC, abstractmethod
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +14,8 @@ from tillcast.concurrency import side_by_side
 from tillcast.operators.counts import stack_logs
 from tillcast.sources.batch_tables import AppendTable
 from tillcast.sources.folders import exists, scratch_folder
-from tillcast.streaming.files import REPLAY_BATCHES, replay_table
+from tillcast.sources.schemas import SCHEMAS, SchemaError
+from tillcast.streaming.files import FILES_PER_BATCH, SOURCE_FILE, check_files, replay_table
 
 BOTH_LOGS = ("user_pay", "user_view")
 
@@ -35,6 +37,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._schema_error: SchemaError | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, data_dir: str) -> "StreamJob":
@@ -42,10 +45,10 @@ class StreamJob(ABC):
         return cls(spark, folder)
 
     @classmethod
-    def replay(cls, spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    def replay(cls, spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Stream the stored tables of ``data_dir`` through a new job in the shared scratch folder."""
         job = cls.open(spark, scratch_folder(spark, cls.__name__), data_dir)
-        streams = side_by_side(spark, lambda table: replay_table(spark, data_dir, table, batches), cls.sources)
+        streams = side_by_side(spark, lambda table: replay_table(spark, data_dir, table, files_per_batch), cls.sources)
         return job.catch_up(*streams)
 
     @abstractmethod
@@ -60,7 +63,7 @@ class StreamJob(ABC):
         """Start on one stream per source, from the checkpoint if there is one.
 
         The query looks for new rows ``every`` interval, such as "5 minutes", or else stops after those
-        that are there now.
+        that are there now. It fails before storing anything of a batch in which a file lacks a needed column.
         """
         checkpoint = f"{self.folder}/checkpoint"
         if self.table.batches and not exists(self.spark, checkpoint):
@@ -70,14 +73,30 @@ class StreamJob(ABC):
         rows = stack_logs(*streams) if self.sources == BOTH_LOGS else streams[0]
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            rows.select(*self.columns)
-            .writeStream.foreachBatch(lambda batch, number: self.absorb(str(number), batch))
+            rows.select(*self.columns, *({SOURCE_FILE} & set(rows.columns)))
+            .writeStream.foreachBatch(self._check_and_absorb)
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .start()
         )
 
-    def catch_up(self, *streams: DataFrame) -> DataFrame:
-        """Take in all that has arrived since the last run, stop, and return the result."""
-        self.start(*streams).awaitTermination()
+    def catch_up(self, *streams: DataFrame, every: str | None = None) -> DataFrame:
+        """Run as ``start`` does until the query ends, and return the result. A bad file raises ``SchemaError``."""
+        self._schema_error = None
+        try:
+            self.start(*streams, every=every).awaitTermination()
+        except StreamingQueryException:
+            if self._schema_error:
+                raise self._schema_error from None
+            raise
         return self.read()
+
+    def _check_and_absorb(self, rows: DataFrame, number: int) -> None:
+        if SOURCE_FILE in rows.columns:
+            try:
+                check_files(rows, [name for name in self.columns if name in SCHEMAS[self.sources[0]].names])
+            except SchemaError as error:
+                # Spark passes on only the text of an error in a batch.
+                self._schema_error = error
+                raise
+        self.absorb(str(number), rows.drop(SOURCE_FILE))

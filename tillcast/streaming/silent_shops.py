@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillcast.operators.counts import counts_by_day
 from tillcast.operators.day_filters import days_of
 from tillcast.operators.timeline import SHOP_DAYS
+from tillcast.operators.zones import Zoning, in_zones
 from tillcast.plans import shared_sql as sql
 from tillcast.sources.batch_tables import TotalsTable, UpsertTable
 from tillcast.streaming.job import StreamJob
@@ -17,6 +18,7 @@ STREAK_DAYS = 7
 SILENT_DAYS = 3
 
 _ALERT = ["shop_id", "last_pay_date"]
+_ZONING = Zoning(("shop_id",), block_days=28)
 
 
 class SilentShopStream(StreamJob):
@@ -36,27 +38,37 @@ class SilentShopStream(StreamJob):
         day_schema, total = "event_date date, pay_events bigint", {"pay_events": "sum"}
         self._market_days = TotalsTable(spark, f"{folder}/market_days", day_schema, total)
         self._shop_days = TotalsTable(
-            spark, f"{folder}/shop_days", f"shop_id bigint, {day_schema}", total, sort_by=["event_date"]
+            spark, f"{folder}/shop_days", f"shop_id bigint, zone bigint, {day_schema}", total, sort_by=["zone"]
         )
 
     def absorb(self, batch: str, rows: DataFrame) -> None:
-        added = self._shop_days.apply(batch, counts_by_day(rows))
+        added = self._shop_days.apply(batch, _ZONING.placed(counts_by_day(rows)))
         market = added.groupBy("event_date").agg(F.sum("pay_events").alias("pay_events"))
         new_days = days_of(self._market_days.apply(batch, market))
         if not new_days:
             return
         old_days = days_of(self._market_days.increments(before=batch))
         today = max(old_days | new_days)
-        since = _as_date(_first_day_to_judge(old_days, new_days))
-
-        alerts = _standing(self.table.read(before=batch))
-        recent_days = self._shop_days.read(F.col("event_date") > since - STREAK_DAYS)
-        if today in old_days:
-            # While the clock stands still, nothing changes for shops that sent nothing.
-            alerts, recent_days = (frame.join(added, "shop_id", "left_semi") for frame in (alerts, recent_days))
-        is_recent = F.col("last_pay_date") >= since
-        rejudged = _differences(alerts.where(is_recent), silences(recent_days, _as_date(today)))
-        self.table.apply(batch, rejudged.unionByName(_resumed_sooner(alerts.where(~is_recent), added)))
+        shops = added.groupBy("shop_id").agg(F.date_sub(F.min("event_date"), SILENT_DAYS).alias("since"))
+        blocks = F.lit(sorted({day // _ZONING.block_days for day in old_days | new_days})).cast("array<bigint>")
+        reached = shops.withColumn("block", F.explode(blocks))
+        reached = reached.where(F.col("block") >= _ZONING.block(F.col("since") - STREAK_DAYS))
+        needed = in_zones(reached.select(_ZONING.zone_in(F.col("block")).alias("zone")))
+
+        # A shop is judged again from its own earliest new payment. A move of the clock concerns all shops,
+        # but only their days that were still undecided.
+        undecided = F.lit(None).cast("date")
+        if old_days and today not in old_days:
+            undecided = _as_date(max(old_days) - SILENT_DAYS)
+            needed |= F.col("event_date") > undecided - STREAK_DAYS
+        alerts, days = (
+            frame.join(shops, "shop_id", "left").withColumn("since", F.least("since", undecided))
+            for frame in (_standing(self.table.read(before=batch)), self._shop_days.increments().where(needed))
+        )
+        days = days.where(F.col("event_date") > F.col("since") - STREAK_DAYS).repartition("shop_id")
+        days = days.groupBy("shop_id", "event_date").agg(F.sum("pay_events").alias("pay_events"))
+        rejudged = _differences(alerts.where("last_pay_date >= since").drop("since"), silences(days, _as_date(today)))
+        self.table.apply(batch, rejudged.unionByName(_resumed_sooner(alerts.where("last_pay_date < since"), added)))
 
     def read(self) -> DataFrame:
         return _standing(self.table.read())
@@ -77,22 +89,6 @@ def silences(daily_pay: DataFrame, today: Column) -> DataFrame:
     return days.where(paid_daily & silent).drop("week_start")
 
 
-def _first_day_to_judge(old_days: set[int], new_days: set[int]) -> int:
-    """The earliest day on which the batch can add or withdraw an alert, or change its count.
-
-    Only a day that ends a week of trading anywhere can have one. So a stray date, as from a reset
-    clock, does not cause the whole history to be judged again.
-    """
-    days = old_days | new_days
-    undecided_from = max(old_days, default=min(days)) - SILENT_DAYS
-    for day in sorted(days):
-        week_start = day - STREAK_DAYS + 1
-        in_question = day >= undecided_from or not new_days.isdisjoint(range(week_start, day + SILENT_DAYS + 1))
-        if in_question and days.issuperset(range(week_start, day)):
-            return day
-    return max(days)
-
-
 def _differences(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     old = stored.toDF(*_ALERT, "old_events", "old_resumed")
     both = wanted.join(old, _ALERT, "full")

@@ -5,15 +5,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import interval
+from tillcast.functions.dates import day_of_hour, hour_number, interval
 from tillcast.operators.counts import account_instants
-from tillcast.operators.day_filters import days_of, near_days
+from tillcast.operators.zones import Zoning, in_zones
 from tillcast.sources.batch_tables import AppendTable, TotalsTable
 from tillcast.streaming.job import BOTH_LOGS, StreamJob
 
 MAX_WAIT = timedelta(hours=1)
 
-_ACCOUNT_DAY = ["shop_id", "user_id", "view_date"]
+_ACCOUNT_HOUR = ["user_id", "shop_id", "view_hour"]
+_ZONING = Zoning(("shop_id", "user_id"), block_days=1)
 
 
 class ViewConversionStream(StreamJob):
@@ -33,27 +34,31 @@ class ViewConversionStream(StreamJob):
         self._instants = AppendTable(
             spark,
             f"{folder}/instants",
-            "shop_id bigint, user_id bigint, timestamp timestamp_ntz, event_date date, pays bigint, views bigint",
-            sort_by=["event_date"],
+            "shop_id bigint, user_id bigint, timestamp timestamp_ntz, zone bigint, pays bigint, views bigint",
+            sort_by=["zone"],
         )
 
     def absorb(self, batch: str, rows: DataFrame) -> None:
-        added = self._instants.apply(batch, account_instants(rows.where("user_id IS NOT NULL OR log_name = 'view'")))
-        earlier = self._instants.read(near_days(days_of(added), margin=1), before=batch)
-        self.table.apply(batch, _increments(added, earlier))
+        instants = account_instants(rows.where("user_id IS NOT NULL OR log_name = 'view'"))
+        added = self._instants.apply(batch, _ZONING.placed(instants))
+        # A new payment bears on the views of the hour before it, and whether those had converted is decided
+        # by payments up to an hour after it.
+        first_day, last_day = ((F.col("timestamp") + interval(shift)).cast("date") for shift in (-MAX_WAIT, MAX_WAIT))
+        reach = _ZONING.reach(added.where("user_id IS NOT NULL"), first_day, last_day)
+        self.table.apply(batch, _increments(added, self._instants.read(in_zones(reach), before=batch)))
 
 
 def _increments(added: DataFrame, earlier: DataFrame) -> DataFrame:
     """What the added events contribute: their views, and the views that convert only now."""
-    new, old = _by_view_date(added).withColumn("is_old", F.lit(False)), _by_view_date(earlier)
-    entries = new.unionByName(old.join(new, _ACCOUNT_DAY, "left_semi").withColumn("is_old", F.lit(True)))
+    new, old = _by_view_hour(added).withColumn("is_old", F.lit(False)), _by_view_hour(earlier)
+    entries = new.unionByName(old.join(new, _ACCOUNT_HOUR, "left_semi").withColumn("is_old", F.lit(True)))
     is_old, is_payment = F.col("is_old"), F.col("pays") > 0
     judged = entries.withColumns(
         {"converts": _followed_by(is_payment), "was_counted": is_old & _followed_by(is_payment & is_old)}
     )
     return (
         judged.where("views > 0 AND NOT was_counted AND (converts OR NOT is_old)")
-        .groupBy("shop_id", "view_date")
+        .groupBy("shop_id", day_of_hour(F.col("view_hour")).alias("view_date"))
         .agg(
             F.expr("sum(IF(is_old, 0, views)) AS view_events"),
             F.expr("sum(IF(converts, views, 0)) AS converted_views"),
@@ -61,19 +66,20 @@ def _increments(added: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
-def _by_view_date(instants: DataFrame) -> DataFrame:
-    """Enter events under their own day, and payments just after midnight also under the day before.
+def _by_view_hour(instants: DataFrame) -> DataFrame:
+    """Enter events under their own hour, and payments also under each earlier hour whose views they can convert.
 
-    All that decides on a view then lies in one day of one account, so a busy account is spread out.
+    All that decides on a view then lies in one hour of one account, so a busy account is spread out.
     """
-    reaches_back_to = (F.col("timestamp") - interval(MAX_WAIT)).cast("date")
-    first_day = F.when(F.col("pays") > 0, reaches_back_to).otherwise(F.col("event_date"))
-    entries = instants.withColumn("view_date", F.explode(F.sequence(first_day, "event_date")))
-    return entries.withColumn("views", F.expr("IF(view_date = event_date, views, 0)")).drop("event_date")
+    timed = instants.withColumn("reaches_back_to", F.col("timestamp") - interval(MAX_WAIT))
+    first_hour = F.when(F.col("pays") > 0, hour_number("reaches_back_to")).otherwise(hour_number())
+    entries = timed.withColumn("view_hour", F.explode(F.sequence(first_hour, hour_number())))
+    views = F.when(F.col("view_hour") == hour_number(), F.col("views")).otherwise(0)
+    return entries.select(*_ACCOUNT_HOUR, "timestamp", "pays", views.alias("views"))
 
 
 def _followed_by(is_payment: Column) -> Column:
-    backwards = Window.partitionBy(_ACCOUNT_DAY).orderBy(F.desc("timestamp"))
+    backwards = Window.partitionBy(_ACCOUNT_HOUR).orderBy(F.desc("timestamp"))
     wait = F.min(F.when(is_payment, F.col("timestamp"))).over(backwards) - F.col("timestamp")
     return F.coalesce(wait <= interval(MAX_WAIT), F.lit(False))
 

@@ -5,16 +5,20 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import hour_number
+from tillcast.functions.dates import hour_number, interval
 from tillcast.operators.counts import countable
-from tillcast.operators.day_filters import days_of, near_days
 from tillcast.operators.sequences import with_spell_start
+from tillcast.operators.zones import Zoning, in_zones
 from tillcast.sources.batch_tables import UpsertTable
+from tillcast.sources.writers import materialize
 from tillcast.streaming.job import StreamJob
 
 MAX_GAP = timedelta(minutes=30)
 
 _VISITOR = ["shop_id", "user_id"]
+_ZONING = Zoning(tuple(_VISITOR), block_days=1)
+# A visit lies in the zone of its start. The few that last longer than this have none, and every batch reads them.
+_LONG_VISIT = timedelta(hours=4)
 
 
 class ViewVisitsStream(StreamJob):
@@ -33,9 +37,9 @@ class ViewVisitsStream(StreamJob):
             spark,
             f"{folder}/visits",
             "shop_id bigint, user_id bigint, visit_start timestamp_ntz, visit_end timestamp_ntz,"
-            " view_events bigint, start_date date, end_date date",
+            " view_events bigint, zone bigint",
             [*_VISITOR, "visit_start"],
-            sort_by=["end_date"],
+            sort_by=["zone"],
         )
 
     def absorb(self, batch: str, rows: DataFrame) -> None:
@@ -47,19 +51,23 @@ class ViewVisitsStream(StreamJob):
             F.max("timestamp").alias("visit_end"),
             F.count("*").alias("view_events"),
         )
+        bursts = materialize(bursts.drop("hour", "half"), "view-bursts")
+        first_day = (F.col("visit_start") - interval(_LONG_VISIT + MAX_GAP)).cast("date")
+        last_day = (F.col("visit_end") + interval(MAX_GAP)).cast("date")
         # A row's end never moves back, so this filter cannot let an overwritten row through alone.
-        nearby = self.table.read(near_days(days_of(views), 1, "start_date", "end_date"), before=batch)
-        touched = _visits(nearby).join(views.select(_VISITOR).distinct(), _VISITOR, "left_semi")
-        changes = _changed_visits(bursts.drop("hour", "half"), touched)
-        dates = {f"{edge}_date": F.col(f"visit_{edge}").cast("date") for edge in ("start", "end")}
-        self.table.apply(batch, changes.withColumns(dates))
+        nearby = in_zones(_ZONING.reach(bursts, first_day, last_day)) | F.col("zone").isNull()
+        touched = _visits(self.table.read(nearby, among=bursts.select(_VISITOR), before=batch))
+
+        is_short = F.col("visit_end") - F.col("visit_start") <= interval(_LONG_VISIT)
+        zone = F.when(is_short, _ZONING.zone_in(_ZONING.block(F.col("visit_start").cast("date"))))
+        self.table.apply(batch, _changed_visits(bursts, touched).withColumn("zone", zone))
 
     def read(self) -> DataFrame:
         return _visits(self.table.read())
 
 
 def _visits(stored: DataFrame) -> DataFrame:
-    return stored.where("view_events > 0").drop("start_date", "end_date")
+    return stored.where("view_events > 0").drop("zone")
 
 
 def _changed_visits(bursts: DataFrame, visits: DataFrame) -> DataFrame:
