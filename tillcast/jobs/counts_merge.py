@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.counts import countable, stack_logs
-from tillcast.operators.feed import usable_events
+from tillcast.operators.feed import delivery_sizes, is_usable, new_deliveries, usable_events
 from tillcast.plans import shared_sql as sql
 from tillcast.sources.batch_tables import TotalsTable
 from tillcast.sources.folders import scratch_folder
@@ -38,20 +38,20 @@ class DailyCounts:
     def merge_feed(self, feed: DataFrame, max_batches: int | None = None) -> list[date]:
         """Merge the feed's delivery days that are not merged yet, oldest first, and return those days.
 
-        A day is merged once, so ``feed`` must hold only days whose delivery is complete. The feed is
-        read once for all pending days, and a merge costs only the size of its own delivery.
+        A day is merged once, so ``feed`` must hold only days whose delivery is complete; a merged day that
+        has gained events raises ``LateDeliveryError``. A merge writes only the counts of its own delivery.
         """
-        merged = [date.fromisoformat(batch) for batch in self.table.batches if batch != _LOGS_BATCH]
-        events = countable(usable_events(feed)).where(~F.col("received_date").isin(merged))
+        batches = new_deliveries(delivery_sizes(feed.where(is_usable())), self.table.batches)
+        days = list(batches)[:max_batches]
+        events = countable(usable_events(feed)).where(F.col("received_date").isin(days))
         counts = events.groupBy(*_KEY, "received_date").count()
         pending = materialize(
             counts.selectExpr(*_KEY, "count AS nevents", "count AS feed_events", "received_date AS last_batch"),
             "feed-counts",
             partition_by=["last_batch"],
         )
-        days = sorted(day for (day,) in pending.select("last_batch").distinct().collect())[:max_batches]
         for day in days:
-            self.table.apply(day.isoformat(), pending.where(F.col("last_batch") == day))
+            self.table.apply(batches[day], pending.where(F.col("last_batch") == day))
         return days
 
     def read(self) -> DataFrame:

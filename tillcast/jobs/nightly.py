@@ -1,17 +1,22 @@
 """The nightly cycle: take in the day's feed, refit the linear model and publish tomorrow's forecasts."""
 
 from datetime import date, timedelta
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.concurrency import side_by_side
-from tillcast.models.fitting import fit_ridge
+from tillcast.models.fitting import MOMENTS_SCHEMA, Moments, moments_by
 from tillcast.models.lag_regression import LOG_PAYMENTS, log_lags
 from tillcast.models.linear_model import MODEL_SCHEMA, LinearModel
 from tillcast.operators.counts import SERIES, activity_by, activity_by_day
-from tillcast.operators.feed import usable_events, with_received_date
-from tillcast.plans.feature_tables import anchors
+from tillcast.operators.eligibility import STRICT, pay_day
+from tillcast.operators.feed import LateDeliveryError, delivery_sizes, new_deliveries, usable_events
+from tillcast.operators.lags import with_lags
+from tillcast.operators.timeline import Timeline
+from tillcast.operators.zones import Zoning, in_zones
+from tillcast.plans.feature_tables import LAG_DAYS, LAG_DEPTH, anchors
 from tillcast.plans.scoring import lags_before
 from tillcast.sources.batch_tables import AppendTable
 from tillcast.sources.folders import scratch_folder
@@ -19,8 +24,15 @@ from tillcast.sources.part_tables import PartTable
 from tillcast.sources.readers import empty_table, read_logs, read_table
 from tillcast.sources.writers import materialize
 
-_COUNTS_SCHEMA = "shop_id bigint, event_date date, pay_events bigint, view_events bigint, received_date date"
+_COUNTS_SCHEMA = (
+    "shop_id bigint, event_date date, pay_events bigint, view_events bigint,"
+    " received_date date, zone bigint, is_first boolean"
+)
 _FORECAST_SCHEMA = "run_date date, shop_id bigint, predicted double"
+_TERMS = (*log_lags(), LOG_PAYMENTS)
+_ZONING = Zoning(("shop_id",), LAG_DEPTH)
+_STEP = ("previous", "night")
+_VERSIONS = Timeline(("shop_id", "night", "as_of"), "event_date")
 
 
 class NightlyCycle:
@@ -28,30 +40,43 @@ class NightlyCycle:
 
     Counts remember the day on which they were received, so a night that is run again later sees just
     what it saw the first time. A night is finished once its forecasts are written.
+
+    Only the first night reads the whole history. The sums behind a ridge model add up, so a later night
+    takes those of an earlier one and exchanges the anchors near the counts that are new to it. Forecasts
+    need only the last 14 days and the shops' first payment days, which are stored apart.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._counts = AppendTable(spark, f"{folder}/counts", _COUNTS_SCHEMA)
+        self._counts = AppendTable(
+            spark, f"{folder}/counts", _COUNTS_SCHEMA, partition_by=["is_first"], sort_by=["zone"]
+        )
 
     def load_logs(self, payments: DataFrame, views: DataFrame) -> None:
         """Store the counts of the two logs, unless that has been done. No night reads the logs again."""
-        self._counts.apply("logs", activity_by_day(payments, views).withColumn("received_date", F.lit(None)))
+        counts = activity_by_day(payments, views).withColumn("received_date", F.lit(None).cast("date"))
+        self._counts.apply("logs", self._laid_out(counts))
 
     def run_pending(self, feed: DataFrame, max_nights: int | None = None) -> list[date]:
-        """Run the unfinished nights of a feed of complete days, oldest first, and return their dates."""
-        forecasts = self._forecasts()
-        nights = with_received_date(feed).select("received_date").distinct().collect()
-        pending = sorted(night for (night,) in nights if not forecasts.is_finished(night))[:max_nights]
-        self._take_in(feed, pending)
-        side_by_side(self.spark, self._refit_and_publish, pending)
+        """Run the unfinished nights of a feed of complete days, oldest first, and return their dates.
+
+        If a day that was taken in earlier has gained events, ``LateDeliveryError`` is raised.
+        """
+        forecasts, sizes = self._forecasts(), delivery_sizes(feed)
+        pending = sorted(night for night in sizes if not forecasts.is_finished(night))[:max_nights]
+        self._take_in(feed, sizes, max(pending, default=date.min))
+        self._refit_and_publish(pending)
         return pending
 
     def run_night(self, feed: DataFrame, night: date) -> None:
-        """Run one night, replacing that night's earlier model and forecasts and nothing else."""
-        self._take_in(feed, [night])
-        self._refit_and_publish(night)
+        """Run one night on all deliveries through it, replacing its earlier model and forecasts and nothing else."""
+        self._take_in(feed, delivery_sizes(feed), night)
+        self._refit_and_publish([night])
+
+    def nights(self) -> list[date]:
+        """The finished nights, oldest first."""
+        return [date.fromisoformat(night) for (night,) in self._forecasts().parts]
 
     def read(self) -> DataFrame:
         """Every night's forecast of the following day's payments, per shop."""
@@ -61,30 +86,90 @@ class NightlyCycle:
         """The model that a night saved."""
         return LinearModel.from_table(self._models().read().where(F.col("run_date") == night))
 
-    def _take_in(self, feed: DataFrame, nights: list[date]) -> None:
-        """Store the counts of those nights' deliveries that are not stored yet, reading the feed once."""
-        missing = [night for night in nights if night.isoformat() not in self._counts.batches]
+    def counts_known_on(self, night: date) -> DataFrame:
+        """The stored counts that a night sees, in one row per shop, day and delivery."""
+        return self._counts.read(_is_known(F.lit(night)))
+
+    def _take_in(self, feed: DataFrame, sizes: dict[date, int], through: date) -> None:
+        """Store the counts of the deliveries through a day that are not stored yet, reading the feed once."""
+        missing = {day: batch for day, batch in new_deliveries(sizes, self._counts.batches).items() if day <= through}
         if not missing:
             return
-        events = usable_events(feed).where(F.col("received_date").isin(missing))
-        counts = materialize(activity_by(events, "event_date", "received_date"), "feed-counts", ["received_date"])
-        for night in missing:
-            self._counts.apply(night.isoformat(), counts.where(F.col("received_date") == night))
-
-    def _refit_and_publish(self, night: date) -> None:
-        received = F.col("received_date").isNull() | (F.col("received_date") <= night)
-        known = self._counts.read(received & (F.col("event_date") <= night))
-
-        # The stored counts are small per shop, so one shuffle by shop serves both the sum and the lags.
-        by_day = known.repartition("shop_id").groupBy("shop_id", "event_date")
-        model = fit_ridge(anchors(by_day.agg(*(F.sum(s).alias(s) for s in SERIES))), LOG_PAYMENTS, log_lags())
-        forecasts = self._forecasts()
-        if model is None:
-            forecasts.write(empty_table(self.spark, forecasts.schema), night)
-            return
-        self._models().write(model.to_table(self.spark), night)
-        tomorrow = lags_before(known, night + timedelta(days=1))
-        forecasts.write(tomorrow.select("shop_id", F.exp(model.predict()).alias("predicted")), night)
+        if any(night >= min(missing).isoformat() for (night,) in self._sums().parts):
+            raise LateDeliveryError(f"the delivery of {min(missing)} came after that night or a later one was run")
+        events = usable_events(feed).where(F.col("received_date").isin(list(missing)))
+        counts = self._laid_out(activity_by(events, "event_date", "received_date"))
+        counts = materialize(counts, "feed-counts", ["received_date"])
+        for day, batch in missing.items():
+            self._counts.apply(batch, counts.where(F.col("received_date") == day))
+
+    def _laid_out(self, counts: DataFrame) -> DataFrame:
+        """Add the zone, and mark each delivery's first payment day of a shop unless an earlier one is stored."""
+        stored = self._counts.read(F.col("is_first")).groupBy("shop_id").agg(F.min("event_date").alias("stored_first"))
+        first = F.min(pay_day()).over(Window.partitionBy("shop_id", "received_date"))
+        is_first = first.eqNullSafe(F.col("event_date")) & F.expr("stored_first IS NULL OR event_date < stored_first")
+        return _ZONING.placed(counts.join(stored, "shop_id", "left").withColumn("is_first", is_first))
+
+    def _refit_and_publish(self, nights: list[date]) -> None:
+        sums = self._sums_of(nights) if nights else {}
+        stored_sums, models, forecasts = self._sums(), self._models(), self._forecasts()
+
+        def publish(night: date) -> None:
+            stored_sums.write(sums[night].to_table(self.spark), night)
+            if not sums[night].rows:
+                forecasts.write(empty_table(self.spark, forecasts.schema), night)
+                return
+            model = sums[night].fit(LOG_PAYMENTS, log_lags())
+            models.write(model.to_table(self.spark), night)
+            known, is_recent = self.counts_known_on(night), F.col("event_date") > night - timedelta(LAG_DEPTH)
+            needed = known.where(is_recent).union(known.where(F.col("is_first") & ~is_recent))
+            tomorrow = lags_before(needed, night + timedelta(days=1))
+            forecasts.write(tomorrow.select("shop_id", F.exp(model.predict()).alias("predicted")), night)
+
+        side_by_side(self.spark, publish, nights)
+
+    def _sums_of(self, nights: list[date]) -> dict[date, Moments]:
+        """The training sums of ascending nights, each from the one before it."""
+        stored, nothing = self._sums(), Moments.empty(_TERMS)
+        earlier = [date.fromisoformat(night) for (night,) in stored.parts if night < nights[0].isoformat()]
+        if earlier:
+            nights = [earlier[-1], *nights]
+            sums = {nights[0]: Moments.from_table(_TERMS, stored.read().where(F.col("run_date") == nights[0]))}
+        else:
+            # The stored counts are small per shop, so one shuffle by shop serves both the sum and the lags.
+            days = _added_up(self.counts_known_on(nights[0]).repartition("shop_id"), "shop_id", "event_date")
+            sums = {nights[0]: moments_by(anchors(days), F.lit(0), _TERMS).get(0, nothing)}
+        if steps := list(pairwise(nights)):
+            versions = moments_by(self._anchors_near_news(steps), F.struct("night", "as_of"), _TERMS)
+            for previous, night in steps:
+                new, old = (versions.get((night, as_of), nothing) for as_of in (night, previous))
+                sums[night] = sums[previous] + (new - old)
+        return sums
+
+    def _anchors_near_news(self, steps: list[tuple[date, date]]) -> DataFrame:
+        """For each step, the anchors near counts that are new to its ``night``, ``as_of`` then and before."""
+        pairs = ", ".join(f"struct(DATE '{start}' AS previous, DATE '{end}' AS night)" for start, end in steps)
+        since = steps[0][0]
+        news = self._counts.read((F.col("received_date") > since) | (F.col("event_date") > since))
+        news = news.selectExpr("shop_id", "event_date", "received_date", f"inline(array({pairs}))")
+        news = news.where(_is_known(F.col("night")) & ~_is_known(F.col("previous")))
+
+        first_days = self._counts.read(F.col("is_first"))
+        shops = news.select("shop_id", *_STEP).distinct().join(first_days, "shop_id")
+        shops = shops.groupBy("shop_id", *_STEP).agg(
+            *(F.min(F.when(_is_known(F.col(day)), F.col("event_date"))).alias(f"{day}_first") for day in _STEP)
+        )
+        # An earlier first payment also ends the warm-up sooner, which frees days after the old first day.
+        freed = f"IF(night_first < previous_first, previous_first + {STRICT.warmup - LAG_DEPTH}, NULL)"
+        days = news.join(shops, ["shop_id", *_STEP]).withColumn("day", F.expr(f"explode(array(event_date, {freed}))"))
+        reach = _ZONING.reach(days, F.col("day") - LAG_DEPTH, F.col("day") + LAG_DEPTH, *shops.columns[1:])
+        reach = materialize(reach.distinct(), "night-reach")
+
+        nearby = self._counts.read(in_zones(reach)).join(reach, ["shop_id", "zone"]).repartition("shop_id", "night")
+        both = nearby.selectExpr("*", "stack(2, previous, previous_first, night, night_first) AS (as_of, first_date)")
+        series = _added_up(both.where(_is_known(F.col("as_of"))), *_VERSIONS.keys, "first_date", "event_date")
+        lagged = with_lags(series, SERIES, LAG_DAYS, "drop", _VERSIONS)
+        return lagged.where(F.col("pay_events").isNotNull() & STRICT.warmed_up())
 
     def _forecasts(self) -> PartTable:
         return PartTable(self.spark, f"{self.folder}/forecasts", _FORECAST_SCHEMA, ["run_date"])
@@ -92,10 +177,27 @@ class NightlyCycle:
     def _models(self) -> PartTable:
         return PartTable(self.spark, f"{self.folder}/models", f"run_date date, {MODEL_SCHEMA}", ["run_date"])
 
+    def _sums(self) -> PartTable:
+        return PartTable(self.spark, f"{self.folder}/sums", f"run_date date, {MOMENTS_SCHEMA}", ["run_date"])
 
-def nightly_forecast_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecasts that the cycle publishes on each night of the feed."""
+
+def _is_known(night: Column) -> Column:
+    """Whether a count has been received by a night and is not dated after it."""
+    return (F.col("received_date").isNull() | (F.col("received_date") <= night)) & (F.col("event_date") <= night)
+
+
+def _added_up(counts: DataFrame, *key: str) -> DataFrame:
+    return counts.groupBy(*key).agg(*(F.sum(series).alias(series) for series in SERIES))
+
+
+def run_cycle(spark: SparkSession, data_dir: str) -> NightlyCycle:
+    """A new cycle in the shared scratch folder that has run every night of the feed."""
     cycle = NightlyCycle(spark, scratch_folder(spark, "nightly"))
     cycle.load_logs(*read_logs(spark, data_dir))
     cycle.run_pending(read_table(spark, data_dir, "event_feed"))
-    return cycle.read()
+    return cycle
+
+
+def nightly_forecast_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecasts that the cycle publishes on each night of the feed."""
+    return run_cycle(spark, data_dir).read()
