@@ -74,6 +74,34 @@ def test_commands_that_keep_state(run, data_dir, tmp_path, capsys, command, rows
     assert run("unused-files", tmp_path / "state") == 0 and ".parquet" not in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("command", ["validate", "backfill", "daily-series"])
+def test_other_commands_take_renamed_inputs_too(run, data_dir, tmp_path, command):
+    Path(data_dir, "user_pay.parquet").rename(Path(data_dir, "paid.parquet"))
+    assert run(command, data_dir, tmp_path / "out") == 1
+    assert run(command, data_dir, tmp_path / "out", "--table", "user_pay=paid.parquet") == 0
+
+
+@pytest.mark.parametrize("command, option, rows", [("daily-series", "--series", 4), ("compact-logs", "--log-store", 5)])
+def test_features_from_what_another_command_stored(run, data_dir, tmp_path, command, option, rows):
+    assert run(command, data_dir, tmp_path / "stored") == 0
+    assert run("features", data_dir, tmp_path / "out", option, tmp_path / "stored") == 0
+    assert pq.read_table(tmp_path / "out").shape == (rows, 44)
+
+
+def test_audit_of_a_csv_table(run, data_dir, tmp_path, capsys):
+    assert run("features", data_dir, tmp_path / "table", "--format", "csv") == 0
+    assert run("audit", data_dir, tmp_path / "table", tmp_path / "stale", "--format", "csv") == 0
+    assert "|pay_events_9|4|4|6|0|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_nights_are_scored_from_the_state_folder_alone(run, tmp_path):
+    feed = [(n, at(20 + n // 2), log, 1, 1, at(20 + n // 2)) for n, log in enumerate(["pay", "view", "pay"])]
+    data_dir = write_tables(tmp_path / "in", user_pay=LOG, user_view=LOG, event_feed=feed)
+    assert run("nightly", data_dir, tmp_path / "state") == 0
+    assert run("score-nights", tmp_path / "state", "--export", tmp_path / "out") == 0
+    assert pq.read_table(tmp_path / "out")["actual_events"].to_pylist() == [1]
+
+
 def test_a_missing_input_is_named(run, tmp_path, capsys):
     assert run("features", tmp_path, tmp_path / "out") == 1
     assert "user_pay.parquet" in capsys.readouterr().err and not (tmp_path / "out").exists()

@@ -1,7 +1,8 @@
 """The ridge models have one solution each, which plain least squares must reproduce."""
 
+from collections import Counter
 from datetime import date, timedelta
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -9,12 +10,16 @@ from pytest import approx
 
 from tests.awkward import TABLES
 from tests.brute_force import daily_counts, lags, log_prediction, ready_days, ridge, rms
-from tests.support import files_in, rows_of
+from tests.support import at, day, files_in, frame, rows_of
+from tillcast.jobs import nightly
+from tillcast.jobs.forecast_monitor import ForecastMonitor
 from tillcast.jobs.nightly import NightlyCycle
 from tillcast.models.autoregression import per_shop_autoregression
-from tillcast.models.fitting import fit_with_levels
+from tillcast.models.fitting import moments_by
 from tillcast.models.lag_regression import TEST_FROM, lag_depth_selection, linear_pay_forecast
-from tillcast.models.linear_model import LinearModel
+from tillcast.models.level_effects import LevelModel, fit_with_levels
+from tillcast.models.reconciliation import reconciled_pay_forecast
+from tillcast.operators.feed import LateDeliveryError
 from tillcast.sources.readers import read_logs, read_table
 
 PAYS, VIEWS = daily_counts(TABLES["user_pay"]), daily_counts(TABLES["user_view"])
@@ -34,7 +39,7 @@ def test_linear_forecast(spark, awkward_dir):
 
 def test_lag_depth_selection(spark, awkward_dir):
     expected = []
-    months = sorted({day.replace(day=1) for _, day in ANCHORS})
+    months = sorted({anchor.replace(day=1) for _, anchor in ANCHORS})
     for month, depth, uses_views in product(months[1:], (1, 3, 7, 14), (False, True)):
         inputs = {key: row[:depth] + row[14 : 14 + depth * uses_views] for key, row in ANCHORS.items()}
         training = [key for key in ANCHORS if key[1] < month]
@@ -57,9 +62,9 @@ def test_per_shop_autoregression(spark, awkward_dir):
     assert rows_of(per_shop_autoregression(spark, awkward_dir)) == expected != []
 
 
-def forecasts_of_night(night: date) -> list[tuple]:
+def counts_of_night(night: date) -> tuple[Counter, ...]:
     received = [event for event in set(TABLES["event_feed"]) if event[1].date() <= night]
-    pays, views = (
+    return tuple(
         daily_counts(
             event
             for event in TABLES[f"user_{log}"] + [event[3:] for event in received if event[2] == log]
@@ -67,6 +72,10 @@ def forecasts_of_night(night: date) -> list[tuple]:
         )
         for log in ("pay", "view")
     )
+
+
+def forecasts_of_night(night: date) -> list[tuple]:
+    pays, views = counts_of_night(night)
     training = ready_days(pays, views, pays)
     solution = ridge(list(training.values()), [pays[key] for key in training])
     tomorrow = ready_days(pays, views, {(shop, night + timedelta(1)) for shop, _ in pays})
@@ -94,11 +103,88 @@ def test_nightly_cycle_resumes_and_repeats_single_nights(spark, awkward_dir, tmp
     assert rows_of(cycle().read()) == expected
 
 
+def test_nights_can_be_run_in_any_order_and_are_scored_by_what_each_knew(spark, awkward_dir, tmp_path):
+    cycle, feed = NightlyCycle(spark, str(tmp_path)), read_table(spark, awkward_dir, "event_feed")
+    nights = [date(2024, 5, n) for n in (1, 2, 3, 4)]
+    cycle.load_logs(*read_logs(spark, awkward_dir))
+    cycle.run_night(feed, nights[2])
+    assert rows_of(cycle.read()) == forecasts_of_night(nights[2]) != []
+    assert cycle.run_pending(feed) == [*nights[:2], nights[3]]
+    forecasts = rows_of(cycle.read())
+    assert forecasts == [forecast for night in nights for forecast in forecasts_of_night(night)]
+
+    expected = []
+    for run_date, scored_on in combinations(nights, 2):
+        pays, _ = counts_of_night(scored_on)
+        pairs = [(value, pays[shop, night + timedelta(1)]) for night, shop, value in forecasts if night == run_date]
+        predicted, actual = np.array(pairs).T
+        figures = predicted.sum(), actual.sum(), np.abs(predicted - actual).mean(), rms(predicted - actual)
+        expected.append((run_date, scored_on, len(pairs), *map(approx, figures)))
+    monitor = ForecastMonitor(cycle)
+    assert monitor.score_pending() == nights and monitor.score_pending() == []
+    finished = files_in(tmp_path)
+    monitor.score_night(nights[2])
+    assert all("scored_on=2024-05-03" in path.parts for path, _ in files_in(tmp_path).items() ^ finished.items())
+    assert rows_of(monitor.read()) == expected
+
+
+def test_a_later_night_exchanges_only_the_anchors_near_its_news(spark, tmp_path, monkeypatch):
+    log = [(shop, 1, at(n)) for shop in range(20) for n in range(-200, 0) for _ in range(1 + n * shop % 3)]
+    news = {1: [(0, 1, at(1))], 2: [(1, 1, at(-100)), (2, 1, at(-400))]}
+    feed = [(event[0], at(night), "pay", *event) for night, delivery in news.items() for event in delivery]
+    cycle = NightlyCycle(spark, str(tmp_path))
+    cycle.load_logs(frame(spark, "user_pay", log), frame(spark, "user_view", log))
+    cycle.run_pending(frame(spark, "event_feed", feed), max_nights=1)
+
+    summed = []
+    monkeypatch.setattr(nightly, "moments_by", lambda rows, *args: summed.append(rows) or moments_by(rows, *args))
+    cycle.run_pending(frame(spark, "event_feed", feed))
+    assert 0 < sum(rows.count() for rows in summed) <= 2 * 2 * 28
+    pays = daily_counts([*log, *news[1], *news[2]])
+    training = ready_days(pays, daily_counts(log), pays)
+    model = cycle.model_of(day(2))
+    assert [model.intercept, *model.weights.values()] == approx(ridge([*training.values()], [*map(pays.get, training)]))
+
+    for late_day in (2, 0):
+        with pytest.raises(LateDeliveryError, match=str(day(late_day))):
+            cycle.run_pending(frame(spark, "event_feed", [*feed, (9, at(late_day), "pay", 1, 1, at(0))]))
+
+
 def test_level_effects_are_learned_saved_and_neutral_when_unseen(spark, tmp_path):
     rows = spark.range(3000).selectExpr(
         "id % 10 AS x", "array('a b', 'null', NULL)[id % 3] AS kind", "2 * x + array(-1, 0, 1)[id % 3] AS y"
     )
-    fit_with_levels(rows, "y", ["x"], ["kind"], penalty=0.01).save(spark, str(tmp_path / "model"))
-    model = LinearModel.load(spark, str(tmp_path / "model"))
-    cases = spark.sql("SELECT 5 AS x, explode(array('a b', 'null', NULL, 'new')) AS kind")
-    assert [value for (value,) in cases.select(model.predict()).collect()] == pytest.approx([9, 10, 11, 10], abs=0.01)
+    fit_with_levels(rows, "y", ["x"], ["kind"], penalty=0.01).save(str(tmp_path / "model"))
+    model = LevelModel.load(spark, str(tmp_path / "model"))
+    cases = spark.sql("SELECT 5 AS x, posexplode(array('a b', 'null', NULL, 'new')) AS (n, kind)")
+    assert [value for _, value in rows_of(model.apply(cases), "n", "value")] == approx([9, 10, 11, 10], abs=0.01)
+
+
+def test_each_of_5000_locations_gets_its_effect_however_few_rows_it_has(spark, tmp_path):
+    locations = spark.range(5000).selectExpr("id AS location", "id % 7 AS city", "sin(id) + city / 10 AS effect")
+    rows = locations.selectExpr("*", "explode(array(-1, 1)) AS x").selectExpr("*", "effect + 3 * x AS y")
+    fit_with_levels(rows, "y", ["x"], ["city", "location"], penalty=0.001).save(str(tmp_path / "model"))
+    model = LevelModel.load(spark, str(tmp_path / "model"))
+    assert rows_of(model.levels.groupBy("term").count()) == [("city", 7), ("location", 5000)]
+    assert model.apply(rows).selectExpr("max(abs(value - y))").first()[0] < 0.001
+
+
+def test_reconciled_forecasts_solve_the_weighted_least_squares_problem(spark, awkward_dir):
+    last_day = date(2024, 4, 30)
+    shops = sorted({shop for shop, paid_on in PAYS if 0 <= (last_day - paid_on).days < 56})
+    places = [{row[1:3] for row in TABLES["shop_info"] if row[0] == shop} for shop in shops]
+    paths = [(*(place.pop() if len(place) == 1 else (None, None)), shop) for place, shop in zip(places, shops)]
+    groups = list({path[:depth] for path in paths for depth in range(4)})
+    members = np.array([[path[: len(group)] == group for path in paths] for group in groups], float)
+    totals = members @ [[PAYS[shop, last_day - timedelta(age)] for age in range(56)] for shop in shops]
+    scale = totals.sum(axis=1) ** -0.5
+
+    expected = {}
+    for horizon in range(1, 8):
+        base = np.median(totals[:, 7 - horizon :: 7], axis=1)
+        coherent = members @ np.linalg.lstsq(members * scale[:, None], base * scale, rcond=None)[0]
+        for group, values in zip(groups, zip(base, coherent)):
+            expected[(len(group), *group, *[None] * (3 - len(group)), last_day + timedelta(horizon))] = values
+    rows = rows_of(reconciled_pay_forecast(spark, awkward_dir))
+    assert len(rows) == len(expected) and any(row[5] != approx(row[6]) for row in rows)
+    assert {row[:5]: approx(row[5:], abs=1e-8) for row in rows} == expected

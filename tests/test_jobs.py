@@ -8,17 +8,41 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import awkward
-from tests.support import assert_same, at, day, events, files_in, frame, rows_of, run_sql, write_tables
+from tests.support import (
+    arrow_table,
+    assert_same,
+    at,
+    day,
+    events,
+    files_in,
+    frame,
+    listing,
+    rows_of,
+    run_sql,
+    settings,
+    write_tables,
+)
+from tillcast.catalog import QUERIES
+from tillcast.jobs.audit import audit_features
 from tillcast.jobs.backfill import backfill_features
 from tillcast.jobs.counts_merge import DAILY_COUNTS_MERGE_SQL, DailyCounts
-from tillcast.jobs.feature_export import export_features, files_for_logs
+from tillcast.jobs.feature_export import export_features, export_from_series
+from tillcast.jobs.log_store import LOG_COMPACTION_JOB_SQL, LogStore
 from tillcast.jobs.refresh import LagTable
 from tillcast.jobs.shop_upsert import SHOP_INFO_UPSERT_SQL, ShopDimension
 from tillcast.jobs.stored_series import activity_from_series, store_calendar_logs, store_daily_series
 from tillcast.jobs.text_ingest import ingest_export
 from tillcast.jobs.validation import validate_inputs
 from tillcast.operators.counts import activity_by_day
-from tillcast.plans.feature_tables import COUNT_COLUMNS, FEATURE_SCHEMA, FEATURE_TABLE_STRICT_SQL, strict_anchors
+from tillcast.operators.feed import LateDeliveryError
+from tillcast.plans.feature_tables import (
+    COUNT_COLUMNS,
+    FEATURE_SCHEMA,
+    FEATURE_TABLE_STRICT_SQL,
+    ORIGINAL_LAG_DAYS,
+    strict_anchors,
+    strict_features,
+)
 from tillcast.sources.readers import read_logs, read_shops, read_table
 from tillcast.sources.schemas import SCHEMAS, SHOP_ATTRIBUTES, SchemaError
 
@@ -54,10 +78,48 @@ def test_export_takes_text_times_and_attributes_of_any_type(spark, tmp_path):
     assert rows_of(written, "date", "score", "view_events_14") == [("2024-03-02", 4.5, 1)]
 
 
-def test_large_logs_are_not_written_by_one_task(spark, sample_dir, monkeypatch):
-    assert files_for_logs(spark, sample_dir) == 1
-    monkeypatch.setattr("tillcast.jobs.feature_export.SINGLE_FILE_LOG_BYTES", 1000)
-    assert files_for_logs(spark, sample_dir) is None
+def test_only_the_zero_filled_export_is_written_in_parallel(spark, sample_dir):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        names = ("feature_job", "feature_job_csv", "feature_job_zero_filled")
+        parquet, csv, zero_filled = (len(QUERIES[name](spark, sample_dir).inputFiles()) for name in names)
+    assert parquet == csv == 1 < zero_filled
+
+
+@pytest.fixture
+def own_files(tmp_path):
+    """Inputs under other names, with text ids that are equal as numbers or without regard to case."""
+    ids = ["7", "07", "S7", "s7", " 7", "", "unlisted"]
+    rows = [{"shop_id": shop, "user_id": 1, "timestamp": at(n)} for k, shop in enumerate(ids) for n in [*range(17)] * k]
+    shops = arrow_table("shop_info", [listing(0)] * 6).set_column(0, "shop_id", pa.array(ids[:6]))
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "log.gz.parquet")
+    pq.write_table(shops, tmp_path / "shops.gz.parquet")
+    return {"user_pay": "log.gz.parquet", "user_view": "log.gz.parquet", "shop_info": "shops.gz.parquet"}
+
+
+def test_text_ids_match_exactly_and_pass_unchanged(spark, tmp_path, own_files):
+    folder, expected = str(tmp_path), [("", 5), (" 7", 4), ("07", 1), ("S7", 2), ("s7", 3)]
+    exported = export_features(spark, folder, f"{folder}/out", file_names=own_files)
+    backfilled = backfill_features(spark, folder, f"{folder}/months", file_names=own_files)
+    assert rows_of(exported, "shop_id", "pay_events") == rows_of(backfilled, "shop_id", "pay_events") == expected
+    report = validate_inputs(spark, folder, f"{folder}/rejects", own_files).where("finding <> 'ok'")
+    assert rows_of(report, "finding", "n_rows", "n_shops") == [("unlisted_shop", 6 * 17, 1)] * 2
+
+
+def test_text_ids_are_not_joined_with_numbers(spark, tmp_path, own_files):
+    pq.write_table(arrow_table("shop_info", [listing(7)]), tmp_path / own_files["shop_info"])
+    with pytest.raises(SchemaError, match="user_view.shop_id is string; shop_info.shop_id is bigint"):
+        export_features(spark, str(tmp_path), str(tmp_path / "out"), file_names=own_files)
+
+
+def test_features_are_built_from_the_stored_series_without_the_logs(spark, awkward_dir, tmp_path):
+    data_dir, series_dir = write_tables(tmp_path / "in", **awkward.TABLES), str(tmp_path / "series")
+    store_daily_series(spark, data_dir, series_dir)
+    for log in ("user_pay", "user_view"):
+        Path(data_dir, f"{log}.parquet").write_text("deliberately not Parquet any more")
+    written = export_from_series(spark, series_dir, f"{data_dir}/shop_info.parquet", str(tmp_path / "out"))
+    assert_same(written, run_sql(awkward_dir, FEATURE_TABLE_STRICT_SQL))
+    with pytest.raises(FileNotFoundError, match="daily series"):
+        export_from_series(spark, str(tmp_path / "out"), f"{data_dir}/shop_info.parquet", str(tmp_path / "other"))
 
 
 def test_calendar_logs_lie_in_one_folder_per_log_and_month(spark, tmp_path):
@@ -136,6 +198,64 @@ def test_count_merge_resumes_and_ignores_repeated_batches(spark, awkward_dir, tm
     assert_same(DailyCounts(spark, str(tmp_path)).read(), run_sql(awkward_dir, DAILY_COUNTS_MERGE_SQL))
 
 
+def test_a_merged_day_that_gains_events_is_an_error(spark, tmp_path):
+    counts, feed = DailyCounts(spark, str(tmp_path)), [(n, at(5), "pay", 1, 1, at(4)) for n in range(4)]
+    assert counts.merge_feed(frame(spark, "event_feed", feed[:2])) == [day(5)]
+    assert counts.merge_feed(frame(spark, "event_feed", feed[:2] * 2)) == []
+    with pytest.raises(LateDeliveryError, match="2024-02-20 was taken in with 2 events and now has 4"):
+        counts.merge_feed(frame(spark, "event_feed", feed))
+
+
+def test_audit_tells_mislabelled_columns_from_stale_values(spark, tmp_path):
+    log, shops = frame(spark, "user_pay", events(1, range(19))), frame(spark, "shop_info", [listing(1)])
+    table = strict_features(log, log, shops, lag_days=ORIGINAL_LAG_DAYS)
+    with_late_views = log.union(frame(spark, "user_view", [(1, 1, at(2))] * 50))
+    report = audit_features(table, activity_by_day(log, with_late_views), str(tmp_path / "stale"))
+    findings = {name: figures for name, *figures in rows_of(report)}
+    assert len(findings) == 29 and findings["pay_events"] == [3, 0, 0, 0]
+    assert findings["pay_events_6"] == [3, 3, 7, 0] and findings["view_events_9"] == [3, 3, 6, 0]
+    assert findings["view_events_14"] == [3, 1, 14, 1]
+    assert rows_of(pq.read_table(tmp_path / "stale")) == [(1, day(16), "view_events_14", 3, 53)]
+
+
+def test_log_store_resumes_and_compacts_only_what_needs_it(spark, awkward_dir, tmp_path, monkeypatch):
+    def open_store():
+        store = LogStore(spark, str(tmp_path / "a store"))
+        store.load_logs(*(log.repartition(2) for log in read_logs(spark, awkward_dir)))
+        return store
+
+    def stop_after_writing_files(step):
+        store = open_store()
+        monkeypatch.setattr(store._list, "apply", lambda batch, rows: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            step(store)
+
+    feed = read_table(spark, awkward_dir, "event_feed")
+    assert open_store().add_feed(feed, max_batches=1) == [date(2024, 5, 1)]
+    stop_after_writing_files(lambda store: store.add_feed(feed))
+    open_store().add_feed(feed)
+    stop_after_writing_files(LogStore.compact)
+
+    report = open_store().compact().collect()
+    assert all(row.files_after == 1 and row.rows_after == row.rows_before for row in report)
+    assert max(row.files_before for row in report) > 2
+    store, finished = open_store(), files_in(tmp_path)
+    assert store.add_feed(feed) == [] and store.compact().where("files_before > 1").isEmpty()
+    assert files_in(tmp_path) == finished
+    assert_same(store.read(), run_sql(awkward_dir, LOG_COMPACTION_JOB_SQL))
+    stored = list((tmp_path / "a store" / "logs").rglob("*.gz.parquet"))
+    assert len(stored) - len(store.unused_files()) == len(report)
+
+
+def test_compaction_splits_a_large_folder_by_the_target_size(spark, tmp_path):
+    store = LogStore(spark, str(tmp_path))
+    log = spark.range(40_000, numPartitions=20).selectExpr("xxhash64(id)", "1L", "CAST(NULL AS timestamp_ntz)")
+    store.load_logs(log.toDF(*SCHEMAS["user_pay"].names), frame(spark, "user_view", []))
+    ((*_, files_before, _, files_after, rows_after),) = store.compact(target_bytes=100_000).collect()
+    assert (files_before, files_after, rows_after) == (20, 4, 40_000)
+    assert all(50_000 < size <= 100_000 for (size,) in rows_of(store.files(), "bytes"))
+
+
 def test_refresh_equals_a_rebuild_despite_a_stop_and_overlapping_feeds(spark, awkward_dir, tmp_path, monkeypatch):
     logs, feed = read_logs(spark, awkward_dir), read_table(spark, awkward_dir, "event_feed")
     table = LagTable(spark, str(tmp_path))

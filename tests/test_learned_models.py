@@ -11,11 +11,14 @@ from pytest import approx
 
 from tests.awkward import TABLES
 from tests.brute_force import rms
-from tests.support import at, rows_of, run_sql, write_tables
+from tests.support import assert_same, at, day, rows_of, run_sql, write_tables
 from tillcast.catalog import QUERIES
+from tillcast.models import attribute_model, rhythms
+from tillcast.models.intervals import payment_ranges
 from tillcast.models.rhythms import cluster_profiles
 from tillcast.plans import shared_sql as sql
-from tillcast.plans.feature_tables import PAY_LAGS
+from tillcast.plans.feature_tables import LAG_COLUMNS, PAY_LAGS
+from tillcast.sources.readers import read_inputs
 
 LATER_ANCHORS = f"WITH {sql.ANCHORS} SELECT * RENAME (d AS anchor_date) FROM anchors WHERE d >= '2024-04-01'"
 
@@ -63,6 +66,44 @@ def test_explanations_add_up_to_the_forecasts(spark, sample_dir):
     assert explained.contribution.abs().groupby(explained.feature_kind).sum().idxmax() == "lag"
 
 
+def test_a_saved_model_is_explained_without_a_refit(spark, awkward_dir, tmp_path, monkeypatch):
+    model_dir = str(tmp_path / "model")
+    rows = attribute_model.train_full_model(read_inputs(spark, awkward_dir), date(2024, 3, 1), model_dir)
+    monkeypatch.delattr(attribute_model, "fit_with_levels")
+    explained = attribute_model.forecast_explanations(spark, awkward_dir, model_dir=model_dir)
+    forecasts = attribute_model.forecast(model_dir, rows).where("anchor_date >= '2024-04-01'").toArrow()
+    assert len(forecasts) > 0
+    assert_same(explained.where("feature = 'month'").select(forecasts.column_names), forecasts)
+
+
+def test_a_size_band_moves_smoothly_from_the_pooled_range_to_its_own(spark):
+    # Small shops keep their level. Three much larger ones, with 0, 5 and 200 training days, double theirs.
+    shops = spark.sql("SELECT * FROM VALUES (1, 100, 1, 4000), (2, 1e3, 2, 0), (3, 1e4, 2, 5), (4, 1e5, 2, 200)")
+    anchors = shops.selectExpr(
+        "col1 AS shop_id",
+        "col2 * col3 AS pay_events",
+        f"explode(sequence(DATE '{day(0)}' - col4, DATE '{day(0)}')) AS event_date",
+        *(f"col2 AS {lag}" for lag in LAG_COLUMNS),
+    )
+    ranges = payment_ranges(anchors, day(0)).selectExpr("shop_id", "abs(ln(sqrt(low * high) / pay_events))")
+    _, unseen, thin, full = (error for _, error in rows_of(ranges))
+    assert unseen > thin > full
+
+
+def test_repeat_chances_beat_the_overall_share(spark, data_dir):
+    truth = """
+        SELECT shop_id, user_id, count(*) FILTER (d <= '2024-04-16') AS pay_events,
+            max(d) FILTER (d <= '2024-04-16') AS last_pay_date,
+            bool_or(d BETWEEN '2024-04-17' AND '2024-04-30') AS paid_again
+        FROM (SELECT *, "timestamp"::DATE AS d FROM user_pay WHERE COLUMNS(*) IS NOT NULL)
+        GROUP BY ALL HAVING pay_events > 0
+    """
+    rows = with_truth(spark, "repeat_payer_forecast", data_dir, truth)
+    assert rows.chance.between(0, 1).all()
+    if min(rows.paid_again.sum(), (~rows.paid_again).sum()) >= 1000:
+        assert np.square(rows.chance - rows.paid_again).mean() < 0.9 * rows.paid_again.var(ddof=0)
+
+
 @pytest.mark.parametrize("data", ["large_dir", "awkward_dir", "giant_shop_dir"])
 def test_intervals_cover_and_beat_order_statistics(spark, request, data):
     rows = with_truth(spark, "pay_forecast_intervals", request.getfixturevalue(data), LATER_ANCHORS)
@@ -161,6 +202,18 @@ def test_clusters_settle_even_when_all_profiles_are_nearly_equal(spark):
     assert np.mean(ids[np.square(points[:, None] - means).sum(axis=2).argmin(axis=1)] == labels) >= 0.99
 
 
+def test_slowly_moving_clusters_are_followed_to_the_end(spark, monkeypatch):
+    # From centres at the dense end of a long tail, the border creeps along for dozens of steps.
+    monkeypatch.setattr(rhythms, "_SLOTS", ["only"])
+    monkeypatch.setattr(rhythms, "_MAX_MISPLACED", 0)
+    steps, misplaced_share = [], rhythms._misplaced_share
+    monkeypatch.setattr(rhythms, "_misplaced_share", lambda *args: steps.append(misplaced_share(*args)) or steps[-1])
+    points = np.arange(1, 20_001) ** -0.5
+    table = pa.table({"shop_id": range(len(points)), "profile": points[:, None].tolist()})
+    rhythms._settle(spark.createDataFrame(table).coalesce(1), [[points[-1]], [points[-2]]], k=2)
+    assert len(steps) > 21 and steps[-1] == 0
+
+
 @pytest.mark.parametrize(
     "name, last_known, where, estimates",
     [
@@ -168,6 +221,7 @@ def test_clusters_settle_even_when_all_profiles_are_nearly_equal(spark):
         ("pay_forecast_intervals", date(2024, 3, 31), "anchor_date = '2024-04-01'", ["low", "high"]),
         ("fortnight_pay_forecast", date(2024, 4, 16), "true", ["predicted"]),
         ("shop_dormancy_risk", date(2024, 4, 9), "true", ["risk"]),
+        ("repeat_payer_forecast", date(2024, 4, 16), "true", ["chance"]),
     ],
 )
 def test_later_events_do_not_affect_estimates(spark, awkward_dir, tmp_path, name, last_known, where, estimates):

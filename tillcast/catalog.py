@@ -6,9 +6,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillcast.jobs import (
+    audit,
     backfill,
     counts_merge,
     feature_export,
+    forecast_monitor,
+    log_store,
     nightly,
     refresh,
     shop_upsert,
@@ -26,6 +29,8 @@ from tillcast.models import (
     intervals,
     lag_regression,
     new_shops,
+    reconciliation,
+    repeat_payers,
     rhythms,
     smoothing,
 )
@@ -104,7 +109,11 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         feature_export.feature_job,
         feature_export.feature_job_csv,
         feature_export.feature_job_zero_filled,
+        feature_export.feature_job_from_series,
+        audit.feature_table_audit,
+        log_store.log_compaction_job,
         nightly.nightly_forecast_cycle,
+        forecast_monitor.nightly_forecast_accuracy,
         refresh.feature_table_refresh,
         shop_upsert.shop_info_upsert,
         stored_series.calendar_columns,
@@ -142,6 +151,8 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         lag_regression.linear_pay_forecast,
         lag_regression.lag_depth_selection,
         new_shops.new_shop_demand,
+        reconciliation.reconciled_pay_forecast,
+        repeat_payers.repeat_payer_forecast,
         rhythms.shop_rhythm_clusters,
         smoothing.seasonal_smoothing_forecast,
         city_traffic.stream_city_payment_traffic,

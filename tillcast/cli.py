@@ -9,23 +9,29 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.catalog import QUERIES
+from tillcast.jobs.audit import audit_features, recount
 from tillcast.jobs.backfill import backfill_features
 from tillcast.jobs.counts_merge import DailyCounts
-from tillcast.jobs.feature_export import VARIANTS, export_features
+from tillcast.jobs.feature_export import VARIANTS, export_features, export_from_series, write_features
+from tillcast.jobs.forecast_monitor import ForecastMonitor
+from tillcast.jobs.log_store import TARGET_BYTES, LogStore
 from tillcast.jobs.nightly import NightlyCycle
 from tillcast.jobs.refresh import LagTable
 from tillcast.jobs.shop_upsert import ShopDimension
 from tillcast.jobs.stored_series import store_calendar_logs, store_daily_series
 from tillcast.jobs.text_ingest import ingest_export
 from tillcast.jobs.validation import validate_inputs
+from tillcast.operators.counts import activity_by_day
+from tillcast.operators.feed import LateDeliveryError
 from tillcast.session import create_session
-from tillcast.sources.readers import INPUT_TABLES, read_logs, read_shops, read_table, table_path
+from tillcast.sources.folders import exists
+from tillcast.sources.readers import INPUT_TABLES, read_logs, read_own_files, read_shops, read_table, table_path
 from tillcast.sources.retention import unused_files
-from tillcast.sources.schemas import SchemaError
-from tillcast.sources.writers import FORMATS, check_unused, write_table
+from tillcast.sources.schemas import SchemaError, with_matching_ids
+from tillcast.sources.writers import FORMATS, check_unused, read_written, write_table
 from tillcast.streaming.city_traffic import CityTrafficStream
 from tillcast.streaming.feed_routing import FeedRouter
-from tillcast.streaming.files import stream_table
+from tillcast.streaming.files import FILES_PER_BATCH, stream_table
 from tillcast.streaming.live_counts import DailyCountsStream
 from tillcast.streaming.live_features import FeatureTableStream
 from tillcast.streaming.silent_shops import SilentShopStream
@@ -44,26 +50,36 @@ STREAMS = {
 
 
 def _features(spark: SparkSession, args: Namespace) -> None:
-    """Build the feature table and write it."""
-    export_features(
-        spark,
-        args.input,
-        args.target,
-        args.format,
-        variant=args.variant,
-        num_files=None if args.parallel else args.files,
-        file_names=dict(args.table),
-    )
+    """Build the feature table from the logs, the stored daily series or a log store, and write it."""
+    names, layout = dict(args.table), {"num_files": args.files, "parallel": args.parallel}
+    if args.series:
+        shops = f"{args.input}/{names['shop_info']}" if "shop_info" in names else table_path(args.input, "shop_info")
+        export_from_series(spark, args.series, shops, args.target, args.format, variant=args.variant, **layout)
+    elif args.log_store:
+        if not exists(spark, args.log_store):
+            raise FileNotFoundError(f"no log store was found at {args.log_store}")
+        activity = activity_by_day(*LogStore(spark, args.log_store).logs())
+        (shops,) = read_own_files(spark, args.input, names, ["shop_info"])
+        tables = with_matching_ids({"log_store": activity, "shop_info": shops})
+        write_features(args.target, args.format, args.variant, *tables, **layout)
+    else:
+        export_features(spark, args.input, args.target, args.format, variant=args.variant, file_names=names, **layout)
 
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Check the three inputs, and set aside the rows that the feature job would lose or multiply."""
-    validate_inputs(spark, args.input, args.target).orderBy("table_name", "finding").show()
+    validate_inputs(spark, args.input, args.target, dict(args.table)).orderBy("table_name", "finding").show()
+
+
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """Check a written feature table against the logs and the feed, and write its stale values to TARGET."""
+    report = audit_features(read_written(spark, args.features, args.format), recount(spark, args.input), args.target)
+    report.show(report.count())
 
 
 def _daily_series(spark: SparkSession, args: Namespace) -> None:
     """Store both logs as counts per shop and day."""
-    store_daily_series(spark, args.input, args.target)
+    store_daily_series(spark, args.input, args.target, dict(args.table))
 
 
 def _calendar_logs(spark: SparkSession, args: Namespace) -> None:
@@ -79,7 +95,7 @@ def _ingest_export(spark: SparkSession, args: Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the unfinished months of the feature table."""
-    return backfill_features(spark, args.input, args.state, args.max_months)
+    return backfill_features(spark, args.input, args.state, args.max_months, dict(args.table))
 
 
 def _merge_counts(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -90,6 +106,16 @@ def _merge_counts(spark: SparkSession, args: Namespace) -> DataFrame:
     return counts.read()
 
 
+def _compact_logs(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add the feed's new delivery days to the stored raw logs, and compact their small files."""
+    store = LogStore(spark, args.state)
+    store.load_logs(*read_logs(spark, args.input))
+    store.add_feed(_complete_days(spark, args))
+    report = store.compact(args.file_megabytes << 20)
+    report.orderBy(report.columns).show(report.count())
+    return store.read()
+
+
 def _refresh_lags(spark: SparkSession, args: Namespace) -> DataFrame:
     """Bring the stored lag table up to date with the feed."""
     table = LagTable(spark, args.state)
@@ -117,12 +143,21 @@ def _nightly(spark: SparkSession, args: Namespace) -> DataFrame:
     return cycle.read()
 
 
+def _score_nights(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Score the forecasts in the state folder of the nightly job against the payments that came later."""
+    monitor = ForecastMonitor(NightlyCycle(spark, args.state))
+    if args.repeat:
+        monitor.score_night(args.repeat)
+    else:
+        monitor.score_pending()
+    return monitor.read()
+
+
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Take in the files that arrive in the input folder's table folders."""
     job = STREAMS[args.name].open(spark, args.state, args.input)
     streams = [stream_table(spark, table_path(args.input, t), t, args.files_per_batch) for t in job.sources]
-    job.start(*streams, every=args.every).awaitTermination()
-    return job.read()
+    return job.catch_up(*streams, every=args.every)
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -135,7 +170,7 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _unused_files(spark: SparkSession, args: Namespace) -> None:
     """List the files of a state folder that a retention policy may clear."""
-    for path in unused_files(spark, args.state):
+    for path in [*unused_files(spark, args.state), *LogStore(spark, args.state).unused_files()]:
         print(path)
 
 
@@ -162,7 +197,7 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillcast", description=__doc__)
     parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
     parser.add_argument("--conf", type=_pair, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
-    parser.set_defaults(export=None)
+    parser.set_defaults(export=None, table=[])
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable, *shared: ArgumentParser) -> ArgumentParser:
@@ -181,28 +216,37 @@ def build_parser() -> ArgumentParser:
         default=date.today() - timedelta(days=1),
         help="the last day whose feed is complete (default: yesterday)",
     )
+    file_names = _argument(
+        "--table", type=_pair, action="append", default=[], metavar="TABLE=FILE", help="an input under another name"
+    )
+    repeat = _argument("--repeat", type=date.fromisoformat, help="run this night again")
     stateful = (data, state, export, file_format)
 
-    features = command("features", _features, data, target, file_format)
+    features = command("features", _features, data, target, file_format, file_names)
     features.add_argument("--variant", choices=VARIANTS, default="original")
-    features.add_argument("--files", type=_positive, default=1, help="number of part files (default: 1)")
+    features.add_argument("--files", type=_positive, help="number of part files (default: 1, except for zero_filled)")
     features.add_argument("--parallel", action="store_true", help="let every task write its own file")
-    features.add_argument("--table", type=_pair, action="append", default=[], metavar="TABLE=FILE")
-    command("validate", _validate, data, target)
-    command("daily-series", _daily_series, data, target)
+    instead_of_logs = features.add_mutually_exclusive_group()
+    instead_of_logs.add_argument("--series", metavar="FOLDER", help="build from the output of daily-series")
+    instead_of_logs.add_argument("--log-store", metavar="STATE", help="build from the state folder of compact-logs")
+    command("validate", _validate, data, target, file_names)
+    command("audit", _audit, data, _argument("features", metavar="FEATURES"), target, file_format)
+    command("daily-series", _daily_series, data, target, file_names)
     command("calendar-logs", _calendar_logs, data, target)
     command("ingest-export", _ingest_export, data, target)
 
-    backfill = command("backfill", _backfill, *stateful)
+    backfill = command("backfill", _backfill, *stateful, file_names)
     backfill.add_argument("--max-months", type=_positive, help="stop after this many months")
     command("merge-counts", _merge_counts, *stateful, through)
+    compact_logs = command("compact-logs", _compact_logs, *stateful, through)
+    compact_logs.add_argument("--file-megabytes", type=_positive, default=TARGET_BYTES >> 20)
     command("refresh-lags", _refresh_lags, *stateful)
     command("upsert-shops", _upsert_shops, *stateful)
-    nightly = command("nightly", _nightly, *stateful, through)
-    nightly.add_argument("--repeat", type=date.fromisoformat, help="run this night again")
+    command("nightly", _nightly, *stateful, through, repeat)
+    command("score-nights", _score_nights, state, export, file_format, repeat)
     stream = command("stream", _stream, _argument("name", choices=STREAMS), *stateful)
     stream.add_argument("--every", help='keep running and look for files at this interval, such as "5 minutes"')
-    stream.add_argument("--files-per-batch", type=_positive)
+    stream.add_argument("--files-per-batch", type=_positive, default=FILES_PER_BATCH)
     command("unused-files", _unused_files, state)
 
     query = command("query", _query, _argument("name", choices=QUERIES, metavar="NAME"), data, export, file_format)
@@ -226,7 +270,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in QUERIES.items():
             print(f"{name:30} {query.__doc__.splitlines()[0]}")
         return 0
-    if args.command == "features" and not set(dict(args.table)) <= set(INPUT_TABLES):
+    if not set(dict(args.table)) <= set(INPUT_TABLES):
         parser.error(f"--table must name one of {', '.join(INPUT_TABLES)}")
     if args.command == "query" and args.date and not _takes_date(QUERIES[args.name]):
         parser.error(f"{args.name} takes no date")
@@ -240,7 +284,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         result = args.run(spark, args)
         if args.export:
             write_table(result, args.export, args.format)
-    except (FileExistsError, FileNotFoundError, SchemaError) as error:
+    except (FileExistsError, FileNotFoundError, LateDeliveryError, SchemaError) as error:
         print(f"tillcast: {error}", file=sys.stderr)
         return 1
     return 0
