@@ -29,7 +29,7 @@ def test_a_line_is_judged_by_its_share_of_the_pages_of_its_own_site(spark):
 
 
 def test_hosts_can_come_from_urls(spark):
-    urls = ["https://WWW.Example.com/a", "http://example.com:80/b#c", "https://example.com", "https://example.net", "::"]
+    urls = ["https://WWW.Example.com/a", "http://example.com:80/b#c", "http://example.com", "http://example.net", "::"]
     docs = documents(spark, [f"footer\n{url}" for url in urls], sources=urls)
     result = by_id(drop_boilerplate(docs, host_of(F.col("source"))))
     assert [result[n]["n_dropped"] for n in range(5)] == [1, 1, 1, 0, 0]
