@@ -1,8 +1,8 @@
 """From raw documents to training tokens: language filter, boilerplate, near copies, benchmark leaks, BPE.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the
-last return the columns that they were given. Nulls, repeated rows and empty tables pass through each stage as
-its operator describes.
+last return the columns that they were given. Extra columns are among them, whatever their names. An empty
+table stays empty, and no text is cut short.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,43 +18,57 @@ from tillcast.llm.near_dedup import drop_near_duplicates
 from tillcast.llm.queries import RANK_FILE, read_corpus, vocabulary_path
 from tillcast.sources.writers import materialize
 
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop the texts that fit none or have no letter."""
-    identified = identify_languages(_set_aside(docs, "text"), train_identifier(docs))
-    return identified.where("NOT rejected").select("document.*")
+    """Learn the languages from the labelled documents, and drop the texts that fit none or have no letter.
+
+    Null and empty texts therefore go. A document without a label is judged by its text like any other.
+    """
+    identified = identify_languages(_guarded(docs), train_identifier(docs))
+    return _with_columns_of(docs, identified.where("NOT rejected"))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that a source repeats on many pages. All documents stay, with ``n_chars`` brought up to date."""
-    cleaned = drop_boilerplate(_set_aside(docs, "doc_id", "text", "source"))
-    n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("document.n_chars"))
-    document = F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return cleaned.select(document.alias("document")).select("document.*")
+    """Remove the lines that a source repeats on many pages. Documents without a source count as one site.
+
+    All rows stay, also those with a null text or none left, and ``n_chars`` follows a text that was changed.
+    """
+    n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return _with_columns_of(docs, drop_boilerplate(_guarded(docs)).withColumn("n_chars", n_chars))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares 80% of its five-word shingles."""
+    """Keep the document with the smallest id of each group that shares 80% of its five-word shingles.
+
+    Null ids rank last, a repeated row stays once, and texts without words belong to no group and stay.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the data folder's benchmark."""
-    marked = mark_contamination(_set_aside(docs, "doc_id", "text"), read_corpus(spark, sf_dir, "benchmark"))
-    return marked.where("NOT contaminated").select("document.*")
+    """Drop the documents that hold an item of the data folder's benchmark. Null and empty texts stay."""
+    marked = mark_contamination(_guarded(docs), read_corpus(spark, sf_dir, "benchmark"))
+    return _with_columns_of(docs, marked.where("NOT contaminated"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, and whether they decode to exactly its text."""
+    """Each document's token ids, and whether they decode to exactly its text. A null text has no tokens."""
     rank_file = vocabulary_path(RANK_FILE)
     decoded = decode_ids(encode_texts(docs, rank_file), rank_file)
     lossless = F.col("decoded") == text_of("text").cast("binary")
     return decoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", lossless.alias("round_trip_ok"))
 
 
-def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
-    """The columns that an operator needs, and the whole row as ``document``, safe from its result columns."""
-    return docs.select(*needed, F.struct("*").alias("document"))
+def _guarded(docs: DataFrame) -> DataFrame:
+    """Rename any extra columns, so that no result column of an operator replaces one."""
+    return docs.toDF(*(name if name in DOCUMENT_COLUMNS else f"extra_{n}" for n, name in enumerate(docs.columns)))
+
+
+def _with_columns_of(docs: DataFrame, result: DataFrame) -> DataFrame:
+    """Drop the columns that an operator added to ``_guarded(docs)``, and restore the names of the others."""
+    return result.select(result.columns[: len(docs.columns)]).toDF(*docs.columns)
 
 
 STAGES = [
