@@ -5,12 +5,14 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, repeat_masks, rows_of, spans_of, words_of
 from tillcast.llm import pieces, queries, substring_dedup
 from tillcast.llm.arrays import window_hashes
 from tillcast.llm.defining_sql import SUBSTRING_DEDUP_SQL
+from tillcast.llm.frames import row_key
 from tillcast.llm.minimisers import GramOrder, Windows, gram_order
 from tillcast.llm.substring_dedup import remove_repeated_words
 from tillcast.llm.suffix_dedup import remove_repeated_bytes
@@ -126,6 +128,13 @@ def test_a_passage_in_every_document_loads_no_single_minimiser(spark, windows):
     assert largest_load(gram_order(documents(spark, texts), windows)) < 30
 
 
+def test_a_single_huge_document_is_sampled_too(spark):
+    text = F.repeat(F.lit("word "), 2_000_000).cast("binary")
+    texts = spark.range(1).select(*row_key("id", text), text.alias("text"))
+    sample = pieces.PieceShuffle.plan(texts, Windows(False, 400, 32), bucket_bytes=1 << 20).sample
+    assert 100_000 < sample.agg(F.sum(F.length("text"))).first()[0] < 500_000
+
+
 def test_a_bucket_combines_copies_while_it_fills(monkeypatch):
     monkeypatch.setattr(pieces, "_BLOCK_BYTES", 10_000)
     (copy,) = cut([prose(0, 100)], Windows(True, 35, 5), BY_HASH)

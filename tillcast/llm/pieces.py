@@ -38,7 +38,7 @@ _RECORD = np.dtype(
     }
 )
 _BLOCK_BYTES = 16 << 20
-_SAMPLE_SHARE, _MIN_SAMPLE_BYTES = 1 / 128, 1 << 18
+_SAMPLE_SHARE, _MIN_SAMPLE_BYTES, _STRETCH_BYTES = 1 / 128, 1 << 18, 1 << 13
 _BUCKETS_PER_TASK = 8
 
 
@@ -115,7 +115,11 @@ class PieceShuffle:
         spark = texts.sparkSession
         total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
         share = min(1.0, max(_SAMPLE_SHARE, _MIN_SAMPLE_BYTES / total))
-        sample = materialize(texts.sample(share, seed=0), "text-sample")
+        # Stretches are drawn and not documents, so that a corpus of a few huge ones is sampled just as well.
+        starts = F.sequence(F.lit(1), F.greatest(F.octet_length("text"), F.lit(1)), F.lit(_STRETCH_BYTES))
+        drawn = texts.withColumn("start", F.explode_outer(starts)).sample(share, seed=0)
+        stretch = F.substring("text", F.col("start"), _STRETCH_BYTES).alias("text")
+        sample = materialize(drawn.select(*(F.lit(0).cast("long").alias(name) for name in ROW_KEY), stretch), "sample")
         buckets = min(MAX_BUCKETS, max(shuffle_partitions(spark), math.ceil(total / bucket_bytes)))
         order = spark.sparkContext.broadcast(gram_order(sample, windows))
         return PieceShuffle(texts, sample, windows, order, buckets)
