@@ -75,14 +75,16 @@ class PermutationIndex:
         """
         if k < 1 or not 0 < rerank_share <= 1:
             raise ValueError("k must be positive, and rerank_share above 0 and at most 1")
+        admitted = max(math.ceil(rerank_share * len(self.pivots)), _MIN_RERANKED_PER_NEIGHBOUR * k)
         asked = _usable(queries, id_col, vector_col).groupBy("id").agg(F.min("vector").alias("vector"))
-        asked = materialize(asked.withColumn("id", F.col("id").cast(self.rows.schema["id"].dataType)), "vector-queries")
+        asked = asked.withColumn("id", F.col("id").cast(self.rows.schema["id"].dataType))
+        asked = _with_permutations(asked, self.pivots, self.length)
+        asked = materialize(self._with_reach(asked, admitted), "vector-queries")
         size = asked.agg(F.sum(8 * (F.size("vector") + self.length))).first()[0] or 1
         blocks = math.ceil(size / block_bytes)
-        admitted = max(math.ceil(rerank_share * len(self.pivots)), _MIN_RERANKED_PER_NEIGHBOUR * k)
 
         block_of_query = F.pmod(F.xxhash64("id"), F.lit(blocks))
-        found = (self._search_block(asked.where(block_of_query == block), k, admitted) for block in range(blocks))
+        found = (self._search_block(asked.where(block_of_query == block), k) for block in range(blocks))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
         ranked = reduce(DataFrame.union, found).withColumn("rank", rank).where(F.col("rank") <= k)
         return ranked.select("query_id", "rank", F.col("id").alias(id_col), "score")
@@ -94,15 +96,25 @@ class PermutationIndex:
         wanted = exact.count()
         return exact.intersectAll(found).count() / wanted if wanted else 1.0
 
-    def _search_block(self, queries: DataFrame, k: int, admitted: int) -> DataFrame:
-        table = queries.toArrow()
-        vectors = _matrix(table["vector"].combine_chunks(), self.pivots.shape[1])
-        permutations = _nearest_pivots(vectors, self.pivots, self.length)
-        reaches = np.full(len(vectors), np.inf)
-        if admitted < len(self.pivots):
-            sample = InvertedFiles(_nearest_pivots(self.pivots, self.pivots, self.length), len(self.pivots))
-            reaches[:] = [np.partition(sample.footrule(each), admitted)[admitted] for each in permutations]
-        block = _QueryBlock(table["id"].combine_chunks(), vectors, permutations, reaches, len(self.pivots), k)
+    def _with_reach(self, queries: DataFrame, admitted: int) -> DataFrame:
+        """Add ``reach``, the footrule distance within which a query has ``admitted`` of the pivots' own rows."""
+        count = len(self.pivots)
+        if admitted >= count:
+            return queries.withColumn("reach", F.lit(math.inf))
+        sample = InvertedFiles(_nearest_pivots(self.pivots, self.pivots, self.length), count)
+
+        @F.arrow_udf("double")
+        def reach(permutations: pa.Array) -> pa.Array:
+            distances = (sample.footrule(each.values.to_numpy()) for each in permutations)
+            return pa.array([np.partition(each, admitted)[admitted] for each in distances], pa.float64())
+
+        return queries.withColumn("reach", reach("permutation"))
+
+    def _search_block(self, queries: DataFrame, k: int) -> DataFrame:
+        ids, vectors, permutations, reaches = (column.combine_chunks() for column in queries.toArrow().columns)
+        vectors = _matrix(vectors, self.pivots.shape[1])
+        permutations = flat_lists(permutations)[0].reshape(len(ids), self.length)
+        block = _QueryBlock(ids, vectors, permutations, reaches.to_numpy(), len(self.pivots), k)
         shared = self.rows.sparkSession.sparkContext.broadcast(block)
 
         id_type = self.rows.schema["id"].dataType.simpleString()
@@ -154,15 +166,19 @@ def build_index(
     dimensions = rows.agg(F.max(F.size("vector"))).first()[0] or 0
     chosen = _sample_pivots(rows, pivots, dimensions)
     length = min(length, len(chosen))
-    shared = vectors.sparkSession.sparkContext.broadcast(chosen)
+    return PermutationIndex(materialize(_with_permutations(rows, chosen, length), "permutation-index"), chosen, length)
+
+
+def _with_permutations(rows: DataFrame, pivots: np.ndarray, length: int) -> DataFrame:
+    shared = rows.sparkSession.sparkContext.broadcast(pivots)
 
     def represent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nearest = _nearest_pivots(_matrix(batch["vector"], dimensions), shared.value, length)
+            nearest = _nearest_pivots(_matrix(batch["vector"], shared.value.shape[1]), shared.value, length)
             yield batch.append_column("permutation", list_array(nearest.ravel(), np.arange(len(batch) + 1) * length))
 
     schema = ", ".join(f"{name} {kind}" for name, kind in [*rows.dtypes, ("permutation", "array<smallint>")])
-    return PermutationIndex(materialize(map_batches(rows, represent, schema), "permutation-index"), chosen, length)
+    return map_batches(rows, represent, schema)
 
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
