@@ -154,7 +154,9 @@ class PieceShuffle:
                     yield from judge(bucket, held[0])
 
         tasks = max(shuffle_partitions(self.texts.sparkSession), buckets // _BUCKETS_PER_TASK)
-        parcels = map_batches(self.texts, deal, "bucket int, pieces int, parcel binary")
+        # A task that is run again after a lost executor must combine the same pieces, so its rows need a fixed order.
+        in_order = self.texts.sortWithinPartitions("content_hash", "id_hash")
+        parcels = map_batches(in_order, deal, "bucket int, pieces int, parcel binary")
         return map_batches(parcels.repartitionById(tasks, "bucket").sortWithinPartitions("bucket"), gather, schema)
 
 
