@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import run_starts
 from tillcast.llm.batches import grouped, map_batches, text_function
-from tillcast.llm.frames import ROW_KEY, row_key, spare_name, text_of
+from tillcast.llm.frames import ROW_KEY, looked_up, row_key, spare_name, text_of
 from tillcast.llm.minhash import SKETCH_TYPE, Similarity, first_reachable
 from tillcast.operators.components import both_directions, connected_components
 from tillcast.sources.writers import materialize
@@ -65,7 +65,7 @@ def drop_near_duplicates(
     keyed = docs.withColumns({**dict(zip(key, row_key(id_col, text_of(text_col)))), rank: whole_row})
     # Spark applies this limit of one row per key before the shuffle as well as after it.
     ranked = keyed.withColumn(rank, F.row_number().over(Window.partitionBy(*key).orderBy(rank)))
-    return ranked.where(F.col(rank) == 1).join(dropped, key, "left_anti").drop(*key, rank)
+    return ranked.where(F.col(rank) == 1).join(looked_up(dropped), key, "left_anti").drop(*key, rank)
 
 
 def _verdicts(docs: DataFrame, similarity: Similarity, cell_nodes: int, id_col: str, text_col: str) -> DataFrame:
@@ -105,7 +105,7 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     bands = nodes.select("node", F.explode("bands").alias("band"))
     buckets = bands.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("nodes"))
     leaders = materialize(buckets.where("nodes > 1"), "minhash-buckets")
-    members = bands.join(leaders, "band").select("leader", "node").distinct()
+    members = bands.join(looked_up(leaders), "band").select("leader", "node").distinct()
     details = nodes.select("node", "row.load", *(f"row.{name}" for name in ROW_KEY))
     return materialize(members.join(details, "node"), "minhash-neighbourhoods")
 
@@ -113,7 +113,7 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
 def _linked_components(members: DataFrame, rows: DataFrame, similarity: Similarity, cell_nodes: int) -> DataFrame:
     """The ``component`` of every ``node`` that has a verified link."""
     wanted = members.select("node", *ROW_KEY).distinct()
-    texts = rows.join(wanted, list(ROW_KEY)).select("node", "text").dropDuplicates(["node"])
+    texts = rows.join(looked_up(wanted), list(ROW_KEY)).select("node", "text").dropDuplicates(["node"])
     texts = materialize(texts, "minhash-texts")
 
     sizes = members.groupBy("leader").agg(F.ceil(F.sum("load") / cell_nodes).alias("cells"))
@@ -201,7 +201,7 @@ def _verify(dealt: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
                 links = set()
         yield _link_batch(links)
 
-    cells = dealt.join(texts, "node").select("cell", "label", "text")
+    cells = texts.join(looked_up(dealt), "node").select("cell", "label", "text")
     in_order = cells.repartition("cell").sortWithinPartitions("cell", "label")
     return materialize(map_batches(in_order, link, "a long, b long"), "minhash-links")
 
