@@ -47,8 +47,8 @@ def near_duplicate_groups(
 
     ``cell_nodes`` is how many texts of up to 4 KB a task compares at once. It does not affect the result.
     """
-    verdicts = _verdicts(docs, similarity, cell_nodes, id_col, text_col)
-    return verdicts.select(F.col("id").alias(id_col), "n_shingles", "component_id", "kept")
+    decisions = _decisions(docs, similarity, cell_nodes, id_col, text_col)
+    return decisions.select(F.col("id").alias(id_col), "n_shingles", "component_id", "kept")
 
 
 def drop_near_duplicates(
@@ -60,7 +60,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with all their columns, and each id and text only once."""
     key, rank = [spare_name(name) for name in ROW_KEY], spare_name("rank")
-    dropped = _verdicts(docs, similarity, cell_nodes, id_col, text_col).where("NOT kept").select(*ROW_KEY).toDF(*key)
+    dropped = _decisions(docs, similarity, cell_nodes, id_col, text_col).where("NOT kept").select(*ROW_KEY).toDF(*key)
     whole_row = F.xxhash64(F.struct("*").cast("string"))
     keyed = docs.withColumns({**dict(zip(key, row_key(id_col, text_of(text_col)))), rank: whole_row})
     # Spark applies this limit of one row per key before the shuffle as well as after it.
@@ -68,7 +68,7 @@ def drop_near_duplicates(
     return ranked.where(F.col(rank) == 1).join(looked_up(dropped), key, "left_anti").drop(*key, rank)
 
 
-def _verdicts(docs: DataFrame, similarity: Similarity, cell_nodes: int, id_col: str, text_col: str) -> DataFrame:
+def _decisions(docs: DataFrame, similarity: Similarity, cell_nodes: int, id_col: str, text_col: str) -> DataFrame:
     text = text_of(text_col)
     rows = docs.select(F.col(id_col).alias("id"), *row_key(id_col, text), text.cast("binary").alias("text"))
     sketch = text_function(docs.sparkSession, similarity.sketch, SKETCH_TYPE)
@@ -118,10 +118,11 @@ def _linked_components(members: DataFrame, rows: DataFrame, similarity: Similari
 
     sizes = members.groupBy("leader").agg(F.ceil(F.sum("load") / cell_nodes).alias("cells"))
     split = materialize(sizes.where("cells > 1"), "minhash-split")
-    cells = F.coalesce("cells", F.lit(1))
-    # The leader joins every cell, which nearly always ties the cells of a group of copies together.
-    own_cells = F.when(F.col("node") == F.col("leader"), _below(cells)).otherwise(F.array(_block(cells)))
-    dealt = members.join(split, "leader", "left").select("leader", "node", F.explode(own_cells).alias("cell"))
+    own_cell = _block(F.coalesce("cells", F.lit(1))).alias("cell")
+    followers = members.where("node <> leader").join(split, "leader", "left").select("leader", own_cell, "node")
+    # The leader joins every cell, which nearly always ties the cells of a group of copies together. Its entries
+    # arise in the tasks of those cells, so that Spark can split the join that fetches its text.
+    dealt = followers.union(followers.select("leader", "cell").distinct().withColumn("node", F.col("leader")))
     dealt = dealt.select(F.xxhash64("leader", "cell").alias("cell"), "node", F.col("node").alias("label"))
     components = _components(_verify(dealt, texts, similarity))
     if split.isEmpty():
@@ -151,7 +152,7 @@ def _block_pairs(planned: DataFrame) -> DataFrame:
     """Cells that pair each block of nodes outside a neighbourhood's largest component with every other block."""
     inside, outer, inner = F.col("label") == F.col("largest"), F.col("outer_blocks"), F.col("inner_blocks")
     own = F.when(inside, outer + _block(inner)).otherwise(_block(outer))
-    partners = F.explode(_below(F.when(inside, outer).otherwise(outer + inner)))
+    partners = F.explode(F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1))
     paired = planned.select("leader", "node", "label", "load", own.alias("own"), partners.alias("other"))
     cell = F.xxhash64("leader", F.sort_array(F.array("own", "other"))).alias("cell")
     return paired.where("own <> other").select(cell, "node", "label", "load")
@@ -172,7 +173,7 @@ def _screen(dealt: DataFrame, texts: DataFrame, similarity: Similarity, cell_nod
             yield rows.append_column("pair", pa.array(np.minimum(own, other) * len(parts) + np.maximum(own, other)))
 
     parities = text_function(dealt.sparkSession, similarity.parities, "n_shingles long, parity binary")
-    bitmaps = texts.join(dealt, "node", "left_semi").select("node", parities("text").alias("bitmap"))
+    bitmaps = texts.join(looked_up(dealt), "node", "left_semi").select("node", parities("text").alias("bitmap"))
     cells = dealt.join(materialize(bitmaps.select("node", "bitmap.*"), "minhash-bitmaps"), "node")
     in_order = cells.repartition("cell").sortWithinPartitions("cell", "node")
     suspects = map_batches(in_order, screen, "cell long, node long, label long, pair long")
@@ -183,10 +184,6 @@ def _block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("leader", "node"), blocks)
 
 
-def _below(count: Column) -> Column:
-    return F.sequence(F.lit(0), count - 1)
-
-
 def _verify(dealt: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``(a, b)`` that connect the labels of all similar nodes within each ``cell``."""
 
