@@ -56,6 +56,14 @@ def test_question_and_answer_are_verified_apart():
     assert found == {(0, 0): (1, 1), (1, 0): (1, 0), (2, 0): (0, 1), (3, 0): (1, 0)}
 
 
+def test_any_excerpt_of_13_words_is_a_leak_and_none_of_12():
+    words = prose("item", 100).split()
+    items = benchmark([" ".join(words), *(prose(n, 30) for n in range(20))])
+    for length, expected in ((13, 88), (12, 0)):
+        texts = [f"{prose(0, 60)} {' '.join(words[start : start + length])} {prose(1, 9)}" for start in range(88)]
+        assert sum(item == 0 for _, item in leaks(items, texts)) == expected
+
+
 def test_no_match_runs_from_one_text_into_the_next():
     words = prose(0, 12).split()
     assert not leaks(benchmark([" ".join(words)]), [" ".join(words[:6]), " ".join(words[6:])])

@@ -41,20 +41,21 @@ class LeakRule:
 
     A word of the item is found if it lies in ``run_words`` consecutive words that the document has too.
     At least ``min_overlap`` of the question or of the answer must be found, and ``min_words`` words in all,
-    or the whole of a shorter item.
+    or the whole of a shorter item. An excerpt of ``excerpt_words`` consecutive words is a leak in any case.
 
     Passages have ``passage_words`` words and overlap by half. One retrieves an item if it reaches
-    ``min_score`` times the BM25 score that a copy of the item's shorter part would get.
+    ``min_score`` times the BM25 score that ``min_words`` average words of the item would get.
     """
 
     min_overlap: float = 0.7
     min_words: int = 10
     run_words: int = 4
+    excerpt_words: int = 13
     passage_words: int = 128
     min_score: float = 0.5
 
     def __post_init__(self):
-        sizes_fit = _TERM_WORDS <= self.run_words <= self.min_words <= self.passage_words // 2
+        sizes_fit = _TERM_WORDS <= self.run_words <= self.min_words <= self.excerpt_words <= self.passage_words // 2
         if not (sizes_fit and 0 < self.min_overlap <= 1 and 0 < self.min_score <= 1):
             raise ValueError(f"sizes must rise from a run to half a passage, and shares lie in (0, 1]: {self}")
 
@@ -88,9 +89,8 @@ class BenchmarkIndex:
         relative_length = lengths[item] * len(items) / max(len(words), 1)
         bm25 = idf * frequency * (_K1 + 1) / (frequency + _K1 * (1 - _B + _B * relative_length))
 
-        shorter_part = np.minimum(self._question_words, lengths - self._question_words)
-        telling = np.minimum(np.clip(shorter_part, rule.min_words, rule.passage_words // 2), lengths)
-        self._thresholds = rule.min_score * np.bincount(item, bm25, len(items)) * telling / np.maximum(lengths, 1)
+        own_scores = np.bincount(item, bm25, len(items))
+        self._thresholds = rule.min_score * own_scores * rule.min_words / np.maximum(lengths, rule.min_words)
         # Impacts are in units of their item's threshold, so that one threshold of 1 serves all items.
         self._postings = BlockMaxIndex(term, item, bm25 / self._thresholds[item])
 
@@ -126,11 +126,14 @@ class BenchmarkIndex:
     def _verify(self, item: int, passages: np.ndarray) -> tuple[float, float] | None:
         """The shares of the question and of the answer that the passages hold, if that makes a leak."""
         rule, wording = self._rule, self._word_hashes[self._bounds[item] : self._bounds[item + 1]]
-        shared_runs = np.isin(window_hashes(wording, rule.run_words), window_hashes(passages, rule.run_words))
+        shared_runs, excerpts = (
+            np.isin(window_hashes(wording, width), window_hashes(passages, width))
+            for width in (rule.run_words, rule.excerpt_words)
+        )
         found = np.convolve(shared_runs, np.ones(rule.run_words)) > 0
         question, answer = (part.mean() for part in np.split(found, [self._question_words[item]]))
         enough = found.sum() >= min(rule.min_words, len(found)) and max(question, answer) >= rule.min_overlap
-        return (question, answer) if enough else None
+        return (question, answer) if enough or excerpts.any() else None
 
 
 def mark_contamination(
