@@ -5,6 +5,7 @@ analysis", ICDE 2020). It needs a logarithmic number of passes even on a long ch
 ``min`` aggregates and lookups by key, so a node with very many edges is no burden to one task.
 """
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -18,19 +19,19 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, store: Callable[[DataFrame, str], DataFrame] = materialize) -> DataFrame:
     """Give each ``node`` of the edges ``(a, b)`` a ``component``, which is the id of one of its members.
 
     In each pass every node moves to whichever of itself and its neighbours has the lowest hash, and the
-    edges between different destinations form the next, smaller graph. Each pass is stored in the shared
-    scratch folder.
+    edges between different destinations form the next, smaller graph. ``store`` puts each pass into the
+    shared scratch folder.
     """
     passes = []
     for seed in count():
         candidates = both_directions(edges).select("node", F.explode(F.array("node", "neighbour")).alias("id"))
         moves = candidates.groupBy("node").agg(F.min_by("id", F.xxhash64(F.lit(seed), "id")).alias("component"))
-        passes.append(materialize(moves, "component-moves"))
-        edges = materialize(_contract(edges, passes[-1]), "component-edges")
+        passes.append(store(moves, "component-moves"))
+        edges = store(_contract(edges, passes[-1]), "component-edges")
         if edges.isEmpty():
             break
 
