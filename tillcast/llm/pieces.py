@@ -226,7 +226,7 @@ def _pack(pieces: Pieces, buckets: np.ndarray) -> pa.RecordBatch:
     pieces, buckets = pieces.take(order), buckets[order]
     data, offsets = flat_bytes(pieces.texts)
     bounds = np.append(run_starts(buckets), len(buckets))
-    compress = zstandard.ZstdCompressor(level=1).compress
+    compress = zstandard.ZstdCompressor(level=5).compress
     parcels = [
         compress(pieces.records[start:end].tobytes() + data[offsets[start] : offsets[end]].tobytes())
         for start, end in pairwise(bounds.tolist())

@@ -19,7 +19,7 @@ from tillcast.llm.minimisers import Windows
 from tillcast.llm.pieces import Pieces, PieceShuffle, removed_runs, spans_by_document, without_ranges
 from tillcast.llm.words import split_words
 
-_MINIMISER_WORDS = 5
+_MINIMISER_WORDS = 4
 _RESULT_TYPE = "n_words long, n_removed long, removed_spans array<struct<start long, end long>>, kept_text binary"
 
 
