@@ -35,7 +35,7 @@ _LINKS_PER_BATCH = 10_000
 def near_duplicate_groups(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
-    cell_nodes: int = 512,
+    cell_nodes: int = 128,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -54,7 +54,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
-    cell_nodes: int = 512,
+    cell_nodes: int = 128,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
