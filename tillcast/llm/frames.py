@@ -6,7 +6,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.sources.writers import materialize
+
 ROW_KEY = ("id_hash", "content_hash")
+_PARTITIONS_PER_NARROW_FILE = 32
 
 
 def text_of(name: str) -> Column:
@@ -70,3 +73,9 @@ def with_findings(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives to a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def materialize_narrow(table: DataFrame, purpose: str) -> DataFrame:
+    """``materialize`` a table of a few numbers per row. Partitions are sized for texts, and would give tiny files."""
+    files = 1 + shuffle_partitions(table.sparkSession) // _PARTITIONS_PER_NARROW_FILE
+    return materialize(table.repartition(files), purpose)

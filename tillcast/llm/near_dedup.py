@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import run_starts
 from tillcast.llm.batches import grouped, map_batches, text_function
-from tillcast.llm.frames import ROW_KEY, looked_up, row_key, spare_name, text_of
+from tillcast.llm.frames import ROW_KEY, looked_up, materialize_narrow, row_key, spare_name, text_of
 from tillcast.llm.minhash import SKETCH_TYPE, Similarity, first_reachable
 from tillcast.operators.components import both_directions, connected_components
 from tillcast.sources.writers import materialize
@@ -90,7 +90,7 @@ def _decisions(docs: DataFrame, similarity: Similarity, cell_nodes: int, id_col:
 
     in_groups = nodes.join(components, "node", "left").where("copies > 1 OR component IS NOT NULL")
     in_groups = in_groups.select("digest", "row", F.coalesce("component", "node").alias("component"))
-    firsts = materialize(in_groups.groupBy("component").agg(F.min("row").alias("first")), "minhash-firsts")
+    firsts = materialize_narrow(in_groups.groupBy("component").agg(F.min("row").alias("first")), "minhash-firsts")
     first = F.coalesce("first", "row")
     return sketches.join(in_groups.join(firsts, "component").select("digest", "first"), "digest", "left").select(
         "row.*",
@@ -104,10 +104,10 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     """Each ``leader`` with every ``node`` of its buckets, itself included, and that node's ``load`` and key."""
     bands = nodes.select("node", F.explode("bands").alias("band"))
     buckets = bands.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("nodes"))
-    leaders = materialize(buckets.where("nodes > 1"), "minhash-buckets")
+    leaders = materialize_narrow(buckets.where("nodes > 1"), "minhash-buckets")
     members = bands.join(looked_up(leaders), "band").select("leader", "node").distinct()
     details = nodes.select("node", "row.load", *(f"row.{name}" for name in ROW_KEY))
-    return materialize(members.join(details, "node"), "minhash-neighbourhoods")
+    return materialize_narrow(members.join(details, "node"), "minhash-neighbourhoods")
 
 
 def _linked_components(members: DataFrame, rows: DataFrame, similarity: Similarity, cell_nodes: int) -> DataFrame:
@@ -117,7 +117,7 @@ def _linked_components(members: DataFrame, rows: DataFrame, similarity: Similari
     texts = materialize(texts, "minhash-texts")
 
     sizes = members.groupBy("leader").agg(F.ceil(F.sum("load") / cell_nodes).alias("cells"))
-    split = materialize(sizes.where("cells > 1"), "minhash-split")
+    split = materialize_narrow(sizes.where("cells > 1"), "minhash-split")
     own_cell = _block(F.coalesce("cells", F.lit(1))).alias("cell")
     followers = members.where("node <> leader").join(split, "leader", "left").select("leader", own_cell, "node")
     # The leader joins every cell, which nearly always ties the cells of a group of copies together. Its entries
@@ -145,7 +145,7 @@ def _block_plans(members: DataFrame, block_nodes: int) -> DataFrame:
         F.ceil(F.max("count") / block_nodes).alias("inner_blocks"),
         F.ceil((F.sum("count") - F.max("count")) / block_nodes).alias("outer_blocks"),
     )
-    return materialize(plans.where("outer_blocks > 0"), "minhash-blocks")
+    return materialize_narrow(plans.where("outer_blocks > 0"), "minhash-blocks")
 
 
 def _block_pairs(planned: DataFrame) -> DataFrame:
@@ -174,10 +174,10 @@ def _screen(dealt: DataFrame, texts: DataFrame, similarity: Similarity, cell_nod
 
     parities = text_function(dealt.sparkSession, similarity.parities, "n_shingles long, parity binary")
     bitmaps = texts.join(looked_up(dealt), "node", "left_semi").select("node", parities("text").alias("bitmap"))
-    cells = dealt.join(materialize(bitmaps.select("node", "bitmap.*"), "minhash-bitmaps"), "node")
+    cells = dealt.join(bitmaps.select("node", "bitmap.*"), "node")
     in_order = cells.repartition("cell").sortWithinPartitions("cell", "node")
     suspects = map_batches(in_order, screen, "cell long, node long, label long, pair long")
-    return materialize(suspects.select(F.xxhash64("cell", "pair").alias("cell"), "node", "label"), "minhash-suspects")
+    return materialize_narrow(suspects.withColumn("cell", F.xxhash64("cell", "pair")).drop("pair"), "minhash-suspects")
 
 
 def _block(blocks: Column) -> Column:
@@ -200,7 +200,7 @@ def _verify(dealt: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
 
     cells = texts.join(looked_up(dealt), "node").select("cell", "label", "text")
     in_order = cells.repartition("cell").sortWithinPartitions("cell", "label")
-    return materialize(map_batches(in_order, link, "a long, b long"), "minhash-links")
+    return materialize_narrow(map_batches(in_order, link, "a long, b long"), "minhash-links")
 
 
 def _link_batch(links: set[tuple[int, int]]) -> pa.RecordBatch:
@@ -211,10 +211,11 @@ def _link_batch(links: set[tuple[int, int]]) -> pa.RecordBatch:
 def _components(links: DataFrame) -> DataFrame:
     """Connected components. Most are stars around their smallest node, which a single step settles."""
     centres = both_directions(links).groupBy("node").agg(F.min(F.least("node", "neighbour")).alias("centre"))
-    centres = materialize(centres, "minhash-centres")
+    centres = materialize_narrow(centres, "minhash-centres")
     between = links.join(centres.toDF("a", "from"), "a").join(centres.toDF("b", "to"), "b").select("from", "to")
-    between = materialize(between.toDF("a", "b").where("a <> b").distinct(), "minhash-bridges")
+    between = materialize_narrow(between.toDF("a", "b").where("a <> b").distinct(), "minhash-bridges")
     if between.isEmpty():
         return centres.toDF("node", "component")
-    joined = centres.join(connected_components(between).toDF("centre", "component"), "centre", "left")
-    return materialize(joined.select("node", F.coalesce("component", "centre").alias("component")), "minhash-groups")
+    united = connected_components(between, materialize_narrow).toDF("centre", "component")
+    joined = centres.join(united, "centre", "left").select("node", F.coalesce("component", "centre").alias("component"))
+    return materialize_narrow(joined, "minhash-groups")
