@@ -7,8 +7,8 @@ import pytest
 
 from tests.llm import corpora
 from tests.llm.corpora import SYLLABLES, by_id, documents, prose, rows_of, stored_rows
-from tillcast.llm import language_id, queries
-from tillcast.llm.kneser_ney import CharacterModel, character_grams, count_grams, estimate
+from tillcast.llm import kneser_ney, language_id, queries
+from tillcast.llm.kneser_ney import CharacterModel, DistinctGrams, character_grams, count_grams, estimate
 from tillcast.llm.language_id import identify_languages, train_identifier
 
 TRAINING = [prose(n, 40, "fr") for n in range(5)]
@@ -44,7 +44,9 @@ def identifier(spark):
 def test_probabilities_follow_the_textbook_formula(spark):
     text = f"{prose('new', 6, 'fr')} xyz ￮"
     expected = [textbook_probability(f"   {text}"[n : n + 4]) for n in range(len(text))]
-    assert model_of(spark, 4, 0)[0].probabilities(character_grams([text], 4)[0]) == pytest.approx(expected, rel=1e-9)
+    ((block, _),) = character_grams([text], 4)
+    grams = DistinctGrams(block, 4)
+    assert model_of(spark, 4, 0)[0].probabilities(grams)[grams.codes] == pytest.approx(expected, rel=1e-9)
 
 
 def test_a_pruned_model_is_bounded_and_still_sums_to_one(spark):
@@ -52,7 +54,7 @@ def test_a_pruned_model_is_bounded_and_still_sums_to_one(spark):
     assert max(Counter(entries["order"].to_pylist()).values()) <= 50
     for first, second in ("ea", "zz", " é"):
         grams = (np.arange(65536, dtype=np.uint64) << np.uint64(32)) + np.uint64((ord(second) << 16) + ord(first))
-        assert model.probabilities(grams).sum() == pytest.approx(1)
+        assert model.probabilities(DistinctGrams(grams, 3)).sum() == pytest.approx(1)
 
 
 def test_unseen_texts_get_their_language_at_any_length(identifier):
@@ -63,6 +65,14 @@ def test_unseen_texts_get_their_language_at_any_length(identifier):
     assert all(0.5 < row["score"] <= 1 for row in results)
 
 
+@pytest.mark.parametrize("block_grams", [1, 7])
+def test_blocks_do_not_change_the_entropies(identifier, monkeypatch, block_grams):
+    texts = [prose(0, 5), "é", "𐐷 abc", prose(1, 9, "de")]
+    whole, lengths = identifier.cross_entropies(texts)
+    monkeypatch.setattr(kneser_ney, "BLOCK_GRAMS", block_grams)
+    assert lengths[1:3].tolist() == [1, 6] and identifier.cross_entropies(texts)[0] == pytest.approx(whole)
+
+
 def test_foreign_text_and_noise_are_rejected_but_keep_a_best_guess(identifier):
     # The second text is made-up keyboard noise.
     for row in identifier.identify(pa.array(["Это текст на совсем другом языке", "xq7#kj zv9 wpf" * 9])).to_pylist():

@@ -49,12 +49,15 @@ def grouped(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBa
         yield pa.concat_batches([part for _, part in parts])
 
 
-def text_function(spark: SparkSession, function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+def text_function(
+    spark: SparkSession, function: Callable[..., pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
+) -> Callable[..., Column]:
     """Turn a function of an array of texts, and of any further arrays, into a function of columns."""
     share_package(spark)
 
     def in_slices(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(*(column[rows] for column in columns)) for rows in text_slices(columns[0])])
+        slices = text_slices(columns[0], slice_bytes)
+        return pa.concat_arrays([function(*(column[rows] for column in columns)) for rows in slices])
 
     # Spark would otherwise run it twice when its result is both filtered on and returned.
     return F.arrow_udf(in_slices, result_type).asNondeterministic()

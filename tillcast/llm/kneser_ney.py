@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import locate, mix, offsets_of
 from tillcast.llm.batches import map_batches, sliced
-from tillcast.sources.writers import materialize
+from tillcast.llm.frames import materialize_narrow
 
 MAX_ORDER = 4
+BLOCK_GRAMS = 1 << 21
 _CHARACTER_BITS = 16
 _ALPHABET = 1 << _CHARACTER_BITS
 _DISCOUNT = 0.75
@@ -32,17 +33,21 @@ def _folding() -> np.ndarray:
     return np.array([ord(fold(chr(code))) for code in range(_ALPHABET)], "<u2")
 
 
-def character_grams(texts: Sequence[str], order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each character of the texts, and each text's length. Spaces precede a text."""
+def character_grams(texts: Sequence[str], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The n-gram that ends at each character, in bounded blocks, each with how many it has of every text.
+
+    A text is preceded by spaces.
+    """
     padding = MAX_ORDER - 1
     encoded = [(" " * padding + text).encode("utf-16-le") for text in texts]
-    lengths = np.array([len(units) // 2 - padding for units in encoded])
-    units = _folding().take(np.frombuffer(b"".join(encoded), "<u2"))
-    grams = np.ndarray(len(units) - padding, "<u8", units, strides=(2,))
-    starts = offsets_of(lengths + padding).tolist()
-    grams = np.concatenate([grams[start : start + length] for start, length in zip(starts, lengths.tolist())])
-    grams >>= np.uint64(_CHARACTER_BITS * (MAX_ORDER - order))
-    return grams, lengths
+    bounds, units = offsets_of([len(each) // 2 for each in encoded]), np.frombuffer(b"".join(encoded), "<u2")
+    for first in range(0, len(units) - padding, BLOCK_GRAMS):
+        folded = _folding().take(units[first : first + BLOCK_GRAMS + padding])
+        windows = np.ndarray(len(folded) - padding, "<u8", folded, strides=(2,))
+        starts, ends = (np.clip(edges - first, 0, len(windows)) for edges in (bounds[:-1], bounds[1:] - padding))
+        grams = np.concatenate([windows[start:end] for start, end in zip(starts.tolist(), ends.tolist())])
+        grams >>= np.uint64(_CHARACTER_BITS * (MAX_ORDER - order))
+        yield grams, ends - starts
 
 
 def count_grams(texts: DataFrame, order: int) -> DataFrame:
@@ -51,9 +56,10 @@ def count_grams(texts: DataFrame, order: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, _COUNT_BYTES):
             for label in batch["label"].unique():
-                grams, _ = character_grams(batch["text"].filter(pc.equal(batch["label"], label)).to_pylist(), order)
-                gram, n = pc.value_counts(grams.view(np.int64)).flatten()
-                yield pa.record_batch({"label": pa.repeat(label, len(n)), "gram": gram, "n": n})
+                own_texts = batch["text"].filter(pc.equal(batch["label"], label)).to_pylist()
+                for grams, _ in character_grams(own_texts, order):
+                    gram, n = pc.value_counts(grams.view(np.int64)).flatten()
+                    yield pa.record_batch({"label": pa.repeat(label, len(n)), "gram": gram, "n": n})
 
     counts = map_batches(texts, count, "label string, gram long, n long")
     return counts.groupBy("label", "gram").agg(F.sum("n").alias("n"))
@@ -66,7 +72,7 @@ def estimate(counts: DataFrame, order: int, min_share: float) -> DataFrame:
     n-gram. All counts take part. N-grams with less than ``min_share`` of a model's occurrences then leave
     their probability to the order below, so a model has at most ``1 / min_share`` n-grams per order.
     """
-    totals = materialize(counts.groupBy("label").agg(F.sum("n").alias("total")), "gram-totals")
+    totals = materialize_narrow(counts.groupBy("label").agg(F.sum("n").alias("total")), "gram-totals")
     levels = [counts.select("label", "gram", "n", F.col("n").alias("evidence"), F.lit(order).alias("order"))]
     for lower in range(order - 1, 0, -1):
         suffixes = levels[-1].groupBy("label", F.shiftrightunsigned("gram", _CHARACTER_BITS).alias("gram"))
@@ -93,6 +99,21 @@ class SortedHashArray:
         return self._values[locate(self._hashes, mix(keys))]
 
 
+class DistinctGrams:
+    """The distinct n-grams of a block and of each lower order, so that every model looks each up only once.
+
+    ``codes`` gives the position of every n-gram of the block among the distinct ones.
+    """
+
+    def __init__(self, grams: np.ndarray, order: int):
+        grams, self.codes = _numbered(grams)
+        self.levels = []
+        for level in range(order, 0, -1):
+            suffixes, suffix_of = _numbered(grams >> np.uint64(_CHARACTER_BITS))
+            self.levels.insert(0, (grams, *_numbered(_context(grams, level)), suffix_of))
+            grams = suffixes
+
+
 class CharacterModel:
     """One model from the rows of ``estimate``. A context passes on what its stored n-grams leave over."""
 
@@ -105,14 +126,19 @@ class CharacterModel:
             left_over = 1 - np.bincount(context_of, probabilities)
             self._levels.append((SortedHashArray(grams, probabilities, 0.0), SortedHashArray(contexts, left_over, 1.0)))
 
-    def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """The probability of each n-gram's last character, given those before it."""
-        probability = np.full(len(grams), 1 / _ALPHABET)
-        for level, (discounted, left_over) in enumerate(self._levels, 1):
-            suffixes = grams >> np.uint64(_CHARACTER_BITS * (len(self._levels) - level))
-            probability = discounted[suffixes] + left_over[_context(suffixes, level)] * probability
+    def probabilities(self, grams: DistinctGrams) -> np.ndarray:
+        """The probability of each distinct n-gram's last character, given those before it."""
+        probability = np.array([1 / _ALPHABET])
+        for (discounted, left_over), (own, contexts, context_of, suffix_of) in zip(self._levels, grams.levels):
+            probability = discounted[own] + left_over[contexts][context_of] * probability[suffix_of]
         return probability
 
 
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values, and the position of each value among them."""
+    coded = pc.dictionary_encode(values)
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+
+
 def _context(grams: np.ndarray, order: int) -> np.ndarray:
     return grams & np.uint64((1 << _CHARACTER_BITS * (order - 1)) - 1)

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import offsets_of
 from tillcast.llm.batches import struct_array, text_function
-from tillcast.llm.frames import valid_text_of, with_fields
-from tillcast.llm.kneser_ney import MAX_ORDER, CharacterModel, character_grams, count_grams, estimate
-from tillcast.sources.writers import materialize
+from tillcast.llm.frames import materialize_narrow, valid_text_of, with_fields
+from tillcast.llm.kneser_ney import MAX_ORDER, CharacterModel, DistinctGrams, character_grams, count_grams, estimate
 
 UNDETERMINED = "und"
 MAX_MODEL_GRAMS = 8_000_000
 
+_SLICE_BYTES = 3 << 19
 _CALIBRATION_FOLDS = 8
 # The cross-entropy of n characters may exceed that of their source by this many bits over the root of n.
 _CHANCE_BITS = 8.0
@@ -42,12 +42,14 @@ class LanguageIdentifier:
 
     def cross_entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Bits per character with a row per language and a column per non-empty text, and the texts' lengths."""
-        grams, lengths = character_grams(texts, self.order)
-        coded = pc.dictionary_encode(grams)
-        different, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-        starts = offsets_of(lengths)[:-1]
-        bits = (-np.log2(model.probabilities(different)) for model in self.models.values())
-        return np.array([np.add.reduceat(each.take(codes), starts) for each in bits]) / lengths, lengths
+        bits, lengths = np.zeros((len(self.models), len(texts))), np.zeros(len(texts))
+        for block, counts in character_grams(texts, self.order):
+            grams, present = DistinctGrams(block, self.order), np.flatnonzero(counts)
+            starts = offsets_of(counts)[present]
+            for total, model in zip(bits, self.models.values()):
+                total[present] -= np.add.reduceat(np.log2(model.probabilities(grams)).take(grams.codes), starts)
+            lengths += counts
+        return bits / lengths, lengths
 
     def identify(self, column: pa.Array) -> pa.Array:
         """The result fields of ``identify_languages`` for each text."""
@@ -118,9 +120,9 @@ def _trial_and_final(texts: DataFrame, order: int, min_share: float) -> list[Lan
     by_fold = count_grams(texts.select(label, "text"), order)
     models_with_fold = F.explode(F.sequence(F.left("label", F.lit(1)).cast("int"), F.lit(1))).alias("model")
     relabelled = by_fold.select("*", models_with_fold).withColumn("label", F.expr("concat(model, substr(label, 2))"))
-    counts = materialize(relabelled.groupBy("label", "gram").agg(F.sum("n").alias("n")), "gram-counts")
+    counts = materialize_narrow(relabelled.groupBy("label", "gram").agg(F.sum("n").alias("n")), "gram-counts")
 
-    entries = materialize(estimate(counts, order, min_share), "character-models")
+    entries = materialize_narrow(estimate(counts, order, min_share), "character-models")
     if (size := entries.count()) > MAX_MODEL_GRAMS:
         raise ValueError(f"{size} n-grams are too many to broadcast; raise min_share or lower the order")
     table = entries.toArrow()
@@ -142,5 +144,5 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier, text_col
     every text if nothing was learned.
     """
     shared = docs.sparkSession.sparkContext.broadcast(identifier)
-    identify = text_function(docs.sparkSession, lambda texts: shared.value.identify(texts), _RESULT_TYPE)
+    identify = text_function(docs.sparkSession, lambda texts: shared.value.identify(texts), _RESULT_TYPE, _SLICE_BYTES)
     return with_fields(docs, identify(valid_text_of(text_col)))
