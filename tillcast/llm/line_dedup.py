@@ -8,8 +8,7 @@ which lets adaptive execution broadcast it when it is small and split a hot site
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.frames import ROW_KEY, row_key, spare_name, text_of, with_findings
-from tillcast.sources.writers import materialize
+from tillcast.llm.frames import ROW_KEY, materialize_narrow, row_key, spare_name, text_of, with_findings
 
 _PADDING = " \t\r"
 
@@ -41,10 +40,11 @@ def drop_boilerplate(
     key = row_key(id_col, site, text)
     pages = docs.select(*key, site.alias("site"), _lines(text).alias("lines"))
 
-    boilerplate = materialize(_boilerplate(pages, max_ratio, min_pages), "boilerplate-lines")
+    boilerplate = materialize_narrow(_boilerplate(pages, max_ratio, min_pages), "boilerplate-lines")
     lines = pages.select(*ROW_KEY, "site", F.posexplode("lines").alias("position", "line"))
     dropped = lines.withColumn("line", _line_hash(F.col("line"))).join(boilerplate, ["site", "line"], "left_semi")
-    positions = materialize(dropped.groupBy(*ROW_KEY).agg(F.collect_set("position").alias("found")), "dropped-lines")
+    positions = dropped.groupBy(*ROW_KEY).agg(F.collect_set("position").alias("found"))
+    positions = materialize_narrow(positions, "dropped-lines")
     return with_findings(docs, key, positions, lambda rows, found: _without_lines(rows, text_col, found))
 
 
@@ -58,7 +58,7 @@ def _line_hash(line: Column) -> Column:
 
 def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     """The ``site`` and ``line`` hashes of all lines that are to go."""
-    site_pages = materialize(pages.groupBy("site").agg(F.count("*").alias("site_pages")), "site-pages")
+    site_pages = materialize_narrow(pages.groupBy("site").agg(F.count("*").alias("site_pages")), "site-pages")
     lines = pages.select("site", F.explode_outer(F.array_distinct(F.transform("lines", _line_hash))).alias("line"))
     counts = lines.where(F.col("line") != _line_hash(F.lit(""))).groupBy("site", "line").count()
     shared = counts.where(F.col("count") >= min_pages).join(site_pages, "site")
