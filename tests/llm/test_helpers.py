@@ -1,5 +1,6 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,6 +9,7 @@ from tests.llm.corpora import lower_ascii, words_of
 from tillcast.llm.arrays import covered, window_hashes, window_minima
 from tillcast.llm.batches import grouped, text_slices
 from tillcast.llm.boundaries import SPLIT_PATTERN, safe_cuts
+from tillcast.llm.frames import scan_in_turns
 from tillcast.llm.multikey_sort import sort_with_prefixes
 from tillcast.llm.words import split_words
 
@@ -74,3 +76,20 @@ def test_slices_cover_all_rows_and_groups_span_batches():
     assert list(text_slices(pa.array(["abc", None, "x" * 50, "", "y"]), 10)) == [slice(0, 3), slice(3, 5)]
     batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 1, 2], [], [2], [2, 3])]
     assert [group["key"].to_pylist() for group in grouped(batches, "key")] == [[1, 1], [2, 2, 2], [3]]
+
+
+def test_a_block_is_freed_before_the_next_one_is_made(spark):
+    scans = []
+
+    def scan(block):
+        one_task = spark.range(1, numPartitions=1)
+        scans.append(one_task.mapInArrow(lambda _: iter([pa.record_batch({"n": block.value})]), "n long"))
+        return scans[-1]
+
+    def blocks():
+        yield [1, 2]
+        with pytest.raises(Exception, match="destroyed"):
+            scans[0].collect()
+        yield [3]
+
+    assert sorted(row.n for row in scan_in_turns(spark, blocks(), scan, "turns").collect()) == [1, 2, 3]

@@ -1,12 +1,14 @@
 """Adding an operator's results to the caller's rows, whatever other columns these have."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.sources.writers import materialize
+from tillcast.sources.folders import scratch_folder
+from tillcast.sources.writers import materialize, write_table
 
 ROW_KEY = ("id_hash", "content_hash")
 _PARTITIONS_PER_NARROW_FILE = 32
@@ -70,6 +72,24 @@ def with_findings(
     return use(joined, F.col(found)).drop(id_hash, content_hash, found)
 
 
+def scan_in_turns(
+    spark: SparkSession, blocks: Iterable[object], scan: Callable[[Broadcast], DataFrame], purpose: str
+) -> DataFrame:
+    """The rows that ``scan`` gives for each of one or more bounded ``blocks``, which it gets as a broadcast.
+
+    A block's rows are stored and its broadcast is freed before the next block is made. So memory holds one
+    block however many there are, and a lost executor repeats no finished one.
+    """
+    folder = scratch_folder(spark, purpose)
+    for block in blocks:
+        shared = spark.sparkContext.broadcast(block)
+        try:
+            stored = write_table(scan(shared), folder, mode="append")
+        finally:
+            shared.destroy()
+    return stored
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives to a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
