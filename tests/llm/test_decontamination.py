@@ -1,3 +1,7 @@
+import math
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -88,6 +92,24 @@ def test_a_benchmark_in_several_parts_with_odd_items(spark):
     assert all(row["contaminated"] == bool(row["leaks"]) for row in result.values())
 
 
+@pytest.mark.parametrize("index_bytes", [1200, 1 << 20])
+def test_scores_are_bm25_over_the_whole_benchmark_however_it_is_divided(spark, index_bytes):
+    questions = [f"{prose('instruction', 6)} {prose(n, 15 + n)}" for n in range(12)]
+    terms = [Counter(pairwise(question.split())) for question in questions]
+    holders = Counter(term for own in terms for term in own)
+    mean_words = np.mean([len(question.split()) for question in questions])
+
+    def bm25(item):
+        damping = 1.2 * (0.25 + 0.75 * len(questions[item].split()) / mean_words)
+        idf = {term: math.log(1 + (12.5 - holders[term]) / (holders[term] + 0.5)) for term in terms[item]}
+        return sum(idf[term] * count * 2.2 / (count + damping) for term, count in terms[item].items())
+
+    docs, items = documents(spark, questions), spark.createDataFrame(benchmark(questions))
+    result = by_id(mark_contamination(docs, items, question_col="question", index_bytes=index_bytes))
+    found = [[(leak["item_id"], leak["bm25"]) for leak in result[n]["leaks"]] for n in range(12)]
+    assert found == [[(n, pytest.approx(bm25(n)))] for n in range(12)]
+
+
 def test_query_finds_just_the_items_that_the_sample_holds(spark, sample_dir):
     items, result = stored_rows(sample_dir, "benchmark"), by_id(queries.benchmark_decontamination(spark, sample_dir))
     expected = {

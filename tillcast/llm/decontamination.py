@@ -9,29 +9,26 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import HashSet, covered, distinct, ranges, window_hashes
+from tillcast.llm.arrays import HashSet, covered, distinct, owners, ranges, window_hashes
+from tillcast.llm.benchmark_terms import TERM_WORDS, TermCounts, TermStatistics, item_terms, plain_words, with_terms
 from tillcast.llm.batches import map_batches, sliced
-from tillcast.llm.frames import ROW_KEY, row_key, text_of, valid_text_of, with_findings
+from tillcast.llm.frames import ROW_KEY, row_key, scan_in_turns, text_of, valid_text_of, with_findings
 from tillcast.llm.wand import BlockMaxIndex
-from tillcast.llm.words import ASCII_NON_ALPHANUMERIC, Words, split_words
+from tillcast.llm.words import Words
 from tillcast.sources.writers import materialize
 
 # Leaks are usually rare enough to be sent to the documents. Beyond this many, the documents are shuffled.
 MAX_BROADCAST_LEAKS = 500_000
 
-# The usual BM25 constants: how fast repeats of a term saturate, and how much an item's length counts.
-_K1, _B = 1.2, 0.75
-_TERM_WORDS = 2
-# A character of a script without spaces, which is a word by itself, or else a non-ASCII sign, which is none.
-_OWN_WORD_OR_SIGN = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])|[^\x00-\x7F\pL\pN\pM]"
 _EVIDENCE = {"bm25": pa.float64(), "question_overlap": pa.float64(), "answer_overlap": pa.float64()}
 
 
@@ -55,39 +52,32 @@ class LeakRule:
     min_score: float = 0.5
 
     def __post_init__(self):
-        sizes_fit = _TERM_WORDS <= self.run_words <= self.min_words <= self.excerpt_words <= self.passage_words // 2
+        sizes_fit = TERM_WORDS <= self.run_words <= self.min_words <= self.excerpt_words <= self.passage_words // 2
         if not (sizes_fit and 0 < self.min_overlap <= 1 and 0 < self.min_score <= 1):
             raise ValueError(f"sizes must rise from a run to half a passage, and shares lie in (0, 1]: {self}")
 
 
-def _words(texts: pa.Array) -> Words:
-    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _OWN_WORD_OR_SIGN, r" \1 ")
-    return split_words(spaced, ASCII_NON_ALPHANUMERIC)
-
-
 class BenchmarkIndex:
-    """The inverted index and the words of a bounded table of ``item_id``, ``question`` and ``answer``."""
+    """The inverted index and the words of a bounded table of ``item_id``, ``question`` and ``answer``.
+
+    If the table is only a part of the benchmark, ``statistics`` are those of the whole.
+    """
 
-    def __init__(self, items: pa.Table, rule: LeakRule):
+    def __init__(self, items: pa.Table, rule: LeakRule, statistics: TermStatistics | None = None):
         item_ids, questions, answers = (items[name].combine_chunks() for name in ("item_id", "question", "answer"))
-        words = _words(pc.binary_join_element_wise(questions, answers, " "))
+        words = plain_words(pc.binary_join_element_wise(questions, answers, " "))
         self.item_ids, self._rule = item_ids, rule
         self._word_hashes, self._bounds = words.hashes(), words.bounds
-        lengths, asked = words.per_text, _words(questions).per_text
+        lengths, asked = words.per_text, plain_words(questions).per_text
         self._question_words = np.where((asked > 0) & (asked < lengths), asked, lengths // 2)
 
-        hashes = window_hashes(self._word_hashes, _TERM_WORDS)
-        term_counts = np.where(lengths >= rule.run_words, lengths - _TERM_WORDS + 1, 0)
-        positions = ranges(words.bounds[:-1], term_counts)
-        self._terms = HashSet(hashes[positions])
-        pairs = np.searchsorted(self._terms.hashes, hashes[positions]) * len(items) + words.text_at(positions)
+        hashes, term_counts = item_terms(words, rule.run_words)
+        self._terms = HashSet(hashes)
+        pairs = np.searchsorted(self._terms.hashes, hashes) * len(items) + owners(term_counts)
         pairs, frequency = np.unique(pairs, return_counts=True)
         term, item = np.divmod(pairs, max(len(items), 1))
-
-        holders = np.bincount(term)[term]
-        idf = np.log1p((len(items) - holders + 0.5) / (holders + 0.5))
-        relative_length = lengths[item] * len(items) / max(len(words), 1)
-        bm25 = idf * frequency * (_K1 + 1) / (frequency + _K1 * (1 - _B + _B * relative_length))
+        statistics = statistics or TermStatistics(len(items), len(words), self._terms.hashes, np.bincount(term))
+        bm25 = statistics.bm25(self._terms.hashes[term], frequency, lengths[item])
 
         own_scores = np.bincount(item, bm25, len(items))
         self._thresholds = rule.min_score * own_scores * rule.min_words / np.maximum(lengths, rule.min_words)
@@ -96,7 +86,7 @@ class BenchmarkIndex:
 
     def leaks(self, texts: pa.Array) -> pa.StructArray:
         """The position of each ``text`` and ``item`` that make a verified leak, with the evidence."""
-        words = _words(texts)
+        words = plain_words(texts)
         hashes = words.hashes()
         retrieved = defaultdict(list)
         for passage, item, score in self._postings.search(*self._passage_terms(words, hashes), threshold=1.0):
@@ -114,9 +104,9 @@ class BenchmarkIndex:
 
     def _passage_terms(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct indexed terms of each passage, which is named by the position of its first word."""
-        position, term = self._terms.find(window_hashes(hashes, _TERM_WORDS))
+        position, term = self._terms.find(window_hashes(hashes, TERM_WORDS))
         text = words.text_at(position)
-        within = position + _TERM_WORDS <= words.bounds[text + 1]
+        within = position + TERM_WORDS <= words.bounds[text + 1]
         position, term, text_start = position[within], term[within], words.bounds[text[within]]
         stride, terms = self._rule.passage_words // 2, max(len(self._terms.hashes), 1)
         later = position - (position - text_start) % stride
@@ -154,18 +144,15 @@ def mark_contamination(
     proves nothing and is never reported. Repeated items count once. A null or empty document is clean.
 
     The benchmark is indexed in parts of about ``index_bytes`` of text, which bounds each broadcast.
-    Every part takes one scan of the documents and has its own term statistics.
+    Every part takes one scan of the documents. The number of parts does not affect the result.
     """
     answer = valid_text_of(answer_col) if answer_col else F.lit("")
     items = benchmark.select(item_col, valid_text_of(question_col), answer).toDF("item_id", "question", "answer")
-    items = materialize(items.distinct(), "benchmark-items")
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", *items.columns)))).first()[0] or 1
-    parts = math.ceil(size / index_bytes)
 
     key = row_key(id_col, text_of(text_col))
     texts = docs.select(*key, valid_text_of(text_col).alias("text"))
-    part_of_item = F.pmod(F.xxhash64(*items.columns), F.lit(parts))
-    leaks = reduce(DataFrame.union, (_search(texts, items.where(part_of_item == part), rule) for part in range(parts)))
+    search = partial(_search, texts, items.schema["item_id"].dataType.simpleString())
+    leaks = scan_in_turns(docs.sparkSession, _indexes(items, rule, index_bytes), search, "benchmark-hits")
     found = F.sort_array(F.collect_set(F.struct("item_id", *_EVIDENCE))).alias("found")
     findings = materialize(leaks.groupBy(*ROW_KEY).agg(found), "benchmark-leaks")
     leak_count = findings.agg(F.sum(F.size("found"))).first()[0] or 0
@@ -176,9 +163,19 @@ def _with_leaks(rows: DataFrame, found: Column) -> DataFrame:
     return rows.withColumns({"contaminated": found.isNotNull(), "leaks": F.coalesce(found, F.array())})
 
 
-def _search(texts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
-    index = texts.sparkSession.sparkContext.broadcast(BenchmarkIndex(items.toArrow(), rule))
+def _indexes(items: DataFrame, rule: LeakRule, index_bytes: int) -> Iterator[BenchmarkIndex]:
+    """An index for each part of the items, built only when it is asked for."""
+    columns = items.columns
+    items = materialize(with_terms(items.distinct(), rule.run_words), "benchmark-items")
+    counts = TermCounts(items)
+    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", *columns)))).first()[0] or 1
+    parts = math.ceil(size / index_bytes)
+    for number in range(parts):
+        part = items.where(F.pmod(F.xxhash64(*columns), F.lit(parts)) == number)
+        yield BenchmarkIndex(part.select(columns).toArrow(), rule, counts.statistics_for(part))
+
 
+def _search(texts: DataFrame, item_id_type: str, index: Broadcast) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             leaks = index.value.leaks(batch["text"])
@@ -186,5 +183,5 @@ def _search(texts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
             columns["item_id"] = index.value.item_ids.take(leaks.field("item"))
             yield pa.record_batch(columns | {name: leaks.field(name) for name in _EVIDENCE})
 
-    fields = [*(f"{name} long" for name in ROW_KEY), f"item_id {items.schema['item_id'].dataType.simpleString()}"]
+    fields = [*(f"{name} long" for name in ROW_KEY), f"item_id {item_id_type}"]
     return map_batches(texts, search, ", ".join([*fields, *(f"{name} double" for name in _EVIDENCE)]))
