@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.corpora import rows_of, stored_rows
 from tillcast.llm import queries
-from tillcast.llm.permutation_index import InvertedFiles, build_index
+from tillcast.llm.permutation_index import InvertedFiles, build_index, load_index
 
 
 def embeddings(spark, ids, vectors):
@@ -59,6 +59,17 @@ def test_ties_unusable_vectors_and_few_candidates(spark):
     assert {row[0] for row in found} == {0, 2, 4, 9}
 
 
+@pytest.mark.parametrize("count", [0, 300])
+def test_a_loaded_index_answers_like_the_built_one(spark, tmp_path, count):
+    rows = embeddings(spark, range(count), np.random.default_rng(1).normal(size=(count, 8)).tolist())
+    folder, asked = str(tmp_path / "index"), rows.where("vec_id < 10")
+    built, loaded = build_index(rows, pivots=100, length=8, folder=folder), load_index(spark, folder)
+    assert np.array_equal(loaded.pivots, built.pivots) and loaded.length == built.length
+    assert sorted(loaded.search(asked, k=1).collect()) == sorted(built.search(asked, k=1).collect())
+    with pytest.raises(FileExistsError):
+        build_index(rows, folder=folder)
+
+
 def test_an_empty_index_finds_nothing(spark):
     empty = embeddings(spark, [], [])
     index = build_index(empty)

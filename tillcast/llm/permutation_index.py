@@ -4,24 +4,27 @@ A vector is represented by its nearest pivots in order, since close vectors see
 of the stored index is posted in one inverted file per pivot. A query reads only the files of its own nearest
 pivots, adds up Spearman's footrule distance from them, and reranks the closest rows by their true cosine.
 
-The index stays where it is, and bounded blocks of queries are broadcast to it. Only results are shuffled.
+The index stays where it is, and one bounded block of queries at a time is broadcast to it. Only results are shuffled.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import offsets_of, owners, ranges
 from tillcast.llm.batches import flat_lists, list_array, map_batches
-from tillcast.sources.writers import materialize
+from tillcast.llm.frames import scan_in_turns
+from tillcast.sources.folders import scratch_folder
+from tillcast.sources.writers import check_unused, materialize, write_table
 
 _ROWS_AT_ONCE = 1024
 # However small the index, a query reranks this many of the pivots' rows for each neighbour that it wants.
@@ -80,14 +83,9 @@ class PermutationIndex:
         asked = asked.withColumn("id", F.col("id").cast(self.rows.schema["id"].dataType))
         asked = _with_permutations(asked, self.pivots, self.length)
         asked = materialize(self._with_reach(asked, admitted), "vector-queries")
-        size = asked.agg(F.sum(8 * (F.size("vector") + self.length))).first()[0] or 1
-        blocks = math.ceil(size / block_bytes)
-
-        block_of_query = F.pmod(F.xxhash64("id"), F.lit(blocks))
-        found = (self._search_block(asked.where(block_of_query == block), k) for block in range(blocks))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-        ranked = reduce(DataFrame.union, found).withColumn("rank", rank).where(F.col("rank") <= k)
-        return ranked.select("query_id", "rank", F.col("id").alias(id_col), "score")
+        blocks = self._query_blocks(asked, k, block_bytes)
+        nearest = scan_in_turns(self.rows.sparkSession, blocks, partial(self._nearest, k), "nearest-rows")
+        return nearest.withColumnRenamed("id", id_col)
 
     def recall(self, queries: DataFrame, k: int = 5, rerank_share: float = 0.15, **columns: str) -> float:
         """The share of the true ``k`` nearest rows that ``search`` finds, for choosing ``rerank_share``."""
@@ -110,16 +108,23 @@ class PermutationIndex:
 
         return queries.withColumn("reach", reach("permutation"))
 
-    def _search_block(self, queries: DataFrame, k: int) -> DataFrame:
-        ids, vectors, permutations, reaches = (column.combine_chunks() for column in queries.toArrow().columns)
-        vectors = _matrix(vectors, self.pivots.shape[1])
-        permutations = flat_lists(permutations)[0].reshape(len(ids), self.length)
-        block = _QueryBlock(ids, vectors, permutations, reaches.to_numpy(), len(self.pivots), k)
-        shared = self.rows.sparkSession.sparkContext.broadcast(block)
-
+    def _query_blocks(self, queries: DataFrame, k: int, block_bytes: int) -> Iterator["_QueryBlock"]:
+        """The queries in blocks of about ``block_bytes``, each fetched only when it is asked for."""
+        count, longest = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
+        dimensions = max(self.pivots.shape[1], longest or 0)
+        blocks = max(1, math.ceil(8 * count * (dimensions + self.length) / block_bytes))
+        for number in range(blocks):
+            block = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == number).toArrow()
+            ids, vectors, permutations, reaches = (column.combine_chunks() for column in block.columns)
+            permutations = flat_lists(permutations)[0].reshape(len(ids), self.length)
+            yield _QueryBlock(ids, _matrix(vectors, dimensions), permutations, reaches.to_numpy(), len(self.pivots), k)
+
+    def _nearest(self, k: int, block: Broadcast) -> DataFrame:
         id_type = self.rows.schema["id"].dataType.simpleString()
         schema = f"query_id {id_type}, id {id_type}, score double"
-        return map_batches(self.rows, lambda batches: map(shared.value.nearest_in, batches), schema)
+        found = map_batches(self.rows, lambda batches: map(block.value.nearest_in, batches), schema)
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+        return found.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
 
 
 @dataclass(frozen=True)
@@ -153,20 +158,40 @@ class _QueryBlock:
 
 
 def build_index(
-    vectors: DataFrame, pivots: int = 1024, length: int = 64, id_col: str = "vec_id", vector_col: str = "embedding"
+    vectors: DataFrame,
+    pivots: int = 1024,
+    length: int = 64,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+    folder: str | None = None,
 ) -> PermutationIndex:
     """Index every row by its ``length`` nearest pivots, which are a sample of at most ``pivots`` distinct vectors.
 
     A row takes no part if its id is null, or its vector is null, zero or has a null or non-finite component.
     Shorter vectors are filled up with zeros. Repeated rows are all indexed, and other columns are ignored.
+
+    The index is written to the new ``folder``, where ``load_index`` finds it later, or else to a scratch folder.
     """
     if not 1 <= length <= pivots < 2**15:
         raise ValueError("length must be 1 to pivots, and pivots below 32,768")
+    spark = vectors.sparkSession
+    folder = folder or scratch_folder(spark, "permutation-index")
+    check_unused(spark, folder)
     rows = _usable(vectors, id_col, vector_col)
     dimensions = rows.agg(F.max(F.size("vector"))).first()[0] or 0
     chosen = _sample_pivots(rows, pivots, dimensions)
     length = min(length, len(chosen))
-    return PermutationIndex(materialize(_with_permutations(rows, chosen, length), "permutation-index"), chosen, length)
+    stored = write_table(_with_permutations(rows, chosen, length), f"{folder}/rows")
+    header = spark.createDataFrame([(chosen.tolist(), length)], "pivots array<array<double>>, length int")
+    write_table(header, f"{folder}/pivots", num_files=1)
+    return PermutationIndex(stored, chosen, length)
+
+
+def load_index(spark: SparkSession, folder: str) -> PermutationIndex:
+    """The index that ``build_index`` wrote to ``folder``. The pivots come last, so an unfinished one is an error."""
+    pivots, length = spark.read.parquet(f"{folder}/pivots").first()
+    matrix = np.array(pivots) if pivots else np.empty((0, 0))
+    return PermutationIndex(spark.read.parquet(f"{folder}/rows"), matrix, length)
 
 
 def _with_permutations(rows: DataFrame, pivots: np.ndarray, length: int) -> DataFrame:
