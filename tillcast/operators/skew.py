@@ -1,11 +1,14 @@
 """Help for rows that cannot be aggregated first, and of which one key may hold a large share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.sources.writers import materialize
 
 HOT_KEYS = 10_000
+HOT_ROWS = 1000
 _SAMPLE_SHARE, _MIN_SAMPLED_ROWS = 0.002, 4
 
 
@@ -31,3 +34,41 @@ def join_around_hot_keys(rows: DataFrame, lookup: DataFrame, key: str, size: str
     hot = hottest(lookup, key, size)
     others = rows.join(hot, key, "left_anti")
     return rows.join(hot, key).unionByName(others.join(lookup, key))
+
+
+class HotKeys:
+    """Joins of rows with a lookup that has one row per key, in which no task gets all rows of a large key.
+
+    ``sizes`` has the key columns and then each key's number of rows. The ``HOT_KEYS`` largest keys of at least
+    ``HOT_ROWS`` rows are hot, and their rows are dealt out by the columns ``spread_by``. Sizes only route
+    rows: they may be estimates, and never affect the result.
+    """
+
+    def __init__(self, sizes: DataFrame):
+        *self._keys, size = sizes.columns
+        largest = sizes.where(F.col(size) >= HOT_ROWS).orderBy(F.desc(size), *self._keys).limit(HOT_KEYS)
+        self._hot = F.broadcast(largest.withColumnRenamed(size, "hot_rows"))
+
+    def join(self, rows: DataFrame, lookup: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+        """The rows, read once, with the other columns of a narrow ``lookup``. Its hot keys are broadcast."""
+        if how not in ("inner", "left"):
+            raise ValueError(f"a lookup is an inner or left join, not {how!r}")
+        keys, entry, home = self._keys, F.struct(*lookup.columns), F.xxhash64(*self._keys)
+        hot_entries = lookup.join(self._hot, keys, "left_semi").select(*keys, entry.alias("hot_entry"))
+        marked = rows.join(self._hot, keys, "left").join(F.broadcast(hot_entries), keys, "left")
+        routed = marked.withColumn("route", F.when(F.isnull("hot_rows"), home).otherwise(F.xxhash64(*spread_by)))
+        joined = routed.join(lookup.select(*keys, home.alias("route"), entry.alias("entry")), [*keys, "route"], "left")
+        found = F.coalesce("hot_entry", "entry")
+        added = [found[name].alias(name) for name in lookup.columns if name not in keys]
+        return (joined if how == "left" else joined.where(found.isNotNull())).select(*rows.columns, *added)
+
+    def salted(self, rows: DataFrame, lookup: DataFrame, spread_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """Both sides with a ``salt`` to join on beside the keys, for a ``lookup`` too wide to broadcast.
+
+        A hot key's row of the lookup is repeated once for every ``HOT_ROWS`` of its rows.
+        """
+        salts = F.coalesce(F.ceil(F.col("hot_rows") / HOT_ROWS), F.lit(1))
+        rows, lookup = (side.join(self._hot, self._keys, "left") for side in (rows, lookup))
+        spread = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), salts))
+        repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return spread.drop("hot_rows"), repeated.drop("hot_rows")
