@@ -6,6 +6,7 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents
 from tillcast.llm import queries
 from tillcast.llm.defining_sql import LINE_DEDUP_SQL
 from tillcast.llm.line_dedup import drop_boilerplate, host_of
+from tillcast.operators import skew
 
 
 def assert_equals_sql(spark, data_dir):
@@ -39,6 +40,12 @@ def test_query_equals_its_sql_on_the_sample(spark, sample_dir):
     assert_equals_sql(spark, sample_dir)
 
 
+def test_query_equals_its_sql_when_some_sites_and_lines_are_hot(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_ROWS", 3)
+    monkeypatch.setattr(skew, "HOT_KEYS", 5)
+    assert_equals_sql(spark, sample_dir)
+
+
 def test_query_equals_its_sql_on_odd_rows(spark, tmp_path):
     long = "\n".join(f"line {n}" for n in range(20_000))
     texts = [*ODD_TEXTS * 3, long, long, f"{long}\nend", "x\ny", "x\ny", "x\nz", "x\nz"]

@@ -1,14 +1,15 @@
 """Removing the lines that a site repeats on many of its pages, such as menus, banners and footers.
 
 Everything here is a built-in Spark function. Lines travel as hashes and are counted on the map side, so a
-site with a third of all pages is spread over all tasks by its lines. Both lookups join a stored table,
-which lets adaptive execution broadcast it when it is small and split a hot site or line when it is not.
+site with a third of all pages is spread over all tasks by its lines. The lookups of a site's size and of
+its boilerplate deal out the rows of large sites and of frequent lines, so no task gets them all.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.frames import ROW_KEY, materialize_narrow, row_key, spare_name, text_of, with_findings
+from tillcast.operators.skew import HotKeys
 
 _PADDING = " \t\r"
 
@@ -42,7 +43,7 @@ def drop_boilerplate(
 
     boilerplate = materialize_narrow(_boilerplate(pages, max_ratio, min_pages), "boilerplate-lines")
     lines = pages.select(*ROW_KEY, "site", F.posexplode("lines").alias("position", "line"))
-    dropped = lines.withColumn("line", _line_hash(F.col("line"))).join(boilerplate, ["site", "line"], "left_semi")
+    dropped = HotKeys(boilerplate).join(lines.withColumn("line", _line_hash(F.col("line"))), boilerplate, ROW_KEY)
     positions = dropped.groupBy(*ROW_KEY).agg(F.collect_set("position").alias("found"))
     positions = materialize_narrow(positions, "dropped-lines")
     return with_findings(docs, key, positions, lambda rows, found: _without_lines(rows, text_col, found))
@@ -57,12 +58,12 @@ def _line_hash(line: Column) -> Column:
 
 
 def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """The ``site`` and ``line`` hashes of all lines that are to go."""
+    """The ``site`` and ``line`` hashes of all lines that are to go, and the ``count`` of their pages."""
     site_pages = materialize_narrow(pages.groupBy("site").agg(F.count("*").alias("site_pages")), "site-pages")
     lines = pages.select("site", F.explode_outer(F.array_distinct(F.transform("lines", _line_hash))).alias("line"))
     counts = lines.where(F.col("line") != _line_hash(F.lit(""))).groupBy("site", "line").count()
-    shared = counts.where(F.col("count") >= min_pages).join(site_pages, "site")
-    return shared.where(F.col("count") / F.col("site_pages") > max_ratio).select("site", "line")
+    shared = HotKeys(site_pages).join(counts.where(F.col("count") >= min_pages), site_pages, ["line"])
+    return shared.where(F.col("count") / F.col("site_pages") > max_ratio).select("site", "line", "count")
 
 
 def _without_lines(rows: DataFrame, text_col: str, positions: Column) -> DataFrame:
