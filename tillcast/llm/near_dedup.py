@@ -11,6 +11,7 @@
 
 No candidate pair is skipped unless it is already connected. A large group of near copies costs time in
 proportion to its size. Only a large group of texts that share bands without being linked costs more.
+Lookups by digest, band, leader and component deal the rows of a large group out over all tasks.
 """
 
 from collections.abc import Iterator
@@ -25,6 +26,7 @@ from tillcast.llm.batches import grouped, map_batches, text_function
 from tillcast.llm.frames import ROW_KEY, looked_up, materialize_narrow, row_key, spare_name, text_of
 from tillcast.llm.minhash import SKETCH_TYPE, Similarity, first_reachable
 from tillcast.operators.components import both_directions, connected_components
+from tillcast.operators.skew import HotKeys
 from tillcast.sources.writers import materialize
 
 _NODE_BYTES = 4096
@@ -88,11 +90,9 @@ def _decisions(docs: DataFrame, similarity: Similarity, cell_nodes: int, id_col:
     nodes = materialize(nodes.withColumn("node", F.col("row.node")), "minhash-nodes")
     components = _linked_components(_neighbourhoods(nodes), rows, similarity, cell_nodes)
 
-    in_groups = nodes.join(components, "node", "left").where("copies > 1 OR component IS NOT NULL")
-    in_groups = in_groups.select("digest", "row", F.coalesce("component", "node").alias("component"))
-    firsts = materialize_narrow(in_groups.groupBy("component").agg(F.min("row").alias("first")), "minhash-firsts")
-    first = F.coalesce("first", "row")
-    return sketches.join(in_groups.join(firsts, "component").select("digest", "first"), "digest", "left").select(
+    firsts, first = _first_rows(nodes, components), F.coalesce("first", "row")
+    decided = HotKeys(nodes.select("digest", "copies")).join(sketches, firsts, ["row.node"], "left")
+    return decided.select(
         "row.*",
         "n_shingles",
         first["id"].alias("component_id"),
@@ -100,12 +100,22 @@ def _decisions(docs: DataFrame, similarity: Similarity, cell_nodes: int, id_col:
     )
 
 
+def _first_rows(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """For each ``digest`` that has copies or links, the ``first`` row of its whole group."""
+    in_groups = nodes.join(components, "node", "left").where("copies > 1 OR component IS NOT NULL")
+    in_groups = in_groups.select("digest", "row", F.coalesce("component", "node").alias("component"))
+    groups = in_groups.groupBy("component").agg(F.min("row").alias("first"), F.count("*").alias("nodes"))
+    groups = materialize_narrow(groups, "minhash-firsts")
+    return HotKeys(groups.select("component", "nodes")).join(in_groups, groups, ["digest"]).select("digest", "first")
+
+
 def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     """Each ``leader`` with every ``node`` of its buckets, itself included, and that node's ``load`` and key."""
     bands = nodes.select("node", F.explode("bands").alias("band"))
     buckets = bands.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("nodes"))
     leaders = materialize_narrow(buckets.where("nodes > 1"), "minhash-buckets")
-    members = bands.join(looked_up(leaders), "band").select("leader", "node").distinct()
+    led = HotKeys(leaders.select("band", "nodes")).join(bands, looked_up(leaders), ["node"])
+    members = led.select("leader", "node").distinct()
     details = nodes.select("node", "row.load", *(f"row.{name}" for name in ROW_KEY))
     return materialize_narrow(members.join(details, "node"), "minhash-neighbourhoods")
 
@@ -116,25 +126,28 @@ def _linked_components(members: DataFrame, rows: DataFrame, similarity: Similari
     texts = rows.join(looked_up(wanted), list(ROW_KEY)).select("node", "text").dropDuplicates(["node"])
     texts = materialize(texts, "minhash-texts")
 
-    sizes = members.groupBy("leader").agg(F.ceil(F.sum("load") / cell_nodes).alias("cells"))
+    cells = F.ceil(F.sum("load") / cell_nodes).alias("cells")
+    sizes = members.groupBy("leader").agg(cells, F.count("*").alias("nodes"))
     split = materialize_narrow(sizes.where("cells > 1"), "minhash-split")
-    own_cell = _block(F.coalesce("cells", F.lit(1))).alias("cell")
-    followers = members.where("node <> leader").join(split, "leader", "left").select("leader", own_cell, "node")
-    # The leader joins every cell, which nearly always ties the cells of a group of copies together. Its entries
-    # arise in the tasks of those cells, so that Spark can split the join that fetches its text.
+    by_leader = HotKeys(split.select("leader", "nodes"))
+    followers = by_leader.join(members.where("node <> leader"), split, ["node"], "left")
+    followers = followers.select("leader", _block(F.coalesce("cells", F.lit(1))).alias("cell"), "node")
+    # The leader joins every cell, which nearly always ties the cells of a group of copies together.
     dealt = followers.union(followers.select("leader", "cell").distinct().withColumn("node", F.col("leader")))
     dealt = dealt.select(F.xxhash64("leader", "cell").alias("cell"), "node", F.col("node").alias("label"))
-    components = _components(_verify(dealt, texts, similarity))
+    components = _components(_verify(dealt, split.selectExpr("leader AS node", "cells"), texts, similarity))
     if split.isEmpty():
         return components
 
-    labelled = members.join(split, "leader").join(components, "node", "left")
+    labelled = by_leader.join(members, split, ["node"]).join(components, "node", "left")
     labelled = labelled.select("leader", "node", "load", F.coalesce("component", "node").alias("label"))
     plans = _block_plans(labelled, min(_CELLS_PER_BLOCK * cell_nodes, _MAX_BLOCK_NODES))
     if plans.isEmpty():
         return components
-    suspects = _screen(_block_pairs(labelled.join(plans, "leader")), texts, similarity, cell_nodes)
-    return components if suspects.isEmpty() else _components(_verify(suspects, texts, similarity).union(components))
+    suspects = _screen(_block_pairs(by_leader.join(labelled, plans, ["node"])), texts, similarity, cell_nodes)
+    if suspects.isEmpty():
+        return components
+    return _components(_verify(suspects, suspects.groupBy("node").count(), texts, similarity).union(components))
 
 
 def _block_plans(members: DataFrame, block_nodes: int) -> DataFrame:
@@ -184,8 +197,11 @@ def _block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("leader", "node"), blocks)
 
 
-def _verify(dealt: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links ``(a, b)`` that connect the labels of all similar nodes within each ``cell``."""
+def _verify(dealt: DataFrame, cell_counts: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links ``(a, b)`` that connect the labels of all similar nodes within each ``cell``.
+
+    ``cell_counts`` tells which nodes are in many cells, so that several tasks hand out their texts.
+    """
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = set()
@@ -198,7 +214,8 @@ def _verify(dealt: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
                 links = set()
         yield _link_batch(links)
 
-    cells = texts.join(looked_up(dealt), "node").select("cell", "label", "text")
+    dealt, texts = HotKeys(cell_counts).salted(dealt, texts, ["cell"])
+    cells = texts.join(looked_up(dealt), ["node", "salt"]).select("cell", "label", "text")
     in_order = cells.repartition("cell").sortWithinPartitions("cell", "label")
     return materialize_narrow(map_batches(in_order, link, "a long, b long"), "minhash-links")
 
@@ -210,12 +227,16 @@ def _link_batch(links: set[tuple[int, int]]) -> pa.RecordBatch:
 
 def _components(links: DataFrame) -> DataFrame:
     """Connected components. Most are stars around their smallest node, which a single step settles."""
-    centres = both_directions(links).groupBy("node").agg(F.min(F.least("node", "neighbour")).alias("centre"))
-    centres = materialize_narrow(centres, "minhash-centres")
-    between = links.join(centres.toDF("a", "from"), "a").join(centres.toDF("b", "to"), "b").select("from", "to")
+    centre = F.min(F.least("node", "neighbour")).alias("centre")
+    stars = both_directions(links).groupBy("node").agg(centre, F.count("*").alias("degree"))
+    stars = materialize_narrow(stars, "minhash-centres")
+    centres, degrees = stars.select("node", "centre"), stars.select("node", "degree")
+    between = HotKeys(degrees.toDF("a", "degree")).join(links, centres.toDF("a", "from"), ["b"])
+    between = HotKeys(degrees.toDF("b", "degree")).join(between, centres.toDF("b", "to"), ["a"]).select("from", "to")
     between = materialize_narrow(between.toDF("a", "b").where("a <> b").distinct(), "minhash-bridges")
     if between.isEmpty():
         return centres.toDF("node", "component")
     united = connected_components(between, materialize_narrow).toDF("centre", "component")
-    joined = centres.join(united, "centre", "left").select("node", F.coalesce("component", "centre").alias("component"))
+    joined = HotKeys(degrees.toDF("centre", "degree")).join(centres, united, ["node"], "left")
+    joined = joined.select("node", F.coalesce("component", "centre").alias("component"))
     return materialize_narrow(joined, "minhash-groups")
