@@ -9,7 +9,7 @@ from tests.llm import corpora
 from tests.llm.corpora import SYLLABLES, by_id, documents, prose, rows_of, stored_rows
 from tillcast.llm import kneser_ney, language_id, queries
 from tillcast.llm.kneser_ney import CharacterModel, DistinctGrams, character_grams, count_grams, estimate
-from tillcast.llm.language_id import identify_languages, train_identifier
+from tillcast.llm.language_id import identify_languages, load_identifier, train_identifier
 
 TRAINING = [prose(n, 40, "fr") for n in range(5)]
 
@@ -102,6 +102,18 @@ def test_held_out_labels_are_never_learned_and_ties_go_to_the_first_name(spark,
     assert [result[doc_id]["lang_pred"] for doc_id in ids] == ["a"] * 3
 
 
+@pytest.mark.parametrize("count", [0, 60])
+def test_a_loaded_identifier_judges_like_the_trained_one(spark, tmp_path, count):
+    langs, folder = [("en", "de")[n % 2] for n in range(count)], str(tmp_path / "languages")
+    labelled = documents(spark, [prose(n, 40, lang) for n, lang in enumerate(langs)], langs=langs)
+    trained, loaded = train_identifier(labelled, order=3, folder=folder), load_identifier(spark, folder)
+    texts = pa.array([prose("new", 30, "en"), prose("new", 30, "de"), "Это текст на совсем другом языке", ""])
+    assert loaded.identify(texts) == trained.identify(texts)
+    assert loaded.identify(texts).field("rejected").to_pylist() == [not count, not count, True, True]
+    with pytest.raises(FileExistsError):
+        train_identifier(labelled, folder=folder)
+
+
 def test_a_model_too_large_to_broadcast_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(language_id, "MAX_MODEL_GRAMS", 10)
     with pytest.raises(ValueError, match="min_share"):

@@ -11,13 +11,14 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import offsets_of
 from tillcast.llm.batches import struct_array, text_function
 from tillcast.llm.frames import materialize_narrow, valid_text_of, with_fields
 from tillcast.llm.kneser_ney import MAX_ORDER, CharacterModel, DistinctGrams, character_grams, count_grams, estimate
+from tillcast.sources.writers import check_unused, write_table
 
 UNDETERMINED = "und"
 MAX_MODEL_GRAMS = 8_000_000
@@ -29,6 +30,7 @@ _CHANCE_BITS = 8.0
 # However alike the calibration texts are, a text within this many bits of a typical one is accepted.
 _MIN_MARGIN_BITS = 0.75
 _RESULT_TYPE = "lang_pred string, score double, rejected boolean, cross_entropy double, least_entropy double"
+_SETTINGS = "order int, typical map<string, double>, limits map<string, double>"
 
 
 @dataclass(frozen=True)
@@ -83,23 +85,45 @@ def train_identifier(
     min_share: float = 1e-6,
     lang_col: str = "lang",
     text_col: str = "text",
+    folder: str | None = None,
 ) -> LanguageIdentifier:
     """Learn from all rows that have a language and a text. Repeated rows count as often as they occur.
 
     At most about ``false_rejections`` of unseen texts like the labelled ones will be rejected. A language
     without any held-out text gets the most lenient calibration of the others; with none at all, only texts
     without letters are rejected. ``min_share`` bounds each model's size (see ``kneser_ney.estimate``), and more
-    than ``MAX_MODEL_GRAMS`` in all is an error.
+    than ``MAX_MODEL_GRAMS`` in all is an error. If a new ``folder`` is given, the result is also saved there.
     """
     if not (1 <= order <= MAX_ORDER and 0 <= false_rejections < 1):
         raise ValueError(f"order must be 1 to {MAX_ORDER}, and false_rejections a share")
+    if folder:
+        check_unused(labelled.sparkSession, folder)
     texts = labelled.select(F.col(lang_col).cast("string").alias("lang"), valid_text_of(text_col).alias("text"))
     # The fold follows from the text, so that no calibration text has a copy among the counted ones.
     held_out = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
     texts = texts.where("lang IS NOT NULL").withColumn("held_out", held_out)
 
-    trial, final = _trial_and_final(texts, order, min_share)
-    scored = identify_languages(texts.where("held_out"), trial).where("lang_pred = lang AND NOT rejected")
+    entries = _trial_and_final(texts, order, min_share)
+    identifier = _calibrated(*_identifiers(entries, order), texts.where("held_out"), false_rejections)
+    if folder:
+        write_table(entries.where(F.col("label").startswith("1")), f"{folder}/grams")
+        settings = labelled.sparkSession.createDataFrame([(order, identifier.typical, identifier.limits)], _SETTINGS)
+        write_table(settings, f"{folder}/calibration", num_files=1)
+    return identifier
+
+
+def load_identifier(spark: SparkSession, folder: str) -> LanguageIdentifier:
+    """The identifier that ``train_identifier`` saved in ``folder``, for corpora that have no labels."""
+    order, typical, limits = spark.read.parquet(f"{folder}/calibration").first()
+    _, final = _identifiers(spark.read.parquet(f"{folder}/grams"), order)
+    return replace(final, typical=typical, limits=limits)
+
+
+def _calibrated(
+    trial: LanguageIdentifier, final: LanguageIdentifier, held_out: DataFrame, false_rejections: float
+) -> LanguageIdentifier:
+    """The ``final`` identifier with the entropies that the ``trial`` one measures on texts that it never saw."""
+    scored = identify_languages(held_out, trial).where("lang_pred = lang AND NOT rejected")
     # Rounding bounds the number of different values that an exact percentile has to keep.
     calibration = scored.groupBy("lang").agg(
         F.percentile(F.round("cross_entropy", 2), 0.5),
@@ -114,15 +138,18 @@ def train_identifier(
     )
 
 
-def _trial_and_final(texts: DataFrame, order: int, min_share: float) -> list[LanguageIdentifier]:
-    """Uncalibrated identifiers without and with the held-out texts. A label is a digit and then a language."""
+def _trial_and_final(texts: DataFrame, order: int, min_share: float) -> DataFrame:
+    """The n-grams of the models without and with the held-out texts. A label is 0 or 1 and then a language."""
     label = F.concat(F.col("held_out").cast("int"), "lang").alias("label")
     by_fold = count_grams(texts.select(label, "text"), order)
     models_with_fold = F.explode(F.sequence(F.left("label", F.lit(1)).cast("int"), F.lit(1))).alias("model")
     relabelled = by_fold.select("*", models_with_fold).withColumn("label", F.expr("concat(model, substr(label, 2))"))
     counts = materialize_narrow(relabelled.groupBy("label", "gram").agg(F.sum("n").alias("n")), "gram-counts")
+    return materialize_narrow(estimate(counts, order, min_share), "character-models")
+
 
-    entries = materialize_narrow(estimate(counts, order, min_share), "character-models")
+def _identifiers(entries: DataFrame, order: int) -> list[LanguageIdentifier]:
+    """The trial and the final identifier, not yet calibrated, from the rows of ``_trial_and_final``."""
     if (size := entries.count()) > MAX_MODEL_GRAMS:
         raise ValueError(f"{size} n-grams are too many to broadcast; raise min_share or lower the order")
     table = entries.toArrow()
