@@ -5,6 +5,9 @@ last return the columns that they were given. Extra columns are among them, what
 table stays empty, and no text is cut short.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,9 @@ from tillcast.llm.line_dedup import drop_boilerplate
 from tillcast.llm.minhash import Similarity
 from tillcast.llm.near_dedup import drop_near_duplicates
 from tillcast.llm.queries import RANK_FILE, read_corpus, vocabulary_path
-from tillcast.sources.writers import materialize
+from tillcast.session import create_session
+from tillcast.sources.folders import FINISHED_MARKER, find, scratch_folder
+from tillcast.sources.writers import read_written, write_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -82,7 +87,36 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is stored as Parquet in the shared scratch folder."""
+    return resume(spark, sf_dir, scratch_folder(spark, "corpus-pipeline"))
+
+
+def resume(spark: SparkSession, sf_dir: str, state_dir: str) -> DataFrame:
+    """Run the stages that ``state_dir`` holds no finished result of, and return the result of the last.
+
+    A stage writes to ``<state_dir>/<stage>/attempt-<n>``, so one that was stopped starts again in a new folder.
+    A state folder belongs to one input, and to one process at a time.
+    """
     docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        folder = f"{state_dir}/{name}"
+        if finished := find(spark, folder, f"attempt-*/{FINISHED_MARKER}"):
+            docs = read_written(spark, f"{folder}/{finished[0][0]}")
+        else:
+            earlier = (int(names[0].removeprefix("attempt-")) for names in find(spark, folder, "attempt-*"))
+            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/attempt-{max(earlier, default=0) + 1}")
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline from the command line, and print how much it kept."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("state_dir", help="gets each stage's result; name it again to resume a stopped run")
+    args = parser.parse_args(argv)
+    tokens = resume(create_session("tillcast corpus pipeline"), args.data_dir, args.state_dir)
+    documents, n_tokens = tokens.agg(F.count("*"), F.sum("n_tokens")).first()
+    print(f"{documents} documents, {n_tokens or 0} tokens")
+
+
+if __name__ == "__main__":
+    main()
