@@ -1,4 +1,5 @@
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -51,3 +52,25 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
     folder = corpora.write_corpus(tmp_path, documents=corpora.table([]), benchmark=benchmark())
     result = corpus_pipeline.run(spark, folder)
     assert "token_ids" in result.columns and not result.collect()
+
+
+def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, tmp_path, monkeypatch, capsys):
+    calls = []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id > 0")
+
+    def fails_once(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.withColumn("n_tokens", F.col("doc_id") / (calls.count("second") - 1))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", fails_once)])
+    monkeypatch.setattr(corpus_pipeline, "create_session", lambda _: spark)
+    folder, state = corpora.write_corpus(tmp_path, documents=corpora.table(["a", "b", "c"])), tmp_path / "state"
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        corpus_pipeline.resume(spark, folder, str(state))
+    for _ in range(2):
+        corpus_pipeline.main([folder, str(state)])
+        assert capsys.readouterr().out == "2 documents, 3.0 tokens\n"
+    assert calls == ["first", "second", "second"] and (state / "second/attempt-2/_SUCCESS").exists()
