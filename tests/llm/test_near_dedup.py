@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, lower_ascii, prose, rows_of, stored_rows, words_of
-from tillcast.llm import queries
+from tillcast.llm import minhash, queries
 from tillcast.llm.arrays import mix
 from tillcast.llm.minhash import Similarity, _permutations, signature
 from tillcast.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
@@ -66,6 +66,14 @@ def test_bitmaps_rule_out_most_unlinked_pairs_and_no_link():
     assert links.mean() > 0.1 and maybe[links].all() and maybe[~links].mean() < 0.05
 
 
+def test_tiles_do_not_change_the_screening(monkeypatch):
+    similarity, base = Similarity(3, 0.85), prose(0, 400)
+    sizes, parities = similarity.parities(pa.array([edited(base, n, n % 20) for n in range(40)])).flatten()
+    whole = similarity.may_link(sizes.to_numpy(), parities)
+    monkeypatch.setattr(minhash, "_BITMAPS_AT_ONCE", 7)
+    assert np.array_equal(similarity.may_link(sizes.to_numpy(), parities), whole)
+
+
 @pytest.mark.parametrize("cell_nodes", [512, 4, 1])
 def test_groups_match_brute_force(spark, cell_nodes):
     base, long, chain = prose("base", 200), prose("long", 30_000), [prose("chain", 200)]

@@ -57,7 +57,9 @@ def text_function(
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         slices = text_slices(columns[0], slice_bytes)
-        return pa.concat_arrays([function(*(column[rows] for column in columns)) for rows in slices])
+        result = pa.concat_arrays([function(*(column[rows] for column in columns)) for rows in slices])
+        _release_memory()
+        return result
 
     # Spark would otherwise run it twice when its result is both filtered on and returned.
     return F.arrow_udf(in_slices, result_type).asNondeterministic()
@@ -68,7 +70,17 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for functions that need this package."""
     share_package(frame.sparkSession)
-    return frame.mapInArrow(function, schema)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _release_memory()
+
+    return frame.mapInArrow(task, schema)
+
+
+def _release_memory() -> None:
+    """Hand freed Arrow buffers back to the system. Spark keeps idle Python workers, which would hold on to them."""
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

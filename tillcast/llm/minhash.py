@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import lru_cache
-from itertools import pairwise
+from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,9 @@ SKETCH_TYPE = "n_shingles long, digest binary, bands array<long>"
 _UNIVERSE_BITS = 20
 _PARITY_BITS = 12
 _SHINGLES_AT_ONCE = 512
+_BITMAPS_AT_ONCE = 256
 _MATRIX_CELLS = 1 << 21
+_SIGNS_OF_BYTE = 1 - 2 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32)
 
 
 @lru_cache(maxsize=2)
@@ -110,10 +112,14 @@ class Similarity:
         Two bitmaps differ in no more bits than their sets differ in shingles (Sandes, Teodoro and Melo,
         "Bitmap filter", 2020), so this test never rules out a link.
         """
-        signs = 1 - 2 * np.unpackbits(flat_bytes(parities)[0]).reshape(len(sizes), -1).astype(np.float32)
-        differing = (signs.shape[1] - signs @ signs.T) / 2
+        bitmaps = flat_bytes(parities)[0].reshape(len(sizes), -1)
         allowance = np.ceil(sizes * (1 - self.threshold) / (1 + self.threshold)).astype(np.float32)
-        return differing <= allowance[:, None] + allowance
+        maybe = np.empty((len(sizes), len(sizes)), bool)
+        strips = [slice(start, start + _BITMAPS_AT_ONCE) for start in range(0, len(sizes), _BITMAPS_AT_ONCE)]
+        for rows, columns in combinations_with_replacement(strips, 2):
+            tile = _differing_bits(bitmaps[rows], bitmaps[columns]) <= allowance[rows, None] + allowance[columns]
+            maybe[rows, columns], maybe[columns, rows] = tile, tile.T
+        return maybe
 
     def _hashed_sets(self, words: Words) -> list[np.ndarray]:
         values, starts, counts = self._shingles(words, words.hashes())
@@ -138,6 +144,12 @@ class Similarity:
         return text, shingle
 
 
+def _differing_bits(bitmaps: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The Hamming distance of each row of bytes from each of the others."""
+    signs, other_signs = (_SIGNS_OF_BYTE.take(each, axis=0).reshape(len(each), -1) for each in (bitmaps, others))
+    return (signs.shape[1] - signs @ other_signs.T) / 2
+
+
 def _incidence(text: np.ndarray, shingle: np.ndarray, texts: int) -> Iterator[np.ndarray]:
     """Bounded parts of the 0/1 matrix with a row per text and a column per shingle that several texts have."""
     several = np.bincount(shingle) > 1
