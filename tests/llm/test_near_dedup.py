@@ -10,7 +10,6 @@ from tillcast.llm import minhash, queries
 from tillcast.llm.arrays import mix
 from tillcast.llm.minhash import Similarity, _permutations, signature
 from tillcast.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
-from tillcast.operators import skew
 
 
 def shingles_of(text, width):
@@ -94,8 +93,7 @@ def test_groups_match_brute_force(spark, cell_nodes):
     assert by_id(near_duplicate_groups(documents(spark, texts), Similarity(3, 0.85), cell_nodes)) == expected
 
 
-def test_groups_that_are_dealt_out_as_hot_keys_stay_whole(spark, monkeypatch):
-    monkeypatch.setattr(skew, "HOT_ROWS", 2)
+def test_groups_that_hold_most_of_the_rows_stay_whole(spark):
     base = prose("base", 200)
     texts = [*[prose("same", 50)] * 30, *(edited(base, n, n % 10) for n in range(40)), prose(0, 50), None, None]
     expected = groups_by_brute_force(dict(enumerate(texts)), 3, 85)
