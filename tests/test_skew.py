@@ -41,14 +41,6 @@ def test_a_lookup_spreads_hot_keys_whether_or_not_they_match(spark, rows, lookup
         assert largest_share(HotKeys(rows.groupBy("key").count()).join(rows, lookup, ["id"], "left")) < 1 / 6
 
 
-def test_salted_sides_join_to_the_same_rows_in_small_groups(rows, lookup, monkeypatch):
-    monkeypatch.setattr(skew, "HOT_ROWS", 100)
-    spread, repeated = HotKeys(rows.groupBy("key").count()).salted(rows, lookup, ["id"])
-    joined = spread.join(repeated, ["key", "salt"])
-    assert rows_of(joined.drop("salt")) == rows_of(rows.join(lookup, "key"))
-    assert joined.groupBy("key", "salt").count().agg(F.max("count")).first()[0] < 200
-
-
 def test_other_kinds_of_join_are_refused(rows, lookup):
     with pytest.raises(ValueError, match="inner or left"):
         HotKeys(rows.groupBy("key").count()).join(rows, lookup, ["id"], "right")

@@ -61,14 +61,3 @@ class HotKeys:
         found = F.coalesce("hot_entry", "entry")
         added = [found[name].alias(name) for name in lookup.columns if name not in keys]
         return (joined if how == "left" else joined.where(found.isNotNull())).select(*rows.columns, *added)
-
-    def salted(self, rows: DataFrame, lookup: DataFrame, spread_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """Both sides with a ``salt`` to join on beside the keys, for a ``lookup`` too wide to broadcast.
-
-        A hot key's row of the lookup is repeated once for every ``HOT_ROWS`` of its rows.
-        """
-        salts = F.coalesce(F.ceil(F.col("hot_rows") / HOT_ROWS), F.lit(1))
-        rows, lookup = (side.join(self._hot, self._keys, "left") for side in (rows, lookup))
-        spread = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), salts))
-        repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return spread.drop("hot_rows"), repeated.drop("hot_rows")
