@@ -16,7 +16,7 @@ from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, rows_of, stored_rows
 from tillcast.llm import queries
 from tillcast.llm.boundaries import SPLIT_PATTERN
-from tillcast.llm.byte_bpe import codec_for, decode_ids, segments
+from tillcast.llm.byte_bpe import codec_for, decode_ids, encode_texts, round_trip_texts, segments
 from tillcast.llm.piece_encoder import encoder_for
 from tillcast.llm.plane_files import Layout, PlaneReader, PlaneWriter
 from tillcast.llm.queries import RANK_FILE, TOKENIZER_FILE, vocabulary_path
@@ -64,6 +64,13 @@ def test_segments_do_not_change_the_ids(rank_lines, by_ranks, text, size):
     assert codec_for(rank_lines).encode(text.encode(), size).tolist() == by_ranks(text)
 
 
+def test_a_round_trip_equals_encoding_and_decoding_but_takes_one_python_step(spark):
+    docs, rank_file = documents(spark, [*ODD_TEXTS, prose(0, 20_000)]), vocabulary_path(RANK_FILE)
+    at_once = round_trip_texts(docs, rank_file)
+    assert by_id(at_once) == by_id(decode_ids(encode_texts(docs, rank_file), rank_file))
+    assert at_once._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_long_prose_is_cut_into_bounded_segments():
     text = prose(0, 5000).encode()
     assert b"".join(segments(text, 100)) == text and max(map(len, segments(text, 100))) <= 100

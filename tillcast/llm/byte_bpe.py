@@ -86,15 +86,33 @@ def encode_texts(
     The names of special tokens are ordinary text. A text longer than ``segment_bytes`` is encoded in
     parts, with the same ids as in one piece.
     """
+    return _with_encoding(docs, rank_file, text_col, segment_bytes, decode=False)
+
+
+def round_trip_texts(
+    docs: DataFrame, rank_file: str, text_col: str = "text", segment_bytes: int = SEGMENT_BYTES
+) -> DataFrame:
+    """Add what ``encode_texts`` and then ``decode_ids`` would, in one step.
+
+    Chained, those two need two Python workers per task, and an executor keeps both for the rest of the session.
+    """
+    return _with_encoding(docs, rank_file, text_col, segment_bytes, decode=True)
+
+
+def _with_encoding(docs: DataFrame, rank_file: str, text_col: str, segment_bytes: int, decode: bool) -> DataFrame:
     ranks = docs.sparkSession.sparkContext.broadcast(Path(rank_file).read_bytes())
 
     def encode(texts: pa.Array) -> pa.Array:
         codec = codec_for(ranks.value)
         ids = [codec.encode(text, segment_bytes) for text in texts.to_pylist()]
         sizes = np.array([len(each) for each in ids])
-        return struct_array(token_ids=list_array(np.concatenate(ids), offsets_of(sizes)), n_tokens=sizes)
+        fields = {"token_ids": list_array(np.concatenate(ids), offsets_of(sizes)), "n_tokens": sizes}
+        if decode:
+            fields["decoded"] = pa.array([codec.decode(each.tolist()) for each in ids], pa.binary())
+        return struct_array(**fields)
 
-    encoded = text_function(docs.sparkSession, encode, "token_ids array<int>, n_tokens long")
+    result_type = "token_ids array<int>, n_tokens long" + (", decoded binary" if decode else "")
+    encoded = text_function(docs.sparkSession, encode, result_type)
     return with_fields(docs, encoded(valid_text_of(text_col).cast("binary")))
 
 
