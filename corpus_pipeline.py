@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm.byte_bpe import decode_ids, encode_texts
+from tillcast.llm.byte_bpe import round_trip_texts
 from tillcast.llm.decontamination import mark_contamination
 from tillcast.llm.frames import text_of
 from tillcast.llm.language_id import identify_languages, train_identifier
@@ -60,8 +60,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether they decode to exactly its text. A null text has no tokens."""
-    rank_file = vocabulary_path(RANK_FILE)
-    decoded = decode_ids(encode_texts(docs, rank_file), rank_file)
+    decoded = round_trip_texts(docs, vocabulary_path(RANK_FILE))
     lossless = F.col("decoded") == text_of("text").cast("binary")
     return decoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", lossless.alias("round_trip_ok"))
 
