@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.jobs.stored_series import activity_from_series, read_daily_series, store_daily_series
 from tillcast.operators.counts import activity_by_day
 from tillcast.plans import feature_tables
+from tillcast.sources.csv_files import read_in_splits
 from tillcast.sources.folders import scratch_folder
 from tillcast.sources.readers import INPUT_TABLES, read_as, read_own_files, table_path
 from tillcast.sources.schemas import SHOP_ATTRIBUTES, with_matching_ids
@@ -76,8 +77,11 @@ def write_features(
     else:
         lag_days = feature_tables.ORIGINAL_LAG_DAYS if variant == "original" else feature_tables.LAG_DAYS
         features = feature_tables.strict_from_activity(activity, shops, lag_days=lag_days)
-    written = write_table(features, output_dir, file_format, num_files=num_files or (None if parallel else 1))
+    num_files = num_files or (None if parallel else 1)
+    written = write_table(features, output_dir, file_format, num_files=num_files)
     written.show(feature_tables.PREVIEW_ROWS)
+    if file_format == "csv" and num_files:
+        return read_in_splits(written.sparkSession, output_dir, written.schema)
     return written
 
 
