@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import TEXTS
@@ -31,3 +32,11 @@ def test_csv_records_stay_whole_wherever_a_split_ends(spark, tmp_path, split_byt
     with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         stored = read_in_splits(spark, str(tmp_path / "out"), table.schema)
         assert rows_of(stored, "n", "first", "last") == [(n, t or None, t or None) for n, t in enumerate(texts)]
+
+
+def test_one_file_is_copied_from_compressed_parts_that_all_tasks_wrote(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillcast.sources.writers.scratch_folder", lambda *_: str(tmp_path / "parts"))
+    written = write_table(spark.range(1000, numPartitions=5), str(tmp_path / "out"), num_files=1)
+    parts = [pq.read_metadata(part).row_group(0) for part in tmp_path.glob("parts/part-*")]
+    assert [(part.num_rows, part.column(0).compression) for part in parts] == [(200, "ZSTD")] * 5
+    assert len(written.inputFiles()) == 1 and rows_of(written) == [(n,) for n in range(1000)]
