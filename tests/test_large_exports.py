@@ -40,3 +40,10 @@ def test_one_file_is_copied_from_compressed_parts_that_all_tasks_wrote(spark, tm
     parts = [pq.read_metadata(part).row_group(0) for part in tmp_path.glob("parts/part-*")]
     assert [(part.num_rows, part.column(0).compression) for part in parts] == [(200, "ZSTD")] * 5
     assert len(written.inputFiles()) == 1 and rows_of(written) == [(n,) for n in range(1000)]
+
+
+def test_features_from_the_series_are_written_by_many_tasks(spark, sample_dir):
+    with settings(spark, UNMERGED):
+        written = feature_export.feature_job_from_series(spark, sample_dir)
+    assert len(written.inputFiles()) > 1
+    assert_same(written, run_sql(sample_dir, feature_export.FEATURE_JOB_FROM_SERIES_SQL))

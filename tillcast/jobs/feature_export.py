@@ -44,12 +44,17 @@ def export_from_series(
     file_format: str = "parquet",
     *,
     variant: str = "strict",
-    **layout: int | bool | None,
+    num_files: int | None = None,
+    parallel: bool = True,
 ) -> DataFrame:
-    """As ``export_features``, but from the output of ``store_daily_series``. The logs are not opened."""
+    """As ``export_features``, but from the output of ``store_daily_series``. The logs are not opened.
+
+    Every task writes its own file, unless ``num_files`` or ``parallel=False`` asks for fewer.
+    """
     shops = read_as(spark, shops_path, "shop_info", as_stored=["shop_id", *SHOP_ATTRIBUTES])
     series, shops = with_matching_ids({"series": read_daily_series(spark, series_dir), "shop_info": shops})
-    return write_features(output_dir, file_format, variant, activity_from_series(series), shops, **layout)
+    activity = activity_from_series(series)
+    return write_features(output_dir, file_format, variant, activity, shops, num_files=num_files, parallel=parallel)
 
 
 def write_features(
