@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import DAY_ZERO, scanned_rows, shuffled_rows
+from tests.support import DAY_ZERO, rows_of, scanned_rows, settings, shuffled_rows
 from tillcast.operators.counts import stack_logs
 from tillcast.operators.zones import MAX_RANGES, zone_ranges
 from tillcast.streaming.city_traffic import CityTrafficStream
@@ -38,3 +38,24 @@ def test_ranges_cover_all_zones_and_leave_out_the_widest_gaps():
     assert zone_ranges([]) == [] and zone_ranges([9, -2, -1, 4]) == [(-2, -1), (4, 4), (9, 9)]
     ranges = zone_ranges(n * n for n in range(100))
     assert ranges == [(0, (100 - MAX_RANGES) ** 2), *((n * n, n * n) for n in range(101 - MAX_RANGES, 100))]
+
+
+def noon_events(spark, kind, rows: int, shop: str, day: str, minute: int = 0):
+    time = f"TIMESTAMP_NTZ '{DAY_ZERO} 12:00' + make_dt_interval(int({day}), 0, {minute})"
+    log = spark.range(rows).selectExpr(f"{shop} AS shop_id", "7L AS user_id", f"{time} AS timestamp")
+    return stack_logs(log, log) if kind.sources == BOTH_LOGS else log
+
+
+def late_rows_on_every_day(spark, job, monkeypatch) -> tuple[int, list[tuple]]:
+    """The largest shuffle and the new ``view_events`` when 600 late rows, too many to broadcast, meet 60,000."""
+    changes = []
+    job.absorb("history", noon_events(spark, job, 60_000, "id % 2000", "id DIV 2000"))
+    monkeypatch.setattr(job.table, "apply", lambda _, rows: changes.append(rows))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        job.absorb("late", noon_events(spark, job, 600, "id", "id % 30", minute=5))
+        return max(shuffled_rows(changes[0])), rows_of(changes[0], "view_events")
+
+
+def test_conversions_of_a_large_batch_do_not_shuffle_the_history(spark, tmp_path, monkeypatch):
+    shuffled, views = late_rows_on_every_day(spark, ViewConversionStream(spark, str(tmp_path)), monkeypatch)
+    assert shuffled < 3000 and views == [(1,)] * 600

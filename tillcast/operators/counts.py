@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import calendar_parts
+from tillcast.operators.sizing import partly_summed
 
 LOG_NAMES = ("pay", "view")
 SERIES = ("pay_events", "view_events")
@@ -64,11 +65,16 @@ def daily_series(events: DataFrame) -> DataFrame:
     return counts.select("shop_id", *calendar_parts(), "nevents")
 
 
-def account_instants(events: DataFrame) -> DataFrame:
+def account_instants(events: DataFrame, shuffle: bool = True) -> DataFrame:
     """Stacked events counted as ``pays`` and ``views`` per shop, account and exact time.
 
     Events without an account match nothing, so all of a shop's day are merged into one row at midnight.
+    Without a ``shuffle`` an instant can have several rows, whose counts add up.
     """
     time = F.nvl2("user_id", "timestamp", F.col("event_date").cast("timestamp_ntz")).alias("timestamp")
+    if not shuffle:
+        marks = (F.coalesce(series, F.lit(0)).alias(name) for series, name in zip(SERIES, ("pays", "views")))
+        marked = tally(events).select("shop_id", "user_id", time, *marks)
+        return with_event_date(partly_summed(marked, ["shop_id", "user_id", "timestamp"], ["pays", "views"]))
     instants = tally(events).groupBy("shop_id", "user_id", time)
     return with_event_date(instants.agg(F.count("pay_events").alias("pays"), F.count("view_events").alias("views")))

@@ -2,7 +2,7 @@
 
 A zone is a block of days and a bucket of keys, as one number by which stored files are sorted. A batch's
 zones become ranges that reach the Parquet scan, so a late row costs some pages of its own block and not that
-block of every shop. A semi-join then drops the other keys' rows before anything is shuffled.
+block of every shop. A Bloom filter of bounded size then drops other keys' rows before anything is shuffled.
 """
 
 from collections.abc import Iterable
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 BUCKETS = 256
 # A filter with more ranges would be too long for the JVM to compile.
 MAX_RANGES = 32
+# A Bloom filter has this many 64-bit words per zone, and at most so many in all; distant zones then share words.
+_WORDS_PER_ZONE = 16
+_MAX_WORDS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -42,9 +45,28 @@ class Zoning:
         reached = rows.select(*self.keys, *kept, blocks)
         return reached.select(*self.keys, *kept, self.zone_in(F.col("block")).alias("zone"))
 
+    def screened(self, history: DataFrame, reach: DataFrame) -> DataFrame:
+        """The rows of ``history`` whose keys and zone may be in ``reach``, and those without a zone.
+
+        The history is not shuffled, however large ``reach`` is. Each zone has its own words of the filter, so
+        a batch's busy days do not blunt it for the days that only some late rows reach.
+        """
+        mixed = F.xxhash64("zone", *(F.col(key).cast("long") for key in self.keys))
+        place = F.col("zone") * _WORDS_PER_ZONE + F.pmod(mixed, F.lit(_WORDS_PER_ZONE))
+        word, one = F.coalesce(F.pmod(place, F.lit(_MAX_WORDS)), F.lit(-1)), F.lit(1).cast("long")
+        bits = F.lit(0).cast("long")
+        for shift in (8, 16, 24):
+            bit = F.shiftright(mixed, shift).bitwiseAND(63).cast("int")
+            bits = bits.bitwiseOR(F.call_function("shiftleft", one, bit))
+        words = reach.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_set"))
+        words = words.union(reach.sparkSession.sql("SELECT -1L, -1L"))
+        is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_set")) == 0)
+        return history.join(F.broadcast(words), is_set, "left_semi")
+
     def within(self, history: DataFrame, reach: DataFrame) -> DataFrame:
         """The rows of ``history`` whose keys and zone are in ``reach``."""
-        return history.where(in_zones(reach)).join(reach, [*self.keys, "zone"], "left_semi")
+        nearby = self.screened(history.where(in_zones(reach)), reach)
+        return nearby.join(reach, [*self.keys, "zone"], "left_semi")
 
 
 def in_zones(rows: DataFrame) -> Column:

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import day_of_hour, hour_number, interval
+from tillcast.functions.dates import interval
 from tillcast.operators.counts import account_instants
 from tillcast.operators.zones import Zoning, in_zones
 from tillcast.sources.batch_tables import AppendTable, TotalsTable
@@ -13,7 +13,7 @@ from tillcast.streaming.job import BOTH_LOGS, StreamJob
 
 MAX_WAIT = timedelta(hours=1)
 
-_ACCOUNT_HOUR = ["user_id", "shop_id", "view_hour"]
+_ACCOUNT_DAY = ["user_id", "shop_id", "view_date"]
 _ZONING = Zoning(("shop_id", "user_id"), block_days=1)
 
 
@@ -39,26 +39,30 @@ class ViewConversionStream(StreamJob):
         )
 
     def absorb(self, batch: str, rows: DataFrame) -> None:
-        instants = account_instants(rows.where("user_id IS NOT NULL OR log_name = 'view'"))
+        instants = account_instants(rows.where("user_id IS NOT NULL OR log_name = 'view'"), shuffle=False)
         added = self._instants.apply(batch, _ZONING.placed(instants))
         # A new payment bears on the views of the hour before it, and whether those had converted is decided
         # by payments up to an hour after it.
         first_day, last_day = ((F.col("timestamp") + interval(shift)).cast("date") for shift in (-MAX_WAIT, MAX_WAIT))
         reach = _ZONING.reach(added.where("user_id IS NOT NULL"), first_day, last_day)
-        self.table.apply(batch, _increments(added, self._instants.read(in_zones(reach), before=batch)))
+        earlier = _ZONING.screened(self._instants.read(in_zones(reach), before=batch), reach)
+        self.table.apply(batch, _increments(added, earlier))
 
 
 def _increments(added: DataFrame, earlier: DataFrame) -> DataFrame:
-    """What the added events contribute: their views, and the views that convert only now."""
-    new, old = _by_view_hour(added).withColumn("is_old", F.lit(False)), _by_view_hour(earlier)
-    entries = new.unionByName(old.join(new, _ACCOUNT_HOUR, "left_semi").withColumn("is_old", F.lit(True)))
+    """What the added events contribute: their views, and the views that convert only now.
+
+    ``earlier`` may hold more than the events near the added ones; the others contribute nothing.
+    """
+    both = added.withColumn("is_old", F.lit(False)).unionByName(earlier.withColumn("is_old", F.lit(True)))
+    entries = _by_view_date(both)
     is_old, is_payment = F.col("is_old"), F.col("pays") > 0
     judged = entries.withColumns(
         {"converts": _followed_by(is_payment), "was_counted": is_old & _followed_by(is_payment & is_old)}
     )
     return (
         judged.where("views > 0 AND NOT was_counted AND (converts OR NOT is_old)")
-        .groupBy("shop_id", day_of_hour(F.col("view_hour")).alias("view_date"))
+        .groupBy("shop_id", "view_date")
         .agg(
             F.expr("sum(IF(is_old, 0, views)) AS view_events"),
             F.expr("sum(IF(converts, views, 0)) AS converted_views"),
@@ -66,20 +70,21 @@ def _increments(added: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
-def _by_view_hour(instants: DataFrame) -> DataFrame:
-    """Enter events under their own hour, and payments also under each earlier hour whose views they can convert.
+def _by_view_date(instants: DataFrame) -> DataFrame:
+    """Enter events under their own day, and payments also under an earlier day whose views they can convert.
 
-    All that decides on a view then lies in one hour of one account, so a busy account is spread out.
+    All that decides on a view then lies in one day of one account and shop, so a busy account is spread out,
+    and only the payments just after midnight are shuffled twice.
     """
-    timed = instants.withColumn("reaches_back_to", F.col("timestamp") - interval(MAX_WAIT))
-    first_hour = F.when(F.col("pays") > 0, hour_number("reaches_back_to")).otherwise(hour_number())
-    entries = timed.withColumn("view_hour", F.explode(F.sequence(first_hour, hour_number())))
-    views = F.when(F.col("view_hour") == hour_number(), F.col("views")).otherwise(0)
-    return entries.select(*_ACCOUNT_HOUR, "timestamp", "pays", views.alias("views"))
+    day, reaches_back_to = F.col("timestamp").cast("date"), (F.col("timestamp") - interval(MAX_WAIT)).cast("date")
+    days_back = F.when(F.col("pays") > 0, F.datediff(day, reaches_back_to)).otherwise(0)
+    entries = instants.withColumn("back", F.explode(F.sequence(F.lit(0), days_back)))
+    views = F.when(F.col("back") == 0, F.col("views")).otherwise(0)
+    return entries.withColumns({"view_date": F.date_sub(day, "back"), "views": views}).drop("back")
 
 
 def _followed_by(is_payment: Column) -> Column:
-    backwards = Window.partitionBy(_ACCOUNT_HOUR).orderBy(F.desc("timestamp"))
+    backwards = Window.partitionBy(_ACCOUNT_DAY).orderBy(F.desc("timestamp"))
     wait = F.min(F.when(is_payment, F.col("timestamp"))).over(backwards) - F.col("timestamp")
     return F.coalesce(wait <= interval(MAX_WAIT), F.lit(False))
 
