@@ -14,6 +14,7 @@ from tillcast.operators.counts import SERIES, activity_by, activity_by_day
 from tillcast.operators.eligibility import STRICT, pay_day
 from tillcast.operators.feed import LateDeliveryError, delivery_sizes, new_deliveries, usable_events
 from tillcast.operators.lags import with_lags
+from tillcast.operators.sizing import spread
 from tillcast.operators.timeline import Timeline
 from tillcast.operators.zones import Zoning, in_zones
 from tillcast.plans.feature_tables import LAG_DAYS, LAG_DEPTH, anchors
@@ -137,7 +138,8 @@ class NightlyCycle:
             sums = {nights[0]: Moments.from_table(_TERMS, stored.read().where(F.col("run_date") == nights[0]))}
         else:
             # The stored counts are small per shop, so one shuffle by shop serves both the sum and the lags.
-            days = _added_up(self.counts_known_on(nights[0]).repartition("shop_id"), "shop_id", "event_date")
+            known = spread(self.counts_known_on(nights[0]), self._counts.read().count(), "shop_id")
+            days = _added_up(known, "shop_id", "event_date")
             sums = {nights[0]: moments_by(anchors(days), F.lit(0), _TERMS).get(0, nothing)}
         if steps := list(pairwise(nights)):
             versions = moments_by(self._anchors_near_news(steps), F.struct("night", "as_of"), _TERMS)
@@ -165,7 +167,9 @@ class NightlyCycle:
         reach = _ZONING.reach(days, F.col("day") - LAG_DEPTH, F.col("day") + LAG_DEPTH, *shops.columns[1:])
         reach = materialize(reach.distinct(), "night-reach")
 
-        nearby = self._counts.read(in_zones(reach)).join(reach, ["shop_id", "zone"]).repartition("shop_id", "night")
+        nearby = self._counts.read(in_zones(reach)).join(reach, ["shop_id", "zone"])
+        # Each row of the reach stands for a block of days, in two versions.
+        nearby = spread(nearby, 2 * _ZONING.block_days * reach.count(), "shop_id", "night")
         both = nearby.selectExpr("*", "stack(2, previous, previous_first, night, night_first) AS (as_of, first_date)")
         series = _added_up(both.where(_is_known(F.col("as_of"))), *_VERSIONS.keys, "first_date", "event_date")
         lagged = with_lags(series, SERIES, LAG_DAYS, "drop", _VERSIONS)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import calendar_parts
-from tillcast.operators.sizing import partly_summed
+from tillcast.operators.sizing import partly_summed, summed
 
 LOG_NAMES = ("pay", "view")
 SERIES = ("pay_events", "view_events")
@@ -46,9 +46,12 @@ def activity_by(events: DataFrame, *periods: str | Column) -> DataFrame:
     return tally(events).groupBy("shop_id", *periods).agg(*(F.sum(series).alias(series) for series in SERIES))
 
 
-def activity_by_day(payments: DataFrame, views: DataFrame) -> DataFrame:
-    """One row per shop and day with any event: ``shop_id, event_date, pay_events, view_events``."""
-    return activity_by(stack_logs(payments, views), "event_date")
+def activity_by_day(payments: DataFrame, views: DataFrame, expected_rows: int = 0) -> DataFrame:
+    """One row per shop and day with any event: ``shop_id, event_date, pay_events, view_events``.
+
+    Given the ``expected_rows`` of both logs, the number of tasks follows them and not the session's settings.
+    """
+    return summed(tally(stack_logs(payments, views)), ["shop_id", "event_date"], SERIES, expected_rows, ["shop_id"])
 
 
 def counts_by_day(events: DataFrame, name: str = "pay_events") -> DataFrame:

@@ -1,11 +1,38 @@
 """Keeping what one task or one broadcast holds bounded, however large the tables are."""
 
 from collections.abc import Iterator, Sequence
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 1_000_000
+
+
+def spread(rows: DataFrame, expected_rows: int, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` into enough partitions for a step that will hold ``expected_rows`` in all.
+
+    Spark never adds to the session's partitions, and merges them by their compressed bytes. Narrow rows take
+    some twenty times those bytes once they are hashed and sorted.
+    """
+    if expected_rows <= ROWS_PER_TASK:
+        return rows.repartition(*keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, ceil(expected_rows / ROWS_PER_TASK)), *keys)
+
+
+def summed(
+    rows: DataFrame, keys: Sequence[str], counts: Sequence[str], expected_rows: int, together: Sequence[str] = ()
+) -> DataFrame:
+    """The sums of the ``counts`` per value of the ``keys``, made by tasks of about ``ROWS_PER_TASK`` rows at most.
+
+    A large table is ``spread`` by the keys, or by those that a following window needs ``together``.
+    """
+    if expected_rows > ROWS_PER_TASK:
+        rows = spread(partly_summed(rows, keys, counts), expected_rows, *(together or keys))
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
+
 
 def partly_summed(rows: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
     """Add up the ``counts`` of equal ``keys`` within each Arrow batch, without a shuffle. Only nulls give null.
