@@ -6,6 +6,7 @@ from tests.support import assert_same, rows_of, settings
 from tillcast.catalog import QUERIES
 from tillcast.jobs import nightly
 from tillcast.operators import sizing
+from tillcast.sources.readers import read_logs
 
 ONE_PARTITION = {"spark.sql.shuffle.partitions": "1"}
 
@@ -40,3 +41,10 @@ def test_scored_forecasts_are_fitted_by_many_tasks(spark, sample_dir, monkeypatc
     with settings(spark, ONE_PARTITION):
         assert_same(QUERIES["nightly_forecast_accuracy"](spark, sample_dir), expected)
     assert len(tasks) == 2 and min(tasks) > 1
+
+
+def test_the_nightly_history_is_counted_and_sorted_by_many_tasks(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10_000)
+    with settings(spark, ONE_PARTITION):
+        nightly.NightlyCycle(spark, str(tmp_path)).load_logs(*read_logs(spark, sample_dir))
+    assert len(list(tmp_path.rglob("is_first=false/part-*"))) > 10

@@ -56,8 +56,9 @@ class NightlyCycle:
 
     def load_logs(self, payments: DataFrame, views: DataFrame) -> None:
         """Store the counts of the two logs, unless that has been done. No night reads the logs again."""
-        counts = activity_by_day(payments, views).withColumn("received_date", F.lit(None).cast("date"))
-        self._counts.apply("logs", self._laid_out(counts))
+        if "logs" not in self._counts.batches:
+            counts = activity_by_day(payments, views, payments.count() + views.count())
+            self._counts.apply("logs", self._laid_out(counts.withColumn("received_date", F.lit(None).cast("date"))))
 
     def run_pending(self, feed: DataFrame, max_nights: int | None = None) -> list[date]:
         """Run the unfinished nights of a feed of complete days, oldest first, and return their dates.
