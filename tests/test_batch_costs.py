@@ -2,9 +2,11 @@
 
 import pytest
 
-from tests.support import DAY_ZERO, rows_of, scanned_rows, settings, shuffled_rows
+from tests.support import DAY_ZERO, executed_plan, rows_of, scanned_rows, settings, shuffled_rows
 from tillcast.operators.counts import stack_logs
 from tillcast.operators.zones import MAX_RANGES, zone_ranges
+from tillcast.sources.batch_tables import UpsertTable
+from tillcast.sources.schemas import SCHEMAS
 from tillcast.streaming.city_traffic import CityTrafficStream
 from tillcast.streaming.job import BOTH_LOGS
 from tillcast.streaming.live_features import FeatureTableStream
@@ -59,3 +61,22 @@ def late_rows_on_every_day(spark, job, monkeypatch) -> tuple[int, list[tuple]]:
 def test_conversions_of_a_large_batch_do_not_shuffle_the_history(spark, tmp_path, monkeypatch):
     shuffled, views = late_rows_on_every_day(spark, ViewConversionStream(spark, str(tmp_path)), monkeypatch)
     assert shuffled < 3000 and views == [(1,)] * 600
+
+
+def test_a_batch_of_many_shops_broadcasts_only_the_bounded_filter(spark, tmp_path, monkeypatch):
+    shops = spark.range(20_000).selectExpr("id AS shop_id").to(SCHEMAS["shop_info"])
+    job, changes = FeatureTableStream(spark, str(tmp_path), shops), []
+    monkeypatch.setattr(job.table, "apply", lambda _, rows: changes.append(rows))
+    job.absorb("history", noon_events(spark, job, 16, "1L", "id"))
+    job.absorb("today", noon_events(spark, job, 20_000, "id", "16"))
+    broadcasts = [line for line in executed_plan(changes[1]).splitlines() if "BroadcastHashJoin" in line]
+    assert len(broadcasts) == 1 and "_word" in broadcasts[0]
+    assert rows_of(changes[1], "shop_id", "date") == [(1, "2024-03-02")]
+
+
+def test_the_keys_of_large_upserts_are_not_broadcast(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "id bigint, n int", ["id"])
+    for n in range(2):
+        table.apply(str(n), spark.range(20_000).selectExpr("id", f"{n} AS n"))
+    assert "Broadcast" not in executed_plan(table.read())
+    assert rows_of(table.read(), "n") == [(1,)] * 20_000

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillcast.operators.counts import SERIES
 from tillcast.operators.eligibility import STRICT, pay_day
 from tillcast.operators.lags import with_lags
+from tillcast.operators.sizing import join_side
 from tillcast.operators.timeline import SHOP_DAYS
 from tillcast.operators.zones import Zoning
 from tillcast.plans.feature_tables import COUNT_COLUMNS, LAG_DAYS, LAG_DEPTH, anchors
@@ -51,7 +52,8 @@ class LagHistory:
 
     def _affected_days(self, batch: str, added: DataFrame, shops: DataFrame) -> DataFrame:
         """The counts around the batch's days, both as they are now and as they were."""
-        known = self._first_days.increments(before=batch).join(shops, "shop_id", "left_semi")
+        n_shops = shops.count()
+        known = self._first_days.increments(before=batch).join(join_side(shops, n_shops), "shop_id", "left_semi")
         shops = (
             known.withColumn("old_first_date", F.col("first_date"))
             .unionByName(shops, allowMissingColumns=True)
@@ -69,10 +71,10 @@ class LagHistory:
         return (
             history.withColumns(old_counts)
             .unionByName(added, allowMissingColumns=True)
-            .join(shops, "shop_id")
             .repartition("shop_id")
-            .groupBy("shop_id", "event_date", "first_date", "old_first_date")
+            .groupBy("shop_id", "event_date")
             .agg(*(F.sum(name).alias(name) for name in (*SERIES, *old_counts)))
+            .join(join_side(shops, n_shops, "shuffle_hash"), "shop_id")
         )
 
 

@@ -8,6 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 1_000_000
+BROADCAST_ROWS = 10_000
+
+
+def join_side(table: DataFrame, most_rows: int, strategy: str = "merge") -> DataFrame:
+    """Have a table joined by ``strategy`` and never broadcast, unless it is known to have few rows.
+
+    Spark would judge by the size of its files, in which millions of sorted keys fit into a few megabytes.
+    """
+    return table if most_rows <= BROADCAST_ROWS else table.hint(strategy)
 
 
 def spread(rows: DataFrame, expected_rows: int, *keys: str) -> DataFrame:

@@ -12,6 +12,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.operators.sizing import join_side
+
 BUCKETS = 256
 # A filter with more ranges would be too long for the JVM to compile.
 MAX_RANGES = 32
@@ -66,7 +68,7 @@ class Zoning:
     def within(self, history: DataFrame, reach: DataFrame) -> DataFrame:
         """The rows of ``history`` whose keys and zone are in ``reach``."""
         nearby = self.screened(history.where(in_zones(reach)), reach)
-        return nearby.join(reach, [*self.keys, "zone"], "left_semi")
+        return nearby.join(join_side(reach, reach.count()), [*self.keys, "zone"], "left_semi")
 
 
 def in_zones(rows: DataFrame) -> Column:

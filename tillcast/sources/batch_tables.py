@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from tillcast.operators.sizing import join_side
 from tillcast.sources.folders import FINISHED_MARKER, find
 from tillcast.sources.readers import empty_table
 from tillcast.sources.writers import write_table
@@ -103,7 +104,7 @@ class AppendTable:
         unused = self._scan([folder for folder in self._started if folder not in needed])
         return [unquote(uri) for uri in unused.inputFiles()]
 
-    def _combine(self, rows: DataFrame, oldest_version: int) -> DataFrame:
+    def _combine(self, rows: DataFrame, folders: list[_Folder]) -> DataFrame:
         return rows
 
     def _compact_if_due(self) -> None:
@@ -132,7 +133,7 @@ class AppendTable:
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi")
         if len(folders) > 1:
-            rows = self._combine(rows, folders[0].version)
+            rows = self._combine(rows, folders)
         return rows.to(self.schema)
 
     def _scan(self, folders: list[_Folder]) -> DataFrame:
@@ -183,7 +184,7 @@ class TotalsTable(AppendTable):
         """The stored rows, not yet added up. This spares a shuffle to callers that aggregate anyway."""
         return self._scan(self._live(before)).drop("version")
 
-    def _combine(self, rows: DataFrame, oldest_version: int) -> DataFrame:
+    def _combine(self, rows: DataFrame, folders: list[_Folder]) -> DataFrame:
         key = [name for name in self.schema.names if name not in self._totals]
         return rows.groupBy(key).agg(*(F.expr(f"{how}({name}) AS {name}") for name, how in self._totals.items()))
 
@@ -203,10 +204,11 @@ class UpsertTable(AppendTable):
         super().__init__(spark, path, schema, sort_by=sort_by)
         self._key = list(key)
 
-    def _combine(self, rows: DataFrame, oldest_version: int) -> DataFrame:
+    def _combine(self, rows: DataFrame, folders: list[_Folder]) -> DataFrame:
         # The oldest folder is usually by far the largest, and replaces nothing. Leaving its keys out
         # lets Spark broadcast the rest for as long as they are few.
-        replacing = rows.where(F.col("version") > oldest_version)
+        replacing = rows.where(F.col("version") > folders[0].version)
         newest = replacing.groupBy(self._key).agg(F.max("version").alias("newest_version"))
+        newest = join_side(newest, self._scan(folders[1:]).count())
         is_current = F.col("version") == F.coalesce("newest_version", "version")
         return rows.join(newest, self._key, "left").where(is_current)

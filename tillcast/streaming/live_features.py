@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.jobs.lag_history import LagHistory
 from tillcast.operators.counts import activity_by
+from tillcast.operators.sizing import join_side
 from tillcast.plans.feature_tables import FEATURE_SCHEMA, FEATURE_TABLE_STRICT_SQL, feature_layout
 from tillcast.sources.batch_tables import UpsertTable
 from tillcast.sources.readers import read_shops
@@ -20,7 +21,8 @@ class FeatureTableStream(StreamJob):
         super().__init__(spark, folder)
         self.table = UpsertTable(spark, f"{folder}/features", FEATURE_SCHEMA, ["shop_id", "date"])
         self._history = LagHistory(spark, folder)
-        self._shops = shops
+        # Lag rows already lie by shop, so this join neither shuffles nor sorts them.
+        self._shops = join_side(shops, shops.count(), "shuffle_hash")
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, data_dir: str) -> StreamJob:
