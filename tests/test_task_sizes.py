@@ -1,9 +1,10 @@
 """The number of tasks follows the size of the tables, also in a session with too few partitions."""
 
+import re
 from collections import Counter
 
-from tests.support import assert_same, rows_of, settings
-from tillcast.catalog import QUERIES
+from tests.support import assert_same, executed_plan, rows_of, run_sql, settings
+from tillcast.catalog import QUERIES, defining_sql
 from tillcast.jobs import nightly
 from tillcast.operators import sizing
 from tillcast.sources.readers import read_logs
@@ -48,3 +49,12 @@ def test_the_nightly_history_is_counted_and_sorted_by_many_tasks(spark, sample_d
     with settings(spark, ONE_PARTITION):
         nightly.NightlyCycle(spark, str(tmp_path)).load_logs(*read_logs(spark, sample_dir))
     assert len(list(tmp_path.rglob("is_first=false/part-*"))) > 10
+
+
+def test_payers_are_classed_by_many_tasks(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", read_logs(spark, awkward_dir)[0].count() // 20)
+    with settings(spark, ONE_PARTITION):
+        mix = QUERIES["payer_mix_features"](spark, awkward_dir)
+        (tasks,) = re.findall(r"hashpartitioning\(shop_id#\w+, user_id#\w+, (\d+)\)", executed_plan(mix))
+    assert int(tasks) >= 20
+    assert_same(mix, run_sql(awkward_dir, defining_sql("payer_mix_features")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.dates import hour_number, interval, seconds
 from tillcast.operators.counts import account_instants, countable, stack_logs
+from tillcast.operators.sizing import summed
 from tillcast.operators.timeline import Timeline
 from tillcast.plans import shared_sql as sql
 from tillcast.sources.readers import read_logs, read_payments
@@ -18,9 +19,10 @@ def payer_mix(payments: DataFrame, recent_days: int = 14) -> DataFrame:
     """Split each shop's daily payers by how long ago they last paid there.
 
     Payments are first counted per account and day, so even a shared guest account brings only one
-    row per day into its window.
+    row per day into its window. Both steps share tasks whose number follows the length of the log.
     """
-    account_days = countable(payments).groupBy("shop_id", "user_id", "event_date").count()
+    paid, payer = countable(payments).withColumn("count", F.lit(1)), ACCOUNT_DAYS.keys
+    account_days = summed(paid, [*payer, "event_date"], ["count"], payments.count(), together=payer)
     days_away = F.datediff("event_date", F.lag("event_date").over(ACCOUNT_DAYS.in_order))
     away, account = F.col("days_away"), F.col("user_id")
     return (
