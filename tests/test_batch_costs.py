@@ -80,3 +80,8 @@ def test_the_keys_of_large_upserts_are_not_broadcast(spark, tmp_path):
         table.apply(str(n), spark.range(20_000).selectExpr("id", f"{n} AS n"))
     assert "Broadcast" not in executed_plan(table.read())
     assert rows_of(table.read(), "n") == [(1,)] * 20_000
+
+
+def test_visits_of_a_large_batch_do_not_shuffle_the_history(spark, tmp_path, monkeypatch):
+    shuffled, views = late_rows_on_every_day(spark, ViewVisitsStream(spark, str(tmp_path)), monkeypatch)
+    assert shuffled < 3000 and views == [(2,)] * 600

@@ -10,7 +10,7 @@ A table has one writer at a time, and a reader sees it as it was when opened. No
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -77,15 +77,21 @@ class AppendTable:
         return self._scan([folder for folder in self._finished if folder.batch == batch]).drop("version")
 
     def read(
-        self, where: Column | None = None, *, among: DataFrame | None = None, before: str | None = None
+        self,
+        where: Column | None = None,
+        *,
+        among: DataFrame | None = None,
+        screen: Callable[[DataFrame], DataFrame] | None = None,
+        before: str | None = None,
     ) -> DataFrame:
         """The current rows, or the rows as they were before the batch named ``before``.
 
         ``where`` is applied before batches combine, so that it reaches the scan. It must not accept
         an older row of a key and reject a newer one; conditions on key columns never do. ``among`` holds
-        some of the key columns, and confines the rows to its values just as early.
+        some of the key columns, and confines the rows to its values just as early. ``screen`` drops further
+        rows at that point, under the same rule as ``where``.
         """
-        return self._read(self._live(before), where, among)
+        return self._read(self._live(before), where, among, screen)
 
     def compact(self, newest: int | None = None) -> None:
         """Combine the ``newest`` folders, or all of them, into one. The table's rows stay the same."""
@@ -126,10 +132,18 @@ class AppendTable:
             live.append(folder)
         return live
 
-    def _read(self, folders: list[_Folder], where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
+    def _read(
+        self,
+        folders: list[_Folder],
+        where: Column | None = None,
+        among: DataFrame | None = None,
+        screen: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
         rows = self._scan(folders)
         if where is not None:
             rows = rows.where(where)
+        if screen is not None:
+            rows = screen(rows)
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi")
         if len(folders) > 1:
@@ -211,4 +225,7 @@ class UpsertTable(AppendTable):
         newest = replacing.groupBy(self._key).agg(F.max("version").alias("newest_version"))
         newest = join_side(newest, self._scan(folders[1:]).count())
         is_current = F.col("version") == F.coalesce("newest_version", "version")
-        return rows.join(newest, self._key, "left").where(is_current)
+        # Nothing replaces the rows of the latest folder, so they need not be shuffled.
+        is_latest = F.col("version") == folders[-1].version
+        kept = rows.where(~is_latest).join(newest, self._key, "left").where(is_current)
+        return kept.drop("newest_version").unionByName(rows.where(is_latest))

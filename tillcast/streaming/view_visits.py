@@ -1,6 +1,7 @@
 """Collapsing bursts of page views into visits, which reloads do not inflate."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import hour_number, interval
 from tillcast.operators.counts import countable
 from tillcast.operators.sequences import with_spell_start
+from tillcast.operators.sizing import BROADCAST_ROWS
 from tillcast.operators.zones import Zoning, in_zones
 from tillcast.sources.batch_tables import UpsertTable
-from tillcast.sources.writers import materialize
 from tillcast.streaming.job import StreamJob
 
 MAX_GAP = timedelta(minutes=30)
@@ -51,12 +52,17 @@ class ViewVisitsStream(StreamJob):
             F.max("timestamp").alias("visit_end"),
             F.count("*").alias("view_events"),
         )
-        bursts = materialize(bursts.drop("hour", "half"), "view-bursts")
-        first_day = (F.col("visit_start") - interval(_LONG_VISIT + MAX_GAP)).cast("date")
-        last_day = (F.col("visit_end") + interval(MAX_GAP)).cast("date")
-        # A row's end never moves back, so this filter cannot let an overwritten row through alone.
-        nearby = in_zones(_ZONING.reach(bursts, first_day, last_day)) | F.col("zone").isNull()
-        touched = _visits(self.table.read(nearby, among=bursts.select(_VISITOR), before=batch))
+        bursts = bursts.drop("hour", "half")
+        first_day = (F.col("timestamp") - interval(_LONG_VISIT + MAX_GAP)).cast("date")
+        last_day = (F.col("timestamp") + interval(MAX_GAP)).cast("date")
+        reach = _ZONING.reach(views, first_day, last_day)
+        # A row's end never moves back, so these filters cannot let an overwritten row through alone.
+        # Visits that pass them without being near a burst come out unchanged, and are not stored again.
+        nearby = in_zones(reach) | F.col("zone").isNull()
+        # The exact list of visitors pays only while it can be broadcast.
+        visitors = views.select(_VISITOR) if rows.count() <= BROADCAST_ROWS else None
+        screen = partial(_ZONING.screened, reach=reach)
+        touched = _visits(self.table.read(nearby, among=visitors, screen=screen, before=batch))
 
         is_short = F.col("visit_end") - F.col("visit_start") <= interval(_LONG_VISIT)
         zone = F.when(is_short, _ZONING.zone_in(_ZONING.block(F.col("visit_start").cast("date"))))
