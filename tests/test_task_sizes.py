@@ -58,3 +58,11 @@ def test_payers_are_classed_by_many_tasks(spark, awkward_dir, monkeypatch):
         (tasks,) = re.findall(r"hashpartitioning\(shop_id#\w+, user_id#\w+, (\d+)\)", executed_plan(mix))
     assert int(tasks) >= 20
     assert_same(mix, run_sql(awkward_dir, defining_sql("payer_mix_features")))
+
+
+def test_daily_series_are_counted_and_stored_by_many_tasks(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", read_logs(spark, awkward_dir)[0].count() // 20)
+    with settings(spark, ONE_PARTITION):
+        series = QUERIES["daily_series_job"](spark, awkward_dir)
+    assert len(series.inputFiles()) >= 20
+    assert_same(series, run_sql(awkward_dir, defining_sql("daily_series_job")))

@@ -63,8 +63,10 @@ def daily_series(events: DataFrame) -> DataFrame:
     """A log's row count per shop and day as ``nevents``, with the calendar columns.
 
     Unlike ``counts_by_day`` it accounts for every row: a null shop or time forms groups of its own.
+    The number of tasks follows the length of the log.
     """
-    counts = with_event_date(events).groupBy("shop_id", "event_date").agg(F.count("*").alias("nevents"))
+    marked = with_event_date(events).withColumn("nevents", F.lit(1))
+    counts = summed(marked, ["shop_id", "event_date"], ["nevents"], events.count())
     return counts.select("shop_id", *calendar_parts(), "nevents")
 
 
